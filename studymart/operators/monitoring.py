@@ -191,7 +191,7 @@ def delivery_audit(log: DataFrame, kind: EventKind, days: int = rules.LOOKBACK_D
         (~F.min(content).eqNullSafe(F.max(content))).alias("conflicting"),
     )
     flags = deliveries.select(
-        "ingest_date", (~is_timely(kind, days)).alias("late"), (F.col("delay") > 0).alias("ahead")
+        "ingest_date", (~is_timely(kind, days)).alias("late"), (F.col("delay") < 0).alias("ahead")
     )
     slow_end = exact_percentile(deliveries, ["ingest_date"], "delay", 95)
     return (

@@ -32,8 +32,9 @@ def hash_mapping(requests: DataFrame, audience: str, old_salt: str, new_salt: st
 def rehash(rows: DataFrame, mapping: DataFrame, new_version: int) -> DataFrame:
     """``rows`` with the mapped pseudonyms replaced, and ``salt_version`` telling which were."""
     if "salt_version" not in rows.columns:
-        rows = rows.withColumn("salt_version", F.lit(FIRST_SALT_VERSION).cast("long"))
-    version = F.when(F.col("new_hash").isNotNull(), new_version).otherwise(F.col("salt_version"))
+        rows = rows.withColumn("salt_version", F.lit(None).cast("long"))
+    moved = F.when(F.col("new_hash").isNotNull(), new_version)
+    version = F.coalesce(moved, "salt_version", F.lit(FIRST_SALT_VERSION))
     return (
         lookup_join(rows, mapping, [USER])
         .withColumns({USER: F.coalesce("new_hash", USER), "salt_version": version})

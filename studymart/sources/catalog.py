@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart import rules
@@ -138,6 +140,17 @@ def register_views(warehouse: Warehouse, prefix: str, as_of: datetime | None = N
     return list(views)
 
 
+@contextmanager
+def inside_mart(spark: SparkSession, prefix: str) -> Iterator[None]:
+    """Let SQL in the block name the mart's tables and views without their database."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(_database(prefix, "mart"))
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def inventory(warehouse: Warehouse, prefix: str) -> DataFrame:
     """Every table and view that the catalog lists in the two layers, with its number of rows."""
     spark = warehouse.spark

@@ -49,6 +49,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(located)
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """Up to ``size`` bytes from the start of a file, to see its header."""
+    system, located = _locate(spark, path)
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file, such as a hand-kept list or a model's weights."""
     system, located = _locate(spark, path)

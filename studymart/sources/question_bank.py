@@ -3,34 +3,61 @@
 from __future__ import annotations
 
 import logging
+import re
+from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studymart.operators.merge import union_all
 from studymart.operators.questions import parse_questions
 from studymart.schemas import QUESTION_BANK
+from studymart.sources import files
 
 logger = logging.getLogger(__name__)
 
+_HEADER = ",".join(QUESTION_BANK.names)
+
 
 def read_question_bank(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The typed questions in the files at ``path``, and the rows that had to be set aside.
 
     Cells are kept character for character. Since one may span lines, each file is read by one
-    task; a large bank should be kept in several files. Missing files, a header that differs from
-    the expected one, and a bank without a usable question are errors.
+    task; a large bank should be kept in several files. Missing files, an unexpected header and a
+    bank without a usable question are errors.
     """
-    cells = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in QUESTION_BANK.names),
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        encoding="UTF-8",
-    )
-    questions, set_aside = parse_questions(cells)
+    parts = [
+        spark.read.csv(
+            paths,
+            schema=", ".join(f"{name} string" for name in QUESTION_BANK.names),
+            header=True,
+            multiLine=True,
+            lineSep=line_end,
+            escape='"',
+            encoding="UTF-8",
+        )
+        for line_end, paths in _files_by_line_end(spark, path).items()
+    ]
+    if not parts:
+        raise ValueError(f"{path} holds no CSV file")
+    questions, set_aside = parse_questions(union_all(parts))
     if questions.isEmpty():
         raise ValueError(f"{path} holds no usable question")
     if n_set_aside := set_aside.count():
         logger.warning("%s: set aside %d rows whose id or answer is no integer", path, n_set_aside)
     return questions, set_aside
+
+
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Check each file's header, and see how it ends.
+
+    Left to detect the line end by itself, Spark's reader also rewrites the breaks inside cells.
+    """
+    found = defaultdict(list)
+    for file in map(unquote, spark.read.text(path).inputFiles()):
+        line = files.read_start(spark, file, 2 * len(_HEADER)).partition(b"\n")[0]
+        if line.decode("utf-8-sig", "replace").replace('"', "").rstrip("\r") != _HEADER:
+            raise ValueError(f"{file} doesn't begin with the header {_HEADER}")
+        not_a_glob = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
+        found["\r\n" if line.endswith(b"\r") else "\n"].append(not_a_glob)
+    return found
