@@ -10,13 +10,13 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from studymart import rules
-from studymart.functions.dates import in_utc, midnight
+from studymart.functions.dates import in_utc, midnight, now
 from studymart.jobs import analyse, backup, dimensions, publish, quality, refresh, rotate, train
 from studymart.jobs.deploy import calendar_for, deploy
 from studymart.jobs.ingest import ingest
@@ -261,11 +261,11 @@ def _stream_counts(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
     return stream_daily_count(_answer_stream(warehouse), warehouse, args.every, args.days)
 
 
-@_job("stream-scores", "--as-of", "--every")
+@_job("stream-scores", "--every")
 def _stream_scores(warehouse: Warehouse, args: Namespace) -> StreamingQuery:
     """Keep each learner's expected score current."""
     answers, topics = _answer_stream(warehouse), warehouse.read(DIM_TOPIC)
-    return stream_expected_score(answers, topics, warehouse, args.as_of, args.every)
+    return stream_expected_score(answers, topics, warehouse, args.every, clock=now)
 
 
 def _parser() -> ArgumentParser:
@@ -276,7 +276,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("location", help="the warehouse's folder")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(job=job, as_of=datetime.now(UTC))
+        command.set_defaults(job=job, as_of=now())
     return parser
 
 

@@ -16,6 +16,11 @@ DAY_MICROS = 24 * HOUR_MICROS
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+def now() -> datetime:
+    """The present moment."""
+    return datetime.now(UTC)
+
+
 def in_utc(moment: datetime) -> datetime:
     """``moment`` on the UTC clock; a value without a zone is taken to be on it already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

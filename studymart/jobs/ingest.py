@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import utc_date
 from studymart.operators import intake
 from studymart.operators.merge import unseen
+from studymart.operators.skew import over_all_cores
 from studymart.schemas import EVENT_KINDS, QUARANTINE, EventKind, Table
 from studymart.session import run_together
 from studymart.sources.requests import read_payloads
@@ -24,10 +25,8 @@ def ingest(
 
     A request that is stored already is skipped, so an inbox may be ingested again.
     """
-    requests = read_payloads(warehouse.spark, inbox)
-    if only:
-        requests = intake.addressed_to(requests, only)
-    screened = intake.pseudonymise_users(intake.screen_requests(requests, audience), salt)
+    requests = over_all_cores(read_payloads(warehouse.spark, inbox))
+    screened = intake.pseudonymise_users(intake.screen_requests(requests, audience, only), salt)
     store_screened(screened, warehouse, [only] if only else EVENT_KINDS)
 
 
@@ -63,9 +62,12 @@ def _new_requests(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFr
     return unseen(stored, rows, "request_id")
 
 
-def screen_only(requests: DataFrame, warehouse: Warehouse, audience: str) -> DataFrame:
+def screen_only(
+    requests: DataFrame, warehouse: Warehouse, audience: str, only: EventKind | None = None
+) -> DataFrame:
     """A dry run: quarantine the rejected requests, log nothing, and return every verdict."""
-    verdicts = checkpoint(intake.screen_requests(requests, audience).select(*QUARANTINE.names))
+    screened = intake.screen_requests(over_all_cores(requests), audience, only)
+    verdicts = checkpoint(screened.select(*QUARANTINE.names))
     _, rejected = intake.split_rejects(verdicts)
     warehouse.append(QUARANTINE, _new_requests(warehouse, QUARANTINE, rejected))
     return verdicts.select("request_id", F.isnull("reason").alias("accepted"), "reason")

@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import asdict
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.functions.dates import instant
+from studymart.functions.dates import instant, now
 from studymart.models import bayesian, confidence, exam_score, recall
 from studymart.models.linear import LinearModel
 from studymart.schemas import DOUBLE, LONG, STRING, USER, Table, columns
@@ -36,7 +36,7 @@ def _record_run(warehouse: Warehouse, name: str, **parts: object) -> None:
     """Log a training run and keep it as a JSON file of its own, beside the earlier runs."""
     text = json.dumps({key: asdict(part) for key, part in parts.items()})
     logger.info("%s: %s", name, text)
-    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
+    stamp = now().strftime("%Y%m%dT%H%M%S.%f")
     files.write_text(warehouse.spark, f"{_runs_folder(warehouse, name)}/{stamp}.json", text)
 
 

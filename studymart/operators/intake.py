@@ -124,17 +124,22 @@ def _validate(requests: DataFrame, body: Body) -> DataFrame:
     return _reject(parsed, F.when(addressed, F.coalesce(*failures))).drop("_sealed", "_members")
 
 
-def screen_requests(requests: DataFrame, audience: str) -> DataFrame:
-    """Run all checks in order: the claims, the endpoint, then the body."""
+def screen_requests(requests: DataFrame, audience: str, only: EventKind | None = None) -> DataFrame:
+    """Run all checks in order: the claims, the endpoint, then the body.
+
+    ``only`` keeps the requests that one endpoint answers for; that of answers also takes, and
+    rejects, those of an unknown kind.
+    """
     known = F.col("kind").isin([kind.endpoint for kind in EVENT_KINDS])
     routed = _reject(check_claims(requests, audience), F.when(~or_false(known), "unknown_kind"))
-    return validate_shakyo(validate_answers(routed)).drop("body")
-
-
-def addressed_to(requests: DataFrame, kind: EventKind) -> DataFrame:
-    """The requests that one endpoint answers for; that of answers also takes unknown kinds."""
     is_drill = F.col("kind").eqNullSafe(DRILLS.endpoint)
-    return requests.where(is_drill if kind is DRILLS else ~is_drill)
+    if only is ANSWERS:
+        screened = validate_answers(routed.where(~is_drill))
+    elif only is DRILLS:
+        screened = validate_shakyo(routed.where(is_drill))
+    else:
+        screened = validate_shakyo(validate_answers(routed))
+    return screened.drop("body")
 
 
 def split_rejects(screened: DataFrame) -> tuple[DataFrame, DataFrame]:

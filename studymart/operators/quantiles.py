@@ -92,28 +92,38 @@ def quartiles_of_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def running_quartiles(deliveries: DataFrame, wanted: DataFrame, step: str) -> DataFrame:
-    """The quartiles of each ``wanted`` learner, topic and step over the deliveries up to that step.
+def running_quartiles(deliveries: DataFrame, arrives: Column, asks_at: Column) -> DataFrame:
+    """Quartiles per learner, topic and ``step``, over the deliveries that had arrived by that step.
 
-    One running count of values serves all steps of a group, which has at most one row per step
-    and time. Spark's running percentile interpolates at position p(N - 1). With every delivery
-    counted four times and one marker below them all, that position is n or 3n: exactly the value
-    at rank ⌈n/4⌉ or ⌈3n/4⌉.
+    A delivery ``arrives`` at one step, and ``asks_at`` names a step (or none) for which its
+    group's quartiles are wanted. One running count of values serves all steps of a group, which
+    has at most one row per step and time.
+
+    Spark's running percentile interpolates at position p(N - 1). With every delivery counted four
+    times and one marker below them all, that position is n or 3n: exactly the value at rank ⌈n/4⌉
+    or ⌈3n/4⌉.
     """
-    counts = deliveries.groupBy(*USER_TOPIC, step, "time_sec").agg((F.count("*") * 4).alias("n"))
-    probes = wanted.select(
-        *USER_TOPIC, F.explode(F.array(F.lit(None), F.col(step))).alias(step)
-    ).distinct()
-    is_marker = F.col(step).isNull()
-    probes = probes.withColumns({"time_sec": F.lit(-1), "n": is_marker.cast("long")})
-
-    so_far = Window.partitionBy(*USER_TOPIC).orderBy(F.asc_nulls_first(step))
+
+    def entry(step: Column, time_sec: Column, n: int) -> Column:
+        return F.struct(step.alias("step"), time_sec.alias("time_sec"), F.lit(n).alias("n"))
+
+    below_all, before_all = F.lit(-1), F.lit(None)
+    entries = F.array(
+        entry(arrives, F.col("time_sec"), 4),
+        entry(asks_at, below_all, 0),
+        entry(before_all, below_all, 0),
+    )
+    counts = (
+        deliveries.select(*USER_TOPIC, F.inline(entries))
+        .groupBy(*USER_TOPIC, "step", "time_sec")
+        .agg(F.when(F.isnull("step"), 1).otherwise(F.sum("n")).alias("n"))
+    )
+    so_far = Window.partitionBy(*USER_TOPIC).orderBy(F.asc_nulls_first("step"))
     quartiles = F.percentile("time_sec", [0.25, 0.75], F.col("n")).over(so_far)
     return (
-        counts.unionByName(probes)
-        .withColumn("quartiles", quartiles.cast("array<bigint>"))
+        counts.withColumn("quartiles", quartiles.cast("array<bigint>"))
         .where(F.col("n") == 0)
-        .selectExpr(*USER_TOPIC, step, "quartiles[0] AS q1", "quartiles[1] AS q3")
+        .selectExpr(*USER_TOPIC, "step", "quartiles[0] AS q1", "quartiles[1] AS q3")
     )
 
 

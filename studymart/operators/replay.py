@@ -40,24 +40,26 @@ def replay_hourly_refreshes(
 
     order = copy_order(answer_log, ANSWERS)
     deciding = order[: order.index("confidence") + 1]
+    taken = F.col("taken_from") <= F.col("taken_until")
     answers = (
-        seen.where(F.col("taken_from") <= F.col("taken_until"))
+        seen.where(taken)
         .groupBy("answer_id")
         .agg(
             F.max(F.struct(-F.col("taken_from"), *order)).alias("inserted"),
-            F.max(F.struct(F.col("taken_until").alias("hour"), *deciding)).alias("updated"),
+            F.max(F.struct(F.col("taken_until").alias("step"), *deciding)).alias("updated"),
         )
         .select("answer_id", "inserted", "updated.*")
     )
 
     # Spans end only at 23:00 or at the last refresh, so arrivals need no finer grain than that.
     day_end = F.col("taken_from") - F.pmod("taken_from", F.lit(24)) + 23
-    deliveries = seen.withColumn("hour", F.least(day_end, F.lit(last_hour)))
-    quartiles = running_quartiles(deliveries, answers, "hour")
+    quartiles = running_quartiles(
+        seen, arrives=F.least(day_end, F.lit(last_hour)), asks_at=F.when(taken, F.col("taken_until"))
+    )
 
     kept = {name: F.col(f"inserted.{name}") for name in order if name not in CORRECTABLE}
     return (
-        lookup_join(answers, quartiles, [*USER_TOPIC, "hour"])
+        lookup_join(answers, quartiles, [*USER_TOPIC, "step"])
         .withColumns({**kept, "time_outlier_flag": is_outlier(F.col("q1"), F.col("q3"))})
         .withColumn("date_id", utc_date(ANSWERS.time))
         .select(*FACT_ANSWER.names)

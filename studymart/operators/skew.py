@@ -12,6 +12,12 @@ from studymart.functions.dates import MINUTE_MICROS
 _SLOT_MICROS = 10 * MINUTE_MICROS
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input of only a few splits before costly per-row work; a large one isn't shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from studymart.jobs.ingest import screen_only
 from studymart.jobs.quality import QUALITY_REPORT, check_quality
 from studymart.operators import facts, intake, monitoring, quantiles
 from studymart.operators.merge import union_all
+from studymart.operators.skew import over_all_cores
 from studymart.plans.snapshot import AUDIENCE, EXAM_DATE, Snapshot
 from studymart.schemas import (
     ANSWER_LOG,
@@ -25,8 +26,7 @@ from studymart.schemas import (
 
 
 def _verdicts(data: Snapshot, kind: EventKind) -> DataFrame:
-    requests = intake.addressed_to(data.read(REQUESTS), kind)
-    return screen_only(requests, data.new_warehouse(), AUDIENCE)
+    return screen_only(data.read(REQUESTS), data.new_warehouse(), AUDIENCE, only=kind)
 
 
 def validate_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def validate_shakyo_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake's success rate per day and month, with the leading cause of failure."""
-    requests = Snapshot(spark, data_dir).read(REQUESTS)
+    requests = over_all_cores(Snapshot(spark, data_dir).read(REQUESTS))
     return monitoring.ingest_success_rate(intake.screen_requests(requests, AUDIENCE))
 
 

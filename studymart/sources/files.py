@@ -64,9 +64,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create one small UTF-8 file; it is an error if ``path`` exists."""
+    """Write one small UTF-8 file."""
     system, located = _locate(spark, path)
-    with closing(system.create(located, False)) as stream:
+    with closing(system.create(located)) as stream:
         stream.write(text.encode())
 
 

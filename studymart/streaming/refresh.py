@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studymart import rules
+from studymart.functions.dates import now, utc_date
 from studymart.jobs.refresh import merge_fact_shakyo, upsert_answers
 from studymart.operators import facts
 from studymart.operators.merge import unseen
@@ -53,7 +54,7 @@ def stream_refresh(
     shakyo_log: DataFrame,
     mart: Warehouse,
     every: str | None = None,
-    clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+    clock: Callable[[], datetime] = now,
     days: int = rules.LOOKBACK_DAYS,
 ) -> StreamingQuery:
     """Merge each batch of both logs into the mart.
@@ -81,7 +82,7 @@ def stream_refresh(
 
 
 def _merge_answers(
-    deliveries: DataFrame, batch_id: int, mart: Warehouse, now: datetime, days: int
+    deliveries: DataFrame, batch_id: int, mart: Warehouse, as_of: datetime, days: int
 ) -> None:
     for table in (_TIMELY_COPIES, _TIME_COUNTS):
         table.tidy(mart, batch_id)
@@ -93,21 +94,25 @@ def _merge_answers(
 
     timely = facts.dedup_latest(deliveries.where(facts.is_timely(ANSWERS, days)), ANSWERS)
     arrived = _TIMELY_COPIES.record(mart, batch_id, timely)
-    rivals = _rivals(arrived, _TIMELY_COPIES.parts(mart, before=batch_id))
-    latest = facts.latest_events(arrived.unionByName(rivals), ANSWERS)
+    latest = _latest_copies(arrived, _TIMELY_COPIES.parts(mart, before=batch_id))
+    latest = latest.withColumn("date_id", utc_date(ANSWERS.time)).drop("ingested_at")
 
-    still_open = facts.lookback(mart.read(FACT_ANSWER), ANSWERS.time, now, days)
+    still_open = facts.lookback(mart.read(FACT_ANSWER), ANSWERS.time, as_of, days)
     answers = latest.unionByName(unseen(arrived, still_open, ANSWERS.key).select(*latest.columns))
     upsert_answers(mart, facts.flag_outliers(answers, quartiles))
 
 
-def _rivals(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The copies in earlier batches that may outrank those just ``arrived``.
+def _latest_copies(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The latest copy of each id that just ``arrived``, counting those of ``earlier`` batches.
 
-    Only a copy ingested no earlier can, so while files come in order almost nothing is read.
+    An earlier batch can only hold it if the files came out of order, and Parquet's statistics on
+    the arrival time tell that without reading the rows.
     """
-    first = arrived.agg(F.when(F.every(F.isnotnull("ingested_at")), F.min("ingested_at")).alias("at"))
-    micros = first.select(F.unix_micros("at")).first()[0]
+    first = F.when(F.every(F.isnotnull("ingested_at")), F.min("ingested_at"))
+    micros = arrived.agg(F.unix_micros(first)).first()[0]
     if micros is not None:
         earlier = earlier.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(micros)))
-    return earlier.join(arrived, ANSWERS.key, "left_semi").select(*arrived.columns)
+    if earlier.isEmpty():
+        return arrived
+    rivals = earlier.join(arrived, ANSWERS.key, "left_semi").select(*arrived.columns)
+    return facts.dedup_latest(arrived.unionByName(rivals), ANSWERS)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studymart import rules
-from studymart.functions.dates import in_utc, instant
+from studymart.functions.dates import DAY_MICROS, epoch_micros, now
 from studymart.operators.facts import copy_order, dedup_latest, is_outlier
 from studymart.operators.quantiles import percent_rank_position, value_at_rank, with_ranks
 from studymart.operators.scores import expected_score, with_topics
+from studymart.operators.skew import lookup_join
 from studymart.schemas import (
     ANSWER_LOG,
     ANSWERS,
@@ -25,6 +27,7 @@ from studymart.schemas import (
     Table,
     columns,
 )
+from studymart.sources import files
 from studymart.sources.warehouse import Warehouse
 from studymart.streaming.batch_table import BatchTable, newest, summed
 from studymart.streaming.runner import start
@@ -77,45 +80,56 @@ def stream_expected_score(
     answer_log: DataFrame,
     dim_topic: DataFrame,
     warehouse: Warehouse,
-    as_of: datetime,
     every: str | None = None,
+    clock: Callable[[], datetime] = now,
     days: int = rules.RECENT_DAYS,
 ) -> StreamingQuery:
-    """Keep ``live_scores`` current for the answers from ``days`` before ``as_of`` on.
+    """Keep ``live_scores`` current for the last ``days`` by the ``clock`` at each batch.
 
-    Answers are kept as counts per distinct time. A batch adds its latest copies to them and takes
-    out the copies that those replace; then only the learners it touched are scored again, under
-    their present quartiles. The order of deliveries doesn't matter.
+    Answers are kept as counts per distinct time. A batch adds its latest copies to them, and takes
+    out the copies that those replace or that have grown too old. Then only the learners it touched
+    are scored again, under their present quartiles. The order of deliveries doesn't matter.
     """
-    window_start = in_utc(as_of) - timedelta(days)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         for table in (_COPIES, _CELLS, _SCORES):
             table.tidy(warehouse, batch_id)
+        starts = _move_window(warehouse, batch_id, epoch_micros(clock()) - days * DAY_MICROS)
         earlier = _COPIES.parts(warehouse, before=batch_id)
         arrived = _COPIES.record(warehouse, batch_id, dedup_latest(batch, ANSWERS))
-        changes = _cell_changes(batch, arrived, earlier, window_start)
+        changes = _cell_changes(batch, arrived, earlier, *starts)
         touched = _CELLS.record(warehouse, batch_id, changes).select(USER).distinct()
-        cells = _CELLS.combine(_CELLS.parts(warehouse).join(touched, USER, "left_semi"))
+        cells = _CELLS.combine(lookup_join(_CELLS.parts(warehouse), touched, [USER], "left_semi"))
         scores = expected_score(with_topics(_clean_accuracy(cells), dim_topic))
         _SCORES.record(warehouse, batch_id, touched.join(scores, USER, "left"))
 
     return start(answer_log.select(*_COPIES.table.names), "expected_score", warehouse, write, every)
 
 
+def _move_window(warehouse: Warehouse, batch_id: int, new_start: int) -> tuple[int, int]:
+    """Note where this batch's recent period starts, in microseconds; return the old and new start."""
+    spark, folder = warehouse.spark, f"{warehouse.location}/state/score_window"
+    files.write_text(spark, f"{folder}/{batch_id}", str(new_start))
+    old_start = int(files.read_text(spark, f"{folder}/{batch_id - 1}")) if batch_id else new_start
+    return old_start, new_start
+
+
 def _cell_changes(
-    batch: DataFrame, arrived: DataFrame, earlier: DataFrame, window_start: datetime
+    batch: DataFrame, arrived: DataFrame, earlier: DataFrame, old_start: int, new_start: int
 ) -> DataFrame:
     """What a batch adds to ``_CELLS``, given its own latest copies and those of earlier batches."""
-    rivals = earlier.join(arrived, ANSWERS.key, "left_semi")
+    edges = (F.timestamp_micros(F.lit(edge)) for edge in sorted([old_start, new_start]))
+    crossing = earlier.where(F.col(ANSWERS.time).between(*edges))
+    affected = arrived.select(ANSWERS.key).union(crossing.select(ANSWERS.key))
     copy = F.struct(*copy_order(batch, ANSWERS))
     swaps = (
-        arrived.unionByName(rivals, allowMissingColumns=True)
+        earlier.join(affected, ANSWERS.key, "left_semi")
+        .unionByName(arrived, allowMissingColumns=True)
         .groupBy(ANSWERS.key)
-        .agg(F.max(copy).alias("now"), F.max(F.when(F.isnotnull(BATCH), copy)).alias("before"))
-        .selectExpr("stack(2, 1, now, -1, before) AS (sign, copy)")
-        .select("sign", "copy.*")
-        .where(F.col(ANSWERS.time) >= instant(window_start))
+        .agg(F.max(copy).alias("new"), F.max(F.when(F.isnotnull(BATCH), copy)).alias("old"))
+        .selectExpr(f"stack(2, 1, new, {new_start}L, -1, old, {old_start}L) AS (sign, copy, start)")
+        .select("sign", "start", "copy.*")
+        .where(F.unix_micros(ANSWERS.time) >= F.col("start"))
         .selectExpr(*_CELL, "0 AS n", "sign AS recent", "sign * int(is_correct) AS correct")
     )
     deliveries = batch.selectExpr(*_CELL, "1 AS n", "0 AS recent", "0 AS correct")

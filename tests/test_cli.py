@@ -18,6 +18,7 @@ from tests.support import (
     DRILL_BODY,
     SALT,
     assert_same_table,
+    at,
     request,
     write_requests,
 )
@@ -101,10 +102,11 @@ def test_the_recovery_and_rotation_jobs(spark, warehouse, tmp_path, run, monkeyp
     assert joined.where("salt_version = 2").count() == 30
 
 
-def test_the_streams_feed_each_other(warehouse, run):
+def test_the_streams_feed_each_other(warehouse, run, monkeypatch):
+    monkeypatch.setattr(cli, "now", lambda: at("07-01 12:00"))
     for job in ("stream-ingest", "stream-rate-limit"):
         run(f"{job} --inbox {{tmp}}/inbox --audience {AUDIENCE}")
-    for line in ("stream-refresh", "stream-fences", "stream-counts", f"stream-scores {AS_OF}"):
+    for line in ("stream-refresh", "stream-fences", "stream-counts", "stream-scores"):
         run(line)
     run(f"refresh {AS_OF} --live-fences")
     assert warehouse.read(FACT_ANSWER).count() == 30

@@ -33,6 +33,7 @@ from tests.support import (
     answer,
     assert_same_table,
     at,
+    executed_plan,
     frame,
     keyed,
     records,
@@ -127,15 +128,16 @@ def test_daily_counts_follow_every_batch(warehouse, inbox, answers):
         assert {row[:2]: row[2] for row in found} == Counter(key[:2] for key in counted)
 
 
-def test_scores_follow_every_batch(spark, warehouse, inbox, answers):
+def test_scores_follow_every_batch_and_the_clock(spark, warehouse, inbox, answers):
     topics = frame(spark, DIM_TOPIC, [topic("T01", 0.7), topic("T02", 0.2), topic("T04", 0.0)])
     batches = thirds(LOG)
     batches[0].append(answer("moves", user_id_hash="leaves"))
     batches[1].append(answer("moves", user_id_hash="joins", ingested_at="06-29 00:00"))
-    start = partial(scores.stream_expected_score, answers, topics, warehouse, NOW)
+    times = [NOW, at("07-09 00:00"), at("06-30 00:00")]
+    start = partial(scores.stream_expected_score, answers, topics, warehouse, clock=lambda: times[0])
     for delivered in play(start, inbox, batches):
         facts = batch_facts.answer_facts(frame(spark, ANSWER_LOG, delivered))
-        wanted = expected_score(topic_performance(facts, topics, NOW))
+        wanted = expected_score(topic_performance(facts, topics, times.pop(0)))
         assert_same_table(scores.live_scores(warehouse), wanted)
     assert "leaves" not in keyed(scores.live_scores(warehouse), "user_id_hash")
 
@@ -185,3 +187,16 @@ def test_a_minute_over_the_limit_is_logged_once(spark, warehouse, inbox):
         assert warehouse.read(rate_limit.RATE_ALERTS).count() == number
     (rates,) = records(rate_limit.request_rates(warehouse))
     assert [*rates.values()][1:] == [310, 105, at("06-28 10:01"), 2, 10]
+
+
+def test_batches_keep_adaptive_execution_and_with_it_the_splitting_of_hot_keys(
+    warehouse, inbox, answers
+):
+    plans = []
+    write_rows(inbox / "0.parquet", ANSWER_LOG, [answer()])
+
+    def write(batch, batch_id):
+        plans.append(executed_plan(batch.groupBy("topic_id").count()))
+
+    runner.start(answers, "probe", warehouse, write, None).awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
