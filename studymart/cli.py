@@ -78,7 +78,10 @@ _OPTIONS = {
     "--salt-version": {"type": int, "required": True, "help": "the number of the new salt"},
     "--since": {"type": _moment, "required": True, "help": "when the hourly refreshes began"},
     "--target": {"required": True, "help": "a new location for the re-hashed warehouse"},
-    "--test": {"choices": ["anova", "log_anova", "kruskal_wallis", "cv_ranking"], "default": "anova"},
+    "--test": {
+        "choices": ["anova", "log_anova", "kruskal_wallis", "contrasts", "normality", "cv_ranking"],
+        "default": "anova",
+    },
     "--topics": {"required": True, "help": "the YAML topic list"},
     "--user": {"help": "one learner's pseudonym; default all learners"},
 }

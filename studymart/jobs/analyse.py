@@ -27,6 +27,12 @@ class TimeAnalysis:
     def kruskal_wallis(self) -> DataFrame:
         return variance.kruskal_wallis_test(self.sample)
 
+    def contrasts(self) -> DataFrame:
+        return variance.topic_time_contrasts(self.sample)
+
+    def normality(self) -> DataFrame:
+        return variance.time_normality(self.sample)
+
     def cv_ranking(self) -> DataFrame:
         return variance.cv_ranking(self.sample)
 

@@ -156,19 +156,23 @@ def project_score(
     )
 
 
+def with_exam_dates(learners: DataFrame, dim_user: DataFrame, default: date) -> DataFrame:
+    """Add ``exam_date``: the learner's own, or ``default`` for those who have registered none."""
+    own = dim_user.select(USER, F.col("target_exam_date").alias("exam_date"))
+    dated = learners.join(own, USER, "left")
+    return dated.withColumn("exam_date", F.coalesce("exam_date", F.lit(default)))
+
+
 def pass_probability(
     lines: DataFrame, dim_user: DataFrame, exam_date: date, pass_mark: float = rules.PASS_MARK
 ) -> DataFrame:
     """Each learner's chance of passing on their own exam date, or on ``exam_date`` without one."""
-    dated = lines.join(dim_user.select(USER, "target_exam_date"), USER, "left").withColumn(
-        "exam_date", F.coalesce("target_exam_date", F.lit(exam_date))
-    )
     score, error = F.col("predicted_score"), F.col("prediction_se")
     certain = (F.round(score, 6) >= pass_mark).cast("double")
     chance = t_cdf(F.try_divide(score - pass_mark, error), _degrees())
     figures = ["predicted_score", "prediction_se", "pass_probability"]
     return (
-        _predict(dated, weeks_until("exam_date"))
+        _predict(with_exam_dates(lines, dim_user, exam_date), weeks_until("exam_date"))
         .withColumn("pass_probability", F.when(error < TOLERANCE, certain).otherwise(chance))
         .select(USER, "exam_date", *figures)
         .withColumns(tiny_as_zero(*figures))

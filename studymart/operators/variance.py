@@ -7,14 +7,21 @@ answers. Quartiles, medians and ranks follow exactly from those counts, and a to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart import rules
-from studymart.functions.distributions import chi_squared_upper_tail, f_upper_tail
-from studymart.functions.numeric import RESIDUE, or_false, round_half_even, sample_sd, tiny_as_zero
+from studymart.functions.distributions import chi_squared_upper_tail, f_upper_tail, t_two_sided
+from studymart.functions.numeric import (
+    RESIDUE,
+    clamp,
+    or_false,
+    round_half_even,
+    sample_sd,
+    tiny_as_zero,
+)
 from studymart.operators.dashboard import rank_topics
 from studymart.operators.quantiles import tukey_fences, value_at_rank, with_ranks
 from studymart.schemas import TOPIC, USER, USER_TOPIC
@@ -164,6 +171,80 @@ def kruskal_wallis_test(sample: DataFrame, alpha: float = rules.SIGNIFICANCE_LEV
     )
 
 
+def topic_time_contrasts(sample: DataFrame, alpha: float = rules.SIGNIFICANCE_LEVEL) -> DataFrame:
+    """Which topics make the difference: each one's log times against all the learner's others.
+
+    ``time_ratio`` is the ratio of the geometric means. The t-test uses the variance pooled within
+    topics, and its p-value is multiplied by the number of topics (Bonferroni). ``verdict`` is
+    ``slower`` or ``faster`` where that is significant, else ``typical``.
+    """
+    topics = (
+        _with_residuals(log_sample(sample), {"log": F.col("value")})
+        .groupBy(*USER_TOPIC)
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(n * value)").alias("total"),
+            F.expr("sum(n * log * log)").alias("squares"),
+        )
+    )
+    learner, n = Window.partitionBy(USER), F.col("n")
+    n_topics, n_values = F.count("*").over(learner), F.sum(n).over(learner)
+    others = (F.sum("total").over(learner) - F.col("total")) / (n_values - n)
+    pooled = F.try_divide(F.sum("squares").over(learner), n_values - n_topics)
+    gap = F.col("total") / n - others
+    tested = topics.withColumns(
+        {
+            "time_ratio": F.exp(gap),
+            "t_stat": F.try_divide(gap, F.sqrt(pooled * (1 / n + 1 / (n_values - n)))),
+            "n_topics": n_topics,
+            "df": n_values - n_topics,
+        }
+    )
+    adjusted = clamp(t_two_sided(F.col("t_stat"), F.col("df")) * F.col("n_topics"), 0, 1)
+    side = F.when(F.col("t_stat") > 0, "slower").otherwise("faster")
+    return (
+        tested.select(*USER_TOPIC, "n", "time_ratio", "t_stat", adjusted.alias("p_adjusted"))
+        .withColumns(tiny_as_zero("t_stat", "p_adjusted"))
+        .withColumn("verdict", F.when(F.col("p_adjusted") < alpha, side).otherwise("typical"))
+    )
+
+
+def _with_residuals(sample: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """Add each measure's difference from its topic's mean, exactly 0 where it doesn't vary."""
+    topic, n = Window.partitionBy(*USER_TOPIC), F.col("n")
+    varies = F.count("*").over(topic) > 1
+    return sample.withColumns(
+        {
+            name: F.when(varies, x - F.sum(n * x).over(topic) / F.sum(n).over(topic)).otherwise(0.0)
+            for name, x in measures.items()
+        }
+    )
+
+
+def time_normality(sample: DataFrame, min_n: int = rules.MIN_ATTEMPTS) -> DataFrame:
+    """Which ANOVA to trust for a learner: how normal their ``raw`` and ``log`` times are.
+
+    Both get the skewness and the Jarque-Bera statistic (0 for a normal shape) of the positive
+    times' residuals within topics. ``better_scale`` names the one with the smaller statistic.
+    """
+    scales = {"raw": F.col("value"), "log": F.log("value")}
+    positive = _comparable(sample.where(F.col("value") > 0), min_n)
+    figures = []
+    for scale in scales:
+        m2, m3, m4 = (F.expr(f"sum(n * pow({scale}, {power})) / sum(n)") for power in (2, 3, 4))
+        skewness, excess = F.try_divide(m3, m2**1.5), F.try_divide(m4, m2**2) - 3
+        jarque_bera = F.sum("n") / 6 * (skewness**2 + excess**2 / 4)
+        figures += [skewness.alias(f"{scale}_skewness"), jarque_bera.alias(f"{scale}_jarque_bera")]
+    gain = F.round(F.col("raw_jarque_bera") - F.col("log_jarque_bera"), 6)
+    return (
+        _with_residuals(positive, scales)
+        .groupBy(USER)
+        .agg(F.sum("n").alias("n_values"), *figures)
+        .withColumns(tiny_as_zero("raw_skewness", "log_skewness"))
+        .withColumn("better_scale", F.when(gain > 0, "log").when(gain <= 0, "raw"))
+    )
+
+
 def cv_ranking(sample: DataFrame) -> DataFrame:
     """Each learner's topics ranked by their rounded coefficient of variation."""
     n, value = F.col("n"), F.col("value")

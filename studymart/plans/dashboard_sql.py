@@ -17,14 +17,9 @@ from studymart.plans.snapshot_sql import (
     RECENT_FROM,
     day,
     monday,
+    rank_by,
 )
 
-
-def rank_by(value: str) -> str:
-    """The rank of a learner's topic by a value, greatest first."""
-    return f"row_number() OVER (PARTITION BY user_id_hash ORDER BY {value} DESC NULLS LAST, topic_id)"
-
-
 SCORECARD_SQL = f"""
 SELECT *, expected_score >= 60 AS reaches_pass, {EXAM_DAY} - {day(NOW)} AS days_until_exam
 FROM ({EXPECTED_SCORE_SQL})"""

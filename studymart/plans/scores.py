@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studymart.operators import cohorts, dimensions, scores
+from studymart.operators import cohorts, dimensions, planning, scores
 from studymart.plans.snapshot import AS_OF, Snapshot
 from studymart.schemas import DIM_USER, EXAM_TOPICS, PAST_PAPER_ITEMS, SYLLABUS_ENTRIES
 
@@ -49,6 +49,17 @@ def reweighting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.reweighting_impact(data.performance(), weights)
 
 
+def study_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each learner's topics below target, ranked by the points that reaching it would add."""
+    return planning.study_priorities(topic_performance(spark, data_dir))
+
+
+def syllabus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each learner's score could move on the topics they haven't tried lately."""
+    data = Snapshot(spark, data_dir)
+    return planning.syllabus_coverage(data.performance(), data.topics())
+
+
 def exam_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each learner, at their recent speed, would finish 35 questions in 90 minutes."""
     return scores.exam_pace(topic_performance(spark, data_dir))

@@ -1,7 +1,14 @@
 """The results of ``plans.scores`` as DuckDB SQL."""
 
 from studymart.plans.dimensions_sql import PAST_PAPER_WEIGHTS_SQL, TOPIC_HISTORY_SQL
-from studymart.plans.snapshot_sql import CLEAN_ANSWERS_SQL, RECENT_FROM, monday, percent, rounded
+from studymart.plans.snapshot_sql import (
+    CLEAN_ANSWERS_SQL,
+    RECENT_FROM,
+    monday,
+    percent,
+    rank_by,
+    rounded,
+)
 
 UNSTEADY = "coalesce(round(cv_time, 12) > 0.5, false)"
 HEADLINE_SCORES = f"""{percent("accuracy")} AS expected_score,
@@ -67,6 +74,26 @@ FROM (SELECT user_id_hash, {percent("accuracy")} AS old_score,
       FROM ({TOPIC_PERFORMANCE_SQL}) JOIN ({PAST_PAPER_WEIGHTS_SQL}) USING (topic_id)
       GROUP BY ALL)"""
 
+STUDY_PRIORITIES_SQL = f"""
+SELECT user_id_hash, topic_id, n_attempt, accuracy, target_pass_rate,
+       {rounded("100 * (target_pass_rate - accuracy) * weight / tried", 2)} AS points_to_gain,
+       {rank_by("points_to_gain")} AS rank
+FROM (SELECT *, nullif(sum(weight) OVER (PARTITION BY user_id_hash), 0) AS tried
+      FROM ({TOPIC_PERFORMANCE_SQL}))
+WHERE accuracy < target_pass_rate"""
+
+SYLLABUS_COVERAGE_SQL = f"""
+WITH tried AS (SELECT user_id_hash, topic_id, accuracy FROM ({TOPIC_PERFORMANCE_SQL}))
+SELECT user_id_hash, count(*) FILTER (accuracy IS NULL) AS n_untried,
+       first(topic_id ORDER BY weight DESC, topic_id) FILTER (accuracy IS NULL) AS next_topic_id,
+       {percent("accuracy IS NOT NULL")} AS covered_pct,
+       {percent("coalesce(accuracy, 0)")} AS lowest_score,
+       {percent("coalesce(accuracy, 1)")} AS highest_score
+FROM (SELECT user_id_hash, unnest((SELECT list(topic_id) FROM dim_topic)) AS topic_id
+      FROM (SELECT DISTINCT user_id_hash FROM tried))
+JOIN dim_topic USING (topic_id) LEFT JOIN tried USING (user_id_hash, topic_id)
+GROUP BY user_id_hash"""
+
 EXAM_PACE_SQL = f"""
 SELECT user_id_hash, count(*) AS n_topics,
        sum(mean_time_sec * weight) / nullif(sum(weight), 0) AS sec_per_question,

@@ -36,6 +36,12 @@ def percent(share: str, weight: str = "weight") -> str:
     return rounded(f"100 * sum(({share})::DOUBLE * {weight}) / nullif(sum({weight}), 0)", 1)
 
 
+def rank_by(value: str) -> str:
+    """The rank of a learner's topic by a value, greatest first."""
+    order = f"{value} DESC NULLS LAST, topic_id"
+    return f"row_number() OVER (PARTITION BY user_id_hash ORDER BY {order})"
+
+
 def outside(quartiles: str) -> str:
     """Whether ``time_sec`` is outside the fences of the relation ``quartiles``."""
     q1, q3 = f"{quartiles}.q1", f"{quartiles}.q3"

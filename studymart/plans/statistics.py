@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studymart import rules
 from studymart.jobs.analyse import analyse_times, project_scores
-from studymart.operators import projection, repetition, studies
+from studymart.operators import planning, projection, repetition, studies
 from studymart.plans.snapshot import AS_OF, EXAM_DATE, Snapshot
 from studymart.schemas import DIM_USER, EXAM_RESULTS
 
@@ -36,6 +36,16 @@ def kruskal_wallis_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse_times(Snapshot(spark, data_dir).flagged_answers()).kruskal_wallis()
 
 
+def topic_time_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics a learner is significantly slower or faster on than on their others."""
+    return analyse_times(Snapshot(spark, data_dir).flagged_answers()).contrasts()
+
+
+def time_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a learner's times or their logarithms are closer to normal, as the ANOVA assumes."""
+    return analyse_times(Snapshot(spark, data_dir).flagged_answers()).normality()
+
+
 def cv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's topics ranked by the variation of their twice-cleaned times."""
     return analyse_times(Snapshot(spark, data_dir).flagged_answers()).cv_ranking()
@@ -63,6 +73,13 @@ def pass_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.pass_probability(lines, data.read(DIM_USER), EXAM_DATE)
 
 
+def required_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly gain each learner needs to reach the goal by their exam, beside their own."""
+    data = Snapshot(spark, data_dir)
+    lines = projection.fit_lines(data.series())
+    return planning.required_progress(lines, data.read(DIM_USER), AS_OF.date(), EXAM_DATE)
+
+
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both projections judged against real exam results."""
     data = Snapshot(spark, data_dir)

@@ -1,6 +1,5 @@
 """The results of ``plans.statistics`` as DuckDB SQL, computed from single answers, not counts."""
 
-from studymart.plans.dashboard_sql import rank_by
 from studymart.plans.scores_sql import UNSTEADY, WEEKLY_SCORE_SQL
 from studymart.plans.snapshot_sql import (
     ANSWER_FACTS_SQL,
@@ -9,6 +8,7 @@ from studymart.plans.snapshot_sql import (
     EXAM_DAY,
     NOW,
     RECENT_FROM,
+    rank_by,
 )
 
 
@@ -76,9 +76,47 @@ _SAMPLE = _sample("true")
 
 ANOVA_SQL = _variance_tests(_SAMPLE)
 ANOVA_CORRECT_ONLY_SQL = _variance_tests(_sample("is_correct"))
-LOG_TIME_ANOVA_SQL = _variance_tests(
-    _comparable(f"SELECT * REPLACE (log2(v) AS v) FROM (FROM ({_SAMPLE}) WHERE v > 0)")
-)
+
+_POSITIVE = _comparable(f"FROM ({_SAMPLE}) WHERE v > 0")
+_LOG_SAMPLE = f"SELECT * REPLACE (log2(v) AS v) FROM ({_POSITIVE})"
+
+LOG_TIME_ANOVA_SQL = _variance_tests(_LOG_SAMPLE)
+
+TOPIC_TIME_CONTRASTS_SQL = f"""
+WITH times AS ({_LOG_SAMPLE}),
+gaps AS (
+    SELECT user_id_hash, t.topic_id, count(*) FILTER (o.topic_id = t.topic_id) AS n,
+           avg(v) FILTER (o.topic_id = t.topic_id) - avg(v) FILTER (o.topic_id <> t.topic_id) AS gap
+    FROM (SELECT DISTINCT user_id_hash, topic_id FROM times) t JOIN times o USING (user_id_hash)
+    GROUP BY ALL),
+tested AS (
+    SELECT *, if(ssw < 1e-18, NULL, ssw) / (n_values - n_topics) AS pooled,
+           gap / sqrt(pooled * (1 / n + 1 / (n_values - n))) AS t_stat,
+           n_topics * {_f_tail("t_stat * t_stat", "1", "n_values - n_topics")} AS multiplied,
+           if(multiplied > 1, 1, multiplied) AS p_adjusted
+    FROM gaps JOIN ({_oneway("times")}) USING (user_id_hash))
+SELECT user_id_hash, topic_id, n, 2 ** gap AS time_ratio, {_tiny_as_zero("t_stat", "p_adjusted")},
+       if(multiplied < 0.05, if(gap > 0, 'slower', 'faster'), 'typical') AS verdict
+FROM tested"""
+
+
+def _shape(value: str) -> str:
+    return f"""
+    SELECT user_id_hash, count(*) AS n_values, avg(z ** 3) AS skew,
+           count(*) * (avg(z ** 3) ** 2 / 6 + (avg(z ** 4) - 3) ** 2 / 24) AS statistic
+    FROM (SELECT *, r / nullif(stddev_pop(r) OVER (PARTITION BY user_id_hash), 0) AS z
+          FROM (SELECT *, round({value} - avg({value}) OVER topic, 13) AS r
+                FROM times WINDOW topic AS (PARTITION BY user_id_hash, topic_id)))
+    GROUP BY ALL"""
+
+
+TIME_NORMALITY_SQL = f"""
+WITH times AS ({_POSITIVE})
+SELECT * REPLACE ({_tiny_as_zero("raw_skewness", "log_skewness")})
+FROM (SELECT user_id_hash, r.n_values, r.skew AS raw_skewness, r.statistic AS raw_jarque_bera,
+             l.skew AS log_skewness, l.statistic AS log_jarque_bera,
+             ['raw', 'log'][1 + (round(r.statistic - l.statistic, 6) > 0)::INT] AS better_scale
+      FROM ({_shape("v")}) r JOIN ({_shape("ln(v)")}) l USING (user_id_hash))"""
 
 KRUSKAL_WALLIS_SQL = f"""
 WITH ranked AS (
@@ -170,6 +208,15 @@ FROM (SELECT *, (predicted_score - 60) / nullif(prediction_se, 0) AS z,
                   WHEN z > 0 THEN 1 - tail ELSE tail END AS pass_probability
       FROM ({_projections(_TO_OWN_EXAM, "user_id_hash")}))"""
 
+REQUIRED_PROGRESS_SQL = f"""
+SELECT * REPLACE ({_tiny_as_zero("current_score", "weekly_gain", "needed_weekly_gain")})
+FROM (SELECT user_id_hash, exam_date, (exam_date - DATE '2026-07-01') / 7 AS weeks_left,
+             predicted_score - slope * weeks_left AS current_score, slope AS weekly_gain,
+             (70 - current_score) / weeks_left AS needed_weekly_gain,
+             round(predicted_score, 6) >= 70 AS on_track
+      FROM ({_projections(_TO_OWN_EXAM, "user_id_hash")}))
+WHERE weeks_left > 0"""
+
 _BEFORE_EACH_RESULT = f"""
 SELECT * FROM ({_SERIES}) JOIN exam_results USING (user_id_hash)
 WHERE score IS NOT NULL AND week_start <= exam_date - 7"""

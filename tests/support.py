@@ -167,7 +167,7 @@ def assert_same_rows(found: list[dict], wanted: list[dict]) -> None:
         assert not differences, f"{differences} in {dict(zip(names, right))}"
 
 
-def assert_same_table(found: DataFrame, wanted: DataFrame | pa.Table) -> None:
+def assert_same_table(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """The same columns in the same order, of the same types, and the same rows."""
     tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (found, wanted)]
     left, right = ([(field.name, field.type.id) for field in table.schema] for table in tables)

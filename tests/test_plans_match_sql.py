@@ -1,5 +1,7 @@
 """Every run over a snapshot gives what plain SQL over the same tables gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from studymart.plans import (
@@ -19,6 +21,7 @@ from studymart.plans import (
     statistics,
     statistics_sql,
 )
+from studymart.session import storage_defaults
 from tests.support import assert_same_table, duck
 
 STATED = {
@@ -89,9 +92,31 @@ STATED = {
     statistics.spacing_effect: statistics_sql.SPACING_EFFECT_SQL,
     scores.cohort_standing: scores_sql.COHORT_STANDING_SQL,
     statistics.review_schedule: statistics_sql.REVIEW_SCHEDULE_SQL,
+    scores.study_priorities: scores_sql.STUDY_PRIORITIES_SQL,
+    scores.syllabus_coverage: scores_sql.SYLLABUS_COVERAGE_SQL,
+    statistics.required_progress: statistics_sql.REQUIRED_PROGRESS_SQL,
+    statistics.topic_time_contrasts: statistics_sql.TOPIC_TIME_CONTRASTS_SQL,
+    statistics.time_normality: statistics_sql.TIME_NORMALITY_SQL,
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """The selected plans, started side by side: on data this small, each leaves most cores idle."""
+    selected = [
+        (item.callspec.params["plan"], request.getfixturevalue(item.callspec.params["snapshot_dir"]))
+        for item in request.session.items
+        if item.module is request.module
+    ]
+
+    def result(plan, folder):
+        return plan(spark, folder).toArrow()
+
+    with storage_defaults(spark), ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(result, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", STATED, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, snapshot_dir, plan):
-    assert_same_table(plan(spark, snapshot_dir), duck(snapshot_dir, STATED[plan]))
+def test_plan_matches_its_sql(running, snapshot_dir, plan):
+    assert_same_table(running[plan, snapshot_dir].result(), duck(snapshot_dir, STATED[plan]))
