@@ -64,7 +64,7 @@ _OPTIONS = {
     "--backups": {"required": True, "help": "the location of the daily backups"},
     "--correct-only": {"action": "store_true", "help": "leave wrong answers out"},
     "--curve": {"choices": projection.CURVES, "default": "linear"},
-    "--day": {"type": date.fromisoformat, "action": "append", "help": "an arrival day; default all"},
+    "--day": {"type": date.fromisoformat, "action": "append", "help": "a day; default all"},
     "--days": {"type": int, "default": rules.LOOKBACK_DAYS, "help": "the lookback"},
     "--every": {"help": "the batch interval, such as '1 hour'; by default, catch up and stop"},
     "--exam-date": {"type": date.fromisoformat, "required": True},
@@ -122,6 +122,8 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
 @_job("refresh", "--as-of", "--days", "--live-fences")
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the last days of the logs into the fact tables."""
+    if args.live_fences and warehouse.is_empty(TIME_FENCES.table):
+        raise SystemExit("there are no live fences; run stream-fences first")
     quartiles = TIME_FENCES.current(warehouse) if args.live_fences else None
     refresh.refresh_mart(warehouse, warehouse, args.as_of, args.days, quartiles=quartiles)
 
@@ -289,7 +291,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("studymart").setLevel(logging.INFO)
 
-    outcome = args.job(Warehouse(build_session(), args.location), args)
+    warehouse = Warehouse(build_session(), args.location)
+    if args.job not in (_deploy, _restore) and not warehouse.exists():
+        raise SystemExit(f"there is no warehouse at {args.location}; deploy one first")
+    outcome = args.job(warehouse, args)
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif isinstance(outcome, DataFrame) and args.output:

@@ -47,6 +47,8 @@ def restore(backups: Warehouse, target: Warehouse, source: TableReader | None =
     The restored row counts are checked against the ``source`` if it still exists, as in a
     rehearsal, and otherwise against the backups.
     """
+    if not backups.exists():
+        raise ValueError(f"there are no backups at {backups.location}")
     if not all(target.is_empty(kind.log) for kind in EVENT_KINDS):
         raise ValueError(f"{target.location} already holds logs; restore into an empty location")
 
@@ -73,7 +75,11 @@ def trace_to_backups(restored: Warehouse) -> DataFrame:
 
 
 def restore_hourly_mart(
-    raw: TableReader, mart: Warehouse, start: datetime, end: datetime, days: int = rules.LOOKBACK_DAYS
+    raw: TableReader,
+    mart: Warehouse,
+    start: datetime,
+    end: datetime,
+    days: int = rules.LOOKBACK_DAYS,
 ) -> None:
     """Rebuild ``fact_answer`` as hourly refreshes from ``start`` to ``end`` had left it.
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators import dashboard, scores
+from studymart.operators.merge import union_all
 from studymart.schemas import USER, USER_TOPIC, Table
 from studymart.session import run_together
 from studymart.sources.scratch import checkpoint
@@ -71,11 +71,11 @@ def dashboard_summary(charts: Mapping[str, DataFrame]) -> DataFrame:
         charts["shakyo_volume"].select(USER, "n_drills"),
     ]
 
-    def summed(*names: str) -> list:
+    def summed(*names: str) -> list[Column]:
         return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
 
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        union_all(parts)
         .groupBy(USER)
         .agg(
             F.max("expected_score").alias("expected_score"),

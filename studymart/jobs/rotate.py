@@ -35,6 +35,6 @@ def rotate_salt(
         target.replace(versioned(table), rehash(tables[table], mapping, new_version))
 
     if not all(target.is_empty(table) for table in tables):
-        raise ValueError(f"{target.location} already holds these tables; rotate into a new location")
+        raise ValueError(f"{target.location} holds these tables; rotate into a new location")
     with cached(mapping):
         run_together(target.spark, copy, tables)

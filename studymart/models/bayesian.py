@@ -140,7 +140,8 @@ def fit_prior(lines: DataFrame, tolerance: float = 1e-9, max_passes: int = 40) -
         if not gain >= tolerance:
             break
         reach = 2 * np.linalg.norm(trials[best]) + 1
-        centres = trials[best] + np.outer(_STEP_LENGTHS, step * min(1, reach / np.linalg.norm(step)))
+        step *= min(1, reach / np.linalg.norm(step))
+        centres = trials[best] + np.outer(_STEP_LENGTHS, step)
 
     noise = float(profile.noise_variance[best])
     covariance = tuple((_squared(trials[best]) * noise).tolist())

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from studymart import rules
 from studymart.functions.numeric import logistic, logit, total
-from studymart.operators.skew import lookup_join
 from studymart.schemas import USER
 from studymart.sources.scratch import checkpoint
 
@@ -26,7 +25,7 @@ class CorrectionReport:
 
 
 def confidence_counts(answers: DataFrame, *split: Column) -> DataFrame:
-    """``n_attempt`` and ``n_correct`` per learner, stated confidence and ``split``, computed once."""
+    """Attempts and successes per learner, stated confidence and ``split``, computed once."""
     stated = answers.where(F.col("confidence").isNotNull())
     return checkpoint(
         stated.groupBy(USER, "confidence", *split).agg(
@@ -60,7 +59,8 @@ def fit_confidence_correction(
     pools the levels that are out of order.
     """
     smoothed = (F.sum("n_correct") + 1) / (F.sum("n_attempt") + 2)
-    overall = dict.fromkeys(LEVELS, 0.5) | dict(counts.groupBy("confidence").agg(smoothed).collect())
+    observed = dict(counts.groupBy("confidence").agg(smoothed).collect())
+    overall = {level: observed.get(level, 0.5) for level in LEVELS}
 
     def at_level(name: str, level: int) -> str:
         return f"sum(if(confidence = {level}, {name}, 0))"

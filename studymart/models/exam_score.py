@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from studymart import rules
@@ -29,7 +29,7 @@ FEATURES = {
 
 @dataclass(frozen=True)
 class ExamScoreReport:
-    """Errors in points on held-out results; the baseline always predicts the mean training score."""
+    """Errors in points on held-out results; the baseline is the mean training score."""
 
     n_held_out: int
     rmse: float | None
@@ -59,12 +59,13 @@ def exam_features(
             F.sum(weight).alias("weight"),
             F.sum("earned").alias("earned"),
         )
+        .fillna(0.0, ["weight", "earned"])
     )
 
     so_far = Window.partitionBy(USER).orderBy(F.unix_date("date_id"))
 
-    def accuracy(window: Window) -> Column:
-        earned, offered = (F.coalesce(F.sum(c).over(window), F.lit(0)) for c in ("earned", "weight"))
+    def accuracy(window: WindowSpec) -> Column:
+        earned, offered = F.sum("earned").over(window), F.sum("weight").over(window)
         return (earned + _PRIOR_ACCURACY * _PRIOR_WEIGHT) / (offered + _PRIOR_WEIGHT)
 
     history = daily.select(
@@ -87,7 +88,7 @@ def fit_exam_score_model(examples: DataFrame, penalty: float = 30) -> LinearMode
 
 
 def predict_exam_scores(examples: DataFrame, model: LinearModel) -> DataFrame:
-    """Each result beside its ``predicted_score`` in 0..100; null if the model saw no training row."""
+    """Each result beside its ``predicted_score`` in 0..100; null from an untrained model."""
     predicted = clamp(model.apply(), 0, 100).alias("predicted_score")
     return examples.select("result_id", USER, "exam_date", "score", predicted)
 

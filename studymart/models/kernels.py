@@ -140,7 +140,8 @@ def ridge_logistic(cells: pa.Array) -> pa.Array:
         chance = (1 + np.tanh((fit[0][owner] + fit[1][owner] * x) / 2)) / 2
         miss, weight = successes - trials * chance, trials * chance * (1 - chance)
         up_a, up_b = per_learner(miss) - fit[0], per_learner(miss * x) - fit[1]
-        aa, ab, bb = per_learner(weight) + 1, per_learner(weight * x), per_learner(weight * x**2) + 1
+        aa, bb = per_learner(weight) + 1, per_learner(weight * x**2) + 1
+        ab = per_learner(weight * x)
         step = np.array([bb * up_a - ab * up_b, aa * up_b - ab * up_a]) / (aa * bb - ab**2)
         ceiling = loss(fit) * (1 + 1e-10)
         while (worse := loss(fit + step) > ceiling).any():

@@ -16,25 +16,19 @@ from studymart import rules
 from studymart.functions.dates import in_utc, instant, utc_date, week_start
 from studymart.functions.numeric import or_false
 from studymart.operators.facts import clean_answers, since
-from studymart.operators.scores import headline_scores, is_unsteady, meets_target, with_topics
+from studymart.operators.scores import (
+    headline_scores,
+    is_unsteady,
+    meets_target,
+    rank_topics,
+    with_topics,
+)
 from studymart.schemas import DRILLS, TOPIC, USER, USER_TOPIC
 
 # The settings of the dashboard's period filter, in days; None is all time.
 PERIODS = {"7d": 7, "30d": 30, "all": None}
 
 
-def rank_topics(rows: DataFrame, by: Column, k: int | None = None) -> DataFrame:
-    """Number each learner's topics from the greatest ``by`` down, and keep the first ``k``.
-
-    Nulls come last and ties go by topic id.
-    """
-    position = F.row_number().over(Window.partitionBy(USER).orderBy(by.desc_nulls_last(), TOPIC))
-    ranked = rows.withColumn("rank", position)
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
-    return ranked.withColumn("rank", F.col("rank").cast("long"))
-
-
 def topics_by_cv(performance: DataFrame, k: int | None = None) -> DataFrame:
     """``topic_performance`` ranked from the least to the most steady answer times."""
     return rank_topics(performance, F.round("cv_time", 9), k)

@@ -45,8 +45,8 @@ def _histogram(answers: DataFrame, value: Column, bins: int) -> DataFrame:
         .groupBy(USER, "low", "width")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts"))
     )
-    number = F.col("bin")
-    return filled.withColumn("bin", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(bins)))).select(
+    all_bins, number = F.sequence(F.lit(1).cast("long"), F.lit(bins)), F.col("bin")
+    return filled.withColumn("bin", F.explode(all_bins)).select(
         USER,
         number,
         (low + (number - 1) * width).alias("bin_start"),

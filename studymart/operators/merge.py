@@ -15,8 +15,8 @@ CORRECTABLE = ("is_correct", "time_sec", "time_outlier_flag", "confidence")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``parts``, which have the same columns."""
-    return reduce(DataFrame.unionByName, parts)
+    """The rows of all ``parts``, by column name; a column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def _packed(rows: DataFrame, key: str, values: Sequence[str], name: str) -> DataFrame:
@@ -27,13 +27,13 @@ def _packed(rows: DataFrame, key: str, values: Sequence[str], name: str) -> Data
 def upsert(target: DataFrame, source: DataFrame, key: str, updated: Sequence[str]) -> DataFrame:
     """Insert the source's new keys and overwrite the ``updated`` columns of the rest, nulls too."""
     values = [name for name in target.columns if name != key]
-    both = _packed(target, key, values, "old").join(_packed(source, key, values, "new"), key, "full")
+    old, new = _packed(target, key, values, "old"), _packed(source, key, values, "new")
 
     def merged(name: str) -> str:
         first, second = ("new", "old") if name in updated else ("old", "new")
         return f"if({first} IS NOT NULL, {first}.{name}, {second}.{name}) AS {name}"
 
-    return both.selectExpr(key, *map(merged, values))
+    return old.join(new, key, "full").selectExpr(key, *map(merged, values))
 
 
 def unseen(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

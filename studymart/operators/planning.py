@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from studymart import rules
 from studymart.functions.numeric import round_half_away, tiny_as_zero
-from studymart.operators.dashboard import rank_topics
 from studymart.operators.projection import weeks_until, with_exam_dates
-from studymart.operators.scores import meets_target
+from studymart.operators.scores import meets_target, rank_topics
 from studymart.schemas import TOPIC, USER, USER_TOPIC
 
 

@@ -23,7 +23,8 @@ def repeats(facts: DataFrame, carry: Sequence[str] = ("is_correct",)) -> DataFra
 
     Each has ``gap_days`` since that answer, whose ``carry`` columns are in the struct ``previous``.
     """
-    linked = with_previous(facts, USER_QUESTION, "answered_at", "answer_id", ["answered_at", *carry])
+    carried = ["answered_at", *carry]
+    linked = with_previous(facts, USER_QUESTION, "answered_at", "answer_id", carried)
     gap = micros_between("previous.answered_at", "answered_at") / DAY_MICROS
     return linked.where(F.col("previous").isNotNull()).withColumn("gap_days", gap)
 

@@ -54,7 +54,9 @@ def replay_hourly_refreshes(
     # Spans end only at 23:00 or at the last refresh, so arrivals need no finer grain than that.
     day_end = F.col("taken_from") - F.pmod("taken_from", F.lit(24)) + 23
     quartiles = running_quartiles(
-        seen, arrives=F.least(day_end, F.lit(last_hour)), asks_at=F.when(taken, F.col("taken_until"))
+        seen,
+        arrives=F.least(day_end, F.lit(last_hour)),
+        asks_at=F.when(taken, F.col("taken_until")),
     )
 
     kept = {name: F.col(f"inserted.{name}") for name in order if name not in CORRECTABLE}

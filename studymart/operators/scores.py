@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart import rules
@@ -63,6 +63,18 @@ def headline_scores() -> list[Column]:
     ]
 
 
+def rank_topics(rows: DataFrame, by: Column, k: int | None = None) -> DataFrame:
+    """Number each learner's topics from the greatest ``by`` down, and keep the first ``k``.
+
+    Nulls come last and ties go by topic id.
+    """
+    position = F.row_number().over(Window.partitionBy(USER).orderBy(by.desc_nulls_last(), TOPIC))
+    ranked = rows.withColumn("rank", position)
+    if k is not None:
+        ranked = ranked.where(F.col("rank") <= k)
+    return ranked.withColumn("rank", F.col("rank").cast("long"))
+
+
 def with_topics(rows: DataFrame, dim_topic: DataFrame) -> DataFrame:
     """Add the topic's attributes; rows on an unknown topic drop out."""
     return rows.join(dim_topic, TOPIC)
@@ -109,7 +121,7 @@ def _score_weeks(weighted_answers: DataFrame) -> DataFrame:
 
 
 def weekly_score(facts: DataFrame, dim_topic: DataFrame) -> DataFrame:
-    """Each learner's score per week. Every answer carries its topic's weight, so practice counts."""
+    """Each learner's score per week, in which every single answer carries its topic's weight."""
     return _score_weeks(with_topics(clean_answers(facts), dim_topic))
 
 

@@ -13,7 +13,7 @@ _SLOT_MICROS = 10 * MINUTE_MICROS
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input of only a few splits before costly per-row work; a large one isn't shuffled."""
+    """Spread an input of very few splits before costly per-row work; others aren't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 

@@ -27,7 +27,7 @@ def retention_pairs(
     days: int = rules.RECENT_DAYS,
     min_n: int = rules.MIN_ATTEMPTS,
 ) -> DataFrame:
-    """Learner-topic pairs with ``accuracy`` and ``cv_time`` before ``split``, and ``later_accuracy``.
+    """Learner-topic pairs: ``accuracy`` and ``cv_time`` before ``split``, and ``later_accuracy``.
 
     A pair needs ``min_n`` clean answers in the ``days`` before, and one from ``split`` on.
     """

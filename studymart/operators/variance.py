@@ -22,8 +22,8 @@ from studymart.functions.numeric import (
     sample_sd,
     tiny_as_zero,
 )
-from studymart.operators.dashboard import rank_topics
 from studymart.operators.quantiles import tukey_fences, value_at_rank, with_ranks
+from studymart.operators.scores import rank_topics
 from studymart.schemas import TOPIC, USER, USER_TOPIC
 
 
@@ -86,7 +86,7 @@ def _moments(value: Column, centre: Column) -> Column:
 
 
 def _sums_of_squares(topics: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per learner and ``_moments`` column, the sums of squares ``between`` and ``within`` topics."""
+    """Per learner and ``_moments`` column, the squares ``between`` and ``within`` topics."""
     learner, n = Window.partitionBy(USER), F.col("n")
     gaps, sums = {}, []
     for name in measures:

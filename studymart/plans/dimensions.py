@@ -32,7 +32,7 @@ def seed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored calendar after it has been extended to the latest exam that any learner aims at."""
+    """The stored calendar, extended to the latest exam that any learner aims at."""
     data = Snapshot(spark, data_dir)
     warehouse = data.new_warehouse()
     start, end = calendar_for(EXAM_DATE)

@@ -25,7 +25,8 @@ def _invalid(key: str, kind: str, demand: str = "true", optional: bool = False)
 
 _WHOLE = "TRY_CAST($value AS BIGINT)"
 _EMPTY_OR_TIME = r"""($value = '' OR TRY_CAST($value AS TIMESTAMPTZ) IS NOT NULL
-    AND regexp_full_match($value, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)'))"""
+    AND regexp_full_match(
+        $value, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)'))"""
 
 # Every request with its parsed body ``doc`` and the ``reason`` for which it is rejected.
 SCREENED_REQUESTS_SQL = f"""

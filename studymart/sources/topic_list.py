@@ -21,11 +21,12 @@ def read_topic_list(spark: SparkSession, path: str) -> DataFrame:
 
     document = yaml.safe_load(files.read_text(spark, path)) or {}
     try:
-        entries = {str(entry["id"]): entry for entry in document.get("topics") or []}
-        rows = [
-            (topic, str(e["major"]), str(e["minor"]), float(e["weight"]), float(e["target_pass_rate"]))
-            for topic, e in entries.items()
-        ]
+        topics = {row[0]: row for row in map(_topic_row, document.get("topics") or [])}
     except KeyError as error:
         raise ValueError(f"{path}: a topic lacks the key {error}") from error
-    return spark.createDataFrame(rows, DIM_TOPIC.schema)
+    return spark.createDataFrame(list(topics.values()), DIM_TOPIC.schema)
+
+
+def _topic_row(entry: dict) -> tuple:
+    labels = (str(entry[key]) for key in ("id", "major", "minor"))
+    return (*labels, float(entry["weight"]), float(entry["target_pass_rate"]))

@@ -30,6 +30,10 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"
 
+    def exists(self) -> bool:
+        """Whether anything was ever stored at the location."""
+        return bool(files.children(self.spark, self.location))
+
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no files yet."""
         return not files.holds_data(self.spark, self.path(table))

@@ -50,7 +50,8 @@ def stream_rate_limit(
         MINUTE_COUNTS.tidy(warehouse, batch_id)
         over = MINUTE_COUNTS.record(warehouse, batch_id, changed).where(F.col("n") > limit)
         if not over.isEmpty():
-            warehouse.append(RATE_ALERTS, over.join(warehouse.read(RATE_ALERTS), _KEYS, "left_anti"))
+            unlogged = over.join(warehouse.read(RATE_ALERTS), _KEYS, "left_anti")
+            warehouse.append(RATE_ALERTS, unlogged)
 
     return start(counts, "rate_limit", warehouse, write, every)
 

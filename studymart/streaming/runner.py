@@ -27,7 +27,7 @@ _STREAM_DEFAULTS = {
 def stream_log(
     spark: SparkSession, log: Table, folder: str, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive under ``folder`` as a stream, at most ``max_files`` per batch."""
+    """A stream of the Parquet files arriving under ``folder``, at most ``max_files`` a batch."""
     reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -107,7 +107,7 @@ def stream_expected_score(
 
 
 def _move_window(warehouse: Warehouse, batch_id: int, new_start: int) -> tuple[int, int]:
-    """Note where this batch's recent period starts, in microseconds; return the old and new start."""
+    """Note the microsecond at which this batch's recent period starts; return old and new start."""
     spark, folder = warehouse.spark, f"{warehouse.location}/state/score_window"
     files.write_text(spark, f"{folder}/{batch_id}", str(new_start))
     old_start = int(files.read_text(spark, f"{folder}/{batch_id - 1}")) if batch_id else new_start

@@ -130,7 +130,7 @@ def _requests(rng: random.Random) -> list[dict]:
                 "kind": kind,
                 "aud": rng.choice([None, "other", *[AUDIENCE] * 20]),
                 "sub": rng.choice([None, "", " ", *SUBJECTS[1:], *SUBJECTS[1:]]),
-                "received_at": at("05-31 23:58") + rng.randrange(200) * (timedelta(seconds=1) + TICK),
+                "received_at": at("05-31 23:58") + rng.randrange(200) * timedelta(0, 1, 1),
                 "body": rng.choice([None, "[]", text[:-1], f"{text} x", *[text] * 25]),
             }
         )
@@ -153,6 +153,7 @@ def _syllabus() -> list[dict]:
 def tables(seed: int = 1) -> dict[schemas.Table, list[dict]]:
     rng = random.Random(seed)
     exam_days = [date(2026, 5, 25), date(2026, 5, 31), date(2026, 6, 26)]
+    scores, marks = [None, 0, 60, 60, 71, 100], [None, -1, 0, 3]
 
     def named(table: schemas.Table, rows) -> dict:
         return {table: [dict(zip(table.names, row)) for row in rows]}
@@ -179,14 +180,14 @@ def tables(seed: int = 1) -> dict[schemas.Table, list[dict]]:
         **named(
             schemas.EXAM_RESULTS,
             (
-                (n, rng.choice(USERS), rng.choice(exam_days), rng.choice([None, 0, 60, 60, 71, 100]))
+                (n, rng.choice(USERS), rng.choice(exam_days), rng.choice(scores))
                 for n in range(80)
             ),
         ),
         **named(
             schemas.PAST_PAPER_ITEMS,
             (
-                (n, "Q", 2020, rng.choice([None, "T02", "T04", "T99"]), rng.choice([None, -1, 0, 3]))
+                (n, "Q", 2020, rng.choice([None, "T02", "T04", "T99"]), rng.choice(marks))
                 for n in range(60)
             ),
         ),

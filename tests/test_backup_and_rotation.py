@@ -35,7 +35,9 @@ def test_restored_logs_are_the_original_rows(spark, awkward_dir, backups, target
 
 def test_exporting_a_day_again_replaces_only_that_day(spark, warehouse, backups, target):
     arrivals = ["06-28 23:59", "06-29 00:00", None]
-    warehouse.append(ANSWER_LOG, frame(spark, ANSWER_LOG, [answer(ingested_at=a) for a in arrivals]))
+    warehouse.append(
+        ANSWER_LOG, frame(spark, ANSWER_LOG, [answer(ingested_at=a) for a in arrivals])
+    )
     export_logs(warehouse, backups)
     before = data_files(backups.location)
     export_logs(warehouse, backups, [date(2026, 6, 29), None])

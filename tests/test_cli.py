@@ -113,3 +113,14 @@ def test_the_streams_feed_each_other(warehouse, run, monkeypatch):
     assert request_rates(warehouse).first().n_requests == 31
     assert [row.n_answers for row in DAILY_COUNTS.current(warehouse).collect()] == [10] * 3
     assert live_scores(warehouse).first().expected_score == 80.0
+
+
+def test_a_misspelt_location_is_an_error_and_creates_nothing(run, tmp_path):
+    nowhere = tmp_path / "nowhere"
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("refresh", str(nowhere))
+    with pytest.raises(ValueError, match="no backups"):
+        run("restore --backups {tmp}/absent", str(nowhere))
+    with pytest.raises(SystemExit, match="no live fences"):
+        run("refresh --live-fences")
+    assert not nowhere.exists()

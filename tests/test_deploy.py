@@ -36,7 +36,7 @@ def test_views_follow_the_clock_and_the_mart_and_survive_a_new_deployment(spark,
         rows = [answer(answered_at=now - timedelta(days)) for days in ages]
         another_job.append(ANSWER_LOG, frame(spark, ANSWER_LOG, rows))
         refresh_mart(another_job, another_job, now, days=None)
-        return spark.sql(f"SELECT total_attempts_30d FROM {prefix}_mart.v_expected_score").first()[0]
+        return spark.table(f"{prefix}_mart.v_expected_score").first().total_attempts_30d
 
     assert attempts_after(1, 31) == 1
     assert attempts_after(1, 2) == 3

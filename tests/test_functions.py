@@ -18,7 +18,8 @@ def evaluate(spark, *expressions):
 
 
 def test_dates_are_utc_whatever_the_session_zone(spark):
-    moments = ["06-30 23:59:59.999999", "07-01 00:00", "1969-12-31 23:59", "9999-12-30 23:59:59.999999"]
+    moments = ["06-30 23:59:59.999999", "07-01 00:00"]
+    moments += ["1969-12-31 23:59", "9999-12-30 23:59:59.999999"]
     found = evaluate(spark, *(dates.utc_date(dates.instant(at(text))) for text in moments))
     assert found == [at(text).date() for text in moments]
 

@@ -35,7 +35,10 @@ ANSWER_VALUES = {
     "answer_id": (["", None, "any"], [1, {}]),
     "device": (["", None, "toaster"], [False, {"os": "x"}]),
     "session_id": (["", None], [[1]]),
-    "answered_at": (["", None, "2026-06-01T09:00:00+09:00"], [0, True, " ", "2026-06-31T00:00:00Z"]),
+    "answered_at": (
+        ["", None, "2026-06-01T09:00:00+09:00"],
+        [0, True, " ", "2026-06-31T00:00:00Z"],
+    ),
 }
 DRILL_VALUES = {
     "target_type": (["formula", "code", "proof"], ["other", "", "FORMULA", None, ["code"]]),
@@ -137,7 +140,9 @@ def test_ingesting_an_inbox_again_adds_only_its_new_requests(warehouse, tmp_path
 
 def test_a_damaged_line_is_quarantined_and_stops_nothing(warehouse, tmp_path):
     write_requests(tmp_path / "inbox" / "good.jsonl", [request(ANSWER_BODY)])
-    (tmp_path / "inbox" / "cut.jsonl").write_text('{"request_id": "x", "ki\n\n{"request_id": "y"}\n')
+    (tmp_path / "inbox" / "cut.jsonl").write_text(
+        '{"request_id": "x", "ki\n\n{"request_id": "y"}\n'
+    )
     ingest(str(tmp_path / "inbox"), warehouse, AUDIENCE, SALT)
     assert warehouse.read(ANSWER_LOG).count() == 1
     rejected = keyed(warehouse.read(QUARANTINE), "request_id")
@@ -155,10 +160,11 @@ def test_a_dry_run_quarantines_but_logs_nothing(spark, warehouse):
 def test_requests_become_scores_in_one_call(spark, warehouse, tmp_path):
     resent = ANSWER_BODY | {"answer_id": "a", "is_correct": False}
     bodies = [resent, resent, ANSWER_BODY, ANSWER_BODY, ANSWER_BODY, "broken"]
-    write_requests(tmp_path / "in" / "a.jsonl", [*map(request, bodies), request(DRILL_BODY, "shakyo")])
-    topics = frame(spark, DIM_TOPIC, [topic("T01")])
-    (score,) = records(
-        requests_to_scores(str(tmp_path / "in"), warehouse, topics, AUDIENCE, SALT, at("07-01 12:00"))
+    write_requests(
+        tmp_path / "in" / "a.jsonl", [*map(request, bodies), request(DRILL_BODY, "shakyo")]
     )
+    topics = frame(spark, DIM_TOPIC, [topic("T01")])
+    inbox, now = str(tmp_path / "in"), at("07-01 12:00")
+    (score,) = records(requests_to_scores(inbox, warehouse, topics, AUDIENCE, SALT, now))
     assert (score["expected_score"], score["total_attempts_30d"]) == (75.0, 4)
     assert warehouse.read(FACT_SHAKYO).count() == 1

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from studymart.jobs import train
 from studymart.functions.dates import instant
+from studymart.jobs import train
 from studymart.models import bayesian, curves, exam_score, kernels, recall
 from studymart.models.forgetting import forgetting_curves
 from studymart.operators.projection import weekly_series
@@ -36,8 +36,9 @@ def simulated_series(spark, score, n_learners=300, seed=0):
     """Series of 3 to 14 weeks; ``score(traits, weeks, rng)`` gives a week's score."""
     rng = np.random.default_rng(seed)
     traits = rng.normal(size=(n_learners, 2))
+    start = date(2026, 3, 2)
     rows = [
-        (str(user), date(2026, 3, 2) + timedelta(weeks=int(x)), float(score(traits[user], x, rng)), 40)
+        (str(user), start + timedelta(weeks=int(x)), float(score(traits[user], x, rng)), 40)
         for user in range(n_learners)
         for x in [0, *rng.choice(np.arange(1, 18), rng.integers(2, 14), replace=False)]
     ]
@@ -52,10 +53,13 @@ def test_splines_equal_the_dense_solution(spark, snapshot_dir):
     for user, (x, y, _, _) in learners.items():
         step = np.diff(x)
         bends = np.diff(np.diff(np.eye(len(x)), axis=0) / step[:, None], axis=0)
-        gram = np.diag(2 * (step[:-1] + step[1:])) + np.diag(step[1:-1], 1) + np.diag(step[1:-1], -1)
+        beside = np.diag(step[1:-1], 1)
+        gram = np.diag(2 * (step[:-1] + step[1:])) + beside + beside.T
         roughness = bends.T @ np.linalg.solve(gram / 6, bends)
         wanted = np.linalg.solve(np.eye(len(x)) + 10 * roughness, y)
-        assert found[found[USER] == user].smoothed_score.to_numpy() == pytest.approx(wanted, abs=1e-8)
+        assert found[found[USER] == user].smoothed_score.to_numpy() == pytest.approx(
+            wanted, abs=1e-8
+        )
 
 
 def test_a_spline_leaves_a_line_as_it_is(spark):
@@ -85,7 +89,8 @@ def dense_process(x, y, attempts, exam):
     means, variances, evidence = np.array(results).T
     weights = np.exp(evidence - evidence.max())
     mean = np.average(means, weights=weights)
-    return np.clip(mean, 0, 100), np.average(variances + (means - mean) ** 2, weights=weights) ** 0.5
+    variance = np.average(variances + (means - mean) ** 2, weights=weights)
+    return np.clip(mean, 0, 100), variance**0.5
 
 
 def test_the_process_equals_the_dense_solution(spark, snapshot_dir):
@@ -101,7 +106,9 @@ def test_the_process_interval_covers_the_true_level(spark):
     def level(traits, x):
         return np.clip(50 + 10 * traits[0] + (5 + 3 * traits[1]) * np.log1p(x), 2, 98)
 
-    series, traits = simulated_series(spark, lambda t, x, rng: rng.binomial(40, level(t, x) / 100) / 0.4)
+    series, traits = simulated_series(
+        spark, lambda t, x, rng: rng.binomial(40, level(t, x) / 100) / 0.4
+    )
     truth = level(traits.T, (EXAM_DATE - date(2026, 3, 2)).days / 7)
     found = curves.gaussian_process_projection(series, EXAM_DATE).toPandas()
     truth = truth[found[USER].astype(int)]
@@ -160,7 +167,8 @@ def assert_matches_em(series, warehouse):
     assert train.latest_run(warehouse, "learning_curves")["prior"]["converged"]
     learners = by_learner(series)
     assert set(found) == set(learners)
-    for (user, (x, _, _, exam)), (a, b) in zip(learners.items(), mixed_model_by_em([*learners.values()])):
+    fits = mixed_model_by_em([*learners.values()])
+    for (user, (x, _, _, exam)), (a, b) in zip(learners.items(), fits):
         wanted = [a, a + b * np.log1p(x[-1]), a + b * np.log1p(exam) if exam >= 0 else None]
         assert [*found[user].values()][2:] == pytest.approx(wanted, abs=0.1)
 
@@ -244,8 +252,10 @@ def test_recall_features_never_see_the_repeat_itself_or_what_follows(spark, awkw
     assert_same_table(*(side.where(position <= chosen).drop("is_correct") for side in sides))
 
 
-@pytest.mark.parametrize(("cutoff", "outcome"), [("1960-01-01 00:00", "is_correct"), ("06-01 00:00", "true")])
-def test_recall_model_copes_without_anything_to_learn(spark, awkward_dir, warehouse, cutoff, outcome):
+@pytest.mark.parametrize(
+    ("cutoff", "outcome"), [("1960-01-01 00:00", "is_correct"), ("06-01 00:00", "true")]
+)
+def test_recall_model_with_nothing_to_learn(spark, awkward_dir, warehouse, cutoff, outcome):
     answers = Snapshot(spark, awkward_dir).answers(through="confidence")
     answers = answers.withColumn("is_correct", F.expr(outcome))
     found = records(train.train_recall_model(answers, at(cutoff), warehouse))
@@ -276,7 +286,7 @@ def test_exam_features_ignore_the_exam_day_and_after(spark, awkward_dir):
     assert_same_table(*(side.where(F.col("exam_date") == day) for side in sides))
 
 
-def test_the_stored_exam_model_predicts_alike_and_knows_no_later_score(spark, awkward_dir, warehouse):
+def test_the_stored_exam_model_knows_no_later_score(spark, awkward_dir, warehouse):
     examples, cutoff = exam_examples(Snapshot(spark, awkward_dir)), HELD_OUT_FROM.date()
     found = train.train_exam_score_model(examples, cutoff, warehouse)
     is_later = F.col("exam_date") >= cutoff

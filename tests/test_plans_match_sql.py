@@ -103,11 +103,9 @@ STATED = {
 @pytest.fixture(scope="module")
 def running(request, spark):
     """The selected plans, started side by side: on data this small, each leaves most cores idle."""
-    selected = [
-        (item.callspec.params["plan"], request.getfixturevalue(item.callspec.params["snapshot_dir"]))
-        for item in request.session.items
-        if item.module is request.module
-    ]
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items]
+    selected = [(case["plan"], request.getfixturevalue(case["snapshot_dir"])) for case in cases]
 
     def result(plan, folder):
         return plan(spark, folder).toArrow()

@@ -65,7 +65,9 @@ def test_draws_are_uniform_over_ids_with_gaps_and_repeatable(spark, bank):
     learners = spark.range(20_000).selectExpr("string(id) AS user_id_hash")
 
     def draws(questions, seed):
-        return dict(draw_for_learners(questions, learners, seed).select("user_id_hash", "id").collect())
+        return dict(
+            draw_for_learners(questions, learners, seed).select("user_id_hash", "id").collect()
+        )
 
     first = draws(bank, 7)
     tally = Counter(first.values())
@@ -85,4 +87,6 @@ def test_every_registered_learner_gets_a_usable_question(spark, awkward_dir):
 
 def test_a_sample_has_no_repeats(bank):
     assert len(keyed(sample_questions(bank, 10), "id")) == 10
-    assert records(sample_questions(bank, 5, 1)) == records(sample_questions(bank.repartition(3), 5, 1))
+    assert records(sample_questions(bank, 5, 1)) == records(
+        sample_questions(bank.repartition(3), 5, 1)
+    )

@@ -63,11 +63,14 @@ def test_a_resend_corrects_four_columns_in_place_and_touches_no_other_date(wareh
     refresh_mart(warehouse, warehouse, at("05-07 00:00"))
     before = data_files(warehouse.path(FACT_ANSWER))
 
-    deliver(warehouse, answer("a", user_id_hash="bo", is_correct=False, time_sec=31, device="other"))
+    deliver(
+        warehouse, answer("a", user_id_hash="bo", is_correct=False, time_sec=31, device="other")
+    )
     refresh_mart(warehouse, warehouse, NOW)
     row = stored_answers(warehouse)["a"]
     assert (row["is_correct"], row["time_sec"], row["confidence"]) == (False, 31, None)
-    assert (row["user_id_hash"], row["device"], row["date_id"]) == ("ann", "in_app", date(2026, 5, 5))
+    assert (row["user_id_hash"], row["device"]) == ("ann", "in_app")
+    assert row["date_id"] == date(2026, 5, 5)
     after = data_files(warehouse.path(FACT_ANSWER))
     assert {file.parent.name for file in before ^ after} == {"date_id=2026-05-05"}
 
@@ -118,7 +121,8 @@ def test_a_backfill_repeats_and_leaves_the_logs_alone(warehouse):
     logs = data_files(f"{warehouse.location}/raw")
     for _ in range(2):
         backfill(warehouse, warehouse)
-        assert {k: row["time_sec"] for k, row in stored_answers(warehouse).items()} == {"a": 9, "b": 30}
+        times = {key: row["time_sec"] for key, row in stored_answers(warehouse).items()}
+        assert times == {"a": 9, "b": 30}
         assert warehouse.read(FACT_SHAKYO).count() == 1
     assert data_files(f"{warehouse.location}/raw") == logs
 

@@ -84,7 +84,8 @@ def test_variance_tests_on_a_worked_example(spark):
 
 
 def test_projection_on_a_worked_example(spark):
-    weeks = [("ann", date(2024, 1, day), y, 5) for day, y in {1: 50.0, 8: 55.0, 15: 57.0, 29: 66.0}.items()]
+    points = {1: 50.0, 8: 55.0, 15: 57.0, 29: 66.0}
+    weeks = [("ann", date(2024, 1, day), score, 5) for day, score in points.items()]
     weekly = spark.createDataFrame(
         weeks, ["user_id_hash", "week_start", "weekly_expected_score", "n_attempt"]
     )
@@ -108,7 +109,9 @@ def test_a_projection_can_be_asked_for_one_learner(spark):
 
 def test_the_interaction_model_equals_a_dense_fit(spark, snapshot_dir):
     pairs = duck(snapshot_dir, PRACTICE_AND_RETENTION_SQL).to_pandas()
-    design = np.c_[np.ones(len(pairs)), pairs.practice, pairs.cv_time, pairs.practice * pairs.cv_time]
+    design = np.c_[
+        np.ones(len(pairs)), pairs.practice, pairs.cv_time, pairs.practice * pairs.cv_time
+    ]
     estimates, (sse,), *_ = np.linalg.lstsq(design, pairs.later)
     errors = np.sqrt(sse / (len(pairs) - 4) * np.diag(np.linalg.inv(design.T @ design)))
 
@@ -138,7 +141,8 @@ def test_least_squares_on_exact_and_degenerate_designs(spark, n, second, wanted)
 
 def test_private_counts_are_noisy_fixed_and_complete(spark):
     dim_user = spark.range(4000).selectExpr(
-        "string(id) AS user_id_hash", "date_add(DATE '2026-07-01', int(id % 40)) AS target_exam_date"
+        "string(id) AS user_id_hash",
+        "date_add(DATE '2026-07-01', int(id % 40)) AS target_exam_date",
     )
     members = dim_user.selectExpr("*", "100D AS expected_score")
     released = cohorts.private_cohort_progress(members, dim_user)
@@ -159,7 +163,9 @@ def assert_near_rank(times, value, share, slack):
 
 def test_sketched_quartiles_stay_within_their_rank_error(spark, snapshot_dir):
     found = keyed(logs.approx_time_quartiles(spark, snapshot_dir), "user_id_hash", "topic_id")
-    groups = duck(snapshot_dir, "SELECT user_id_hash, topic_id, list(time_sec) FROM answer_log GROUP BY ALL")
+    groups = duck(
+        snapshot_dir, "SELECT user_id_hash, topic_id, list(time_sec) FROM answer_log GROUP BY ALL"
+    )
     assert len(found) == len(groups)
     for user, topic_id, times in (row.values() for row in groups.to_pylist()):
         row = found[user, topic_id]

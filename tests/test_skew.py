@@ -55,7 +55,9 @@ def lopsided_log(spark):
 def test_a_hot_learner_is_split_in_the_join_with_their_quartiles(spark, lopsided_log):
     topics = frame(spark, DIM_TOPIC, [topic("T01")])
     with settings(spark, AS_IF_LARGE):
-        plan = executed_plan(scores.topic_performance(facts.answer_facts(lopsided_log), topics, NOW))
+        plan = executed_plan(
+            scores.topic_performance(facts.answer_facts(lopsided_log), topics, NOW)
+        )
     assert "Join(skew=true) [_digest" in plan
 
 
@@ -83,13 +85,13 @@ def test_the_expected_score_stays_in_the_jvm_and_skips_unused_columns(spark, sam
 
 
 def test_with_previous_equals_a_plain_lag(spark):
-    rng = random.Random(1)
+    rng, offsets = random.Random(1), [0, 0, 1e-6, 5, 599]
     rows = [
         answer(
             f"{rng.choice(['', '0', 'a', 'é', '😀'])}{number or ''}",
             user_id_hash=rng.choice(["hot", "hot", str(rng.randrange(300))]),
             answered_at=at("1970-01-01 00:00")
-            + timedelta(minutes=10 * rng.randrange(-9, 9), seconds=rng.choice([0, 0, 1e-6, 5, 599])),
+            + timedelta(minutes=10 * rng.randrange(-9, 9), seconds=rng.choice(offsets)),
         )
         for number in range(3000)
     ]
@@ -124,5 +126,6 @@ def test_exact_percentile_equals_sorting(spark, percent):
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     table = spark.createDataFrame(rows, "name string, value bigint")
     assert dict(quantiles.exact_percentile(table, ["name"], "value", percent).collect()) == {
-        name: sorted(values)[-(-len(values) * percent // 100) - 1] for name, values in groups.items()
+        name: sorted(values)[-(-len(values) * percent // 100) - 1]
+        for name, values in groups.items()
     }

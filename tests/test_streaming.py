@@ -134,7 +134,9 @@ def test_scores_follow_every_batch_and_the_clock(spark, warehouse, inbox, answer
     batches[0].append(answer("moves", user_id_hash="leaves"))
     batches[1].append(answer("moves", user_id_hash="joins", ingested_at="06-29 00:00"))
     times = [NOW, at("07-09 00:00"), at("06-30 00:00")]
-    start = partial(scores.stream_expected_score, answers, topics, warehouse, clock=lambda: times[0])
+    start = partial(
+        scores.stream_expected_score, answers, topics, warehouse, clock=lambda: times[0]
+    )
     for delivered in play(start, inbox, batches):
         facts = batch_facts.answer_facts(frame(spark, ANSWER_LOG, delivered))
         wanted = expected_score(topic_performance(facts, topics, times.pop(0)))
@@ -167,7 +169,9 @@ def test_the_mart_ends_with_the_last_timely_copies(spark, warehouse, inbox, answ
 
 
 def test_every_request_is_stored_once(spark, warehouse, inbox):
-    start = partial(ingest.stream_ingest, stream_payloads(spark, str(inbox)), warehouse, AUDIENCE, SALT)
+    start = partial(
+        ingest.stream_ingest, stream_payloads(spark, str(inbox)), warehouse, AUDIENCE, SALT
+    )
     for number, received in enumerate(["06-28 10:00", "01-01 00:00", "06-28 10:00"]):
         sent = [(ANSWER_BODY, "answer"), (DRILL_BODY, "shakyo"), ("", "ping")]
         write_requests(inbox / f"{number}.jsonl", [request(*s, received_at=received) for s in sent])
@@ -179,10 +183,16 @@ def test_every_request_is_stored_once(spark, warehouse, inbox):
 def test_a_minute_over_the_limit_is_logged_once(spark, warehouse, inbox):
     requests = stream_payloads(spark, str(inbox))
     start = partial(rate_limit.stream_rate_limit, requests, warehouse, AUDIENCE, SALT)
-    batches = [{"10:00:59": 100, "10:01:00": 60}, {"10:01:30": 41}, {"10:01:59": 4, "10:02:00": 105}]
+    batches = [
+        {"10:00:59": 100, "10:01:00": 60}, {"10:01:30": 41}, {"10:01:59": 4, "10:02:00": 105}
+    ]
     for number, batch in enumerate(batches):
-        sent = [request("", received_at=f"06-28 {time}") for time, n in batch.items() for _ in range(n)]
-        write_requests(inbox / f"{number}.jsonl", [*sent, request("", aud="other"), request("", sub="")])
+        sent = [
+            request("", received_at=f"06-28 {time}") for time, n in batch.items() for _ in range(n)
+        ]
+        write_requests(
+            inbox / f"{number}.jsonl", [*sent, request("", aud="other"), request("", sub="")]
+        )
         catch_up(start, number)
         assert warehouse.read(rate_limit.RATE_ALERTS).count() == number
     (rates,) = records(rate_limit.request_rates(warehouse))

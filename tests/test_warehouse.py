@@ -32,7 +32,9 @@ def test_a_log_is_stored_by_utc_date_in_sorted_files(spark, warehouse):
     assert order == sorted(order)
 
     days = ["06-01 00:00", "0001-01-01 00:00", "9999-12-31 23:59"]
-    warehouse.append(ANSWER_LOG, frame(spark, ANSWER_LOG, [answer(answered_at=day) for day in days]))
+    warehouse.append(
+        ANSWER_LOG, frame(spark, ANSWER_LOG, [answer(answered_at=day) for day in days])
+    )
     assert file in data_files(warehouse.location)
     counts = dict(warehouse.read(ANSWER_LOG).groupBy("date_id").count().collect())
     assert counts == {date(2026, 6, 1): 7, date.min: 1, date.max: 1}
