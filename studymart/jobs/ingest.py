@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import utc_date
 from studymart.operators import intake
-from studymart.operators.merge import unseen
+from studymart.operators.merge import union_all, unseen
 from studymart.operators.skew import over_all_cores
-from studymart.schemas import EVENT_KINDS, QUARANTINE, EventKind, Table
+from studymart.schemas import EVENT_KINDS, QUARANTINE, USER_TOPIC, EventKind, Table
 from studymart.session import run_together
 from studymart.sources.requests import read_payloads
 from studymart.sources.scratch import cached, checkpoint
@@ -71,3 +71,21 @@ def screen_only(
     _, rejected = intake.split_rejects(verdicts)
     warehouse.append(QUARANTINE, _new_requests(warehouse, QUARANTINE, rejected))
     return verdicts.select("request_id", F.isnull("reason").alias("accepted"), "reason")
+
+
+def request_destinations(warehouse: Warehouse) -> DataFrame:
+    """Where each stored request went: why to the quarantine, or as which event to a log."""
+    rejected = warehouse.read(QUARANTINE).select(
+        "request_id", F.lit(QUARANTINE.name).alias("destination"), "reason"
+    )
+    logged = (
+        warehouse.read(kind.log).select(
+            "request_id",
+            F.lit(kind.log.name).alias("destination"),
+            *USER_TOPIC,
+            F.col(kind.time).alias("event_at"),
+            F.col(kind.key).alias("event_id"),
+        )
+        for kind in EVENT_KINDS
+    )
+    return union_all([rejected, *logged])

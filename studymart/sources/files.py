@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
     system, located = _locate(spark, folder)

@@ -65,6 +65,7 @@ class Warehouse:
     def replace_batch(self, table: Table, batch_id: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of one folder of a batched table, and return them as stored."""
         folder = f"{self.path(table)}/{BATCH}={batch_id:d}"
+        self._claim(table, "overwrite")
         with storage_defaults(rows.sparkSession):
             write_partitioned(rows, replace(table, batched=False)).mode("overwrite").parquet(folder)
         return self.spark.read.schema(table.schema).parquet(folder)
@@ -76,6 +77,7 @@ class Warehouse:
         stops midway would lose rows which exist nowhere else, so a full copy is staged first and
         kept until the overwrite has ended.
         """
+        self._claim(table, "overwrite")
         with files.staging_folder(self.spark, self._staging(table)) as folder:
             _conform(table, rows).write.parquet(f"{folder}/rows")
             files.touch(self.spark, f"{folder}/{_STAGED}")
@@ -102,6 +104,16 @@ class Warehouse:
                     self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
                 self.spark.catalog.refreshTable(name)
 
+    def _claim(self, table: Table, mode: str) -> None:
+        """Note the tables that began here, and refuse to overwrite files of any other origin."""
+        marker = f"{self.location}/_tables/{table.layer}.{table.name}"
+        if files.exists(self.spark, marker):
+            return
+        if self.is_empty(table):
+            files.touch(self.spark, marker)
+        elif mode == "overwrite":
+            raise ValueError(f"{self.path(table)} holds files that this warehouse didn't write")
+
     def _staging(self, table: Table) -> str:
         return f"{self.location}/staging/{table.layer}/{table.name}"
 
@@ -113,6 +125,7 @@ class Warehouse:
     def _write(
         self, table: Table, rows: DataFrame, mode: str, only_their_dates: bool = False
     ) -> None:
+        self._claim(table, mode)
         with storage_defaults(rows.sparkSession):
             writer = write_partitioned(rows, table).mode(mode)
             writer.option("partitionOverwriteMode", "dynamic" if only_their_dates else "static")

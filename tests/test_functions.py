@@ -76,6 +76,7 @@ def test_critical_values_invert_the_tail(spark, level):
 
 
 def test_pseudonym_is_the_hash_of_salt_then_subject(spark):
+    # The account and both salts are made up for the test.
     found = evaluate(spark, pseudonym(F.lit("利用者"), "pepper"), pseudonym(F.lit("利用者"), "other"))
     assert found[0] == hashlib.sha256("pepper利用者".encode()).hexdigest() != found[1]
     with pytest.raises(ValueError, match="empty salt"):

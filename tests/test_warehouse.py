@@ -47,6 +47,17 @@ def test_files_left_by_a_killed_job_are_not_published(spark, warehouse):
     assert warehouse.read(ANSWER_LOG).count() == 1
 
 
+def test_files_of_another_origin_are_never_overwritten(spark, warehouse):
+    foreign = Path(warehouse.path(DIM_TOPIC), "theirs.parquet")
+    write_rows(foreign, DIM_TOPIC, [topic("T01")])
+    ours = frame(spark, DIM_TOPIC, [topic("T02")])
+    warehouse.append(DIM_TOPIC, ours)
+    for overwrite in (warehouse.replace, warehouse.rewrite):
+        with pytest.raises(ValueError, match="didn't write"):
+            overwrite(DIM_TOPIC, ours)
+    assert foreign.exists()
+
+
 def test_a_rewrite_that_dies_while_overwriting_is_finished_later(spark, warehouse, monkeypatch):
     warehouse.append(DIM_TOPIC, frame(spark, DIM_TOPIC, [topic("T01"), topic("T02")]))
     write = Warehouse._write
