@@ -34,6 +34,7 @@ def read_question_bank(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
             multiLine=True,
             lineSep=line_end,
             escape='"',
+            charToEscapeQuoteEscaping='"',
             encoding="UTF-8",
         )
         for line_end, paths in _files_by_line_end(spark, path).items()

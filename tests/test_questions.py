@@ -20,7 +20,7 @@ def write_bank(path, rows, line_end="\n", encoding="utf-8"):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_cells_survive_character_for_character(spark, tmp_path, line_end):
-    pieces = ["", '"', ",", "\\", "\n", "\r", " ", "\t", "#", "問", "\ufeff"]
+    pieces = ["", '"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "問", "\ufeff"]
     texts = sorted({"".join(three) for three in itertools.product(pieces, repeat=3)})
     rows = [[number, *[text] * 7, "1", text] for number, text in enumerate(texts)]
     bank, _ = read_question_bank(spark, write_bank(tmp_path / "bank.csv", rows, line_end))
