@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studymart.functions.dates import MINUTE_MICROS
-
-_SLOT_MICROS = 10 * MINUTE_MICROS
-
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input of very few splits before costly per-row work; others aren't shuffled."""
@@ -39,18 +35,16 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the ``carry`` columns of the group's preceding row, null for its first.
 
-    Rows are ordered by ``time``, then by the unique text ``tiebreak``. No group is sorted whole.
-    It is cut into ten-minute pieces, each of which links its own rows; then only the first and
-    last row of each piece meet, to link the pieces. Rows piled on the first instant of a piece,
-    as from clocks that report a bare midnight, are cut further by their tiebreak.
+    Rows are ordered by ``time``, then by the unique ``tiebreak``. No group is sorted whole. That
+    order is cut into pieces of about equal size, also through a burst of rows with one time, and
+    each piece links its own rows. Then only a group's first and last row of each piece meet, to
+    link the pieces. Where the cuts fall doesn't affect the result.
     """
-    into_slot = F.pmod(F.unix_micros(time), F.lit(_SLOT_MICROS))
-    within_slot = F.when(into_slot == 0, F.ascii(tiebreak)).otherwise(_SLOT_MICROS - 1)
-    piece = F.unix_micros(time) - into_slot + within_slot
+    pieces = rows.repartitionByRange(time, tiebreak).withColumn("_piece", F.spark_partition_id())
     carried = F.struct(*carry)
 
-    in_piece = Window.partitionBy("_piece", *keys).orderBy(time, tiebreak)
-    linked = rows.withColumn("_piece", piece).withColumns(
+    in_piece = Window.partitionBy(*keys, "_piece").orderBy(time, tiebreak)
+    linked = pieces.withColumns(
         {"previous": F.lag(carried).over(in_piece), "_next": F.lead(time).over(in_piece)}
     )
 

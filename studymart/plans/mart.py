@@ -80,8 +80,10 @@ def refresh_fact_shakyo(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers on which the mart of the ``REFRESH_RUNS`` disagrees with a full rebuild."""
     log = Snapshot(spark, data_dir).read(ANSWER_LOG)
-    loads = (facts.recent_answer_facts(log, as_of, days) for as_of, days in REFRESH_RUNS)
-    return merge.reconcile(reduce(merge.merge_fact_answer, loads), facts.answer_facts(log))
+    full_load, *refreshes = (facts.recent_answer_facts(log, *run) for run in REFRESH_RUNS)
+    # Merging is associative, so the small loads meet first and the large one is shuffled less.
+    mart = merge.merge_fact_answer(full_load, reduce(merge.merge_fact_answer, refreshes))
+    return merge.reconcile(mart, facts.answer_facts(log))
 
 
 def restore_hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,10 +175,15 @@ def assert_same_table(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     assert_same_rows(*(table.to_pylist() for table in tables))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan; once ``rows`` have been fetched, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
+
+
 def executed_plan(rows: DataFrame) -> str:
-    """Run ``rows`` and return the physical plan that adaptive execution ended with."""
+    """Run ``rows`` and return the physical plan that they ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Every run over a snapshot gives what plain SQL over the same tables gives."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -22,7 +23,10 @@ from studymart.plans import (
     statistics_sql,
 )
 from studymart.session import storage_defaults
-from tests.support import assert_same_table, duck
+from tests.support import assert_same_table, duck, physical_plan
+
+# Joins of all pairs, Python steps, and sorting in a single task.
+DOES_NOT_SCALE = r"Cartesian|NestedLoop|Python|Sort .*\n(?:.*Stage.*\n)?.*Exchange SinglePartition"
 
 STATED = {
     dimensions.deploy_warehouse: dimensions_sql.DEPLOYED_OBJECTS_SQL,
@@ -108,7 +112,8 @@ def running(request, spark):
     selected = [(case["plan"], request.getfixturevalue(case["snapshot_dir"])) for case in cases]
 
     def result(plan, folder):
-        return plan(spark, folder).toArrow()
+        rows = plan(spark, folder)
+        return rows.toArrow(), physical_plan(rows)
 
     with storage_defaults(spark), ThreadPoolExecutor(4) as pool:
         yield {case: pool.submit(result, *case) for case in selected}
@@ -117,4 +122,6 @@ def running(request, spark):
 
 @pytest.mark.parametrize("plan", STATED, ids=lambda plan: plan.__name__)
 def test_plan_matches_its_sql(running, snapshot_dir, plan):
-    assert_same_table(running[plan, snapshot_dir].result(), duck(snapshot_dir, STATED[plan]))
+    rows, steps = running[plan, snapshot_dir].result()
+    assert_same_table(rows, duck(snapshot_dir, STATED[plan]))
+    assert not re.findall(DOES_NOT_SCALE, steps)

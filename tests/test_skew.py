@@ -97,10 +97,20 @@ def test_with_previous_equals_a_plain_lag(spark):
     ]
     log, carry = frame(spark, ANSWER_LOG, rows), ["answer_id", "confidence"]
     in_order = Window.partitionBy("user_id_hash").orderBy("answered_at", "answer_id")
-    assert_same_table(
-        with_previous(log, ["user_id_hash"], "answered_at", "answer_id", carry),
-        log.withColumn("previous", F.lag(F.struct(*carry)).over(in_order)),
-    )
+    with settings(spark, AS_IF_LARGE):
+        assert_same_table(
+            with_previous(log, ["user_id_hash"], "answered_at", "answer_id", carry),
+            log.withColumn("previous", F.lag(F.struct(*carry)).over(in_order)),
+        )
+
+
+def test_a_hot_group_with_a_stuck_clock_is_linked_by_many_tasks(spark, lopsided_log):
+    linked = with_previous(lopsided_log, ["user_id_hash"], "answered_at", "answer_id", ["time_sec"])
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
+        tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
+    sizes = [n for _, n in tasks]
+    assert sum(sizes) == 100_000 - 998
+    assert max(sizes) < 20_000
 
 
 def test_as_of_join_takes_the_latest_valid_row(spark):
