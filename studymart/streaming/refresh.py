@@ -15,6 +15,7 @@ from studymart.jobs.refresh import merge_fact_shakyo, upsert_answers
 from studymart.operators import facts
 from studymart.operators.merge import unseen
 from studymart.operators.quantiles import quartiles_of_counts
+from studymart.operators.skew import lookup_join
 from studymart.schemas import (
     ANSWER_LOG,
     ANSWERS,
@@ -60,8 +61,9 @@ def stream_refresh(
     """Merge each batch of both logs into the mart.
 
     A delivery that arrived more than ``days`` after its date counts in the quartiles but never
-    reaches the mart. Each batch also flags anew the stored answers of the last ``days`` by the
-    ``clock``; older flags stay frozen, as under the scheduled refresh.
+    reaches the mart. Where a batch may have moved a learner's quartiles on a topic, it flags anew
+    their stored answers of the last ``days`` by the ``clock``. Older flags stay frozen, as under
+    the scheduled refresh.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -89,24 +91,28 @@ def _merge_answers(
     mart.recover(FACT_ANSWER)
 
     counts = deliveries.groupBy(*USER_TOPIC, "time_sec").agg(F.count("*").alias("n"))
-    _TIME_COUNTS.record(mart, batch_id, counts)
-    quartiles = quartiles_of_counts(_TIME_COUNTS.current(mart))
+    touched = _TIME_COUNTS.record(mart, batch_id, counts).select(*USER_TOPIC).distinct()
+
+    def in_touched_groups(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, touched, USER_TOPIC, "left_semi")
 
     timely = facts.dedup_latest(deliveries.where(facts.is_timely(ANSWERS, days)), ANSWERS)
     arrived = _TIMELY_COPIES.record(mart, batch_id, timely)
-    latest = _latest_copies(arrived, _TIMELY_COPIES.parts(mart, before=batch_id))
+    latest = _not_outranked(arrived, _TIMELY_COPIES.parts(mart, before=batch_id))
     latest = latest.withColumn("date_id", utc_date(ANSWERS.time)).drop("ingested_at")
 
-    still_open = facts.lookback(mart.read(FACT_ANSWER), ANSWERS.time, as_of, days)
-    answers = latest.unionByName(unseen(arrived, still_open, ANSWERS.key).select(*latest.columns))
-    upsert_answers(mart, facts.flag_outliers(answers, quartiles))
+    stored = mart.read(FACT_ANSWER)
+    still_open = in_touched_groups(facts.lookback(stored, ANSWERS.time, as_of, days))
+    answers = latest.unionByName(unseen(latest, still_open, ANSWERS.key).select(*latest.columns))
+    all_counts = _TIME_COUNTS.combine(in_touched_groups(_TIME_COUNTS.parts(mart)))
+    upsert_answers(mart, facts.flag_outliers(answers, quartiles_of_counts(all_counts)))
 
 
-def _latest_copies(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The latest copy of each id that just ``arrived``, counting those of ``earlier`` batches.
+def _not_outranked(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The copies that just ``arrived``, less those of which an ``earlier`` batch had a later one.
 
-    An earlier batch can only hold it if the files came out of order, and Parquet's statistics on
-    the arrival time tell that without reading the rows.
+    That can only happen if the files came out of order, and Parquet's statistics on the arrival
+    time tell so without reading the rows.
     """
     first = F.when(F.every(F.isnotnull("ingested_at")), F.min("ingested_at"))
     micros = arrived.agg(F.unix_micros(first)).first()[0]
@@ -114,5 +120,7 @@ def _latest_copies(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         earlier = earlier.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(micros)))
     if earlier.isEmpty():
         return arrived
-    rivals = earlier.join(arrived, ANSWERS.key, "left_semi").select(*arrived.columns)
-    return facts.dedup_latest(arrived.unionByName(rivals), ANSWERS)
+    copy = F.struct(*facts.copy_order(arrived, ANSWERS))
+    rivals = earlier.select(F.col(ANSWERS.key).alias("rival_id"), copy.alias("rival"))
+    outranked = (F.col("rival_id") == F.col(ANSWERS.key)) & (F.col("rival") > copy)
+    return arrived.join(rivals, outranked, "left_anti")

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,6 +109,13 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert fresh_location(spark, "x") != fresh_location(spark, "x")
 
 
+@pytest.mark.parametrize("master", ["yarn", "k8s://host", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        fresh_location(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
 def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
     with settings(spark, {"example.chosen": "mine"}):
         with unless_configured(spark, {"example.chosen": "default", "example.open": "default"}):
