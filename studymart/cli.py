@@ -6,11 +6,12 @@ out of process lists and shell history.
 
 from __future__ import annotations
 
+import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -21,10 +22,11 @@ from studymart.jobs import analyse, backup, dimensions, publish, quality, refres
 from studymart.jobs.deploy import calendar_for, deploy
 from studymart.jobs.ingest import ingest
 from studymart.models.exam_score import exam_features
-from studymart.operators import projection, scores
-from studymart.operators.facts import of_learner, scan_user_answers
-from studymart.operators.repetition import review_schedule
+from studymart.operators import projection
+from studymart.operators.facts import scan_user_answers
 from studymart.operators.salts import hash_mapping
+from studymart.operators.scores import weekly_score
+from studymart.plans import dashboard, logs, models, questions, scores, statistics
 from studymart.schemas import (
     ANSWER_LOG,
     DIM_DATE,
@@ -32,12 +34,17 @@ from studymart.schemas import (
     DIM_USER,
     EVENT_KINDS,
     EXAM_RESULTS,
+    EXAM_TOPICS,
     FACT_ANSWER,
     FACT_SHAKYO,
+    PAST_PAPER_ITEMS,
+    QUESTION_BANK,
     SHAKYO_LOG,
+    SYLLABUS_ENTRIES,
 )
 from studymart.session import build_session
 from studymart.sources import catalog
+from studymart.sources.generations import read_generations
 from studymart.sources.requests import read_payloads, stream_payloads
 from studymart.sources.topic_list import read_topic_list
 from studymart.sources.warehouse import Warehouse
@@ -58,6 +65,18 @@ def _moment(text: str) -> datetime:
     return in_utc(datetime.fromisoformat(text))
 
 
+_REPORTS = {
+    name: report
+    for module in (scores, dashboard, statistics, models, logs, questions)
+    for name, report in inspect.getmembers(module, inspect.isfunction)
+    if report.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_SIDE_TABLES = {
+    table.name: table
+    for table in (EXAM_RESULTS, EXAM_TOPICS, PAST_PAPER_ITEMS, QUESTION_BANK, SYLLABUS_ENTRIES)
+}
+
 _OPTIONS = {
     "--as-of": {"type": _moment, "help": "the run time, UTC unless it says otherwise; default now"},
     "--audience": {"required": True, "help": "the audience that tokens must name"},
@@ -68,15 +87,17 @@ _OPTIONS = {
     "--days": {"type": int, "default": rules.LOOKBACK_DAYS, "help": "the lookback"},
     "--every": {"help": "the batch interval, such as '1 hour'; by default, catch up and stop"},
     "--exam-date": {"type": date.fromisoformat, "required": True},
-    "--exam-results": {"help": "Parquet files of real exam scores"},
+    "--files": {"required": True, "help": "the Parquet files to load"},
     "--held-out-from": {"type": date.fromisoformat, "required": True},
     "--inbox": {"required": True, "help": "the folder of JSON-lines request files"},
     "--live-fences": {"action": "store_true", "help": "flag by the fences of stream-fences"},
+    "--name": {"required": True, "choices": _REPORTS, "metavar": "NAME", "help": "%(choices)s"},
     "--output": {"help": "a new folder for all rows as Parquet; by default, some are shown"},
     "--prefix": {"help": "the start of the two database names"},
     "--query": {"required": True, "help": "SQL over the mart's tables and views"},
     "--salt-version": {"type": int, "required": True, "help": "the number of the new salt"},
     "--since": {"type": _moment, "required": True, "help": "when the hourly refreshes began"},
+    "--table": {"required": True, "choices": _SIDE_TABLES},
     "--target": {"required": True, "help": "a new location for the re-hashed warehouse"},
     "--test": {
         "choices": ["anova", "log_anova", "kruskal_wallis", "contrasts", "normality", "cv_ranking"],
@@ -119,6 +140,14 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     ingest(args.inbox, warehouse, args.audience, _salt())
 
 
+@_job("load", "--table", "--files")
+def _load(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace one of the side tables that some reports need."""
+    table = _SIDE_TABLES[args.table]
+    warehouse.recover(table)
+    warehouse.rewrite(table, read_generations(warehouse.spark, table, args.files))
+
+
 @_job("refresh", "--as-of", "--days", "--live-fences")
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the last days of the logs into the fact tables."""
@@ -165,6 +194,19 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
         return warehouse.spark.sql(args.query)
 
 
+@_job("report", "--name", "--as-of", "--exam-date", "--output")
+def _report(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Run any report on the stored mart; models hold out the last 30 days."""
+    report = _REPORTS[args.name]
+    settings = {
+        "as_of": args.as_of,
+        "exam_date": args.exam_date,
+        "held_out_from": args.as_of - timedelta(rules.RECENT_DAYS),
+    }
+    wanted = settings.keys() & inspect.signature(report).parameters
+    return report(warehouse.spark, warehouse.location, **{key: settings[key] for key in wanted})
+
+
 @_job("export", "--user", "--output")
 def _export(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List clean answers of all time."""
@@ -186,22 +228,16 @@ def _project(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return analyse.project_scores(facts, topics, args.exam_date, args.user, curve)
 
 
-@_job("reviews", "--as-of", "--user", "--output")
-def _reviews(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Tell when each question is next due for review."""
-    return review_schedule(of_learner(warehouse.read(FACT_ANSWER), args.user), args.as_of)
-
-
-@_job("train", "--held-out-from", "--exam-date", "--exam-results")
+@_job("train", "--held-out-from", "--exam-date")
 def _train(warehouse: Warehouse, args: Namespace) -> None:
-    """Fit and store the models; that of exam scores only if real results are given."""
+    """Fit and store the models; that of exam scores only if real results are loaded."""
     facts, topics = warehouse.read(FACT_ANSWER), warehouse.read(DIM_TOPIC)
     train.train_confidence_correction(facts, midnight(args.held_out_from), warehouse)
     train.train_recall_model(facts, midnight(args.held_out_from), warehouse)
-    series = projection.weekly_series(scores.weekly_score(facts, topics))
+    series = projection.weekly_series(weekly_score(facts, topics))
     train.train_learning_curves(series, args.exam_date, warehouse)
-    if args.exam_results:
-        results = warehouse.spark.read.schema(EXAM_RESULTS.schema).parquet(args.exam_results)
+    if not warehouse.is_empty(EXAM_RESULTS):
+        results = warehouse.read(EXAM_RESULTS)
         examples = exam_features(results, facts, warehouse.read(FACT_SHAKYO), topics)
         train.train_exam_score_model(examples, args.held_out_from, warehouse)
 

@@ -3,5 +3,7 @@
 Every public function takes ``(spark, data_dir)`` and returns a DataFrame. The snapshot is only
 read; a run that stores something does so at a new location under ``spark.checkpoint.dir``.
 
+The reports and models also accept a warehouse's location, and then start from its stored facts.
+
 Beside a module, ``*_sql`` states the same results as plain DuckDB SQL for the tests to compare.
 """

@@ -2,44 +2,46 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.jobs import publish
 from studymart.operators import dashboard, histograms
 from studymart.operators.facts import clean_answers
 from studymart.plans.scores import expected_score, topic_performance, weak_topics, weekly_score
-from studymart.plans.snapshot import AS_OF, Snapshot
+from studymart.plans.snapshot import AS_OF, open_snapshot
 
 
-def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The headline figures per learner: score, coverage, attempts and days left."""
-    calendar = Snapshot(spark, data_dir).calendar()
-    return dashboard.scorecard(expected_score(spark, data_dir), calendar, AS_OF)
+    calendar = open_snapshot(spark, data_dir).calendar()
+    return dashboard.scorecard(expected_score(spark, data_dir, as_of), calendar, as_of)
 
 
-def accuracy_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_vs_target(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each learner's recent accuracy per topic beside the accuracy needed to pass."""
-    return dashboard.accuracy_vs_target(topic_performance(spark, data_dir))
+    return dashboard.accuracy_vs_target(topic_performance(spark, data_dir, as_of))
 
 
-def stability_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def stability_map(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The points of the chart of accuracy against time variation."""
-    return dashboard.stability_map(topic_performance(spark, data_dir))
+    return dashboard.stability_map(topic_performance(spark, data_dir, as_of))
 
 
-def topics_by_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def topics_by_cv(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each learner's topic summary, ranked from the least to the most steady times."""
-    return dashboard.topics_by_cv(topic_performance(spark, data_dir))
+    return dashboard.topics_by_cv(topic_performance(spark, data_dir, as_of))
 
 
-def unstable_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def unstable_topics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The topics that are on target but unsteady, worst first."""
-    return dashboard.unstable_topics(weak_topics(spark, data_dir))
+    return dashboard.unstable_topics(weak_topics(spark, data_dir, as_of))
 
 
-def top_weak_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_weak_topics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each learner's ten topics with the most variable times."""
-    return dashboard.top_weak_topics(weak_topics(spark, data_dir))
+    return dashboard.top_weak_topics(weak_topics(spark, data_dir, as_of))
 
 
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,53 +51,55 @@ def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's answers per day and their running total."""
-    return dashboard.study_volume(Snapshot(spark, data_dir).answers(through="answered_at"))
+    return dashboard.study_volume(open_snapshot(spark, data_dir).answers(through="answered_at"))
 
 
 def shakyo_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's drills per day, with repetitions and time spent."""
-    return dashboard.shakyo_volume(Snapshot(spark, data_dir).drills())
+    return dashboard.shakyo_volume(open_snapshot(spark, data_dir).drills())
 
 
-def shakyo_vs_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def shakyo_vs_cv(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The amount of drilling against the variation of answer times, per learner and topic."""
-    data = Snapshot(spark, data_dir)
-    return dashboard.shakyo_vs_cv(data.drills(), data.performance(), AS_OF)
+    data = open_snapshot(spark, data_dir)
+    return dashboard.shakyo_vs_cv(data.drills(), data.performance(as_of), as_of)
 
 
-def filtered_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The headline scores under every setting of the period and category filters."""
-    data = Snapshot(spark, data_dir)
-    return dashboard.filtered_scores(data.flagged_answers(), data.topics(), AS_OF)
+    data = open_snapshot(spark, data_dir)
+    return dashboard.filtered_scores(data.flagged_answers(), data.topics(), as_of)
 
 
 def category_week_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All learners' weekly activity and accuracy by topic, by category and overall."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     return dashboard.category_week_rollup(data.flagged_answers(), data.drills(), data.topics())
 
 
 def monthly_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's months against the goals of 1,000 events and a score steady at 70."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     return dashboard.monthly_goals(data.answers(), data.drills(), data.weekly())
 
 
 def time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's clean answer times in 30 equal bins."""
-    return histograms.time_histogram(clean_answers(Snapshot(spark, data_dir).flagged_answers()))
+    facts = open_snapshot(spark, data_dir).flagged_answers()
+    return histograms.time_histogram(clean_answers(facts))
 
 
 def log_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same on a log scale, to judge whether times are log-normal."""
-    return histograms.log_time_histogram(clean_answers(Snapshot(spark, data_dir).flagged_answers()))
+    """Each learner's log answer times in 30 equal bins, to see whether times are log-normal."""
+    facts = open_snapshot(spark, data_dir).flagged_answers()
+    return histograms.log_time_histogram(clean_answers(facts))
 
 
-def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store all ten chart tables, and summarise from them what each learner will see."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     output = data.new_warehouse().location
     charts = publish.publish_dashboard(
-        data.flagged_answers(), data.drills(), data.topics(), data.calendar(), AS_OF, output
+        data.flagged_answers(), data.drills(), data.topics(), data.calendar(), as_of, output
     )
     return publish.dashboard_summary(charts)

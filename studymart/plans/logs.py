@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.jobs.deploy import calendar_for
@@ -10,7 +12,7 @@ from studymart.jobs.quality import QUALITY_REPORT, check_quality
 from studymart.operators import facts, intake, monitoring, quantiles
 from studymart.operators.merge import union_all
 from studymart.operators.skew import over_all_cores
-from studymart.plans.snapshot import AUDIENCE, EXAM_DATE, Snapshot
+from studymart.plans.snapshot import AUDIENCE, EXAM_DATE, Snapshot, open_snapshot
 from studymart.schemas import (
     ANSWER_LOG,
     ANSWERS,
@@ -31,28 +33,28 @@ def _verdicts(data: Snapshot, kind: EventKind) -> DataFrame:
 
 def validate_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every request that is no drill: accepted, or the first check it fails."""
-    return _verdicts(Snapshot(spark, data_dir), ANSWERS)
+    return _verdicts(open_snapshot(spark, data_dir), ANSWERS)
 
 
 def validate_shakyo_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every drill request: accepted, or the first check it fails."""
-    return _verdicts(Snapshot(spark, data_dir), DRILLS)
+    return _verdicts(open_snapshot(spark, data_dir), DRILLS)
 
 
 def ingest_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake's success rate per day and month, with the leading cause of failure."""
-    requests = over_all_cores(Snapshot(spark, data_dir).read(REQUESTS))
+    requests = over_all_cores(open_snapshot(spark, data_dir).read(REQUESTS))
     return monitoring.ingest_success_rate(intake.screen_requests(requests, AUDIENCE))
 
 
 def preview_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest deliveries, as a check that ingest works."""
-    return facts.preview_log(Snapshot(spark, data_dir).read(ANSWER_LOG))
+    return facts.preview_log(open_snapshot(spark, data_dir).read(ANSWER_LOG))
 
 
 def scan_user_answers(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
     """One learner's clean answers of all time; by default those of the busiest learner."""
-    log = Snapshot(spark, data_dir).read(ANSWER_LOG.through("time_sec"))
+    log = open_snapshot(spark, data_dir).read(ANSWER_LOG.through("time_sec"))
     user = user or facts.busiest_learner(log)
     own_quartiles = quantiles.time_quartiles(facts.of_learner(log, user))
     return facts.scan_user_answers(facts.answer_facts(log, own_quartiles), user)
@@ -60,29 +62,29 @@ def scan_user_answers(spark: SparkSession, data_dir: str, user: str | None = Non
 
 def time_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact answer-time quartiles and outlier fences per learner and topic."""
-    log = Snapshot(spark, data_dir).read(ANSWER_LOG)
+    log = open_snapshot(spark, data_dir).read(ANSWER_LOG)
     return quantiles.with_fences(quantiles.time_quartiles(log))
 
 
 def approx_time_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched answer-time quartiles per learner and topic."""
-    return quantiles.time_quartiles(Snapshot(spark, data_dir).read(ANSWER_LOG), exact=False)
+    return quantiles.time_quartiles(open_snapshot(spark, data_dir).read(ANSWER_LOG), exact=False)
 
 
 def approx_topic_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched learner counts and time quantiles per topic, weekly and for all time."""
-    return quantiles.topic_baselines(Snapshot(spark, data_dir).read(ANSWER_LOG))
+    return quantiles.topic_baselines(open_snapshot(spark, data_dir).read(ANSWER_LOG))
 
 
 def guarded_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier flags that use the topic's fences until a learner has enough answers of their own."""
-    log = Snapshot(spark, data_dir).read(ANSWER_LOG.through("time_sec"))
+    log = open_snapshot(spark, data_dir).read(ANSWER_LOG.through("time_sec"))
     return facts.guarded_outlier_flags(log)
 
 
-def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_checks(spark: SparkSession, data_dir: str, exam_date: date = EXAM_DATE) -> DataFrame:
     """The stored report of key, null, value and dimension checks on logs and facts."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     tables = {
         ANSWER_LOG: data.read(ANSWER_LOG),
         SHAKYO_LOG: data.read(SHAKYO_LOG),
@@ -90,27 +92,28 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         FACT_SHAKYO: data.drills(),
     }
     warehouse = data.new_warehouse()
-    check_quality(tables, data.topics(), data.read(DIM_USER), calendar_for(EXAM_DATE), warehouse)
+    check_quality(tables, data.topics(), data.read(DIM_USER), calendar_for(exam_date), warehouse)
     return warehouse.read(QUALITY_REPORT)
 
 
 def null_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The optional columns' daily share of nulls, with an alert where it leaves last week's."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     return union_all(monitoring.null_rate_monitor(data.read(k.log), k) for k in EVENT_KINDS)
 
 
 def time_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which a topic's answer times are distributed otherwise than the week before."""
-    return monitoring.time_distribution_shift(Snapshot(spark, data_dir).answers())
+    return monitoring.time_distribution_shift(open_snapshot(spark, data_dir).answers())
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and day, the deliveries that were resent, conflicting, too late or dated ahead."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     return union_all(monitoring.delivery_audit(data.read(k.log), k) for k in EVENT_KINDS)
 
 
 def session_timer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study sessions, with the answers whose timer shows more time than really passed."""
-    return monitoring.session_timer_audit(Snapshot(spark, data_dir).answers(through="session_id"))
+    answers = open_snapshot(spark, data_dir).answers(through="session_id")
+    return monitoring.session_timer_audit(answers)

@@ -2,62 +2,74 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.jobs import train
 from studymart.models import confidence, curves, exam_score, forgetting
 from studymart.operators.facts import clean_answers
 from studymart.operators.repetition import repeats
-from studymart.plans.snapshot import EXAM_DATE, HELD_OUT_FROM, Snapshot
+from studymart.plans.snapshot import EXAM_DATE, HELD_OUT_FROM, open_snapshot
 from studymart.schemas import EXAM_RESULTS
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's accuracy at every level of stated confidence, beside that of all learners."""
-    answers = clean_answers(Snapshot(spark, data_dir).flagged_answers(through="confidence"))
+    answers = clean_answers(open_snapshot(spark, data_dir).flagged_answers(through="confidence"))
     return confidence.confidence_calibration(confidence.confidence_counts(answers))
 
 
-def fit_confidence_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_confidence_correction(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
+) -> DataFrame:
     """For each learner, what each level of stated confidence means as a chance of being right."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     answers = data.answers(through="confidence")
-    return train.train_confidence_correction(answers, HELD_OUT_FROM, data.new_warehouse())
+    return train.train_confidence_correction(answers, held_out_from, data.new_warehouse())
 
 
-def bayesian_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def bayesian_learning_curves(
+    spark: SparkSession, data_dir: str, exam_date: date = EXAM_DATE
+) -> DataFrame:
     """Each learner's learning curve, with short histories borrowing strength from all learners."""
-    data = Snapshot(spark, data_dir)
-    return train.train_learning_curves(data.series(), EXAM_DATE, data.new_warehouse())
+    data = open_snapshot(spark, data_dir)
+    return train.train_learning_curves(data.series(), exam_date, data.new_warehouse())
 
 
 def spline_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long score histories smoothed to show the plateaus and slumps that a line hides."""
-    return curves.spline_learning_curves(Snapshot(spark, data_dir).series())
+    return curves.spline_learning_curves(open_snapshot(spark, data_dir).series())
 
 
-def gaussian_process_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def gaussian_process_projection(
+    spark: SparkSession, data_dir: str, exam_date: date = EXAM_DATE
+) -> DataFrame:
     """Each learner's exam-day score and its uncertainty from a Gaussian process."""
-    return curves.gaussian_process_projection(Snapshot(spark, data_dir).series(), EXAM_DATE)
+    return curves.gaussian_process_projection(open_snapshot(spark, data_dir).series(), exam_date)
 
 
 def forgetting_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's chance of recalling a question after a day, a week and a month."""
-    answers = Snapshot(spark, data_dir).answers(through="is_correct")
+    answers = open_snapshot(spark, data_dir).answers(through="is_correct")
     return forgetting.forgetting_curves(repeats(answers))
 
 
-def recall_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_model(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
+) -> DataFrame:
     """For each held-out repeat of a question, the chance of success learned from earlier ones."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     answers = data.answers(through="confidence")
-    return train.train_recall_model(answers, HELD_OUT_FROM, data.new_warehouse())
+    return train.train_recall_model(answers, held_out_from, data.new_warehouse())
 
 
-def exam_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def exam_score_model(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
+) -> DataFrame:
     """For each held-out sitting of the exam, the score learned from earlier sittings."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     examples = exam_score.exam_features(
         data.read(EXAM_RESULTS), data.answers(through="is_correct"), data.drills(), data.topics()
     )
-    return train.train_exam_score_model(examples, HELD_OUT_FROM.date(), data.new_warehouse())
+    return train.train_exam_score_model(examples, held_out_from.date(), data.new_warehouse())

@@ -2,83 +2,87 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.operators import cohorts, dimensions, planning, scores
-from studymart.plans.snapshot import AS_OF, Snapshot
+from studymart.plans.snapshot import AS_OF, open_snapshot
 from studymart.schemas import DIM_USER, EXAM_TOPICS, PAST_PAPER_ITEMS, SYLLABUS_ENTRIES
 
 
-def topic_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_performance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Accuracy and steadiness of answer times per learner and topic over the last 30 days."""
-    return Snapshot(spark, data_dir).performance()
+    return open_snapshot(spark, data_dir).performance(as_of)
 
 
-def expected_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_score(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What each learner would score if the exam were today."""
-    return scores.expected_score(topic_performance(spark, data_dir))
+    return scores.expected_score(topic_performance(spark, data_dir, as_of))
 
 
-def weak_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def weak_topics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Well-attempted topics, flagged where good accuracy hides unsteady speed."""
-    return scores.weak_topics(topic_performance(spark, data_dir))
+    return scores.weak_topics(topic_performance(spark, data_dir, as_of))
 
 
 def weekly_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's topic-weighted score in every week they answered."""
-    return Snapshot(spark, data_dir).weekly()
+    return open_snapshot(spark, data_dir).weekly()
 
 
 def weekly_score_by_syllabus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly scores under the syllabus of their time, which later revisions don't rewrite."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     history = dimensions.topic_history(data.read(SYLLABUS_ENTRIES))
     return scores.weekly_score_by_syllabus(data.flagged_answers(), history)
 
 
-def multi_exam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_exam_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each learner's expected score in other exams, which weigh the same topics differently."""
-    data = Snapshot(spark, data_dir)
-    return scores.multi_exam_scores(data.flagged_answers(), data.read(EXAM_TOPICS), AS_OF)
+    data = open_snapshot(spark, data_dir)
+    return scores.multi_exam_scores(data.flagged_answers(), data.read(EXAM_TOPICS), as_of)
 
 
-def reweighting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def reweighting_impact(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How weights taken from past papers would move each learner's score."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     weights = dimensions.past_paper_weights(data.read(PAST_PAPER_ITEMS), data.topics())
-    return scores.reweighting_impact(data.performance(), weights)
+    return scores.reweighting_impact(data.performance(as_of), weights)
 
 
-def study_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_priorities(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each learner's topics below target, ranked by the points that reaching it would add."""
-    return planning.study_priorities(topic_performance(spark, data_dir))
+    return planning.study_priorities(topic_performance(spark, data_dir, as_of))
 
 
-def syllabus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def syllabus_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How far each learner's score could move on the topics they haven't tried lately."""
-    data = Snapshot(spark, data_dir)
-    return planning.syllabus_coverage(data.performance(), data.topics())
+    data = open_snapshot(spark, data_dir)
+    return planning.syllabus_coverage(data.performance(as_of), data.topics())
 
 
-def exam_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+def exam_pace(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each learner, at their recent speed, would finish 35 questions in 90 minutes."""
-    return scores.exam_pace(topic_performance(spark, data_dir))
+    return scores.exam_pace(topic_performance(spark, data_dir, as_of))
 
 
 def question_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single questions that a learner answers often, and whether at unsteady speed."""
-    return scores.question_stability(Snapshot(spark, data_dir).flagged_answers())
+    return scores.question_stability(open_snapshot(spark, data_dir).flagged_answers())
 
 
-def cohort_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_standing(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each learner's place among those who sit the exam on the same day."""
-    dim_user = Snapshot(spark, data_dir).read(DIM_USER)
-    members = cohorts.cohort_members(expected_score(spark, data_dir), dim_user)
+    dim_user = open_snapshot(spark, data_dir).read(DIM_USER)
+    members = cohorts.cohort_members(expected_score(spark, data_dir, as_of), dim_user)
     return cohorts.cohort_standing(members)
 
 
-def private_cohort_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def private_cohort_progress(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each cohort's score distribution with enough noise to be shared among its learners."""
-    dim_user = Snapshot(spark, data_dir).read(DIM_USER)
-    members = cohorts.cohort_members(expected_score(spark, data_dir), dim_user)
+    dim_user = open_snapshot(spark, data_dir).read(DIM_USER)
+    members = cohorts.cohort_members(expected_score(spark, data_dir, as_of), dim_user)
     return cohorts.private_cohort_progress(members, dim_user)

@@ -9,13 +9,23 @@ from pyspark.sql import DataFrame
 from studymart.jobs.deploy import calendar_for
 from studymart.operators import facts, projection, scores
 from studymart.operators.dimensions import build_dim_date
-from studymart.schemas import ANSWER_LOG, ANSWERS, DIM_TOPIC, SHAKYO_LOG
+from studymart.schemas import (
+    ANSWER_LOG,
+    ANSWERS,
+    DIM_DATE,
+    DIM_TOPIC,
+    FACT_ANSWER,
+    FACT_SHAKYO,
+    SHAKYO_LOG,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from studymart.sources.dataset import Dataset
 from studymart.sources.scratch import fresh_location
 from studymart.sources.warehouse import Warehouse
 
-# When the snapshot was taken, the exam that its learners prepare for, and the day from which
-# events are held out of model training.
+# The defaults of the runs: when the snapshot was taken, the exam that its learners prepare for,
+# and the day from which events are held out of model training.
 AS_OF = datetime(2026, 7, 1, 12, tzinfo=UTC)
 EXAM_DATE = date(2026, 7, 31)
 HELD_OUT_FROM = datetime(2026, 6, 1, tzinfo=UTC)
@@ -47,8 +57,8 @@ class Snapshot(Dataset):
     def calendar(self) -> DataFrame:
         return build_dim_date(self.spark, *calendar_for(EXAM_DATE), EXAM_DATE)
 
-    def performance(self) -> DataFrame:
-        return scores.topic_performance(self.flagged_answers(), self.topics(), AS_OF)
+    def performance(self, as_of: datetime) -> DataFrame:
+        return scores.topic_performance(self.flagged_answers(), self.topics(), as_of)
 
     def weekly(self) -> DataFrame:
         return scores.weekly_score(self.flagged_answers(), self.topics())
@@ -59,3 +69,32 @@ class Snapshot(Dataset):
     def new_warehouse(self) -> Warehouse:
         """An empty warehouse in the session's shared folder."""
         return Warehouse(self.spark, fresh_location(self.spark, "warehouse"))
+
+
+class MartSnapshot(Snapshot):
+    """A warehouse as it stands now, whose facts are read instead of derived."""
+
+    def read(self, table: Table) -> DataFrame:
+        warehouse = Warehouse(self.spark, self.folder)
+        is_deployed = table.name in (deployed.name for deployed in WAREHOUSE_TABLES)
+        if not is_deployed and warehouse.is_empty(table):
+            raise ValueError(f"{table.name} hasn't been loaded into {self.folder}")
+        return warehouse.read(table)
+
+    def answers(self, through: str = "time_sec") -> DataFrame:
+        return self.read(FACT_ANSWER)
+
+    def flagged_answers(self, through: str = "time_sec") -> DataFrame:
+        return self.read(FACT_ANSWER)
+
+    def drills(self) -> DataFrame:
+        return self.read(FACT_SHAKYO)
+
+    def calendar(self) -> DataFrame:
+        return self.read(DIM_DATE)
+
+
+def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
+    """The tables in ``folder``, which is either a warehouse or a folder of exported tables."""
+    is_warehouse = not Warehouse(spark, folder).is_empty(DIM_TOPIC)
+    return MartSnapshot(spark, folder) if is_warehouse else Snapshot(spark, folder)

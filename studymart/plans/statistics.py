@@ -2,110 +2,124 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart import rules
 from studymart.jobs.analyse import analyse_times, project_scores
 from studymart.operators import planning, projection, repetition, studies
-from studymart.plans.snapshot import AS_OF, EXAM_DATE, Snapshot
+from studymart.plans.snapshot import AS_OF, EXAM_DATE, open_snapshot
 from studymart.schemas import DIM_USER, EXAM_RESULTS
 
-# The studies compare the last 30 days with the 30 before them.
-STUDY_SPLIT = AS_OF - timedelta(rules.RECENT_DAYS)
 
+def anova_report(
+    spark: SparkSession, data_dir: str, user: str | None = None, correct_only: bool = False
+) -> DataFrame:
+    """Whether answer times and their variances differ between topics, for one learner or each.
 
-def anova_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every learner, whether answer times differ between topics, and whether variances do."""
-    return analyse_times(Snapshot(spark, data_dir).flagged_answers()).anova()
+    ``cv_ranking`` with the same arguments ranks the topics of the same sample.
+    """
+    facts = open_snapshot(spark, data_dir).flagged_answers()
+    return analyse_times(facts, user, correct_only).anova()
 
 
 def anova_correct_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same on correct answers, since wrong ones blur the signal in thinking time."""
-    return analyse_times(Snapshot(spark, data_dir).flagged_answers(), correct_only=True).anova()
+    """The variance tests on correct answers, since wrong ones blur the signal in thinking time."""
+    return anova_report(spark, data_dir, correct_only=True)
 
 
 def log_time_anova(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same on log times, which suits their right skew."""
-    return analyse_times(Snapshot(spark, data_dir).flagged_answers()).log_anova()
+    """The variance tests on log times, which suits their right skew."""
+    return analyse_times(open_snapshot(spark, data_dir).flagged_answers()).log_anova()
 
 
 def kruskal_wallis_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether answer times differ between topics, without assuming that they are normal."""
-    return analyse_times(Snapshot(spark, data_dir).flagged_answers()).kruskal_wallis()
+    return analyse_times(open_snapshot(spark, data_dir).flagged_answers()).kruskal_wallis()
 
 
 def topic_time_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics a learner is significantly slower or faster on than on their others."""
-    return analyse_times(Snapshot(spark, data_dir).flagged_answers()).contrasts()
+    return analyse_times(open_snapshot(spark, data_dir).flagged_answers()).contrasts()
 
 
 def time_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a learner's times or their logarithms are closer to normal, as the ANOVA assumes."""
-    return analyse_times(Snapshot(spark, data_dir).flagged_answers()).normality()
+    return analyse_times(open_snapshot(spark, data_dir).flagged_answers()).normality()
 
 
-def cv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_ranking(
+    spark: SparkSession, data_dir: str, user: str | None = None, correct_only: bool = False
+) -> DataFrame:
     """Each learner's topics ranked by the variation of their twice-cleaned times."""
-    return analyse_times(Snapshot(spark, data_dir).flagged_answers()).cv_ranking()
+    facts = open_snapshot(spark, data_dir).flagged_answers()
+    return analyse_times(facts, user, correct_only).cv_ranking()
 
 
-def score_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_projection(
+    spark: SparkSession, data_dir: str, exam_date: date = EXAM_DATE, user: str | None = None
+) -> DataFrame:
     """Each learner's exam-day score along a straight line, with a 95% prediction interval."""
-    data = Snapshot(spark, data_dir)
-    return project_scores(data.flagged_answers(), data.topics(), EXAM_DATE)
+    data = open_snapshot(spark, data_dir)
+    return project_scores(data.flagged_answers(), data.topics(), exam_date, user)
 
 
-def log_curve_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_curve_projection(
+    spark: SparkSession, data_dir: str, exam_date: date = EXAM_DATE
+) -> DataFrame:
     """Each learner's exam-day score along a logarithmic curve, which flattens as learning does."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     projected = project_scores(
-        data.flagged_answers(), data.topics(), EXAM_DATE, curve=projection.logarithmic
+        data.flagged_answers(), data.topics(), exam_date, curve=projection.logarithmic
     )
     return projected.drop("first_week", "last_week", "slope_se", "p_value")
 
 
-def pass_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def pass_probability(spark: SparkSession, data_dir: str, exam_date: date = EXAM_DATE) -> DataFrame:
     """Each learner's chance of reaching the pass mark on their own exam date."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     lines = projection.fit_lines(data.series())
-    return projection.pass_probability(lines, data.read(DIM_USER), EXAM_DATE)
+    return projection.pass_probability(lines, data.read(DIM_USER), exam_date)
 
 
-def required_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_progress(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, exam_date: date = EXAM_DATE
+) -> DataFrame:
     """The weekly gain each learner needs to reach the goal by their exam, beside their own."""
-    data = Snapshot(spark, data_dir)
+    data = open_snapshot(spark, data_dir)
     lines = projection.fit_lines(data.series())
-    return planning.required_progress(lines, data.read(DIM_USER), AS_OF.date(), EXAM_DATE)
+    return planning.required_progress(lines, data.read(DIM_USER), as_of.date(), exam_date)
 
 
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both projections judged against real exam results."""
-    data = Snapshot(spark, data_dir)
+    """The linear and the logarithmic projection, compared with real exam results."""
+    data = open_snapshot(spark, data_dir)
     return projection.projection_backtest(data.series(), data.read(EXAM_RESULTS))
 
 
-def cv_retention_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_retention_study(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether topics that were on target but unsteady fare worse a month later."""
-    data = Snapshot(spark, data_dir)
-    pairs = studies.retention_pairs(data.flagged_answers(), data.topics(), STUDY_SPLIT)
+    data = open_snapshot(spark, data_dir)
+    split = as_of - timedelta(rules.RECENT_DAYS)
+    pairs = studies.retention_pairs(data.flagged_answers(), data.topics(), split)
     return studies.cv_retention_study(pairs)
 
 
-def shakyo_cv_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def shakyo_cv_interaction(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether drilling, time variation and their interaction explain accuracy a month later."""
-    data = Snapshot(spark, data_dir)
-    pairs = studies.retention_pairs(data.flagged_answers(), data.topics(), STUDY_SPLIT)
-    return studies.shakyo_cv_interaction(pairs, data.drills(), STUDY_SPLIT)
+    data = open_snapshot(spark, data_dir)
+    split = as_of - timedelta(rules.RECENT_DAYS)
+    pairs = studies.retention_pairs(data.flagged_answers(), data.topics(), split)
+    return studies.shakyo_cv_interaction(pairs, data.drills(), split)
 
 
 def spacing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recall of a question depends on the time since the learner last tried it."""
-    return repetition.spacing_effect(Snapshot(spark, data_dir).answers(through="is_correct"))
+    return repetition.spacing_effect(open_snapshot(spark, data_dir).answers(through="is_correct"))
 
 
-def review_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_schedule(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """When each learner should next review each question."""
-    answers = Snapshot(spark, data_dir).answers(through="is_correct")
-    return repetition.review_schedule(answers, AS_OF)
+    answers = open_snapshot(spark, data_dir).answers(through="is_correct")
+    return repetition.review_schedule(answers, as_of)

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from studymart.functions.dates import utc_date
 from studymart.schemas import BATCH, Table
@@ -163,9 +164,18 @@ def on_dates_of(rows: DataFrame, column: str = "date_id") -> Column:
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
-    """``rows`` with exactly the stored columns and types."""
+    """``rows`` with exactly the stored columns and types.
+
+    Parquet tables don't enforce NOT NULL, so a null in a required column is made to fail the write.
+    """
     values = {name: F.lit(None) for name in table.provenance if name not in rows.columns}
     if table.dated_by:
         values[table.date_column] = utc_date(table.dated_by)
-    casts = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in table.stored_schema]
-    return rows.withColumns(values).selectExpr(*casts)
+
+    def stored(field: StructField) -> str:
+        value = f"CAST({field.name} AS {field.dataType.simpleString()})"
+        if not field.nullable:
+            value = f"coalesce({value}, raise_error('{table.name}.{field.name} must not be null'))"
+        return f"{value} AS {field.name}"
+
+    return rows.withColumns(values).selectExpr(*map(stored, table.stored_schema))

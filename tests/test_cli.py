@@ -1,13 +1,14 @@
 """A warehouse's life, driven from the command line."""
 
 import shlex
+from datetime import date
 
 import pytest
 
 from studymart import cli
 from studymart.jobs import train
 from studymart.jobs.rotate import versioned
-from studymart.schemas import ANSWER_LOG, DIM_USER, FACT_ANSWER
+from studymart.schemas import ANSWER_LOG, DIM_USER, EXAM_RESULTS, FACT_ANSWER
 from studymart.sources.warehouse import Warehouse
 from studymart.streaming.daily_count import DAILY_COUNTS
 from studymart.streaming.rate_limit import request_rates
@@ -21,6 +22,7 @@ from tests.support import (
     at,
     request,
     write_requests,
+    write_rows,
 )
 
 pytest.importorskip("yaml")
@@ -73,14 +75,21 @@ def test_the_batch_jobs(spark, warehouse, tmp_path, run, capsys):
         f"sql {AS_OF} --query 'SELECT expected_score FROM v_expected_score'": "|80.0 ",
         "times --test cv_ranking --correct-only": "|T02     |12 |",
         f"project {EXAM} --curve log": "|80.0 ",
-        f"reviews {AS_OF}": "|2026-06-29|true",
+        f"report --name review_schedule {AS_OF} {EXAM}": "|2026-06-29|true",
+        f"report --name scorecard --as-of 2026-07-25 {EXAM}": "|10                |true        |6 ",
     }.items():
         run(line)
         assert shown in capsys.readouterr().out
     run("export --output {tmp}/exported")
     assert spark.read.parquet(str(tmp_path / "exported")).count() == 30
 
+    with pytest.raises(ValueError, match="exam_results hasn't been loaded"):
+        run(f"report --name projection_backtest {EXAM}")
+    sitting = {"result_id": 1, "user_id_hash": "bo", "exam_date": date(2026, 6, 1), "score": 64}
+    write_rows(tmp_path / "results.parquet", EXAM_RESULTS, [sitting])
+    run("load --table exam_results --files {tmp}/results.parquet")
     run(f"train {EXAM} --held-out-from 2026-06-25")
+    assert train.load_model(warehouse, "exam_score").intercept == 64
     assert train.latest_run(warehouse, "recall")["report"]["n_held_out"] == 10
 
 

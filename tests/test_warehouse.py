@@ -41,6 +41,12 @@ def test_a_log_is_stored_by_utc_date_in_sorted_files(spark, warehouse):
     assert counts == {date(2026, 6, 1): 7, date.min: 1, date.max: 1}
 
 
+def test_a_null_in_a_required_column_fails_the_whole_write(spark, warehouse):
+    with pytest.raises(Exception, match="answer_log.question_id must not be null"):
+        warehouse.append(ANSWER_LOG, frame(spark, ANSWER_LOG, [answer(), answer(question_id=None)]))
+    assert warehouse.is_empty(ANSWER_LOG)
+
+
 def test_files_left_by_a_killed_job_are_not_published(spark, warehouse):
     left_behind = "_temporary/0/task_20260701_0001_m_000000/date_id=2026-06-28/part-0.parquet"
     write_rows(Path(warehouse.path(ANSWER_LOG), left_behind), ANSWER_LOG, [answer("a")])
