@@ -23,7 +23,13 @@ from studymart.sources.scratch import checkpoint
 
 # A trial is the symmetric square root (aa, ab, bb) of the prior covariance over the noise variance.
 # Every such triple gives a valid covariance, singular ones included.
-_FIRST_TRIALS = np.array([*product((0.3, 1, 3, 30), (-1.1, -0.2, 0.2), (0.1, 0.5, 2, 20))])
+_FIRST_TRIALS = np.array(
+    [
+        (aa, link * (aa * bb) ** 0.5, bb)
+        for aa, bb in product((0.1, 0.4, 1, 3, 30), (0.04, 0.15, 0.4, 1.2, 12))
+        for link in (-0.9, -0.3, 0.3, 0.9)
+    ]
+)
 _STEP_LENGTHS = np.array([2, 1, 0.3, 0.03])
 _AXIS_PAIRS = ((0, 1), (0, 2), (1, 2))
 _DIRECTIONS = np.array([*np.eye(3), *(np.eye(3)[i] + np.eye(3)[j] for i, j in _AXIS_PAIRS)])
@@ -51,6 +57,18 @@ class _Profile:
     noise_variance: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Point:
+    """A trial with its profile, the Newton step from it, and the gain which that promises."""
+
+    root: np.ndarray
+    deviance: float
+    mean: np.ndarray
+    noise_variance: float
+    step: np.ndarray
+    gain: float
+
+
 def learner_lines(series: DataFrame) -> DataFrame:
     """Each learner's own (a, b), and its sampling covariance ``u`` per unit of noise variance."""
     lines = fit_lines(series, logarithmic).selectExpr(
@@ -124,29 +142,52 @@ def _newton_step(deviance: np.ndarray, spacing: float) -> tuple[np.ndarray, floa
     return step, -gradient @ step / 2
 
 
+def _principal(roots: np.ndarray) -> np.ndarray:
+    """The same covariances' roots without a negative eigenvalue; the others have false minima."""
+    sizes, axes = np.linalg.eigh(roots[:, [0, 1, 1, 2]].reshape(-1, 2, 2))
+    return np.einsum("tik,tk,tjk->tij", axes, np.abs(sizes), axes).reshape(-1, 4)[:, [0, 1, 3]]
+
+
+def _best_point(lines: DataFrame, centres: np.ndarray) -> _Point:
+    """One pass that picks the best of ``centres``, and feels out the ground around it."""
+    centres = _principal(centres)
+    spacings = 3e-4 * np.maximum(np.abs(centres).max(axis=1), 0.1)
+    trials = (centres[:, None] + spacings[:, None, None] * _STENCIL).reshape(-1, 3)
+    profile = _profile(lines, trials)
+    around = profile.deviance.reshape(len(centres), -1)
+    best = np.nanargmin(around[:, 0])
+    trial = best * len(_STENCIL)
+    return _Point(
+        centres[best],
+        around[best, 0],
+        profile.mean[trial],
+        float(profile.noise_variance[trial]),
+        *_newton_step(around[best], spacings[best]),
+    )
+
+
 def fit_prior(lines: DataFrame, tolerance: float = 1e-9, max_passes: int = 40) -> Prior:
     """The prior and noise variance that maximise the marginal likelihood of ``learner_lines``."""
-    profile = _profile(lines, _FIRST_TRIALS)
-    if profile is None:
+    coarse = _profile(lines, _FIRST_TRIALS)
+    if coarse is None:
         return Prior((0.0, 0.0), (0.0, 0.0, 0.0), 1.0, converged=False, n_passes=1)
-    centres = _FIRST_TRIALS[[np.nanargmin(profile.deviance)]]
-
-    for n_passes in range(2, max_passes + 1):
-        spacing = 1e-3 * max(np.abs(centres[-1]).max(), 0.1)
-        trials = (centres[:, None] + spacing * _STENCIL).reshape(-1, 3)
-        profile = _profile(lines, trials)
-        best = np.nanargmin(profile.deviance[:: len(_STENCIL)]) * len(_STENCIL)
-        step, gain = _newton_step(profile.deviance[best : best + len(_STENCIL)], spacing)
-        if not gain >= tolerance:
-            break
-        reach = 2 * np.linalg.norm(trials[best]) + 1
-        step *= min(1, reach / np.linalg.norm(step))
-        centres = trials[best] + np.outer(_STEP_LENGTHS, step)
-
-    noise = float(profile.noise_variance[best])
-    covariance = tuple((_squared(trials[best]) * noise).tolist())
-    mean = tuple(profile.mean[best].tolist())
-    return Prior(mean, covariance, noise, bool(gain < tolerance), n_passes)
+    point = _best_point(lines, _FIRST_TRIALS[[np.nanargmin(coarse.deviance)]])
+
+    n_passes, caution = 2, 1.0
+    while point.gain >= tolerance and n_passes < max_passes:
+        reach = (2 * np.linalg.norm(point.root) + 1) / np.linalg.norm(point.step)
+        step = point.step * min(1, reach) * caution
+        ahead = _best_point(lines, point.root + np.outer(_STEP_LENGTHS, step))
+        point, caution = (ahead, 1.0) if ahead.deviance < point.deviance else (point, caution / 100)
+        n_passes += 1
+
+    return Prior(
+        tuple(point.mean.tolist()),
+        tuple((_squared(point.root) * point.noise_variance).tolist()),
+        point.noise_variance,
+        converged=bool(point.gain < tolerance),
+        n_passes=n_passes,
+    )
 
 
 def posterior_curves(lines: DataFrame, prior: Prior, exam_date: date) -> DataFrame:

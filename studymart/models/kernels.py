@@ -5,20 +5,19 @@ whole batch of learners at once, in time linear in the lists' length.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DOUBLES = T.ArrayType(T.DoubleType())
-
 # The Gaussian process's prior, in points: the mean and sd of the first level and of the gain per
 # ln(1 + weeks); then the settings it averages over, as (sd of slumps and streaks, the weeks over
 # which they fade, factor on the sampling noise of a week's score).
@@ -27,6 +26,16 @@ GAIN_PRIOR = (0.0, 6.0)
 PROCESS_SETTINGS = tuple(product((1.5, 5.0, 12.0), (2.0, 8.0), (0.6, 1.0, 1.6)))
 
 
+def _solver(solve: Callable[..., pa.Array]) -> Callable[..., Column]:
+    """Make ``solve`` a column function. The UDF is made on each use, so it outlives no session."""
+
+    @wraps(solve)
+    def on_columns(*arguments: Column | str) -> Column:
+        return F.arrow_udf(solve, "array<double>")(*arguments)
+
+    return on_columns
+
+
 def _fields(lists: pa.Array) -> list[np.ndarray]:
     """The fields of a list-of-structs array, each with all lists laid end to end."""
     return [field.to_numpy().astype(float) for field in lists.flatten().flatten()]
@@ -45,7 +54,7 @@ def _as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype("int32"), values.ravel())
 
 
-@F.arrow_udf(_DOUBLES)
+@_solver
 def smoothing_spline(series: pa.Array, penalty: pa.Array) -> pa.Array:
     """For lists of three or more (x, y) in rising x: the cubic smoothing spline at each x.
 
@@ -57,27 +66,36 @@ def smoothing_spline(series: pa.Array, penalty: pa.Array) -> pa.Array:
     for rows, at in _by_length(series):
         weight, step = penalty.to_numpy()[rows], np.diff(x[at], axis=0)
         left, right = 1 / step[:-1], 1 / step[1:]
-        middle, size = -left - right, len(left)
-        main, near, far, curvature = np.zeros((4, size + 2, len(rows)))
-        main[:size] = (step[:-1] + step[1:]) / 3 + weight * (left**2 + middle**2 + right**2)
-        near[:-3] = step[1:-1] / 6 + weight * right[:-1] * (middle[:-1] + middle[1:])
-        far[:-4] = weight * right[:-2] * left[2:]
-        curvature[:size] = np.diff(np.diff(y[at], axis=0) / step, axis=0)
-        for i in range(size):
-            main[i + 1] -= near[i] ** 2 / main[i]
-            near[i + 1] -= near[i] * far[i] / main[i]
-            main[i + 2] -= far[i] ** 2 / main[i]
-            curvature[i + 1] -= near[i] * curvature[i] / main[i]
-            curvature[i + 2] -= far[i] * curvature[i] / main[i]
-        for i in reversed(range(size)):
-            curvature[i] -= near[i] * curvature[i + 1] + far[i] * curvature[i + 2]
-            curvature[i] /= main[i]
-        jerk = np.diff(curvature[:-1], axis=0, prepend=0) / step
+        middle = -left - right
+        curvature = _solve_five_diagonal(
+            main=(step[:-1] + step[1:]) / 3 + weight * (left**2 + middle**2 + right**2),
+            near=step[1:-1] / 6 + weight * right[:-1] * (middle[:-1] + middle[1:]),
+            far=weight * right[:-2] * left[2:],
+            target=np.diff(np.diff(y[at], axis=0) / step, axis=0),
+        )
+        jerk = np.diff(curvature, axis=0, prepend=0, append=0) / step
         fitted[at] = y[at] - weight * np.diff(jerk, axis=0, prepend=0, append=0)
     return _as_lists(fitted, series.value_lengths().to_numpy())
 
 
-@F.arrow_udf(_DOUBLES)
+def _solve_five_diagonal(
+    main: np.ndarray, near: np.ndarray, far: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system per column, given its main diagonal and the two above."""
+    size = len(main)
+    main, near, far, value = (np.pad(band, [(0, 2), (0, 0)]) for band in (main, near, far, target))
+    for i in range(size):
+        main[i + 1] -= near[i] ** 2 / main[i]
+        near[i + 1] -= near[i] * far[i] / main[i]
+        main[i + 2] -= far[i] ** 2 / main[i]
+        value[i + 1] -= near[i] * value[i] / main[i]
+        value[i + 2] -= far[i] * value[i] / main[i]
+    for i in reversed(range(size)):
+        value[i] = (value[i] - near[i] * value[i + 1] - far[i] * value[i + 2]) / main[i]
+    return value[:size]
+
+
+@_solver
 def process_forecast(series: pa.Array) -> pa.Array:
     """For lists of (x, y, noise variance) in rising x: [mean, sd] at the one x whose y is NaN.
 
@@ -90,23 +108,27 @@ def process_forecast(series: pa.Array) -> pa.Array:
     amplitude, memory, noise_factor = np.array(PROCESS_SETTINGS).T[:, :, None]
     forecast = np.empty((len(series), 2))
     for rows, at in _by_length(series):
+        # The axes are state (level, gain, deviation, wanted value), setting and learner.
         shape = (len(PROCESS_SETTINGS), len(rows))
         mean, cov, evidence = np.zeros((4, *shape)), np.zeros((4, 4, *shape)), np.zeros(shape)
         mean[0], mean[1] = LEVEL_PRIOR[0], GAIN_PRIOR[0]
         cov[0, 0], cov[1, 1], cov[2, 2] = LEVEL_PRIOR[1] ** 2, GAIN_PRIOR[1] ** 2, amplitude**2
         for here, elapsed in zip(at, np.diff(x[at], axis=0, prepend=x[at[:1]])):
+            # The deviation fades as time passes.
             kept = np.exp(-elapsed / memory)
             mean[2] *= kept
             cov[2] *= kept
             cov[:, 2] *= kept
             cov[2, 2] += amplitude**2 * (1 - kept**2)
 
+            # The process here, which is remembered if this is the wanted x.
             growth, wanted = np.log1p(np.maximum(x[here], 0)), np.isnan(y[here])
             value, link = (part[0] + growth * part[1] + part[2] for part in (mean, cov))
             variance = link[0] + growth * link[1] + link[2]
             mean[3] = np.where(wanted, value, mean[3])
             cov[3] = cov[:, 3] = np.where(wanted, np.array([*link[:3], variance]), cov[3])
 
+            # An observed week corrects all four states.
             spread = variance + noise_factor * noise[here]
             surprise = np.where(wanted, 0, y[here] - value)
             mean += link * (surprise / spread)
@@ -119,7 +141,7 @@ def process_forecast(series: pa.Array) -> pa.Array:
     return _as_lists(forecast, np.full(len(series), 2))
 
 
-@F.arrow_udf(_DOUBLES)
+@_solver
 def ridge_logistic(cells: pa.Array) -> pa.Array:
     """For lists of (x, trials, successes): the logistic [a, b] under the penalty (a² + b²) / 2.
 

@@ -10,7 +10,7 @@ from studymart.functions.dates import instant
 from studymart.jobs import train
 from studymart.models import bayesian, curves, exam_score, kernels, recall
 from studymart.models.forgetting import forgetting_curves
-from studymart.operators.projection import weekly_series
+from studymart.operators.projection import project_score, score_trend, weekly_series
 from studymart.plans import models
 from studymart.plans.snapshot import EXAM_DATE, HELD_OUT_FROM, Snapshot
 from studymart.plans.snapshot_sql import ANSWER_FACTS_SQL
@@ -116,6 +116,19 @@ def test_the_process_interval_covers_the_true_level(spark):
     assert np.sqrt(np.mean((found.predicted_score - truth) ** 2)) < 5
 
 
+def test_the_process_beats_a_straight_line_on_real_exam_scores(spark, sample_dir):
+    data, day = Snapshot(spark, sample_dir), date(2026, 6, 26)
+    series = weekly_series(data.weekly().where(F.col("week_start") <= day - timedelta(7)))
+    results = data.read(EXAM_RESULTS).where(F.col("exam_date") == day)
+
+    def rmse(projected):
+        miss = F.least(F.greatest("predicted_score", F.lit(0)), F.lit(100)) - F.col("score")
+        return projected.join(results, USER).agg(F.sqrt(F.avg(miss * miss))).first()[0]
+
+    line = project_score(score_trend(series), day)
+    assert rmse(curves.gaussian_process_projection(series, day)) < 0.8 * rmse(line)
+
+
 def ridge_logistic_by_hand(gaps, outcomes):
     design, fit = np.c_[np.ones(len(gaps)), np.log1p(gaps)], np.zeros(2)
     for _ in range(100):
