@@ -43,6 +43,12 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     )
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    system, located = _locate(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is there already."""
     system, located = _locate(spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.schemas import BATCH, Table
+from studymart.sources import files
 from studymart.sources.warehouse import Warehouse
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -45,7 +46,7 @@ class BatchTable:
 
     table: Table
     combine: Combine
-    compact_every: int = 24
+    check_every: int = 24
 
     def current(self, warehouse: Warehouse) -> DataFrame:
         """The table as the batches so far have left it."""
@@ -63,13 +64,21 @@ class BatchTable:
     def tidy(self, warehouse: Warehouse, batch_id: int) -> None:
         """Call first in every batch: finishes a stopped compaction, and starts one when due.
 
-        Only earlier batches are combined, since those can no longer be replayed.
+        Only earlier batches are combined, since those can no longer be replayed. It is due once
+        the table has grown by half since the last time, so all compactions together cost a fixed
+        multiple of what the batches wrote.
         """
         warehouse.recover(self._stored)
-        if batch_id and batch_id % self.compact_every == 0:
+        if batch_id and batch_id % self.check_every == 0 and self._has_grown(warehouse):
             settled = self.combine(self.parts(warehouse, before=batch_id))
             warehouse.rewrite(self._stored, settled.withColumn(BATCH, F.lit(batch_id - 1)))
 
+    def _has_grown(self, warehouse: Warehouse) -> bool:
+        spark, folder = warehouse.spark, warehouse.path(self._stored)
+        names = (name for name in files.children(spark, folder) if name.startswith(BATCH))
+        oldest = min(names, key=lambda name: int(name.partition("=")[2]))
+        return files.size(spark, folder) >= 1.5 * files.size(spark, f"{folder}/{oldest}")
+
     @property
     def _stored(self) -> Table:
         return replace(self.table, batched=True)

@@ -64,7 +64,7 @@ def rough_conditions(monkeypatch):
         monkeypatch.setattr(module, "start", start)
         for name, value in vars(module).items():
             if isinstance(value, BatchTable):
-                monkeypatch.setattr(module, name, replace(value, compact_every=2))
+                monkeypatch.setattr(module, name, replace(value, check_every=2))
 
 
 def catch_up(start, number):
@@ -199,6 +199,31 @@ def test_a_minute_over_the_limit_is_logged_once(spark, warehouse, inbox):
     assert [*rates.values()][1:] == [310, 105, at("06-28 10:01"), 2, 10]
 
 
+def test_a_large_table_is_not_rewritten_for_a_small_batch(spark, warehouse):
+    counts = replace(daily_count.DAILY_COUNTS, check_every=1)
+    folders = []
+    for batch_id, n_learners in enumerate([20_000, 1, 20_000, 1]):
+        rows = spark.range(n_learners, numPartitions=1).selectExpr(
+            "md5(string(id)) AS user_id_hash", "DATE '2026-07-01' AS date_id", "1 AS n_answers"
+        )
+        counts.tidy(warehouse, batch_id)
+        counts.record(warehouse, batch_id, rows)
+        folders.append(len(list(Path(warehouse.path(counts.table)).glob("batch_id=*"))))
+    assert folders == [1, 2, 3, 2]
+    tally = counts.current(warehouse).groupBy("n_answers").count()
+    assert dict(tally.collect()) == {4: 1, 2: 19_999}
+
+
+def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, warehouse, inbox):
+    sizes = []
+    for number in range(3):
+        write_rows(inbox / f"{number}.parquet", ANSWER_LOG, [answer()])
+    stream = runner.stream_log(spark, ANSWER_LOG, str(inbox), max_files=2)
+    query = runner.start(stream, "probe", warehouse, lambda b, _: sizes.append(b.count()), None)
+    query.awaitTermination()
+    assert sizes == [2, 1]
+
+
 def test_batches_keep_adaptive_execution_and_with_it_the_splitting_of_hot_keys(
     warehouse, inbox, answers
 ):
