@@ -25,9 +25,11 @@ def lookup_join(
     first condition and a following aggregation the second; joining on a digest of the keys as
     well restores both.
     """
-    digest = F.xxhash64(*keys)
-    left, right = (side.withColumn("_digest", digest) for side in (rows, lookup))
-    return left.join(right, ["_digest", *keys], how).drop("_digest")
+    digest, taken = "_digest", {name.lower() for name in (*rows.columns, *lookup.columns)}
+    while digest in taken:
+        digest += "_"
+    left, right = (side.withColumn(digest, F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, [digest, *keys], how).drop(digest)
 
 
 def with_previous(

@@ -75,11 +75,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     system, located = _locate(spark, path)
     with closing(system.create(located)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
 
 
 @contextmanager
