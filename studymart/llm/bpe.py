@@ -22,8 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studymart.llm.texts import Texts, list_array
-from studymart.llm.workers import apply_to_texts, prepare_workers
+from studymart.llm.texts import Texts, binary_array, list_array, struct_array
+from studymart.llm.workers import apply_to_texts, prepare_workers, with_fields
 from studymart.sources import files
 
 # The pre-tokens of the published byte-level vocabularies: contractions, words, numbers, other
@@ -188,6 +188,20 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return with_ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
+def encode_and_verify(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """As ``encode_documents``, and add ``round_trip``: whether the ids decode to the text."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def kernel(texts: Texts) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        is_equal = pc.equal(shared.value.decode(ids), binary_array(texts.data, texts.bounds))
+        n_tokens = ids.value_lengths().cast(pa.int64())
+        return struct_array(token_ids=ids, n_tokens=n_tokens, round_trip=is_equal)
+
+    returns = "token_ids array<int>, n_tokens long, round_trip boolean"
+    return with_fields(docs, apply_to_texts(docs.sparkSession, kernel, returns))
+
+
 def decode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``; null if they are null or one is unknown."""
     prepare_workers(docs.sparkSession)

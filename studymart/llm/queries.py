@@ -13,7 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studymart.llm import bpe, decontamination, language, quality, toxicity
+from studymart.llm import (
+    bpe,
+    decontamination,
+    kneser_ney,
+    language,
+    near_duplicates,
+    page_differencing,
+    quality,
+    repeats,
+    toxicity,
+)
+from studymart.llm.minhash import Similarity
 from studymart.llm.texts import binary_array, bounds_of, struct_array
 from studymart.llm.workers import with_fields
 
@@ -40,6 +51,17 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every repeat of a 100-byte string is removed."""
+    return repeats.find_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stem from the benchmark, and from which items."""
     found = decontamination.find_contamination(
@@ -55,6 +77,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    extracted = page_differencing.extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from three quarters of them."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, 4))
@@ -97,3 +125,26 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     grades = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
     graded = toxicity.grade_toxicity(docs, toxicity.fit_severity_model(docs, grades))
     return graded.select("doc_id", "expected_severity", "grade", "toxic")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, linking those that share 85% of their three-word shingles."""
+    docs, similarity = read_table(spark, folder, "documents"), Similarity(3, 0.85)
+    grouped = near_duplicates.find_near_duplicates(docs, similarity)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each document under a trigram model of six sevenths of them."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, 7))
+    model = kneser_ney.fit_kneser_ney(docs.where(~F.col("held_out")))
+    return kneser_ney.score_documents(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studymart.llm.workers import unused_name, utf8
@@ -15,8 +15,6 @@ from studymart.session import unless_configured
 from studymart.sources.files import staging_folder
 from studymart.sources.scratch import fresh_location, shared_folder
 
-# A written table has no use for the shuffle files behind it.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Rows may hold megabytes, so the size of a row group is checked from its first row on.
 _PARQUET = {
     "compression": "zstd",
@@ -26,9 +24,15 @@ _PARQUET = {
 }
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a query that ends takes its shuffle files with it."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return unless_configured(spark, {setting: "true"})
+
+
 def _write(rows: DataFrame, location: str) -> DataFrame:
     spark = rows.sparkSession
-    with unless_configured(spark, _FREE_SHUFFLES):
+    with freeing_shuffles(spark):
         rows.write.options(**_PARQUET).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
@@ -82,3 +86,13 @@ def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, name: str) -> D
     on = unused_name(rows, f"{name}_key")
     values = lookup.select(F.col("digest").alias(on), F.struct(*lookup.columns).alias(name))
     return lookup_join(rows.withColumn(on, key), values, [on]).drop(on)
+
+
+def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``bytes`` of the document that each row names by ``doc_id`` and ``digest``.
+
+    With the id in the key, the copies of a frequent text don't meet in one task.
+    """
+    texts = docs.select(F.struct("doc_id", digest().alias("digest")).alias("key"), utf8("text"))
+    keyed = rows.withColumn("key", F.struct("doc_id", "digest"))
+    return lookup_join(texts.toDF("key", "bytes"), keyed, ["key"], "inner").drop("key")
