@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -12,7 +14,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,23 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 <
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
+def _keep_freed_memory() -> None:
+    """Have this process reuse up to 128 MB of freed arrays instead of returning them to the system.
+
+    Otherwise every slice faults the pages of its temporary arrays in anew, which takes as long as
+    the work on them.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        mallopt, trim_threshold, mmap_threshold = ctypes.CDLL(None).mallopt, -1, -3
+        mallopt(trim_threshold, 128 << 20)
+        mallopt(mmap_threshold, 32 << 20)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
+if TaskContext.get() is not None:
+    _keep_freed_memory()
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Let the workers import this library, and limit their batches unless the session does."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
