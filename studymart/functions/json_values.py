@@ -2,19 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studymart.functions.dates import MINUTE_MICROS
+from studymart.functions.dates import DAY_MICROS, MINUTE_MICROS, SECOND_MICROS, utc_date
 
-# The date-time production of RFC 3339, section 5.6, without leap seconds.
+# The date-time production of RFC 3339, section 5.6.
 _RFC_3339 = (
-    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt]([01][0-9]|2[0-3]):[0-5][0-9]:([0-5][0-9]|60)(\.[0-9]+)?"
     r"([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 
+# The strings, numbers and literals of RFC 8259, and any other visible character on its own.
+_JSON_TOKEN = (
+    r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[Ee][+-]?[0-9]++)?|true|false|null|[^ \t\r\n]"
+)
+
+# Reads one token t. The state s has the open brackets, what came last (a sign, "key", "value", or
+# null once the text is malformed), the latest key and the members kept so far.
+_READ_TOKEN = """CASE
+    WHEN s.last = ':' OR s.inner = '[' AND s.last IN ('[', ',') AND t != ']' THEN named_struct(
+        'last', CASE WHEN t IN ('[', '{{') THEN t
+                     WHEN octet_length(t) > 1 OR t BETWEEN '0' AND '9' THEN 'value' END,
+        'inner', if(t IN ('[', '{{'), t, s.inner),
+        'outer', if(t IN ('[', '{{'), binary(s.inner) || s.outer, s.outer),
+        'key', s.key,
+        'kept', if(length(s.outer) = 0 AND string(try_parse_json(s.key)) IN ({keys}),
+            s.kept || ',' || s.key || ':'
+                || if(t IN ('[', '{{') OR t < ':' AND t > '#' AND length(t) > 40, '[]', t),
+            s.kept))
+    WHEN s.inner || t IN ('[]', '{{}}') AND s.last IN ('value', s.inner) THEN named_struct(
+        'last', 'value', 'inner', string(substr(s.outer, 1, 1)), 'outer', substr(s.outer, 2),
+        'key', s.key, 'kept', s.kept)
+    ELSE named_struct(
+        'last', CASE WHEN s.last IN ('{{', ',') AND t > '"' AND t < '#' THEN 'key'
+                     WHEN s.last || t IN ('key:', 'value,') AND s.inner != '' THEN t END,
+        'inner', s.inner, 'outer', s.outer, 'key', if(t = ':', s.key, t), 'kept', s.kept)
+END"""
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse ``text`` for ``object_members``; null if it is malformed.
@@ -27,14 +55,30 @@ def parse_sealed(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
 
-def object_members(sealed: Column, text: Column, keys: Iterable[str]) -> Column:
-    """A struct of the top-level ``keys`` as variants; null unless ``text`` is one JSON object.
+def _only_members(column: str, keys: Collection[str]) -> Column:
+    """The JSON object in ``column`` cut down to its top-level ``keys``; null if it is malformed.
+
+    Spark's parser refuses very long keys and numbers and very deep nesting, wherever they stand.
+    This walk over the tokens has no such limits. A kept value that is a container or an overlong
+    number becomes an empty array, which is as far from any scalar type.
+    """
+    tokens = f"regexp_extract_all({column}, r'{_JSON_TOKEN}', 0)"
+    start = "named_struct('last', ':', 'inner', '', 'outer', X'', 'key', '', 'kept', '')"
+    read = _READ_TOKEN.format(keys=", ".join(f"'{key}'" for key in keys))
+    finish = "if(s.last = 'value' AND s.inner = '', '{' || substr(s.kept, 2) || '}', NULL)"
+    return F.expr(f"aggregate({tokens}, {start}, (s, t) -> {read}, s -> {finish})")
+
+
+def object_members(sealed: Column, column: str, keys: Collection[str]) -> Column:
+    """A struct of the top-level ``keys`` as variants; null unless ``column`` is one JSON object.
 
-    ``sealed`` is ``parse_sealed(text)``. An absent key gives a SQL null, a JSON null does not.
+    ``sealed`` is ``parse_sealed`` of that column; only texts that it refused are read again. An
+    absent key gives a SQL null, a JSON null does not.
     """
-    layout = ", ".join(f"`{key}`: variant" for key in keys)
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", f"struct<{layout}>"))
+    layout = f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
+    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(column)
+    again = F.try_variant_get(F.try_parse_json(_only_members(column, keys)), "$", layout)
+    return F.when(intact, F.try_variant_get(sealed, "$[0]", layout)).when(sealed.isNull(), again)
 
 
 def exactly(member: Column, sql_type: str) -> Column:
@@ -50,12 +94,18 @@ def is_unset(member: Column) -> Column:
 def parse_rfc3339(text: Column) -> Column:
     """The instant that ``text`` names, or null for another format or an impossible date.
 
-    The offset is applied by hand, since the format allows larger ones than Java's time zones.
+    The offset is applied by hand, since the format allows larger ones than Java's time zones. A
+    leap second, which can only end a UTC month, counts as the second after it.
     """
-    wall_clock = F.upper(F.regexp_replace(text, r"([Zz]|[+-]..:..)\z", "Z")).try_cast("timestamp")
+    is_leap = F.substring(text, 18, 2) == "60"
+    plain = F.when(is_leap, F.overlay(text, F.lit("59"), 18)).otherwise(text)
+    wall_clock = F.upper(F.regexp_replace(plain, r"([Zz]|[+-]..:..)\z", "Z")).try_cast("timestamp")
     hours = F.substring(text, -5, 2).try_cast("bigint")
     minutes = hours * 60 + F.substring(text, -2, 2).try_cast("bigint")
     sign = F.substring(text, -6, 1)
     offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
-    moment = F.timestamp_micros(F.try_subtract(F.unix_micros(wall_clock), offset * MINUTE_MICROS))
-    return F.when(text.rlike(_RFC_3339), moment)
+    shift = offset * MINUTE_MICROS - is_leap.cast("int") * SECOND_MICROS
+    moment = F.timestamp_micros(F.try_subtract(F.unix_micros(wall_clock), shift))
+    ends_day = F.pmod(F.unix_micros(moment), F.lit(DAY_MICROS)) < SECOND_MICROS
+    is_possible = ~is_leap | (ends_day & (F.dayofmonth(utc_date(moment)) == 1))
+    return F.when(text.rlike(_RFC_3339) & is_possible, moment)

@@ -111,7 +111,7 @@ def _validate(requests: DataFrame, body: Body) -> DataFrame:
     keys = [field.name for field in body.fields]
     parsed = (
         requests.withColumn("_sealed", F.when(addressed, json_values.parse_sealed(text)))
-        .withColumn("_members", json_values.object_members(F.col("_sealed"), text, keys))
+        .withColumn("_members", json_values.object_members(F.col("_sealed"), "body", keys))
         .withColumn(endpoint, F.when(addressed, F.struct(*typed)))
     )
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 
 import pytest
 
@@ -88,6 +89,68 @@ def test_spacing_escapes_and_unknown_keys_do_not_matter(spark):
     assert reasons(spark, [*map(request, bodies)]) == [None] * 3
 
 
+def with_member(member):
+    return f"{GOOD_TEXT[:-1]}, {member}}}"
+
+
+OVERSIZED = [
+    f'"{"k" * 51_000}": 1',
+    f'"n": {"9" * 1_001}',
+    f'"n": [0.{"3" * 5_000}e-7]',
+    f'"deep": {"[" * 3_000}{"]" * 3_000}',
+    '"deep": ' + '{"time_sec": [' * 1_000 + '"]}"' + "]}" * 1_000,
+]
+
+
+def test_an_unknown_member_may_be_of_any_size(spark):
+    assert reasons(spark, [request(with_member(m)) for m in OVERSIZED]) == [None] * len(OVERSIZED)
+
+
+def test_an_oversized_body_is_judged_like_any_other(spark):
+    cases = {
+        with_member(f'"confidence": {"1" * 1_001}'): "invalid:confidence",
+        with_member(f'"device": {"[" * 2_000}{"]" * 2_000}'): "invalid:device",
+        with_member(f'"d\\u0065vice": 7, {OVERSIZED[1]}'): "invalid:device",
+        with_member(f'"device": "{"x" * 99}", "confidence": null, {OVERSIZED[1]}'): None,
+        with_member(OVERSIZED[3][:-1]): "missing:question_id",
+        with_member(OVERSIZED[1]) + "{}": "missing:question_id",
+    }
+    assert reasons(spark, [*map(request, cases)]) == [*cases.values()]
+
+
+def test_the_second_reading_accepts_exactly_what_json_allows(spark):
+    def is_json(text):
+        try:
+            return json.loads(text) is not None
+        except ValueError:
+            return False
+
+    rng, signs = random.Random(5), [*'[]{},:"-', '"k"', '"k":', "1", "01", "1.", "null", ""]
+    whole = '[ { "a" : [ ] , "b" : { } } , -1.5e3 , [ true , "x" ] ]'.split()
+    texts = []
+    for _ in range(1500):
+        tokens = [*whole]
+        for _ in range(rng.randrange(3)):
+            tokens[rng.randrange(len(tokens))] = rng.choice(signs)
+        texts.append(with_member(f'{OVERSIZED[1]}, "x": {" ".join(tokens)}'))
+    found = reasons(spark, [*map(request, texts)])
+    assert [text[1080:] for text, why in zip(texts, found) if is_json(text) != (why is None)] == []
+
+
+def test_a_leap_second_is_the_instant_after_it(warehouse, tmp_path):
+    times = {
+        "2016-12-31T23:59:60Z": at("2017-01-01 00:00"),
+        "2015-07-01T08:59:60.5+09:00": at("2015-07-01 00:00:00.5"),
+        "2016-12-30T23:59:60Z": None,
+        "2016-12-31T23:59:60+01:00": None,
+    }
+    requests = [request(ANSWER_BODY | {"answered_at": time}, request_id=time) for time in times]
+    write_requests(tmp_path / "inbox" / "one.jsonl", requests)
+    ingest(str(tmp_path / "inbox"), warehouse, AUDIENCE, SALT)
+    logged = {row["request_id"]: row["answered_at"] for row in records(warehouse.read(ANSWER_LOG))}
+    assert {time: logged.get(time) for time in times} == times
+
+
 def test_the_first_failure_wins(spark):
     cases = {
         "aud_mismatch": request("", "ping", aud=None, sub=None),
@@ -143,7 +206,8 @@ def test_a_damaged_line_is_quarantined_and_stops_nothing(warehouse, tmp_path):
     (tmp_path / "inbox" / "cut.jsonl").write_text(
         '{"request_id": "x", "ki\n\n{"request_id": "y"}\n'
     )
-    ingest(str(tmp_path / "inbox"), warehouse, AUDIENCE, SALT)
+    for _ in range(2):
+        ingest(str(tmp_path / "inbox"), warehouse, AUDIENCE, SALT)
     assert warehouse.read(ANSWER_LOG).count() == 1
     rejected = keyed(warehouse.read(QUARANTINE), "request_id")
     assert [row["reason"] for row in rejected.values()] == ["malformed_request"] * 2
