@@ -13,7 +13,7 @@ from studymart import rules
 from studymart.functions.dates import on_dates, utc_date
 from studymart.jobs.refresh import backfill
 from studymart.operators.replay import replay_hourly_refreshes
-from studymart.schemas import ANSWER_LOG, EVENT_KINDS, FACT_ANSWER, EventKind, Table
+from studymart.schemas import ANSWER_LOG, EVENT_KINDS, FACT_ANSWER, EventKind, Table, versioned
 from studymart.session import run_together
 from studymart.sources.dataset import TableReader
 from studymart.sources.warehouse import Warehouse
@@ -21,7 +21,8 @@ from studymart.sources.warehouse import Warehouse
 
 def backup_table(log: Table) -> Table:
     """A log's backup. It is dated by arrival, so late events never alter a finished day."""
-    return replace(log, layer="backup", dated_by="ingested_at", date_column="backup_date")
+    layout = {"layer": "backup", "dated_by": "ingested_at", "date_column": "backup_date"}
+    return replace(versioned(log), **layout)
 
 
 def export_logs(
@@ -33,35 +34,36 @@ def export_logs(
     """
 
     def export(kind: EventKind) -> None:
-        log = raw.read(kind.log)
+        log = raw.read(versioned(kind.log))
         if days is not None:
             log = log.where(on_dates(utc_date("ingested_at"), days))
         backups.replace_dates(backup_table(kind.log), log)
 
     run_together(backups.spark, export, EVENT_KINDS)
+    backups.note_salt_version(raw.salt_version())
 
 
 def restore(backups: Warehouse, target: Warehouse, source: TableReader | None = None) -> None:
     """Restore both logs from the backups alone into an empty ``target``, and rebuild the facts.
 
     The restored row counts are checked against the ``source`` if it still exists, as in a
-    rehearsal, and otherwise against the backups.
+    rehearsal, and otherwise against the backups. A run that stopped midway can be repeated.
     """
     if not backups.exists():
         raise ValueError(f"there are no backups at {backups.location}")
-    if not all(target.is_empty(kind.log) for kind in EVENT_KINDS):
-        raise ValueError(f"{target.location} already holds logs; restore into an empty location")
 
     def restore_one(kind: EventKind) -> None:
         saved = backups.read(backup_table(kind.log))
-        target.append(kind.log, saved)
+        target.replace(versioned(kind.log), saved)
         expected = (source.read(kind.log) if source else saved).count()
         restored = target.read(kind.log).count()
         if restored != expected:
             raise RuntimeError(f"{kind.log.name}: restored {restored} rows, expected {expected}")
         backfill(target, target, only=kind)
 
-    run_together(target.spark, restore_one, EVENT_KINDS)
+    with target.filling("restore", [kind.log for kind in EVENT_KINDS]):
+        run_together(target.spark, restore_one, EVENT_KINDS)
+        target.note_salt_version(backups.salt_version())
 
 
 def trace_to_backups(restored: Warehouse) -> DataFrame:

@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import utc_date
 from studymart.operators import intake
 from studymart.operators.merge import union_all, unseen
-from studymart.operators.skew import over_all_cores
-from studymart.schemas import EVENT_KINDS, QUARANTINE, USER_TOPIC, EventKind, Table
+from studymart.operators.skew import narrowed_to, over_all_cores
+from studymart.schemas import (
+    EVENT_KINDS,
+    QUARANTINE,
+    SALT_VERSION,
+    USER_TOPIC,
+    EventKind,
+    Table,
+    versioned,
+)
 from studymart.session import run_together
 from studymart.sources.requests import read_payloads
 from studymart.sources.scratch import cached, checkpoint
@@ -31,34 +39,33 @@ def ingest(
 
 
 def store_screened(
-    screened: DataFrame,
-    warehouse: Warehouse,
-    kinds: Sequence[EventKind] = EVENT_KINDS,
-    may_be_stored: bool = True,
+    screened: DataFrame, warehouse: Warehouse, kinds: Sequence[EventKind] = EVENT_KINDS
 ) -> None:
-    """Append screened, pseudonymised requests to their log or to the quarantine.
+    """Append screened, pseudonymised requests to their log or the quarantine, unless they're there.
 
-    A resent body is a new request and is logged again. A caller that knows all requests to be new
-    can spare the search for them with ``may_be_stored=False``.
+    A resent body is a new request and is logged again. Log rows note the warehouse's salt version.
     """
 
     def store(load: tuple[Table, DataFrame]) -> None:
         table, rows = load
-        warehouse.append(table, _new_requests(warehouse, table, rows) if may_be_stored else rows)
+        warehouse.append(table, _new_requests(warehouse, table, rows))
 
+    version = {SALT_VERSION: F.lit(warehouse.salt_version())}
     with cached(screened):
         accepted, rejected = intake.split_rejects(screened)
-        loads = [(kind.log, intake.shape_events(accepted, kind)) for kind in kinds]
+        loads = [
+            (versioned(kind.log), intake.shape_events(accepted, kind).withColumns(version))
+            for kind in kinds
+        ]
         run_together(screened.sparkSession, store, [*loads, (QUARANTINE, rejected)])
 
 
 def _new_requests(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     if warehouse.is_empty(table):
         return rows
-    stored = warehouse.read(table)
-    if table.dated_by:
-        # A request always lands on the same date, so only the dates of this load are searched.
-        stored = stored.where(on_dates_of(rows.select(utc_date(table.dated_by).alias("date_id"))))
+    # A request always lands on the same date, so only the dates of this load are searched.
+    dates = on_dates_of(rows.select(utc_date(table.dated_by).alias("date_id")))
+    stored = narrowed_to(warehouse.read(table).where(dates), rows, ["request_id"])
     return unseen(stored, rows, "request_id")
 
 

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
-from studymart.operators.salts import FIRST_SALT_VERSION, rehash
-from studymart.schemas import LONG, Table
+from studymart.operators.salts import rehash
+from studymart.schemas import (
+    FIRST_SALT_VERSION,
+    QUARANTINE,
+    SALT_VERSION,
+    SIDE_TABLES,
+    USER,
+    WAREHOUSE_TABLES,
+    Table,
+    versioned,
+)
 from studymart.session import run_together
 from studymart.sources.scratch import cached
 from studymart.sources.warehouse import Warehouse
 
 
-def versioned(table: Table) -> Table:
-    """``table`` with a ``salt_version`` column."""
-    return replace(table, schema=T.StructType([*table.schema, T.StructField("salt_version", LONG)]))
-
-
 def rotate_salt(
     tables: Mapping[Table, DataFrame],
     mapping: DataFrame,
@@ -28,13 +30,30 @@ def rotate_salt(
 ) -> None:
     """Write full copies of ``tables`` to a new warehouse, re-hashed by ``hash_mapping``.
 
-    The mapping links old pseudonyms to new ones, so it is only cached and never stored.
+    Tables without pseudonyms are copied as they are. The mapping links old pseudonyms to new ones,
+    so it is only cached and never stored. A run that stopped midway can be repeated.
     """
 
     def copy(table: Table) -> None:
-        target.replace(versioned(table), rehash(tables[table], mapping, new_version))
+        if USER in table.names:
+            target.replace(versioned(table), rehash(tables[table], mapping, new_version))
+        else:
+            target.replace(table, tables[table])
 
-    if not all(target.is_empty(table) for table in tables):
-        raise ValueError(f"{target.location} holds these tables; rotate into a new location")
-    with cached(mapping):
+    with target.filling("rotation", tables), cached(mapping):
         run_together(target.spark, copy, tables)
+        target.note_salt_version(new_version)
+
+
+def rotate_warehouse(
+    source: Warehouse, mapping: DataFrame, target: Warehouse, new_version: int
+) -> None:
+    """Copy the logs, facts, dimensions and side tables, so that ``target`` can take over."""
+    if new_version <= source.salt_version():
+        raise ValueError(f"the new salt's version must exceed {source.salt_version()}")
+
+    def read(table: Table) -> DataFrame:
+        return source.read(versioned(table)).fillna({SALT_VERSION: source.salt_version()})
+
+    stored = [t for t in (*WAREHOUSE_TABLES, *SIDE_TABLES, QUARANTINE) if not source.is_empty(t)]
+    rotate_salt({table: read(table) for table in stored}, mapping, target, new_version)

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from studymart.functions.identifiers import pseudonym
 from studymart.operators.intake import check_claims
 from studymart.operators.skew import lookup_join
-from studymart.schemas import USER
-
-FIRST_SALT_VERSION = 1
+from studymart.schemas import FIRST_SALT_VERSION, SALT_VERSION, USER
 
 
 def hash_mapping(requests: DataFrame, audience: str, old_salt: str, new_salt: str) -> DataFrame:
@@ -31,12 +29,12 @@ def hash_mapping(requests: DataFrame, audience: str, old_salt: str, new_salt: st
 
 def rehash(rows: DataFrame, mapping: DataFrame, new_version: int) -> DataFrame:
     """``rows`` with the mapped pseudonyms replaced, and ``salt_version`` telling which were."""
-    if "salt_version" not in rows.columns:
-        rows = rows.withColumn("salt_version", F.lit(None).cast("long"))
+    if SALT_VERSION not in rows.columns:
+        rows = rows.withColumn(SALT_VERSION, F.lit(None).cast("long"))
     moved = F.when(F.col("new_hash").isNotNull(), new_version)
-    version = F.coalesce(moved, "salt_version", F.lit(FIRST_SALT_VERSION))
+    version = F.coalesce(moved, SALT_VERSION, F.lit(FIRST_SALT_VERSION))
     return (
         lookup_join(rows, mapping, [USER])
-        .withColumns({USER: F.coalesce("new_hash", USER), "salt_version": version})
+        .withColumns({USER: F.coalesce("new_hash", USER), SALT_VERSION: version})
         .select(*rows.columns)
     )

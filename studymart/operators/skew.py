@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_FILTER_WORD_BITS = 21
+
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input of very few splits before costly per-row work; others aren't shuffled."""
@@ -32,6 +34,21 @@ def lookup_join(
     return left.join(right, [digest, *keys], how).drop(digest)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are among those ``wanted``, and a few others, without a shuffle.
+
+    Put before a join, this makes its shuffle follow ``wanted``, however many the rows. The wanted
+    keys become a Bloom filter of at most two million 64-bit words, which is all that is broadcast.
+    It lets about 1% of other keys through at 20 million wanted ones, and never loses a row.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({digest}, {64 - _FILTER_WORD_BITS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({digest} >> {6 * n} & 63))" for n in range(4)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str, carry: Sequence[str]
 ) -> DataFrame:

@@ -15,6 +15,7 @@ STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
 
 BATCH = "batch_id"
+SALT_VERSION, FIRST_SALT_VERSION = "salt_version", 1
 USER = "user_id_hash"
 TOPIC = "topic_id"
 USER_TOPIC = (USER, TOPIC)
@@ -34,7 +35,8 @@ class Table:
 
     A table with ``dated_by`` is stored in one folder per UTC date of that timestamp, which reads
     back as ``date_column``; a ``batched`` one in a folder per batch of a stream. ``provenance``
-    names optional text columns that only the stored copy carries.
+    names optional text columns that only the stored copy carries. A table that is ``looked_up`` by
+    its first sort column is written in small pages, so that Parquet's page index finds single keys.
     """
 
     name: str
@@ -45,6 +47,7 @@ class Table:
     batched: bool = False
     sorted_by: tuple[str, ...] = ()
     provenance: tuple[str, ...] = ()
+    looked_up: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -69,6 +72,11 @@ class Table:
         return replace(self, schema=T.StructType([f for f in self.schema if f.name in kept]))
 
 
+def versioned(table: Table) -> Table:
+    """``table`` with the number of the salt behind each row's pseudonym; null if none was noted."""
+    return replace(table, schema=T.StructType([*table.schema, T.StructField(SALT_VERSION, LONG)]))
+
+
 REQUESTS = Table(
     "ingest_requests",
     columns(
@@ -94,6 +102,7 @@ QUARANTINE = Table(
         optional=("kind", "aud", "received_at"),
     ),
     layer="raw",
+    dated_by="received_at",
     sorted_by=("received_at",),
 )
 
@@ -249,6 +258,32 @@ QUESTION_BANK = Table(
     "question_bank", columns(id=LONG, **dict.fromkeys(_TEXT_CELLS, STRING), optional=_TEXT_CELLS)
 )
 
+DIM_QUESTION = Table(
+    "dim_question",
+    columns(
+        id=LONG,
+        context=STRING,
+        question=STRING,
+        choices=T.ArrayType(STRING),
+        answer=LONG,
+        explanation=STRING,
+    ),
+    sorted_by=("id",),
+)
+
+ANSWER_CHOICES = Table(
+    "answer_choices",
+    columns(
+        pick_id=LONG,
+        answer_id=STRING,
+        bank_id=LONG,
+        choice=LONG,
+        ingested_at=TIMESTAMP,
+        optional=("bank_id", "choice", "ingested_at"),
+    ),
+    layer="raw",
+)
+
 
 @dataclass(frozen=True)
 class EventKind:
@@ -266,3 +301,14 @@ DRILLS = EventKind("shakyo", "shakyo_id", "executed_at", SHAKYO_LOG, FACT_SHAKYO
 EVENT_KINDS = (ANSWERS, DRILLS)
 
 WAREHOUSE_TABLES = (ANSWER_LOG, SHAKYO_LOG, DIM_TOPIC, DIM_USER, DIM_DATE, FACT_ANSWER, FACT_SHAKYO)
+
+# What only some reports need, and is loaded whole.
+SIDE_TABLES = (
+    ANSWER_CHOICES,
+    DIM_QUESTION,
+    EXAM_RESULTS,
+    EXAM_TOPICS,
+    PAST_PAPER_ITEMS,
+    QUESTION_BANK,
+    SYLLABUS_ENTRIES,
+)

@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studymart.schemas import Table
+from studymart.schemas import FIRST_SALT_VERSION, Table
 
 
 class TableReader(Protocol):
@@ -15,6 +15,8 @@ class TableReader(Protocol):
 
     def read(self, table: Table) -> DataFrame: ...
 
+    def salt_version(self) -> int: ...
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -25,3 +27,6 @@ class Dataset:
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+
+    def salt_version(self) -> int:
+        return FIRST_SALT_VERSION

@@ -6,6 +6,8 @@ Each table has one writer at a time. A write that stops midway can always be rep
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -13,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from studymart.functions.dates import utc_date
-from studymart.schemas import BATCH, Table
+from studymart.schemas import BATCH, FIRST_SALT_VERSION, Table
 from studymart.session import storage_defaults
 from studymart.sources import files
 
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 @dataclass(frozen=True)
@@ -92,6 +95,25 @@ class Warehouse:
             if _STAGED in markers and _APPLIED not in markers:
                 self._apply(table, folder)
 
+    @contextmanager
+    def filling(self, job: str, tables: Iterable[Table]) -> Iterator[None]:
+        """Let ``job`` fill ``tables`` that are empty, or that a run of it left unfinished."""
+        begun, ended = (f"{self.location}/_jobs/{job}.{state}" for state in ("begun", "ended"))
+        is_resumed = files.exists(self.spark, begun) and not files.exists(self.spark, ended)
+        if not is_resumed and not all(map(self.is_empty, tables)):
+            raise ValueError(f"{self.location} holds data; {job} needs a new, empty location")
+        files.touch(self.spark, begun)
+        yield
+        files.touch(self.spark, ended)
+
+    def salt_version(self) -> int:
+        """The number of the salt with which new events are pseudonymised."""
+        noted = files.children(self.spark, f"{self.location}/_salt")
+        return max(map(int, noted), default=FIRST_SALT_VERSION)
+
+    def note_salt_version(self, version: int) -> None:
+        files.touch(self.spark, f"{self.location}/_salt/{version:d}")
+
     def link_catalog(self, prefix: str) -> None:
         """Have every later write update the catalog tables in the databases ``PREFIX_LAYER``."""
         files.touch(self.spark, f"{self.location}/_catalog/{prefix}")
@@ -146,7 +168,8 @@ def write_partitioned(rows: DataFrame, table: Table) -> DataFrameWriter:
         folders = [BATCH] if table.batched else []
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*folders, *table.sorted_by)
-        return rows.write.partitionBy(*folders) if folders else rows.write
+        writer = rows.write.options(**_SMALL_PAGES) if table.looked_up else rows.write
+        return writer.partitionBy(*folders) if folders else writer
     spread = rows.hint("rebalance", table.date_column)
     ordered = spread.sortWithinPartitions(table.date_column, *table.sorted_by)
     return ordered.write.partitionBy(table.date_column)
@@ -158,9 +181,9 @@ def on_dates_of(rows: DataFrame, column: str = "date_id") -> Column:
     Only the distinct day numbers are fetched, so the calendar bounds their size.
     """
     days = [day for (day,) in rows.select(F.unix_date(column)).distinct().collect()]
-    if not days:
-        return F.lit(False)
-    return F.expr(f"{column} IN ({', '.join(f'date_from_unix_date({day})' for day in days)})")
+    dates = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
+    is_listed = F.expr(f"{column} IN ({dates})") if dates else F.lit(False)
+    return is_listed | F.isnull(column) if None in days else is_listed
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:

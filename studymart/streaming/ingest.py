@@ -16,15 +16,8 @@ def stream_ingest(
 ) -> StreamingQuery:
     """Route a stream of requests to the two raw logs and the quarantine, each exactly once.
 
-    There is no watermark, so no request is too late. Only the first batch after a start can be a
-    replay, so only its requests are looked for among the stored ones.
+    There is no watermark, so no request is too late. Every batch is checked against the stored
+    requests of its dates, so a replay adds nothing, and nor does a file that ``ingest`` has taken.
     """
-    just_started = True
-
-    def write(screened: DataFrame, batch_id: int) -> None:
-        nonlocal just_started
-        store_screened(screened, warehouse, may_be_stored=just_started)
-        just_started = False
-
     screened = pseudonymise_users(screen_requests(requests, audience), salt)
-    return start(screened, "ingest", warehouse, write, every)
+    return start(screened, "ingest", warehouse, lambda b, _: store_screened(b, warehouse), every)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studymart.operators.intake import check_claims, pseudonymise_users
+from studymart.operators.skew import narrowed_to
 from studymart.schemas import LONG, STRING, TIMESTAMP, USER, Table, columns
+from studymart.sources.scratch import cached
 from studymart.sources.warehouse import Warehouse
-from studymart.streaming.batch_table import BatchTable, newest
+from studymart.streaming.batch_table import BatchTable, summed
 from studymart.streaming.runner import start
 
 REQUESTS_PER_MINUTE = 100
@@ -17,8 +19,13 @@ REQUESTS_PER_MINUTE = 100
 _KEYS = [USER, "minute"]
 
 MINUTE_COUNTS = BatchTable(
-    Table("minute_counts", columns(user_id_hash=STRING, minute=TIMESTAMP, n=LONG), layer="live"),
-    newest(_KEYS),
+    Table(
+        "minute_counts",
+        columns(user_id_hash=STRING, minute=TIMESTAMP, n=LONG),
+        layer="live",
+        sorted_by=("minute",),
+    ),
+    summed(_KEYS),
 )
 RATE_ALERTS = Table("rate_alerts", columns(user_id_hash=STRING, minute=TIMESTAMP), layer="live")
 
@@ -30,30 +37,30 @@ def stream_rate_limit(
     salt: str,
     every: str | None = None,
     limit: int = REQUESTS_PER_MINUTE,
-    lateness: str = "7 days",
 ) -> StreamingQuery:
     """Count each account's requests per clock minute, and log every minute over ``limit`` once.
 
     A minute is logged as soon as it passes the limit, not when it ends. Requests are timed by the
-    server's clock; a minute's count stays open for files that arrive up to ``lateness`` after it.
+    server's clock, and a minute's count stays open however late its files arrive.
     """
-    valid = check_claims(requests, audience).where(F.col("reason").isNull())
-    counts = (
-        pseudonymise_users(valid, salt)
-        .withWatermark("received_at", lateness)
-        .groupBy(USER, F.window("received_at", "1 minute"))
-        .agg(F.count("*").alias("n"))
-        .select(USER, F.col("window.start").alias("minute"), "n")
-    )
 
-    def write(changed: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         MINUTE_COUNTS.tidy(warehouse, batch_id)
-        over = MINUTE_COUNTS.record(warehouse, batch_id, changed).where(F.col("n") > limit)
-        if not over.isEmpty():
-            unlogged = over.join(warehouse.read(RATE_ALERTS), _KEYS, "left_anti")
-            warehouse.append(RATE_ALERTS, unlogged)
+        counts = batch.groupBy(_KEYS).agg(F.count("*").alias("n"))
+        added = MINUTE_COUNTS.record(warehouse, batch_id, counts)
+        ends = added.agg(F.unix_micros(F.min("minute")), F.unix_micros(F.max("minute"))).first()
+        is_touched = F.col("minute").between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+        parts = narrowed_to(MINUTE_COUNTS.parts(warehouse).where(is_touched), added, _KEYS)
+        over = MINUTE_COUNTS.combine(parts).where(F.col("n") > limit)
+        logged = warehouse.read(RATE_ALERTS).where(is_touched)
+        with cached(over.join(logged, _KEYS, "left_anti")) as unlogged:
+            if not unlogged.isEmpty():
+                warehouse.append(RATE_ALERTS, unlogged)
 
-    return start(counts, "rate_limit", warehouse, write, every)
+    valid = check_claims(requests, audience).where(F.col("reason").isNull())
+    minute = F.window("received_at", "1 minute")["start"].alias("minute")
+    minutes = pseudonymise_users(valid, salt).select(USER, minute)
+    return start(minutes, "rate_limit", warehouse, write, every)
 
 
 def request_rates(warehouse: Warehouse, limit: int = REQUESTS_PER_MINUTE) -> DataFrame:

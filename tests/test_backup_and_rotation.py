@@ -2,11 +2,12 @@ from datetime import date
 
 import pytest
 
+from studymart.jobs import backup
 from studymart.jobs.backup import export_logs, restore
-from studymart.jobs.rotate import rotate_salt, versioned
+from studymart.jobs.rotate import rotate_salt
 from studymart.operators.salts import hash_mapping
 from studymart.plans.snapshot import AUDIENCE, DEMO_SALT, NEXT_DEMO_SALT
-from studymart.schemas import ANSWER_LOG, FACT_SHAKYO, REQUESTS, SHAKYO_LOG, USER
+from studymart.schemas import ANSWER_LOG, FACT_SHAKYO, REQUESTS, SHAKYO_LOG, USER, versioned
 from studymart.sources.dataset import Dataset
 from studymart.sources.warehouse import Warehouse
 from tests.support import answer, assert_same_table, data_files, frame, records
@@ -54,6 +55,19 @@ def test_a_rehearsal_notices_a_missing_day(spark, warehouse, backups, target):
         restore(backups, target, source=warehouse)
 
 
+def test_an_interrupted_restore_can_be_repeated(spark, warehouse, backups, target, monkeypatch):
+    def die(*_, **__):
+        raise ConnectionError
+
+    warehouse.append(ANSWER_LOG, frame(spark, ANSWER_LOG, [answer(), answer()]))
+    export_logs(warehouse, backups)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(backup, "backfill", die)
+        restore(backups, target)
+    restore(backups, target, source=warehouse)
+    assert target.read(ANSWER_LOG).count() == 2
+
+
 def test_rotation_changes_only_pseudonyms_and_is_idempotent(spark, awkward_dir, warehouse, target):
     source = Dataset(spark, awkward_dir)
     mapping = hash_mapping(source.read(REQUESTS), AUDIENCE, DEMO_SALT, NEXT_DEMO_SALT)
@@ -65,5 +79,5 @@ def test_rotation_changes_only_pseudonyms_and_is_idempotent(spark, awkward_dir,
 
     rotate_salt({ANSWER_LOG: once}, mapping, target)
     assert_same_table(target.read(versioned(ANSWER_LOG)), once)
-    with pytest.raises(ValueError, match="new location"):
+    with pytest.raises(ValueError, match="new, empty location"):
         rotate_salt({ANSWER_LOG: once}, mapping, warehouse)
