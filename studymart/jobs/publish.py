@@ -1,16 +1,20 @@
-"""Publishing the dashboard's tables."""
+"""Publishing the tables of the dashboard, and of one learner's report."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studymart.operators import dashboard, scores
+from studymart.functions.dates import in_utc
+from studymart.jobs.analyse import analyse_times, project_scores
+from studymart.operators import dashboard, histograms, scores
+from studymart.operators.dimensions import build_dim_date
+from studymart.operators.facts import clean_answers, of_learner
 from studymart.operators.merge import union_all
-from studymart.schemas import USER, USER_TOPIC, Table
+from studymart.schemas import DIM_TOPIC, FACT_ANSWER, USER, USER_TOPIC, Table
 from studymart.session import run_together
 from studymart.sources.scratch import checkpoint
 from studymart.sources.warehouse import Warehouse
@@ -46,14 +50,16 @@ def publish_dashboard(
         "top_weak_topics": dashboard.top_weak_topics(weak),
         "shakyo_vs_cv": dashboard.shakyo_vs_cv(drills, performance, as_of),
     }
-    site = Warehouse(facts.sparkSession, output)
+    return _publish(charts, Warehouse(facts.sparkSession, output), "dashboard")
 
+
+def _publish(results: Mapping[str, DataFrame], site: Warehouse, layer: str) -> dict[str, DataFrame]:
     def publish(name: str) -> DataFrame:
-        table = Table(name, charts[name].schema, layer="dashboard", sorted_by=(USER,))
-        site.replace(table, charts[name])
+        table = Table(name, results[name].schema, layer=layer, sorted_by=(USER,))
+        site.replace(table, results[name])
         return site.read(table)
 
-    return dict(zip(charts, run_together(site.spark, publish, charts)))
+    return dict(zip(results, run_together(site.spark, publish, results)))
 
 
 def dashboard_summary(charts: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,3 +90,47 @@ def dashboard_summary(charts: Mapping[str, DataFrame]) -> DataFrame:
             *summed("n_answers", "n_drills"),
         )
     )
+
+
+def publish_learner_report(
+    mart: Warehouse, user: str, as_of: datetime, exam_date: date, output: str
+) -> dict[str, DataFrame]:
+    """Write one learner's nine tables under ``output/report``, and return them as stored.
+
+    The learner's stored facts are read once, through a pushed-down filter, and all tables rest on
+    that one reading. A table for which the learner has too little data is left empty.
+    """
+    own = of_learner(mart.read(FACT_ANSWER), user)
+    facts = checkpoint(own.select("answer_id", *USER_TOPIC, *_ANSWER_COLUMNS))
+    topics, today = mart.read(DIM_TOPIC), in_utc(as_of).date()
+    performance = scores.topic_performance(facts, topics, as_of)
+    calendar, times = build_dim_date(mart.spark, today, today, exam_date), analyse_times(facts)
+    tables = {
+        "scorecard": dashboard.scorecard(scores.expected_score(performance), calendar, as_of),
+        "topics_by_cv": dashboard.topics_by_cv(performance),
+        "stability_map": dashboard.stability_map(performance),
+        "unstable_topics": dashboard.unstable_topics(scores.weak_topics(performance)),
+        "time_histogram": histograms.time_histogram(clean_answers(facts)),
+        "log_time_histogram": histograms.log_time_histogram(clean_answers(facts)),
+        "anova_report": times.anova(),
+        "cv_ranking": times.cv_ranking(),
+        "score_projection": project_scores(facts, topics, exam_date),
+    }
+    return _publish(tables, Warehouse(mart.spark, output), "report")
+
+
+def learner_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A published report in one row per topic, each with the learner's headline figures."""
+    recent = tables["topics_by_cv"].selectExpr(
+        *USER_TOPIC, "n_attempt", "accuracy", "cv_time", "rank AS recent_rank"
+    )
+    ever = tables["cv_ranking"].selectExpr(
+        *USER_TOPIC, "cv AS all_time_cv", "rank AS all_time_rank"
+    )
+    return (
+        recent.join(tables["stability_map"].select(*USER_TOPIC, "unstable_flag"), [*USER_TOPIC])
+        .join(ever, [*USER_TOPIC], "full")
+        .join(tables["scorecard"].select(USER, "expected_score"), USER, "left")
+        .join(tables["anova_report"].select(USER, "f_stat"), USER, "left")
+        .join(tables["score_projection"].select(USER, "predicted_score", "at_risk"), USER, "left")
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from studymart import rules
 from studymart.operators import facts
 from studymart.operators.merge import changed_answers, merge_fact_answer, unseen
+from studymart.operators.skew import narrowed_to
 from studymart.schemas import (
     ANSWER_LOG,
     ANSWERS,
@@ -21,7 +22,7 @@ from studymart.schemas import (
 )
 from studymart.session import run_together
 from studymart.sources.dataset import TableReader
-from studymart.sources.scratch import checkpoint
+from studymart.sources.scratch import cached, checkpoint
 from studymart.sources.warehouse import Warehouse, on_dates_of
 
 
@@ -69,10 +70,14 @@ def upsert_answers(mart: Warehouse, answers: DataFrame) -> None:
         mart.append(FACT_ANSWER, answers)
         return
     stored = mart.read(FACT_ANSWER)
-    changes = checkpoint(changed_answers(stored, answers))
+    with cached(answers):
+        changes = checkpoint(changed_answers(narrowed_to(stored, answers, [ANSWERS.key]), answers))
     mart.rewrite(FACT_ANSWER, merge_fact_answer(stored.where(on_dates_of(changes)), changes))
 
 
 def merge_fact_shakyo(mart: Warehouse, drills: DataFrame) -> None:
     """Append the drills whose id isn't stored under any date; a stored drill never changes."""
-    mart.append(FACT_SHAKYO, unseen(mart.read(FACT_SHAKYO), drills, DRILLS.key))
+    if not mart.is_empty(FACT_SHAKYO):
+        stored = narrowed_to(mart.read(FACT_SHAKYO), drills, [DRILLS.key])
+        drills = unseen(stored, drills, DRILLS.key)
+    mart.append(FACT_SHAKYO, drills)

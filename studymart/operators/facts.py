@@ -11,7 +11,7 @@ from studymart import rules
 from studymart.functions.dates import in_utc, instant, midnight, utc_date
 from studymart.functions.numeric import or_false
 from studymart.operators.quantiles import time_quartiles, tukey_fences
-from studymart.operators.skew import lookup_join
+from studymart.operators.skew import lookup_join, narrowed_to
 from studymart.schemas import ANSWERS, DRILLS, FACT_ANSWER, TOPIC, USER, USER_TOPIC, EventKind
 
 
@@ -103,11 +103,21 @@ def recent_answer_facts(
 ) -> DataFrame:
     """What a refresh at ``as_of`` merges: the lookback's answers, flagged by all seen deliveries.
 
-    A copy dated before the lookback doesn't compete with the copies inside it.
+    A copy dated before the lookback doesn't compete with the copies inside it. Quartiles are worked
+    out only for the learners and topics that the lookback touches.
     """
     seen = arrived_by(answer_log, as_of)
     taken = lookback(seen, ANSWERS.time, as_of, days)
-    return answer_facts(taken, time_quartiles(seen) if quartiles is None else quartiles)
+    if quartiles is None:
+        quartiles = time_quartiles(seen if days is None else narrowed_to(seen, taken, USER_TOPIC))
+    return answer_facts(taken, quartiles)
+
+
+def learner_answer_facts(answer_log: DataFrame, user: str | None) -> DataFrame:
+    """One learner's ``answer_facts``. Others' deliveries matter only as copies of the same ids."""
+    own = of_learner(answer_log, user)
+    copies = narrowed_to(answer_log, own, [ANSWERS.key])
+    return of_learner(answer_facts(copies, time_quartiles(own)), user)
 
 
 def clean_answers(

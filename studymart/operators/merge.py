@@ -69,21 +69,20 @@ def changed_answers(target: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(mart: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The rebuilt answers that the mart lacks (``missing``) or holds otherwise (``different``)."""
+def reconcile(rebuilt: DataFrame) -> DataFrame:
+    """The rebuilt answers that the mart lacks (``missing``) or holds otherwise (``different``).
+
+    Beside each answer, the struct ``held`` has the mart's row for its id, or is null.
+    """
     compared = sorted(name for name in FACT_ANSWER.names if name != "answer_id")
     differing = F.array_compact(
         F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"held.{c}")), c) for c in compared))
     )
     missing = F.col("held").isNull()
-    return (
-        rebuilt.join(_packed(mart, "answer_id", compared, "held"), "answer_id", "left")
-        .where(~F.col("held").eqNullSafe(F.struct(*compared)))
-        .select(
-            "answer_id",
-            F.when(missing, "missing").otherwise("different").alias("status"),
-            USER,
-            "date_id",
-            F.when(missing, F.array()).otherwise(differing).alias("changed_columns"),
-        )
+    return rebuilt.where(missing | (F.size(differing) > 0)).select(
+        "answer_id",
+        F.when(missing, "missing").otherwise("different").alias("status"),
+        USER,
+        "date_id",
+        F.when(missing, F.array()).otherwise(differing).alias("changed_columns"),
     )

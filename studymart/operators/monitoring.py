@@ -190,21 +190,25 @@ def delivery_audit(log: DataFrame, kind: EventKind, days: int = rules.LOOKBACK_D
         F.when(all_dated, F.min("ingest_date")).alias("ingest_date"),
         (~F.min(content).eqNullSafe(F.max(content))).alias("conflicting"),
     )
-    flags = deliveries.select(
-        "ingest_date", (~is_timely(kind, days)).alias("late"), (F.col("delay") < 0).alias("ahead")
+    by_date = exact_percentile(
+        deliveries,
+        ["ingest_date"],
+        "delay",
+        95,
+        rows_in=F.count("*"),
+        late=F.count_if(~is_timely(kind, days)),
+        ahead=F.count_if(F.col("delay") < 0),
     )
-    slow_end = exact_percentile(deliveries, ["ingest_date"], "delay", 95)
     return (
-        flags.unionByName(ids.drop(kind.key), allowMissingColumns=True)
-        .unionByName(slow_end, allowMissingColumns=True)
+        by_date.unionByName(ids.drop(kind.key), allowMissingColumns=True)
         .groupBy(F.lit(kind.log.name).alias("log_name"), "ingest_date")
         .agg(
-            F.count("late").alias("n_deliveries"),
+            F.sum("rows_in").alias("n_deliveries"),
             F.count("conflicting").alias("n_new_ids"),
-            (F.count("late") - F.count("conflicting")).alias("n_resends"),
+            (F.sum("rows_in") - F.count("conflicting")).alias("n_resends"),
             F.count_if("conflicting").alias("n_conflicting_ids"),
-            F.count_if("late").alias("n_too_late"),
-            F.count_if("ahead").alias("n_ahead"),
+            F.sum("late").alias("n_too_late"),
+            F.sum("ahead").alias("n_ahead"),
             (F.max("delay") / SECOND_MICROS).alias("p95_delay_sec"),
         )
     )

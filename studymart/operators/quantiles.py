@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from studymart import rules
 from studymart.functions.dates import utc_date, week_start
-from studymart.operators.skew import lookup_join
+from studymart.operators.skew import narrowed_to
 from studymart.schemas import TOPIC, USER, USER_TOPIC
-
-# A value is narrowed down 20 bits at a time.
-_RADIX_SHIFTS = (40, 20, 0)
+from studymart.sources.scratch import checkpoint
 
 
 def tukey_fences(q1: Column, q3: Column, k: float = rules.FENCE_FACTOR) -> dict[str, Column]:
@@ -79,17 +77,23 @@ def percent_rank_position(percent: int) -> Column:
     return F.expr(f"(n_total * {percent:d} + 99) div 100")
 
 
-def quartiles_of_counts(counts: DataFrame) -> DataFrame:
-    """``time_quartiles`` from the number ``n`` of deliveries per learner, topic and time."""
-    return (
-        with_ranks(counts, USER_TOPIC, "time_sec")
-        .groupBy(*USER_TOPIC)
-        .agg(
-            F.sum("n").alias("n"),
-            value_at_rank("time_sec", percent_rank_position(25)).alias("q1"),
-            value_at_rank("time_sec", percent_rank_position(75)).alias("q3"),
+def quartiles_of_subsets(deliveries: DataFrame, subsets: Sequence[Column]) -> DataFrame:
+    """Per learner and topic, ``quartiles``: ``q1`` and ``q3`` of each subset, from one count."""
+    counts = deliveries.groupBy(*USER_TOPIC, "time_sec").agg(
+        F.array(*map(F.count_if, subsets)).alias("n")
+    )
+    whole, places = Window.partitionBy(*USER_TOPIC), range(len(subsets))
+    for name, window in {"so_far": whole.orderBy("time_sec"), "total": whole}.items():
+        sums = (F.sum(F.col("n")[i]).over(window) for i in places)
+        counts = counts.withColumn(name, F.array(*sums))
+    quartiles = (
+        F.expr(
+            f"""struct(min(time_sec) FILTER (WHERE 4 * so_far[{i}] >= total[{i}]) AS q1,
+                       min(time_sec) FILTER (WHERE 4 * so_far[{i}] >= 3 * total[{i}]) AS q3)"""
         )
+        for i in places
     )
+    return counts.groupBy(*USER_TOPIC).agg(F.array(*quartiles).alias("quartiles"))
 
 
 def running_quartiles(deliveries: DataFrame, arrives: Column, asks_at: Column) -> DataFrame:
@@ -127,28 +131,37 @@ def running_quartiles(deliveries: DataFrame, arrives: Column, asks_at: Column) -
     )
 
 
-def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
+def _band(value: str) -> Column:
+    """The whole number rounded down to its leading 17 bits."""
+    shift = f"greatest(length(bin(if({value} < 0, ~{value}, {value}))) - 17, 0)"
+    return F.expr(f"shiftleft(shiftright({value}, {shift}), {shift})").alias("band")
+
+
+def exact_percentile(
+    rows: DataFrame, keys: Sequence[str], value: str, percent: int, **totals: Column
+) -> DataFrame:
     """Per group, the whole number ``value`` at rank ⌈n · percent / 100⌉; nulls are left out.
 
-    For values that are nearly all distinct. Each pass counts the next 20 bits of the values that
-    share the bits found so far, so a group is never sorted, only its counts are.
+    For values that are nearly all distinct. One pass counts them in narrow bands, and a second
+    counts the values of the band that holds the rank, so a group is never sorted, only its counts
+    are. ``totals`` are additive aggregates that the first pass works out on the way.
     """
-    values = rows.select(*keys, value).dropna()
-    candidates, rank = values, percent_rank_position(percent)
-    carried: list[str] = []
-    for shift in _RADIX_SHIFTS:
-        bits = F.shiftright(value, shift)
-        counts = candidates.groupBy(*keys, *carried, bits.alias("bits")).agg(
-            F.count("*").alias("n")
-        )
-        found = (
-            with_ranks(counts, keys, "bits")
-            .where(covers_rank(rank))
-            .select(*keys, "bits", (rank - F.col("n_before")).alias("rank"))
+    rank, n = percent_rank_position(percent), F.count(value).alias("n")
+    counts = rows.groupBy(*keys, _band(value)).agg(n, *(c.alias(k) for k, c in totals.items()))
+    bands = checkpoint(
+        with_ranks(counts, keys, "band")
+        .withColumn("rank", rank - F.col("n_before"))
+        .groupBy(*keys)
+        .agg(
+            *(value_at_rank(name, rank).alias(name) for name in ("band", "rank")),
+            *(F.sum(name).alias(name) for name in totals),
         )
-        candidates = lookup_join(values.withColumn("bits", bits), found, [*keys, "bits"], "inner")
-        rank, carried = F.col("rank"), ["rank"]
-    return found.select(*keys, F.col("bits").alias(value))
+    )
+    on = [*keys, "band"]
+    near = narrowed_to(rows.select(*keys, value, _band(value)), bands, on)
+    inside = near.groupBy(*on, value).agg(n).join(bands.select(*on, "rank"), on)
+    found = with_ranks(inside, keys, value).where(covers_rank(F.col("rank"))).select(*keys, value)
+    return bands.join(found, [*keys], "left").select(*keys, value, *totals)
 
 
 def topic_baselines(answer_log: DataFrame) -> DataFrame:

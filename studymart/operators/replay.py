@@ -1,17 +1,18 @@
-"""Reconstructing what a long series of hourly refreshes left behind, without running them."""
+"""Reconstructing what a series of refreshes left behind, without running them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart import rules
-from studymart.functions.dates import HOUR_MICROS, epoch_micros, utc_date, whole_periods
+from studymart.functions.dates import HOUR_MICROS, epoch_micros, instant, utc_date, whole_periods
 from studymart.operators.facts import copy_order, is_outlier
-from studymart.operators.merge import CORRECTABLE
-from studymart.operators.quantiles import running_quartiles
+from studymart.operators.merge import CORRECTABLE, reconcile
+from studymart.operators.quantiles import quartiles_of_subsets, running_quartiles
 from studymart.operators.skew import lookup_join
 from studymart.schemas import ANSWERS, FACT_ANSWER, USER_TOPIC
 
@@ -66,3 +67,41 @@ def replay_hourly_refreshes(
         .withColumn("date_id", utc_date(ANSWERS.time))
         .select(*FACT_ANSWER.names)
     )
+
+
+def reconcile_refreshes(
+    answer_log: DataFrame, runs: Sequence[tuple[datetime, int | None]]
+) -> DataFrame:
+    """``reconcile`` the mart that refreshes at (time, lookback days) leave with a full rebuild.
+
+    The log is read twice, however many the ``runs``: once for the copies that were inserted, last
+    merged and kept by a rebuild, and once for the quartiles at each of those times.
+    """
+    arrival, day = F.col("ingested_at"), utc_date(ANSWERS.time)
+    seen = [arrival.isNull() | (arrival <= instant(time)) for time, _ in runs]
+    recent = [days is None or day >= utc_date(instant(time)) - days for time, days in runs]
+    taking = F.array(*(F.when(seen[run] & recent[run], run) for run in range(len(runs))))
+    order = copy_order(answer_log, ANSWERS)
+
+    def best(run: Column) -> Column:
+        return F.max(F.when(run.isNotNull(), F.struct(run.alias("run"), *order)))
+
+    copies = answer_log.groupBy("answer_id").agg(
+        best(-F.array_min(taking)).alias("inserted"),
+        best(F.array_max(taking)).alias("updated"),
+        best(F.lit(len(runs))).alias("rebuilt"),
+    )
+    quartiles = quartiles_of_subsets(answer_log, [*seen, F.lit(True)])
+    for name in ("updated", "rebuilt"):
+        copy = F.col(name)
+        own = F.col("quartiles")[copy["run"]]
+        flagged = copy.withField("time_outlier_flag", is_outlier(own["q1"], own["q3"]))
+        keyed = copies.withColumns({key: copy[key] for key in (*USER_TOPIC, "time_sec")})
+        joined = lookup_join(keyed, quartiles, USER_TOPIC)
+        copies = joined.withColumn(name, flagged).select(copies.columns)
+
+    held = F.col("inserted").withField("date_id", utc_date(f"inserted.{ANSWERS.time}"))
+    for name in CORRECTABLE:
+        held = held.withField(name, F.col("updated")[name])
+    rebuilt = copies.select("answer_id", held.alias("held"), "rebuilt.*")
+    return reconcile(rebuilt.withColumn("date_id", day))

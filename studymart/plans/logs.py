@@ -21,30 +21,35 @@ from studymart.schemas import (
     EVENT_KINDS,
     FACT_ANSWER,
     FACT_SHAKYO,
-    REQUESTS,
     SHAKYO_LOG,
     EventKind,
 )
 
 
-def _verdicts(data: Snapshot, kind: EventKind) -> DataFrame:
-    return screen_only(data.read(REQUESTS), data.new_warehouse(), AUDIENCE, only=kind)
+def _verdicts(data: Snapshot, kind: EventKind, inbox: str | None, audience: str) -> DataFrame:
+    return screen_only(data.requests(inbox), data.new_warehouse(), audience, only=kind)
 
 
-def validate_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_answer_requests(
+    spark: SparkSession, data_dir: str, inbox: str | None = None, audience: str = AUDIENCE
+) -> DataFrame:
     """The verdict on every request that is no drill: accepted, or the first check it fails."""
-    return _verdicts(open_snapshot(spark, data_dir), ANSWERS)
+    return _verdicts(open_snapshot(spark, data_dir), ANSWERS, inbox, audience)
 
 
-def validate_shakyo_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_shakyo_requests(
+    spark: SparkSession, data_dir: str, inbox: str | None = None, audience: str = AUDIENCE
+) -> DataFrame:
     """The verdict on every drill request: accepted, or the first check it fails."""
-    return _verdicts(open_snapshot(spark, data_dir), DRILLS)
+    return _verdicts(open_snapshot(spark, data_dir), DRILLS, inbox, audience)
 
 
-def ingest_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_success_rate(
+    spark: SparkSession, data_dir: str, inbox: str | None = None, audience: str = AUDIENCE
+) -> DataFrame:
     """The intake's success rate per day and month, with the leading cause of failure."""
-    requests = over_all_cores(open_snapshot(spark, data_dir).read(REQUESTS))
-    return monitoring.ingest_success_rate(intake.screen_requests(requests, AUDIENCE))
+    requests = over_all_cores(open_snapshot(spark, data_dir).requests(inbox))
+    return monitoring.ingest_success_rate(intake.screen_requests(requests, audience))
 
 
 def preview_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +59,9 @@ def preview_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_user_answers(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
     """One learner's clean answers of all time; by default those of the busiest learner."""
-    log = open_snapshot(spark, data_dir).read(ANSWER_LOG.through("time_sec"))
-    user = user or facts.busiest_learner(log)
-    own_quartiles = quantiles.time_quartiles(facts.of_learner(log, user))
-    return facts.scan_user_answers(facts.answer_facts(log, own_quartiles), user)
+    data = open_snapshot(spark, data_dir)
+    user = user or facts.busiest_learner(data.read(ANSWER_LOG))
+    return facts.scan_user_answers(data.learner_answers(user))
 
 
 def time_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,11 @@ from pyspark.sql import functions as F
 from studymart import rules
 from studymart.functions.dates import instant
 from studymart.functions.numeric import or_false
-from studymart.jobs import backup, refresh, rotate
+from studymart.jobs import backup, publish, refresh, rotate
 from studymart.operators import facts, merge
+from studymart.operators.replay import reconcile_refreshes
 from studymart.operators.salts import hash_mapping
-from studymart.plans.snapshot import AS_OF, AUDIENCE, DEMO_SALT, NEXT_DEMO_SALT, Snapshot
+from studymart.plans.snapshot import AS_OF, AUDIENCE, DEMO_SALT, EXAM_DATE, NEXT_DEMO_SALT, Snapshot
 from studymart.schemas import (
     ANSWER_LOG,
     ANSWERS,
@@ -29,6 +29,7 @@ from studymart.schemas import (
     SHAKYO_LOG,
     USER,
     EventKind,
+    versioned,
 )
 from studymart.session import run_together
 from studymart.sources import catalog
@@ -79,11 +80,7 @@ def refresh_fact_shakyo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers on which the mart of the ``REFRESH_RUNS`` disagrees with a full rebuild."""
-    log = Snapshot(spark, data_dir).read(ANSWER_LOG)
-    full_load, *refreshes = (facts.recent_answer_facts(log, *run) for run in REFRESH_RUNS)
-    # Merging is associative, so the small loads meet first and the large one is shuffled less.
-    mart = merge.merge_fact_answer(full_load, reduce(merge.merge_fact_answer, refreshes))
-    return merge.reconcile(mart, facts.answer_facts(log))
+    return reconcile_refreshes(Snapshot(spark, data_dir).read(ANSWER_LOG), REFRESH_RUNS)
 
 
 def restore_hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +132,17 @@ def query_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.union_all(map(summary, views))
 
 
+def learner_report(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
+    """Build the mart, store the report of one learner, by default the busiest, and summarise it."""
+    data = Snapshot(spark, data_dir)
+    mart = data.new_warehouse()
+    mart.append(DIM_TOPIC, data.topics())
+    refresh.backfill(data, mart, only=ANSWERS)
+    user = user or facts.busiest_learner(data.read(ANSWER_LOG)) or ""
+    tables = publish.publish_learner_report(mart, user, AS_OF, EXAM_DATE, mart.location)
+    return publish.learner_summary(tables)
+
+
 def backup_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery rehearsal: the answer facts rebuilt from daily backups of the logs alone."""
     data = Snapshot(spark, data_dir)
@@ -152,7 +160,7 @@ def rotate_salt(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = hash_mapping(data.read(REQUESTS), AUDIENCE, DEMO_SALT, NEXT_DEMO_SALT)
     rotate.rotate_salt(tables, mapping, target)
     return merge.union_all(
-        target.read(rotate.versioned(table))
+        target.read(versioned(table))
         .groupBy(F.lit(table.name).alias("table_name"), USER, "salt_version")
         .agg(F.count("*").alias("n_rows"))
         for table in tables

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studymart.operators.questions import draw_for_learners, parse_questions
+from studymart.operators.questions import draw_for_learners
 from studymart.plans.snapshot import open_snapshot
-from studymart.schemas import DIM_USER, QUESTION_BANK
+from studymart.schemas import DIM_USER
 
 
 def sample_questions(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """One random question for every registered learner; the same seed gives the same draws."""
     data = open_snapshot(spark, data_dir)
-    bank, _ = parse_questions(data.read(QUESTION_BANK))
-    return draw_for_learners(bank, data.read(DIM_USER), seed)
+    return draw_for_learners(data.questions(), data.read(DIM_USER), seed)

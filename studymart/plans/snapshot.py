@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from studymart.jobs.deploy import calendar_for
 from studymart.operators import facts, projection, scores
 from studymart.operators.dimensions import build_dim_date
+from studymart.operators.questions import parse_questions
 from studymart.schemas import (
     ANSWER_LOG,
     ANSWERS,
     DIM_DATE,
+    DIM_QUESTION,
     DIM_TOPIC,
     FACT_ANSWER,
     FACT_SHAKYO,
+    QUESTION_BANK,
+    REQUESTS,
     SHAKYO_LOG,
     WAREHOUSE_TABLES,
     Table,
 )
 from studymart.sources.dataset import Dataset
+from studymart.sources.requests import read_payloads
 from studymart.sources.scratch import fresh_location
 from studymart.sources.warehouse import Warehouse
 
@@ -48,6 +53,17 @@ class Snapshot(Dataset):
         """The answer facts, in the log's columns up to ``through``."""
         return facts.answer_facts(self.read(ANSWER_LOG.through(through)))
 
+    def learner_answers(self, user: str | None) -> DataFrame:
+        """One learner's ``flagged_answers``, without working out everyone's."""
+        return facts.learner_answer_facts(self.read(ANSWER_LOG.through("time_sec")), user)
+
+    def requests(self, inbox: str | None = None) -> DataFrame:
+        """The requests in the files of an ``inbox``, or else the exported ones."""
+        return read_payloads(self.spark, inbox) if inbox else self.read(REQUESTS)
+
+    def questions(self) -> DataFrame:
+        return parse_questions(self.read(QUESTION_BANK))[0]
+
     def drills(self) -> DataFrame:
         return facts.shakyo_facts(self.read(SHAKYO_LOG))
 
@@ -87,6 +103,18 @@ class MartSnapshot(Snapshot):
     def flagged_answers(self, through: str = "time_sec") -> DataFrame:
         return self.read(FACT_ANSWER)
 
+    def learner_answers(self, user: str | None) -> DataFrame:
+        return facts.of_learner(self.read(FACT_ANSWER), user)
+
+    def requests(self, inbox: str | None = None) -> DataFrame:
+        if not inbox:
+            raise ValueError("a warehouse keeps no raw requests; name their inbox")
+        return super().requests(inbox)
+
+    def questions(self) -> DataFrame:
+        is_loaded = not Warehouse(self.spark, self.folder).is_empty(DIM_QUESTION)
+        return self.read(DIM_QUESTION) if is_loaded else super().questions()
+
     def drills(self) -> DataFrame:
         return self.read(FACT_SHAKYO)
 

@@ -13,12 +13,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studymart.functions.numeric import any_of
+from studymart.operators.skew import lookup_join, narrowed_to
 from studymart.schemas import BATCH, Table
 from studymart.sources import files
 from studymart.sources.warehouse import Warehouse
 
 Combine = Callable[[DataFrame], DataFrame]
 
+_FEW_KEYS = 100
+
 
 def summed(keys: Sequence[str]) -> Combine:
     """For batches that hold increments: a key's values add up."""
@@ -57,6 +61,21 @@ class BatchTable:
         rows = warehouse.read(self._stored)
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
+    def matching(
+        self, warehouse: Warehouse, wanted: DataFrame, before: int | None = None
+    ) -> DataFrame:
+        """The ``parts`` whose first sort column has a value that ``wanted`` has.
+
+        A few keys are looked up in the page index. Many would touch most pages anyway, so then
+        the table is scanned, but only the matching rows are shuffled.
+        """
+        key, parts = self.table.sorted_by[0], self.parts(warehouse, before)
+        keys = wanted.select(key).distinct()
+        few = [row[key] for row in keys.take(_FEW_KEYS + 1)]
+        if len(few) > _FEW_KEYS:
+            return lookup_join(narrowed_to(parts, keys, [key]), keys, [key], "left_semi")
+        return parts.where(any_of([F.lit(False), *(F.col(key) == value for value in few)]))
+
     def record(self, warehouse: Warehouse, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's ``rows``, and return them as stored."""
         return warehouse.replace_batch(self._stored, batch_id, rows)

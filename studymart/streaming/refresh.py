@@ -10,45 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studymart import rules
-from studymart.functions.dates import now, utc_date
+from studymart.functions.dates import now
 from studymart.jobs.refresh import merge_fact_shakyo, upsert_answers
 from studymart.operators import facts
-from studymart.operators.merge import unseen
-from studymart.operators.quantiles import quartiles_of_counts
-from studymart.operators.skew import lookup_join
-from studymart.schemas import (
-    ANSWER_LOG,
-    ANSWERS,
-    DRILLS,
-    EVENT_KINDS,
-    FACT_ANSWER,
-    LONG,
-    STRING,
-    USER_TOPIC,
-    EventKind,
-    Table,
-    columns,
-)
+from studymart.operators.merge import union_all, unseen
+from studymart.operators.quantiles import time_quartiles
+from studymart.operators.skew import lookup_join, narrowed_to
+from studymart.schemas import ANSWERS, DRILLS, EVENT_KINDS, FACT_ANSWER, USER_TOPIC, EventKind
 from studymart.session import run_together
+from studymart.sources.files import staging_folder
 from studymart.sources.warehouse import Warehouse
-from studymart.streaming.batch_table import BatchTable, summed
 from studymart.streaming.runner import start
 
-_TIMELY_COPIES = BatchTable(
-    Table("timely_copies", ANSWER_LOG.schema, layer="state", sorted_by=("ingested_at",)),
-    lambda rows: facts.dedup_latest(rows, ANSWERS),
-)
-
-_TIME_COUNTS = BatchTable(
-    Table(
-        "time_counts",
-        columns(user_id_hash=STRING, topic_id=STRING, time_sec=LONG, n=LONG),
-        layer="state",
-        sorted_by=USER_TOPIC,
-    ),
-    summed([*USER_TOPIC, "time_sec"]),
-)
-
 
 def stream_refresh(
     answer_log: DataFrame,
@@ -64,63 +37,49 @@ def stream_refresh(
     reaches the mart. Where a batch may have moved a learner's quartiles on a topic, it flags anew
     their stored answers of the last ``days`` by the ``clock``. Older flags stay frozen, as under
     the scheduled refresh.
+
+    Each id's latest copy and each group's counts of times live in Spark's state store, so a batch
+    reads the state of its own keys only.
     """
+    parts = {
+        "copies": facts.latest_events(answer_log.where(facts.is_timely(ANSWERS, days)), ANSWERS),
+        "quartiles": time_quartiles(answer_log),
+        "drills": shakyo_log.where(facts.is_timely(DRILLS, days)),
+    }
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        def merge(kind: EventKind) -> None:
-            deliveries = batch.where(F.col("endpoint") == kind.endpoint).select(*kind.log.names)
-            if kind is ANSWERS:
-                _merge_answers(deliveries, batch_id, mart, clock(), days)
-            else:
-                timely = deliveries.where(facts.is_timely(DRILLS, days))
-                merge_fact_shakyo(mart, facts.shakyo_facts(timely))
+        # A stateful batch must be run once, and only the mart's own session splits hot keys.
+        with staging_folder(mart.spark, f"{mart.location}/staging/refresh") as folder:
+            batch.write.parquet(f"{folder}/rows")
+            changes = mart.spark.read.schema(batch.schema).parquet(f"{folder}/rows")
+            copies, quartiles, drills = (
+                changes.where(F.col("part") == name).select(rows.columns)
+                for name, rows in parts.items()
+            )
 
-        run_together(batch.sparkSession, merge, EVENT_KINDS)
+            def merge(kind: EventKind) -> None:
+                if kind is ANSWERS:
+                    _merge_answers(copies, quartiles, mart, clock(), days)
+                else:
+                    merge_fact_shakyo(mart, facts.shakyo_facts(drills))
 
-    both = answer_log.withColumn("endpoint", F.lit(ANSWERS.endpoint)).unionByName(
-        shakyo_log.withColumn("endpoint", F.lit(DRILLS.endpoint)), allowMissingColumns=True
-    )
-    return start(both, "refresh", mart, write, every)
+            run_together(mart.spark, merge, EVENT_KINDS)
+
+    changed = union_all(rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
+    return start(changed, "refresh", mart, write, every)
 
 
 def _merge_answers(
-    deliveries: DataFrame, batch_id: int, mart: Warehouse, as_of: datetime, days: int
+    copies: DataFrame, quartiles: DataFrame, mart: Warehouse, as_of: datetime, days: int
 ) -> None:
-    for table in (_TIMELY_COPIES, _TIME_COUNTS):
-        table.tidy(mart, batch_id)
-    mart.recover(FACT_ANSWER)
-
-    counts = deliveries.groupBy(*USER_TOPIC, "time_sec").agg(F.count("*").alias("n"))
-    touched = _TIME_COUNTS.record(mart, batch_id, counts).select(*USER_TOPIC).distinct()
+    """Merge the latest ``copies`` of a batch's ids, under the ``quartiles`` of its groups.
 
-    def in_touched_groups(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, touched, USER_TOPIC, "left_semi")
-
-    timely = facts.dedup_latest(deliveries.where(facts.is_timely(ANSWERS, days)), ANSWERS)
-    arrived = _TIMELY_COPIES.record(mart, batch_id, timely)
-    latest = _not_outranked(arrived, _TIMELY_COPIES.parts(mart, before=batch_id))
-    latest = latest.withColumn("date_id", utc_date(ANSWERS.time)).drop("ingested_at")
-
-    stored = mart.read(FACT_ANSWER)
-    still_open = in_touched_groups(facts.lookback(stored, ANSWERS.time, as_of, days))
-    answers = latest.unionByName(unseen(latest, still_open, ANSWERS.key).select(*latest.columns))
-    all_counts = _TIME_COUNTS.combine(in_touched_groups(_TIME_COUNTS.parts(mart)))
-    upsert_answers(mart, facts.flag_outliers(answers, quartiles_of_counts(all_counts)))
-
-
-def _not_outranked(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The copies that just ``arrived``, less those of which an ``earlier`` batch had a later one.
-
-    That can only happen if the files came out of order, and Parquet's statistics on the arrival
-    time tell so without reading the rows.
+    A latest copy outside those groups came with an earlier batch, and is stored already.
     """
-    first = F.when(F.every(F.isnotnull("ingested_at")), F.min("ingested_at"))
-    micros = arrived.agg(F.unix_micros(first)).first()[0]
-    if micros is not None:
-        earlier = earlier.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(micros)))
-    if earlier.isEmpty():
-        return arrived
-    copy = F.struct(*facts.copy_order(arrived, ANSWERS))
-    rivals = earlier.select(F.col(ANSWERS.key).alias("rival_id"), copy.alias("rival"))
-    outranked = (F.col("rival_id") == F.col(ANSWERS.key)) & (F.col("rival") > copy)
-    return arrived.join(rivals, outranked, "left_anti")
+    mart.recover(FACT_ANSWER)
+    recent = facts.lookback(mart.read(FACT_ANSWER), ANSWERS.time, as_of, days)
+    still_open = unseen(copies, narrowed_to(recent, quartiles, USER_TOPIC), ANSWERS.key)
+    answers = copies.unionByName(still_open.select(copies.columns))
+    touched = lookup_join(answers, quartiles, USER_TOPIC, "inner")
+    flag = facts.is_outlier(F.col("q1"), F.col("q3"))
+    upsert_answers(mart, touched.withColumn("time_outlier_flag", flag).select(FACT_ANSWER.names))

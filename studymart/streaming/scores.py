@@ -14,7 +14,6 @@ from studymart.functions.dates import DAY_MICROS, epoch_micros, now
 from studymart.operators.facts import copy_order, dedup_latest, is_outlier
 from studymart.operators.quantiles import percent_rank_position, value_at_rank, with_ranks
 from studymart.operators.scores import expected_score, with_topics
-from studymart.operators.skew import lookup_join
 from studymart.schemas import (
     ANSWER_LOG,
     ANSWERS,
@@ -22,6 +21,7 @@ from studymart.schemas import (
     DOUBLE,
     LONG,
     STRING,
+    TIMESTAMP,
     USER,
     USER_TOPIC,
     Table,
@@ -36,10 +36,28 @@ _CELL = (*USER_TOPIC, "time_sec")
 
 # The latest copy of every id, in the columns up to the last one that a score depends on.
 _COPIES = BatchTable(
-    Table("score_copies", ANSWER_LOG.through("time_sec").schema, layer="state"),
+    Table(
+        "score_copies",
+        ANSWER_LOG.through("time_sec").schema,
+        layer="state",
+        sorted_by=(ANSWERS.key,),
+        looked_up=True,
+    ),
     lambda rows: dedup_latest(rows, ANSWERS),
 )
 
+# The ids by the times of their copies, to find those that the recent period leaves behind.
+_IDS_BY_TIME = BatchTable(
+    Table(
+        "score_times",
+        columns(answered_at=TIMESTAMP, answer_id=STRING),
+        layer="state",
+        sorted_by=(ANSWERS.time,),
+        looked_up=True,
+    ),
+    lambda rows: rows.drop(BATCH).distinct(),
+)
+
 # Per learner, topic and time: all deliveries, and the recent answers among the latest copies.
 _CELLS = BatchTable(
     Table(
@@ -49,6 +67,7 @@ _CELLS = BatchTable(
         ),
         layer="state",
         sorted_by=USER_TOPIC,
+        looked_up=True,
     ),
     summed(_CELL),
 )
@@ -92,14 +111,18 @@ def stream_expected_score(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for table in (_COPIES, _CELLS, _SCORES):
+        for table in (_COPIES, _IDS_BY_TIME, _CELLS, _SCORES):
             table.tidy(warehouse, batch_id)
         starts = _move_window(warehouse, batch_id, epoch_micros(clock()) - days * DAY_MICROS)
-        earlier = _COPIES.parts(warehouse, before=batch_id)
         arrived = _COPIES.record(warehouse, batch_id, dedup_latest(batch, ANSWERS))
+        _IDS_BY_TIME.record(warehouse, batch_id, arrived)
+        edges = (F.timestamp_micros(F.lit(edge)) for edge in sorted(starts))
+        crossing = _IDS_BY_TIME.parts(warehouse).where(F.col(ANSWERS.time).between(*edges))
+        affected = arrived.select(ANSWERS.key).union(crossing.select(ANSWERS.key))
+        earlier = _COPIES.matching(warehouse, affected, before=batch_id)
         changes = _cell_changes(batch, arrived, earlier, *starts)
         touched = _CELLS.record(warehouse, batch_id, changes).select(USER).distinct()
-        cells = _CELLS.combine(lookup_join(_CELLS.parts(warehouse), touched, [USER], "left_semi"))
+        cells = _CELLS.combine(_CELLS.matching(warehouse, touched))
         scores = expected_score(with_topics(_clean_accuracy(cells), dim_topic))
         _SCORES.record(warehouse, batch_id, touched.join(scores, USER, "left"))
 
@@ -117,14 +140,10 @@ def _move_window(warehouse: Warehouse, batch_id: int, new_start: int) -> tuple[i
 def _cell_changes(
     batch: DataFrame, arrived: DataFrame, earlier: DataFrame, old_start: int, new_start: int
 ) -> DataFrame:
-    """What a batch adds to ``_CELLS``, given its own latest copies and those of earlier batches."""
-    edges = (F.timestamp_micros(F.lit(edge)) for edge in sorted([old_start, new_start]))
-    crossing = earlier.where(F.col(ANSWERS.time).between(*edges))
-    affected = arrived.select(ANSWERS.key).union(crossing.select(ANSWERS.key))
+    """What a batch adds to ``_CELLS``, given its latest copies and the affected earlier ones."""
     copy = F.struct(*copy_order(batch, ANSWERS))
     swaps = (
-        earlier.join(affected, ANSWERS.key, "left_semi")
-        .unionByName(arrived, allowMissingColumns=True)
+        earlier.unionByName(arrived, allowMissingColumns=True)
         .groupBy(ANSWERS.key)
         .agg(F.max(copy).alias("new"), F.max(F.when(F.isnotnull(BATCH), copy)).alias("old"))
         .selectExpr(f"stack(2, 1, new, {new_start}L, -1, old, {old_start}L) AS (sign, copy, start)")

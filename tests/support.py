@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -199,6 +200,25 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def row_counts(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the rows that its jobs ``read`` and ``shuffled``."""
+    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    tracker = spark.sparkContext.statusTracker()
+
+    def marker_job() -> int:
+        spark.range(0, 1, numPartitions=1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return max(tracker.getJobIdsForGroup())
+
+    before = marker_job()
+    yield counts
+    jobs = filter(None, map(tracker.getJobInfo, range(before + 1, marker_job())))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    for stage in map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files under ``folder``."""
     return set(Path(folder).rglob("*.parquet"))

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from studymart.jobs.ingest import ingest as ingest_files
 from studymart.operators import facts as batch_facts
 from studymart.operators.quantiles import time_quartiles, with_fences
 from studymart.operators.scores import expected_score, topic_performance
@@ -33,11 +34,13 @@ from tests.support import (
     answer,
     assert_same_table,
     at,
+    data_files,
     executed_plan,
     frame,
     keyed,
     records,
     request,
+    row_counts,
     topic,
     write_requests,
     write_rows,
@@ -199,6 +202,46 @@ def test_a_minute_over_the_limit_is_logged_once(spark, warehouse, inbox):
     assert [*rates.values()][1:] == [310, 105, at("06-28 10:01"), 2, 10]
 
 
+def test_a_burst_that_arrives_days_late_is_counted_and_logged_once(spark, warehouse, inbox):
+    requests = stream_payloads(spark, str(inbox))
+    start = partial(rate_limit.stream_rate_limit, requests, warehouse, AUDIENCE, SALT)
+    for number, (day, n) in enumerate([("06-28", 1), ("06-28", 1), ("06-20", 150)]):
+        sent = [request("", received_at=f"{day} 10:00") for _ in range(n)]
+        write_requests(inbox / f"{number}.jsonl", sent)
+        catch_up(start, number)
+    (rates,) = records(rate_limit.request_rates(warehouse))
+    assert [*rates.values()][1:] == [152, 150, at("06-20 10:00"), 1, 50]
+    assert warehouse.read(rate_limit.RATE_ALERTS).count() == 1
+
+
+def test_the_stream_skips_what_a_batch_ingest_has_stored(spark, warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(ingest, "start", runner.start)
+    for number in range(3):
+        write_requests(inbox / f"{number}.jsonl", [request(ANSWER_BODY), request("broken")])
+    ingest_files(str(inbox), warehouse, AUDIENCE, SALT)
+    requests = stream_payloads(spark, str(inbox), max_files=1)
+    ingest.stream_ingest(requests, warehouse, AUDIENCE, SALT).awaitTermination()
+    for table in (ANSWER_LOG, QUARANTINE):
+        assert len(keyed(warehouse.read(table), "request_id")) == 3
+
+
+def test_a_small_batch_reads_only_its_own_part_of_the_state(
+    spark, warehouse, inbox, answers, monkeypatch
+):
+    monkeypatch.setattr(scores, "start", runner.start)
+    topics = frame(spark, DIM_TOPIC, [topic("T01")])
+    history = [answer(user_id_hash=f"user-{n // 2}", time_sec=n % 2) for n in range(60_000)]
+    start = partial(scores.stream_expected_score, answers, topics, warehouse, clock=lambda: NOW)
+    correction = history[777] | {"is_correct": False, "ingested_at": NOW}
+    for number, rows in enumerate([history, [correction]]):
+        write_rows(inbox / f"{number}.parquet", ANSWER_LOG, rows)
+        with row_counts(spark) as counts:
+            start().awaitTermination()
+    one_page_of_each_file = 500 * len(data_files(f"{warehouse.location}/state"))
+    assert counts["read"] < min(one_page_of_each_file, len(history))
+    assert scores.live_scores(warehouse).where("expected_score = 50").count() == 1
+
+
 def test_a_large_table_is_not_rewritten_for_a_small_batch(spark, warehouse):
     counts = replace(daily_count.DAILY_COUNTS, check_every=1)
     folders = []
