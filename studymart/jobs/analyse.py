@@ -14,8 +14,12 @@ from studymart.operators.scores import weekly_score
 
 @dataclass(frozen=True)
 class TimeAnalysis:
-    """Tests of answer times across topics, and the topics' ranking, all from one ``sample``."""
+    """Tests of answer times across topics, and the topics' ranking.
 
+    All use the one trimmed ``sample`` of the ``answers``, except for the look at their shape.
+    """
+
+    answers: DataFrame
     sample: DataFrame
 
     def anova(self) -> DataFrame:
@@ -31,7 +35,7 @@ class TimeAnalysis:
         return variance.topic_time_contrasts(self.sample)
 
     def normality(self) -> DataFrame:
-        return variance.time_normality(self.sample)
+        return variance.time_normality(self.answers)
 
     def cv_ranking(self) -> DataFrame:
         return variance.cv_ranking(self.sample)
@@ -41,7 +45,8 @@ def analyse_times(
     facts: DataFrame, user: str | None = None, correct_only: bool = False
 ) -> TimeAnalysis:
     """Prepare the analysis of one learner's clean answer times, or of everyone's."""
-    return TimeAnalysis(variance.anova_sample(scan_user_answers(facts, user), correct_only))
+    answers = of_learner(facts.where("is_correct") if correct_only else facts, user)
+    return TimeAnalysis(answers, variance.anova_sample(scan_user_answers(answers)))
 
 
 def project_scores(

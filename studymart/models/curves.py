@@ -36,14 +36,17 @@ def spline_learning_curves(series: DataFrame, penalty: float = 10, min_weeks: in
 
 
 def gaussian_process_projection(
-    series: DataFrame, exam_date: date, pass_mark: float = rules.PASS_MARK
+    series: DataFrame, exam_date: date, pass_mark: float = rules.PASS_MARK, n_questions: int = 35
 ) -> DataFrame:
     """Each learner's level on exam day, with its uncertainty, from a Gaussian process.
 
     The process is a logarithmic learning curve plus slumps and streaks that fade. A week weighs
     by its number of answers, through the sampling variance of a share. Unlike a fitted line, it
-    stays sensible on three weeks and grows less sure the further off the exam is. The score and
-    its 95% interval are held to 0..100; ``at_risk`` means the interval reaches below the pass mark.
+    stays sensible on three weeks and grows less sure the further off the exam is.
+
+    ``prediction_sd`` is the doubt about that level. The 95% interval is for the score itself, so
+    it also allows for the luck of an exam of ``n_questions``. Score and interval are held to
+    0..100; ``at_risk`` means the interval reaches below the pass mark.
     """
     score, n = F.col("weekly_expected_score"), F.col("n_attempt")
     share = (F.sum(score / 100 * n) + 1) / (F.sum(n) + 2)
@@ -62,7 +65,8 @@ def gaussian_process_projection(
     forecast = kernels.process_forecast(F.sort_array(F.array_append(observed, exam)))
 
     mean, sd = F.col("forecast")[0], F.col("forecast")[1]
-    margin = NormalDist().inv_cdf(0.975) * sd
+    luck = clamp(mean, 0, 100) * (100 - clamp(mean, 0, 100)) / n_questions
+    margin = NormalDist().inv_cdf(0.975) * F.sqrt(sd * sd + luck)
     return learners.withColumn("forecast", forecast).select(
         USER,
         "n_weeks",

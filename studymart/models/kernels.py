@@ -170,5 +170,5 @@ def ridge_logistic(cells: pa.Array) -> pa.Array:
             step[:, worse] /= 2
         fit += step
         if (np.abs(step) < 1e-9).all():
-            break
-    return _as_lists(fit.T, np.full(len(cells), 2))
+            return _as_lists(fit.T, np.full(len(cells), 2))
+    raise ArithmeticError("the logistic fit did not converge")

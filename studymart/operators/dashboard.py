@@ -105,14 +105,19 @@ def study_volume(facts: DataFrame) -> DataFrame:
     )
 
 
+def _total(name: str) -> Column:
+    """The exact sum of an unchecked figure; null, in that one cell, if it exceeds 64 bits."""
+    return F.sum(F.col(name).cast("decimal(38, 0)")).try_cast("bigint")
+
+
 def _drill_counts() -> list[Column]:
-    return [F.count("*").alias("n_drills"), F.sum("repetition_count").alias("total_repetitions")]
+    return [F.count("*").alias("n_drills"), _total("repetition_count").alias("total_repetitions")]
 
 
 def shakyo_volume(drills: DataFrame) -> DataFrame:
     """Drills per learner and day, with their repetitions and the time reported for them."""
     return drills.groupBy(USER, "date_id").agg(
-        *_drill_counts(), F.sum("duration_sec").alias("total_duration_sec")
+        *_drill_counts(), _total("duration_sec").alias("total_duration_sec")
     )
 
 
@@ -125,7 +130,8 @@ def shakyo_vs_cv(
     return (
         performance.select(*USER_TOPIC, "n_attempt", "cv_time")
         .join(practice, [*USER_TOPIC], "left")
-        .fillna(0, ["n_drills", "total_repetitions"])
+        .withColumn("total_repetitions", F.nvl2("n_drills", "total_repetitions", F.lit(0)))
+        .fillna(0, ["n_drills"])
     )
 
 

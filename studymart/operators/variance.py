@@ -55,17 +55,19 @@ def _comparable(sample: DataFrame, min_n: int) -> DataFrame:
     )
 
 
+def _counted(answers: DataFrame) -> DataFrame:
+    """All times as a sample. Its one shuffle serves every later step, per topic or per learner."""
+    times = answers.groupBy(*USER_TOPIC, F.col("time_sec").cast("double").alias("value"))
+    return times.agg(F.count("*").alias("n")).repartition(USER)
+
+
 def anova_sample(
     answers: DataFrame, correct_only: bool = False, min_n: int = rules.MIN_ATTEMPTS
 ) -> DataFrame:
     """The sample of clean ``answers``: trimmed once more, and cut to what can be compared."""
     if correct_only:
         answers = answers.where("is_correct")
-    counts = answers.groupBy(*USER_TOPIC, F.col("time_sec").cast("double").alias("value")).agg(
-        F.count("*").alias("n")
-    )
-    # This one shuffle of the counts serves every later step, whether per topic or per learner.
-    return _comparable(iqr_trim(counts.repartition(USER), USER_TOPIC, "value"), min_n)
+    return _comparable(iqr_trim(_counted(answers), USER_TOPIC, "value"), min_n)
 
 
 def log_sample(sample: DataFrame, min_n: int = rules.MIN_ATTEMPTS) -> DataFrame:
@@ -176,7 +178,8 @@ def topic_time_contrasts(sample: DataFrame, alpha: float = rules.SIGNIFICANCE_LE
 
     ``time_ratio`` is the ratio of the geometric means. The t-test uses the variance pooled within
     topics, and its p-value is multiplied by the number of topics (Bonferroni). ``verdict`` is
-    ``slower`` or ``faster`` where that is significant, else ``typical``.
+    ``slower`` or ``faster`` where that is significant, else ``typical``. Where nothing varies
+    within topics the statistic is null, and p is 0 if the topic differs, else null.
     """
     topics = (
         _with_residuals(log_sample(sample), {"log": F.col("value")})
@@ -200,8 +203,9 @@ def topic_time_contrasts(sample: DataFrame, alpha: float = rules.SIGNIFICANCE_LE
             "df": n_values - n_topics,
         }
     )
-    adjusted = clamp(t_two_sided(F.col("t_stat"), F.col("df")) * F.col("n_topics"), 0, 1)
-    side = F.when(F.col("t_stat") > 0, "slower").otherwise("faster")
+    tail = clamp(t_two_sided(F.col("t_stat"), F.col("df")) * F.col("n_topics"), 0, 1)
+    adjusted = F.coalesce(tail, F.when(F.abs(F.log("time_ratio")) > RESIDUE, 0.0))
+    side = F.when(F.col("time_ratio") > 1, "slower").otherwise("faster")
     return (
         tested.select(*USER_TOPIC, "n", "time_ratio", "t_stat", adjusted.alias("p_adjusted"))
         .withColumns(tiny_as_zero("t_stat", "p_adjusted"))
@@ -221,14 +225,22 @@ def _with_residuals(sample: DataFrame, measures: Mapping[str, Column]) -> DataFr
     )
 
 
-def time_normality(sample: DataFrame, min_n: int = rules.MIN_ATTEMPTS) -> DataFrame:
+def time_normality(answers: DataFrame, min_n: int = rules.MIN_ATTEMPTS) -> DataFrame:
     """Which ANOVA to trust for a learner: how normal their ``raw`` and ``log`` times are.
 
     Both get the skewness and the Jarque-Bera statistic (0 for a normal shape) of the positive
-    times' residuals within topics. ``better_scale`` names the one with the smaller statistic.
+    times, standardised within the topics on which they vary. ``better_scale`` names the one with
+    the smaller statistic. Outliers count: fences on the raw scale would cut off the very tail
+    that tells the two apart.
     """
-    scales = {"raw": F.col("value"), "log": F.log("value")}
-    positive = _comparable(sample.where(F.col("value") > 0), min_n)
+    scales, topic = {"raw": F.col("value"), "log": F.log("value")}, Window.partitionBy(*USER_TOPIC)
+    positive = _comparable(_counted(answers.where(F.col("time_sec") > 0)), min_n)
+    varying = positive.withColumn("varies", F.count("*").over(topic) > 1).where("varies")
+    size = F.sum("n").over(topic)
+    standardised = {
+        name: F.col(name) / F.sqrt(F.expr(f"sum(n * {name} * {name})").over(topic) / size)
+        for name in scales
+    }
     figures = []
     for scale in scales:
         m2, m3, m4 = (F.expr(f"sum(n * pow({scale}, {power})) / sum(n)") for power in (2, 3, 4))
@@ -237,7 +249,8 @@ def time_normality(sample: DataFrame, min_n: int = rules.MIN_ATTEMPTS) -> DataFr
         figures += [skewness.alias(f"{scale}_skewness"), jarque_bera.alias(f"{scale}_jarque_bera")]
     gain = F.round(F.col("raw_jarque_bera") - F.col("log_jarque_bera"), 6)
     return (
-        _with_residuals(positive, scales)
+        _with_residuals(varying, scales)
+        .withColumns(standardised)
         .groupBy(USER)
         .agg(F.sum("n").alias("n_values"), *figures)
         .withColumns(tiny_as_zero("raw_skewness", "log_skewness"))

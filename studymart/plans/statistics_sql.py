@@ -93,10 +93,10 @@ tested AS (
     SELECT *, if(ssw < 1e-18, NULL, ssw) / (n_values - n_topics) AS pooled,
            gap / sqrt(pooled * (1 / n + 1 / (n_values - n))) AS t_stat,
            n_topics * {_f_tail("t_stat * t_stat", "1", "n_values - n_topics")} AS multiplied,
-           if(multiplied > 1, 1, multiplied) AS p_adjusted
+           coalesce(if(multiplied > 1, 1, multiplied), if(abs(gap) > 1e-9, 0, NULL)) AS p_adjusted
     FROM gaps JOIN ({_oneway("times")}) USING (user_id_hash))
 SELECT user_id_hash, topic_id, n, 2 ** gap AS time_ratio, {_tiny_as_zero("t_stat", "p_adjusted")},
-       if(multiplied < 0.05, if(gap > 0, 'slower', 'faster'), 'typical') AS verdict
+       if(tested.p_adjusted < 0.05, if(gap > 0, 'slower', 'faster'), 'typical') AS verdict
 FROM tested"""
 
 
@@ -104,14 +104,16 @@ def _shape(value: str) -> str:
     return f"""
     SELECT user_id_hash, count(*) AS n_values, avg(z ** 3) AS skew,
            count(*) * (avg(z ** 3) ** 2 / 6 + (avg(z ** 4) - 3) ** 2 / 24) AS statistic
-    FROM (SELECT *, r / nullif(stddev_pop(r) OVER (PARTITION BY user_id_hash), 0) AS z
-          FROM (SELECT *, round({value} - avg({value}) OVER topic, 13) AS r
-                FROM times WINDOW topic AS (PARTITION BY user_id_hash, topic_id)))
+    FROM (SELECT *, ({value} - avg({value}) OVER topic) / stddev_pop({value}) OVER topic AS z
+          FROM times WINDOW topic AS (PARTITION BY user_id_hash, topic_id)
+          QUALIFY min(v) OVER topic < max(v) OVER topic)
     GROUP BY ALL"""
 
 
+_UNTRIMMED = f"SELECT *, time_sec::DOUBLE AS v FROM ({ANSWER_FACTS_SQL}) WHERE time_sec > 0"
+
 TIME_NORMALITY_SQL = f"""
-WITH times AS ({_POSITIVE})
+WITH times AS ({_comparable(_UNTRIMMED)})
 SELECT * REPLACE ({_tiny_as_zero("raw_skewness", "log_skewness")})
 FROM (SELECT user_id_hash, r.n_values, r.skew AS raw_skewness, r.statistic AS raw_jarque_bera,
              l.skew AS log_skewness, l.statistic AS log_jarque_bera,
