@@ -20,27 +20,27 @@ from studymart import rules
 from studymart.functions.dates import in_utc, midnight, now
 from studymart.jobs import analyse, backup, dimensions, publish, quality, refresh, rotate, train
 from studymart.jobs.deploy import calendar_for, deploy
+from studymart.jobs.grading import grade_choices, load_question_bank
 from studymart.jobs.ingest import ingest
 from studymart.models.exam_score import exam_features
 from studymart.operators import projection
-from studymart.operators.facts import scan_user_answers
+from studymart.operators.facts import of_learner, scan_user_answers
 from studymart.operators.salts import hash_mapping
 from studymart.operators.scores import weekly_score
 from studymart.plans import dashboard, logs, models, questions, scores, statistics
 from studymart.schemas import (
+    ANSWER_CHOICES,
     ANSWER_LOG,
     DIM_DATE,
     DIM_TOPIC,
     DIM_USER,
     EVENT_KINDS,
     EXAM_RESULTS,
-    EXAM_TOPICS,
     FACT_ANSWER,
     FACT_SHAKYO,
-    PAST_PAPER_ITEMS,
-    QUESTION_BANK,
     SHAKYO_LOG,
-    SYLLABUS_ENTRIES,
+    SIDE_TABLES,
+    USER,
 )
 from studymart.session import build_session
 from studymart.sources import catalog
@@ -72,15 +72,13 @@ _REPORTS = {
     if report.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_SIDE_TABLES = {
-    table.name: table
-    for table in (EXAM_RESULTS, EXAM_TOPICS, PAST_PAPER_ITEMS, QUESTION_BANK, SYLLABUS_ENTRIES)
-}
+_SIDE_TABLES = {table.name: table for table in SIDE_TABLES}
 
 _OPTIONS = {
     "--as-of": {"type": _moment, "help": "the run time, UTC unless it says otherwise; default now"},
     "--audience": {"required": True, "help": "the audience that tokens must name"},
     "--backups": {"required": True, "help": "the location of the daily backups"},
+    "--bank": {"required": True, "help": "the CSV files of the question bank"},
     "--correct-only": {"action": "store_true", "help": "leave wrong answers out"},
     "--curve": {"choices": projection.CURVES, "default": "linear"},
     "--day": {"type": date.fromisoformat, "action": "append", "help": "a day; default all"},
@@ -90,6 +88,7 @@ _OPTIONS = {
     "--files": {"required": True, "help": "the Parquet files to load"},
     "--held-out-from": {"type": date.fromisoformat, "required": True},
     "--inbox": {"required": True, "help": "the folder of JSON-lines request files"},
+    "--learner": {"required": True, "help": "the learner's pseudonym"},
     "--live-fences": {"action": "store_true", "help": "flag by the fences of stream-fences"},
     "--name": {"required": True, "choices": _REPORTS, "metavar": "NAME", "help": "%(choices)s"},
     "--output": {"help": "a new folder for all rows as Parquet; by default, some are shown"},
@@ -98,7 +97,7 @@ _OPTIONS = {
     "--salt-version": {"type": int, "required": True, "help": "the number of the new salt"},
     "--since": {"type": _moment, "required": True, "help": "when the hourly refreshes began"},
     "--table": {"required": True, "choices": _SIDE_TABLES},
-    "--target": {"required": True, "help": "a new location for the re-hashed warehouse"},
+    "--target": {"required": True, "help": "the location to write to"},
     "--test": {
         "choices": ["anova", "log_anova", "kruskal_wallis", "contrasts", "normality", "cv_ranking"],
         "default": "anova",
@@ -111,6 +110,8 @@ _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
 def _job(name: str, *options: str) -> Callable[[Job], Job]:
+    """Register a job with its options; one in square brackets is never required."""
+
     def register(job: Job) -> Job:
         _JOBS[name] = (job, options)
         return job
@@ -148,6 +149,26 @@ def _load(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.rewrite(table, read_generations(warehouse.spark, table, args.files))
 
 
+@_job("load-profiles", "--files")
+def _load_profiles(warehouse: Warehouse, args: Namespace) -> None:
+    """Store learners' names and exam dates in the user dimension."""
+    profiles = read_generations(warehouse.spark, DIM_USER, args.files)
+    dimensions.load_user_profiles(warehouse, profiles)
+
+
+@_job("load-bank", "--bank")
+def _load_bank(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the stored questions by those of a CSV question bank."""
+    load_question_bank(warehouse, args.bank)
+
+
+@_job("grade", "--bank", "--output")
+def _grade(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Mark the loaded choices against the bank, and report how often self-marks disagree."""
+    picks, facts = warehouse.read(ANSWER_CHOICES), warehouse.read(FACT_ANSWER)
+    return grade_choices(args.bank, picks, facts, warehouse)
+
+
 @_job("refresh", "--as-of", "--days", "--live-fences")
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the last days of the logs into the fact tables."""
@@ -194,17 +215,29 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
         return warehouse.spark.sql(args.query)
 
 
-@_job("report", "--name", "--as-of", "--exam-date", "--output")
+@_job(
+    "report", "--name", "--as-of", "--exam-date", "--user", "[--inbox]", "[--audience]", "--output"
+)
 def _report(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Run any report on the stored mart; models hold out the last 30 days."""
+    """Run any report on the stored mart, or on request files; models hold out the last 30 days."""
     report = _REPORTS[args.name]
-    settings = {
-        "as_of": args.as_of,
-        "exam_date": args.exam_date,
-        "held_out_from": args.as_of - timedelta(rules.RECENT_DAYS),
-    }
+    settings = vars(args) | {"held_out_from": args.as_of - timedelta(rules.RECENT_DAYS)}
     wanted = settings.keys() & inspect.signature(report).parameters
-    return report(warehouse.spark, warehouse.location, **{key: settings[key] for key in wanted})
+    if "inbox" in wanted and not (args.inbox and args.audience):
+        raise SystemExit(f"{args.name} needs --inbox and --audience")
+    rows = report(warehouse.spark, warehouse.location, **{key: settings[key] for key in wanted})
+    if args.user and USER not in rows.columns:
+        raise SystemExit(f"{args.name} has no rows per learner")
+    # Spark moves the filter into the scan wherever other learners can't affect the result.
+    return of_learner(rows, args.user)
+
+
+@_job("learner-report", "--learner", "--as-of", "--exam-date", "--target", "--output")
+def _learner_report(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Write the nine tables of one learner's report, and summarise them by topic."""
+    when = args.as_of, args.exam_date
+    tables = publish.publish_learner_report(warehouse, args.learner, *when, args.target)
+    return publish.learner_summary(tables)
 
 
 @_job("export", "--user", "--output")
@@ -262,11 +295,11 @@ def _restore_hourly(warehouse: Warehouse, args: Namespace) -> None:
 
 @_job("rotate-salt", "--inbox", "--audience", "--target", "--salt-version")
 def _rotate_salt(warehouse: Warehouse, args: Namespace) -> None:
-    """Copy logs and users to a new location under the salt in STUDYMART_NEXT_SALT."""
+    """Copy the warehouse to a new location under the salt in STUDYMART_NEXT_SALT."""
     requests = read_payloads(warehouse.spark, args.inbox)
     mapping = hash_mapping(requests, args.audience, _salt(), _salt("STUDYMART_NEXT_SALT"))
-    tables = {t: warehouse.read(rotate.versioned(t)) for t in (ANSWER_LOG, SHAKYO_LOG, DIM_USER)}
-    rotate.rotate_salt(tables, mapping, Warehouse(warehouse.spark, args.target), args.salt_version)
+    target = Warehouse(warehouse.spark, args.target)
+    rotate.rotate_warehouse(warehouse, mapping, target, args.salt_version)
 
 
 @_job("stream-ingest", "--inbox", "--audience", "--every")
@@ -316,7 +349,8 @@ def _parser() -> ArgumentParser:
         command = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("location", help="the warehouse's folder")
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            flag = option.strip("[]")
+            command.add_argument(flag, **_OPTIONS[flag]).required &= flag == option
         command.set_defaults(job=job, as_of=now())
     return parser
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from studymart.operators import dimensions
-from studymart.operators.merge import unseen, upsert_dim_topic
+from studymart.operators.merge import unseen, upsert, upsert_dim_topic
 from studymart.schemas import (
     DATE,
     DIM_DATE,
@@ -15,11 +16,13 @@ from studymart.schemas import (
     DIM_USER,
     DOUBLE,
     EVENT_KINDS,
+    SALT_VERSION,
     STRING,
     TOPIC,
     USER,
     Table,
     columns,
+    versioned,
 )
 from studymart.sources.dataset import TableReader
 from studymart.sources.scratch import checkpoint
@@ -59,6 +62,20 @@ def register_users(raw: TableReader, warehouse: Warehouse) -> None:
     warehouse.append(DIM_USER, unseen(warehouse.read(DIM_USER), learners, USER))
 
 
+def load_user_profiles(warehouse: Warehouse, profiles: DataFrame) -> None:
+    """Upsert ``profiles`` into ``dim_user``: names and exam dates are overwritten, even by null.
+
+    A stored learner keeps their registration time. A list that names a learner twice is refused.
+    """
+    if twice := profiles.groupBy(USER).count().where(F.col("count") > 1).first():
+        raise ValueError(f"{twice[USER]} has more than one profile")
+    table = versioned(DIM_USER)
+    warehouse.recover(table)
+    given = profiles.withColumn(SALT_VERSION, F.lit(warehouse.salt_version()))
+    updated = ["display_name", "target_exam_date"]
+    warehouse.rewrite(table, upsert(warehouse.read(table), given, USER, updated))
+
+
 def reweight_topics(warehouse: Warehouse, past_paper_items: DataFrame) -> DataFrame:
     """Set each topic's weight to its share of past marks, and return old and stored new weights."""
     warehouse.recover(DIM_TOPIC)

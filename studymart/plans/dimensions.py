@@ -52,6 +52,15 @@ def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DIM_USER)
 
 
+def load_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored user dimension after registering the logs' learners and merging the profiles."""
+    data = Snapshot(spark, data_dir)
+    warehouse = data.new_warehouse()
+    dimensions.register_users(data, warehouse)
+    dimensions.load_user_profiles(warehouse, data.read(DIM_USER))
+    return warehouse.read(DIM_USER)
+
+
 def weights_from_past_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's hand-set weight beside its share of past marks, which replaces it."""
     data = Snapshot(spark, data_dir)

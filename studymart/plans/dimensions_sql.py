@@ -46,6 +46,14 @@ FROM (SELECT user_id_hash, coalesce(ingested_at, answered_at) AS arrived FROM an
 ANTI JOIN dim_user USING (user_id_hash)
 GROUP BY ALL"""
 
+PROFILED_USERS_SQL = """
+SELECT user_id_hash, display_name, target_exam_date, coalesce(arrived, created_at) AS created_at
+FROM (SELECT user_id_hash, min(arrived) AS arrived
+      FROM (SELECT user_id_hash, coalesce(ingested_at, answered_at) AS arrived FROM answer_log
+            UNION ALL SELECT user_id_hash, coalesce(ingested_at, executed_at) FROM shakyo_log)
+      GROUP BY ALL)
+FULL JOIN dim_user USING (user_id_hash)"""
+
 PAST_PAPER_WEIGHTS_SQL = """
 SELECT topic_id, count(marks) AS n_items, coalesce(sum(marks), 0)::BIGINT AS total_marks,
        weight AS old_weight,

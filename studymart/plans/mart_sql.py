@@ -1,5 +1,6 @@
 """The results of ``plans.mart`` as DuckDB SQL."""
 
+from studymart.plans.dashboard_sql import SCORECARD_SQL, STABILITY_MAP_SQL, TOPICS_BY_CV_SQL
 from studymart.plans.scores_sql import (
     EXPECTED_SCORE_SQL,
     TOPIC_PERFORMANCE_SQL,
@@ -16,6 +17,7 @@ from studymart.plans.snapshot_sql import (
     drill_facts,
     outside,
 )
+from studymart.plans.statistics_sql import ANOVA_SQL, CV_RANKING_SQL, SCORE_PROJECTION_SQL
 from studymart.schemas import FACT_ANSWER
 
 # The three refreshes, as the day of the run and the first event date that it takes.
@@ -124,3 +126,16 @@ FROM (SELECT 'answer_log' AS table_name, user_id_hash AS old_hash FROM answer_lo
 LEFT JOIN (SELECT DISTINCT sub FROM ingest_requests WHERE aud = 'study-app' AND sub <> '')
        ON old_hash = sha256('fixture-salt' || sub)
 GROUP BY ALL"""
+
+LEARNER_SUMMARY_SQL = f"""
+SELECT user_id_hash, topic_id, r.n_attempt, r.accuracy, r.cv_time, r.rank AS recent_rank,
+       m.unstable_flag, e.cv AS all_time_cv, e.rank AS all_time_rank, s.expected_score, a.f_stat,
+       p.predicted_score, p.at_risk
+FROM ({TOPICS_BY_CV_SQL}) r
+JOIN ({STABILITY_MAP_SQL}) m USING (user_id_hash, topic_id)
+FULL JOIN ({CV_RANKING_SQL}) e USING (user_id_hash, topic_id)
+LEFT JOIN ({SCORECARD_SQL}) s USING (user_id_hash)
+LEFT JOIN ({ANOVA_SQL}) a USING (user_id_hash)
+LEFT JOIN ({SCORE_PROJECTION_SQL}) p USING (user_id_hash)
+WHERE user_id_hash = (
+    SELECT user_id_hash FROM answer_log GROUP BY ALL ORDER BY count(*) DESC, 1 LIMIT 1)"""

@@ -152,6 +152,7 @@ def _syllabus() -> list[dict]:
 
 def tables(seed: int = 1) -> dict[schemas.Table, list[dict]]:
     rng = random.Random(seed)
+    answers = answer_log(rng) + _regular_learners()
     exam_days = [date(2026, 5, 25), date(2026, 5, 31), date(2026, 6, 26)]
     scores, marks = [None, 0, 60, 60, 71, 100], [None, -1, 0, 3]
 
@@ -159,7 +160,7 @@ def tables(seed: int = 1) -> dict[schemas.Table, list[dict]]:
         return {table: [dict(zip(table.names, row)) for row in rows]}
 
     return {
-        schemas.ANSWER_LOG: answer_log(rng) + _regular_learners(),
+        schemas.ANSWER_LOG: answers,
         schemas.SHAKYO_LOG: shakyo_log(rng),
         schemas.REQUESTS: _requests(rng),
         schemas.SYLLABUS_ENTRIES: _syllabus(),
@@ -202,6 +203,19 @@ def tables(seed: int = 1) -> dict[schemas.Table, list[dict]]:
                 for n, cell in enumerate(["1", " +2 ", "-9", "3.0", "３", "", None, "9" * 19, "\t4"])
             ),
         ),
+        **named(
+            schemas.ANSWER_CHOICES,
+            (
+                (
+                    n,
+                    rng.choice([*answers[:150], {"answer_id": "never logged"}])["answer_id"],
+                    rng.choice([None, 0, 0, 3, 3, 6, 9, 1000]),
+                    rng.choice([None, 0, 1, 1, 2, 2, 5, 6, 2**40]),
+                    rng.choice([None, *EDGES[:2]]),
+                )
+                for n in range(250)
+            ),
+        ),
     }
 
 

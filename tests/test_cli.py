@@ -1,5 +1,6 @@
 """A warehouse's life, driven from the command line."""
 
+import hashlib
 import shlex
 from datetime import date
 
@@ -7,8 +8,18 @@ import pytest
 
 from studymart import cli
 from studymart.jobs import train
-from studymart.jobs.rotate import versioned
-from studymart.schemas import ANSWER_LOG, DIM_USER, EXAM_RESULTS, FACT_ANSWER
+from studymart.schemas import (
+    ANSWER_CHOICES,
+    ANSWER_LOG,
+    DIM_QUESTION,
+    DIM_TOPIC,
+    DIM_USER,
+    EXAM_RESULTS,
+    FACT_ANSWER,
+    QUESTION_BANK,
+    USER,
+    versioned,
+)
 from studymart.sources.warehouse import Warehouse
 from studymart.streaming.daily_count import DAILY_COUNTS
 from studymart.streaming.rate_limit import request_rates
@@ -33,6 +44,7 @@ TOPICS = """topics:
 """
 AS_OF = "--as-of 2026-07-01T12:00"
 EXAM = "--exam-date 2026-07-31"
+ANN = hashlib.sha256(f"{SALT}account-ann".encode()).hexdigest()
 
 
 @pytest.fixture
@@ -102,6 +114,9 @@ def test_the_recovery_and_rotation_jobs(spark, warehouse, tmp_path, run, monkeyp
     assert_same_table(restored.read(FACT_ANSWER), warehouse.read(FACT_ANSWER))
 
     run("register-users")
+    sitting = {"result_id": 1, USER: ANN, "exam_date": date(2026, 6, 1), "score": 64}
+    write_rows(tmp_path / "results.parquet", EXAM_RESULTS, [sitting])
+    run("load --table exam_results --files {tmp}/results.parquet")
     rotate = f"rotate-salt --inbox {{tmp}}/inbox --audience {AUDIENCE} --target {rotated.location}"
     with pytest.raises(SystemExit, match="STUDYMART_NEXT_SALT"):
         run(f"{rotate} --salt-version 2")
@@ -109,6 +124,58 @@ def test_the_recovery_and_rotation_jobs(spark, warehouse, tmp_path, run, monkeyp
     run(f"{rotate} --salt-version 2")
     joined = rotated.read(versioned(ANSWER_LOG)).join(rotated.read(DIM_USER), "user_id_hash")
     assert joined.where("salt_version = 2").count() == 30
+    assert rotated.read(FACT_ANSWER).join(rotated.read(EXAM_RESULTS), USER).count() == 30
+    assert_same_table(rotated.read(DIM_TOPIC), warehouse.read(DIM_TOPIC))
+
+    monkeypatch.setenv("STUDYMART_SALT", f"next-{SALT}")
+    write_requests(tmp_path / "later" / "a.jsonl", [request(ANSWER_BODY)])
+    again = Warehouse(spark, str(tmp_path / "again"))
+    run(f"ingest --inbox {{tmp}}/later --audience {AUDIENCE}", rotated.location)
+    run("backup --backups {tmp}/rotated-backups", rotated.location)
+    run("restore --backups {tmp}/rotated-backups", again.location)
+    versions = again.read(versioned(ANSWER_LOG)).groupBy(USER, "salt_version").count().drop(USER)
+    assert (versions.collect(), again.salt_version()) == ([(2, 31)], 2)
+
+
+def test_the_jobs_for_one_learner_profiles_and_questions(spark, warehouse, tmp_path, run, capsys):
+    def shown(line):
+        run(line)
+        return capsys.readouterr().out
+
+    run(f"ingest --inbox {{tmp}}/inbox --audience {AUDIENCE}")
+    run("backfill")
+    report = f"report {AS_OF} {EXAM} --name"
+    assert "|80.0 " in shown(f"{report} scorecard --user {ANN}")
+    assert "|80.0 " not in shown(f"{report} scorecard --user \"x' OR '1' = '1\"")
+    assert "|80.0 " in shown(f"learner-report --learner {ANN} {AS_OF} {EXAM} --target {{tmp}}/ann")
+    assert len(list((tmp_path / "ann" / "report").iterdir())) == 9
+
+    assert "|31 " in shown(f"{report} ingest_success_rate --inbox {{tmp}}/inbox --audience x")
+    verdicts = f"{report} validate_shakyo_requests --inbox {{tmp}}/inbox"
+    assert "|true " in shown(f"{verdicts} --audience {AUDIENCE}")
+    with pytest.raises(SystemExit, match="--audience"):
+        run(verdicts)
+
+    profile = {USER: ANN, "target_exam_date": date(2026, 9, 6), "created_at": at("06-01 00:00")}
+    write_rows(tmp_path / "profiles.parquet", DIM_USER, [profile])
+    run("register-users")
+    run("load-profiles --files {tmp}/profiles.parquet")
+    assert "|2026-09-06" in shown(f"{report} cohort_standing")
+
+    # Two made-up questions; the learner picks the first choice and marks eight in ten right.
+    header = ",".join(QUESTION_BANK.names)
+    (tmp_path / "old.csv").write_text(f"{header}\n8,,Why?,a,b,c,d,e,2,\n")
+    (tmp_path / "bank.csv").write_text(f"{header}\n7,,Which?,a,b,c,d,e,1,\n")
+    ids = [row.answer_id for row in warehouse.read(FACT_ANSWER).collect()]
+    picks = [dict(pick_id=n, answer_id=key, bank_id=7, choice=1) for n, key in enumerate(ids)]
+    write_rows(tmp_path / "picks.parquet", ANSWER_CHOICES, picks)
+    run("load-bank --bank {tmp}/old.csv")
+    assert "|Why? " in shown(f"{report} sample_questions")
+    run("load --table answer_choices --files {tmp}/picks.parquet")
+    run("grade --bank {tmp}/bank.csv --output {tmp}/rates")
+    rates = spark.read.parquet(str(tmp_path / "rates")).collect()
+    assert set(rates) == {(ANN, 30, 6, 0.2), (None, 30, 6, 0.2)}
+    assert [row.id for row in warehouse.read(DIM_QUESTION).collect()] == [7]
 
 
 def test_the_streams_feed_each_other(warehouse, run, monkeypatch):

@@ -101,6 +101,8 @@ STATED = {
     statistics.required_progress: statistics_sql.REQUIRED_PROGRESS_SQL,
     statistics.topic_time_contrasts: statistics_sql.TOPIC_TIME_CONTRASTS_SQL,
     statistics.time_normality: statistics_sql.TIME_NORMALITY_SQL,
+    mart.learner_report: mart_sql.LEARNER_SUMMARY_SQL,
+    dimensions.load_user_profiles: dimensions_sql.PROFILED_USERS_SQL,
 }
 
 
