@@ -1,6 +1,6 @@
 """Grading the severity of toxic text by cumulative-link ordinal regression.
 
-The chance that a text's grade is at most the k-th is ``sigmoid(threshold[k] - weights . words)``.
+The chance that a text's grade is at most the k-th is ``sigmoid(threshold[k] - weights . terms)``.
 All grades share the weights and the thresholds ascend, so evidence for a high grade also counts
 for the lower ones, and rare grades need few examples.
 """
@@ -16,25 +16,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.llm.learning import SPARSE_ROW, Adam, SparseRows, at_most, labelled_sample, sigmoid
-from studymart.llm.texts import LETTER_OR_DIGIT, Texts, Tokens, list_array, struct_array
+from studymart.llm.texts import LETTER_OR_DIGIT, Texts, Tokens, hash_spans, list_array, struct_array
 from studymart.llm.workers import apply_to_texts, with_fields
 from studymart.sources.scratch import cached
 
 _STEPS = 400
+# A word's first bytes are terms too, so that an insult is known in forms that were never graded.
+_STEM_BYTES = (4, 6)
+
+
+def _terms(texts: Texts) -> Tokens:
+    """Each word, followed by its stems."""
+    starts, ends = texts.word_spans(LETTER_OR_DIGIT)
+    cuts, data = [ends, *(np.minimum(ends, starts + n) for n in _STEM_BYTES)], texts.data.lower()
+    hashes = np.stack([hash_spans(data, starts, cut) + n for n, cut in enumerate(cuts)], axis=1)
+    return Tokens(hashes.ravel().view(np.int64), np.searchsorted(starts, texts.bounds) * len(cuts))
 
 
 def _features(vocabulary: np.ndarray, texts: Texts) -> SparseRows:
-    """Damped counts of the words whose hashes are in ``vocabulary``."""
-    words = texts.words(LETTER_OR_DIGIT)
-    column = pc.index_in(words.hashes.view(np.int64), pa.array(vocabulary)).fill_null(-1).to_numpy()
+    """How often each term of ``vocabulary`` occurs per thousand, damped for very short texts."""
+    terms = _terms(texts)
+    column = pc.index_in(terms.hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(column >= 0)
-    found, counts = Tokens(column[known], np.searchsorted(known, words.bounds)).counted()
-    return SparseRows(found.hashes, 1 + np.log(counts), found.bounds)
+    found, counts = Tokens(column[known], np.searchsorted(known, terms.bounds)).counted()
+    return SparseRows(found.hashes, 1000 * counts / (terms.sizes + 300)[found.owners], found.bounds)
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A weight per word of the vocabulary, and a threshold between each two adjacent grades."""
+    """A weight per term of the vocabulary, and a threshold between each two adjacent grades."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -49,25 +59,26 @@ class SeverityModel:
         return struct_array(expected_severity=expected, grade=median, toxic=median > 0)
 
 
-def _telling_words(examples: DataFrame, limit: int) -> np.ndarray:
-    """The words whose texts depart most clearly from the mean grade, by at least two sigma."""
+def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
+    """The terms most clearly tied to any grade above the lowest, by at least three sigma."""
 
-    def distinct_words(texts: Texts) -> pa.Array:
-        words, _ = texts.words(LETTER_OR_DIGIT).counted()
-        return list_array(words.hashes.view(np.int64), words.bounds)
+    def distinct_terms(texts: Texts) -> pa.Array:
+        terms, _ = _terms(texts).counted()
+        return list_array(terms.hashes, terms.bounds)
 
-    mean, spread = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    words = apply_to_texts(examples.sparkSession, distinct_words, "array<long>")
-    departure = F.abs(F.sum(F.col("grade") - F.lit(mean))) / F.sqrt(F.count("*"))
+    is_raised = (F.col("grade") > examples.agg(F.min("grade")).first()[0]).cast("int")
+    mean, spread = examples.agg(F.avg(is_raised), F.stddev_pop(is_raised)).first()
+    terms = apply_to_texts(examples.sparkSession, distinct_terms, "array<long>")
+    excess = F.sum(is_raised - F.lit(mean)) / F.sqrt(F.count("*"))
     ranked = (
-        examples.withColumn("words", words)
-        .select("grade", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"), F.round(departure, 9).alias("departure"))
-        .where((F.col("n") > 1) & (F.col("departure") > 2 * F.lit(spread)))
-        .orderBy(F.desc("departure"), "word")
+        examples.withColumn("terms", terms)
+        .select("grade", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n"), F.round(excess, 9).alias("excess"))
+        .where((F.col("n") > 1) & (F.col("excess") > 3 * F.lit(spread)))
+        .orderBy(F.desc("excess"), "term")
     )
-    return np.array([row.word for row in ranked.take(limit)], np.int64)
+    return np.array([row.term for row in ranked.take(limit)], np.int64)
 
 
 def fit_cumulative_link(
@@ -102,19 +113,19 @@ def fit_severity_model(
     docs: DataFrame,
     grades: DataFrame,
     max_examples: int = 30_000,
-    max_words: int = 2_000,
-    l1: float = 0.5,
+    max_terms: int = 2_000,
+    l1: float = 0.1,
 ) -> SeverityModel:
     """Learn from ``grades`` (``doc_id`` and an integer ``grade``; 0 is harmless).
 
-    At most ``max_examples`` graded documents are used, each reduced to the ``max_words`` most
-    telling words. Null grades are passed over, and a document with two grades counts for both.
+    At most ``max_examples`` graded documents are used, each reduced to the ``max_terms`` most
+    telling terms. Null grades are passed over, and a document with two grades counts for both.
     If all grades are equal, every text gets that grade; if there are none, grade 0.
     """
     spark = docs.sparkSession
     given = grades.select("doc_id", F.col("grade").cast("int")).dropna()
     with cached(labelled_sample(docs, given, max_examples)) as examples:
-        vocabulary = _telling_words(examples, max_words)
+        vocabulary = _telling_terms(examples, max_terms)
         row = apply_to_texts(spark, lambda t: _features(vocabulary, t).to_arrow(), SPARSE_ROW)
         described = examples.select("doc_id", "grade", row.alias("row"))
         table = at_most(described, max_examples).toArrow()
