@@ -46,7 +46,7 @@ def _features(texts: Texts) -> SparseRows:
     """Damped counts of the runs of 2, 3 and 4 bytes; whatever is no letter counts as a space."""
     padded = Texts.of(b" " + text.translate(_LETTERS) + b"   " for text in texts)
     grams = np.delete(loads(padded.data, 4), (padded.bounds[1:, None] - [1, 2, 3]).ravel())
-    hashes = [((grams & mask) * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS) for mask in _GRAM_MASKS]
+    hashes = [(grams & mask) * 0x9E3779B1 >> 32 - _FEATURE_BITS for mask in _GRAM_MASKS]
     bounds = len(hashes) * bounds_of(texts.sizes + 1)
     found, counts = Tokens(np.stack(hashes, axis=1).ravel(), bounds).counted()
     return SparseRows(found.hashes.astype(np.intp), np.sqrt(counts), found.bounds).unit_length()

@@ -17,7 +17,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from studymart.llm.hash_arrays import HashArrays, ModelFolder
 from studymart.llm.packets import bytes_for

@@ -84,10 +84,10 @@ class Differencing:
         return 2 * self.n_partners
 
     def lines(self, pages: Texts) -> pa.ListArray:
-        return pa.array([self._lines(html.decode(errors="replace")) for html in pages], _LINES_ARROW)
+        return pa.array([self._lines(html) for html in pages], _LINES_ARROW)
 
-    def _lines(self, html: str) -> list[tuple[str, bool]]:
-        lines = visible_lines(html)
+    def _lines(self, html: bytes) -> list[tuple[str, bool]]:
+        lines = visible_lines(html.decode(errors="replace"))
         if not self.heed_markup:
             return [(line.text, False) for line in lines]
         best = max([Zone.PAGE, *(line.zone for line in lines)])
@@ -100,8 +100,8 @@ class Differencing:
         votes, n_voters = Counter(), 0
         for other in sorted(others, key=lambda n: -len(commonprefix([address, n["address"]]))):
             shared = aligned(page["hashes"], other["hashes"])
-            is_copy = len(shared) == len(weights) or 2 * sum(weights[i] for i in shared) > sum(weights)
-            if not is_copy:
+            has_the_article = 2 * sum(weights[i] for i in shared) > sum(weights)
+            if len(shared) < len(weights) and not has_the_article:
                 votes.update(shared)
                 if (n_voters := n_voters + 1) == self.n_partners:
                     break

@@ -244,7 +244,7 @@ class SuffixArray:
         self._blocks = self._work.store(blocks, replacing=self._blocks)
 
     def repeated_spans(self, corpus_bytes: int) -> DataFrame:
-        """Spans (``origin``, ``start``, ``end``) that cover the prefixes that also start earlier."""
+        """Spans (``origin``, ``start``, ``end``) over the prefixes that also start earlier."""
         depth = self._depth
 
         def positions(block: Block, places: np.ndarray) -> np.ndarray:
