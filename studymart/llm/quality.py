@@ -40,7 +40,9 @@ _KIND_OF = {ord(sign): kind for kind, signs in enumerate(_KINDS) for sign in sig
 _TO_KIND = bytes(_KIND_OF.get(byte, 0 if byte > 127 else len(_KINDS)) for byte in range(256))
 _IN_LINE = bytes(byte != 10 for byte in range(256))
 
-_HIDDEN_UNITS, _BATCH, _STEPS = 32, 1024, 600
+_HIDDEN_UNITS, _BATCH, _STEPS = 32, 512, 600
+# With 95% confidence, a sample of n misses no cumulative share by more than this over sqrt(n).
+_DKW_FACTOR = 1.36
 
 # The slopes of a risk with respect to the logits of a positive and of an unlabelled batch.
 RiskSlopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -119,13 +121,16 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """The good share of the corpus, by best-bin estimation (Garg et al., 2021).
 
     Above a score that only good text reaches, the corpus is thinner than the trusted text by just
-    that share. Scores are learned on half of the rows; on the other half, the threshold with the
-    lowest upper confidence bound is chosen.
+    that share. Each half of the rows is scored by a network that learned from the other half, and
+    the threshold with the lowest upper confidence bound is chosen.
     """
-    network = _Network(positive[::2], unlabelled[::2], _contrast_risk)
-    good, mixed = (np.sort(network.logits(rows[1::2])) for rows in (positive, unlabelled))
+    networks = [_Network(positive[half::2], unlabelled[half::2], _contrast_risk) for half in (1, 0)]
+    good, mixed = (
+        np.sort(np.concatenate([net.logits(rows[half::2]) for half, net in enumerate(networks)]))
+        for rows in (positive, unlabelled)
+    )
     good_above, mixed_above = (1 - np.searchsorted(s, good) / len(s) for s in (good, mixed))
-    slack = len(good) ** -0.5 + len(mixed) ** -0.5
+    slack = _DKW_FACTOR * (len(good) ** -0.5 + len(mixed) ** -0.5)
     best = np.argmin((mixed_above + slack) / good_above)
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 1))
 
