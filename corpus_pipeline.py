@@ -3,16 +3,21 @@
 Each stage takes a session, the documents that its predecessor kept, and the folder that holds the
 ``labels`` and ``benchmark`` tables. All but the last return the columns they were given, with
 ``n_chars`` kept true where the text changes. An empty table passes through every stage.
+
+As a script: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.llm import bpe, decontamination, near_duplicates, quality, repeats
 from studymart.llm.queries import multilingual_tokenizer, read_table, trusted_documents
 from studymart.llm.tables import Workspace, stored
+from studymart.session import build_session
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -73,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = work.store(stage(spark, docs, sf_dir), replacing=docs)
         return stored(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=run.__doc__)
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    args = parser.parse_args()
+    run(build_session("corpus"), args.tables).write.parquet(args.output)
