@@ -92,12 +92,15 @@ class Similarity:
         )
 
     def is_plausible(self, one: Column, other: Column) -> Column:
-        """Whether two sketches are within the sizes, and six sigma of the bits, of a link."""
+        """Whether two sets may be linked, if each can share at most ``rest`` of its shingles.
+
+        Their bits must also be within six sigma of what a link at the very threshold would give.
+        """
         chance = (1 - self.threshold) / 2
         most = self.n_bins * chance + 6 * math.sqrt(self.n_bins * chance * (1 - chance))
         words = (one["bits"][i].bitwiseXOR(other["bits"][i]) for i in range(self.n_bins // 64))
-        sizes = one["n_shingles"], other["n_shingles"]
-        fits = self._reaches(F.least(*sizes), F.greatest(*sizes))
+        shared = F.least(one["rest"], other["rest"])
+        fits = self.reaches(shared, one["n_shingles"] + other["n_shingles"] - shared)
         return fits & (sum(map(F.bit_count, words)) <= most)
 
     def are_linked(self, ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -108,9 +111,10 @@ class Similarity:
             sets = self.shingle_sets(Texts.of(text for pair in pairs for text in pair))
             both = Tokens(sets.hashes, sets.bounds[::2])
             union = both.counted()[0].sizes
-            verdicts.append(self._reaches(both.sizes - union, union))
+            verdicts.append(self.reaches(both.sizes - union, union))
         return pa.array(np.concatenate(verdicts))
 
-    def _reaches(self, part: Column | np.ndarray, whole: Column | np.ndarray) -> Column | np.ndarray:
+    def reaches(self, part: Column | np.ndarray, whole: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether ``part`` is the threshold's share of ``whole``, in whole-number arithmetic."""
         least = Fraction(self.threshold).limit_denominator()
         return part * least.denominator >= whole * least.numerator

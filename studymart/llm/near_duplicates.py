@@ -5,12 +5,17 @@ bucket proposes a star: an edge from its most central member to each other one.
 on the full sets of shingles, and the groups are the components of the confirmed edges.
 
 One star settles a bucket of near copies of any size. But two members may be linked though neither
-is linked to the centre. So a bucket that still spans several groups proposes further stars, around
-the members of its smallest groups, until no pair of it is left that could join two groups.
+is linked to the centre. So the members of buckets that still span several groups are bucketed again
+by their rarest shingles, where linked sets are sure to meet and sets that merely share a template
+don't (prefix filtering; Xiao et al., 2008). Those buckets propose stars around the members of their
+smallest groups, until no pair is left that could join two groups.
 """
 
 from __future__ import annotations
 
+from itertools import chain, repeat
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +23,13 @@ from pyspark.sql import functions as F
 from studymart.llm.components import connected_components
 from studymart.llm.minhash import SKETCH, Similarity
 from studymart.llm.tables import Workspace, digest, stored, with_lookup, with_texts
+from studymart.llm.texts import Texts, list_array
 from studymart.llm.workers import apply_to_texts, unused_name
 from studymart.operators.skew import lookup_join
 
 # Up to this many, Spark picks a bucket's centres in every task before they are shuffled.
-_MAX_CENTRES, _CENTRE_GROWTH = 1000, 32
+_MAX_CENTRES = 1000
+_FIRST_CENTRES = 64
 
 
 def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -49,6 +56,30 @@ def _crowded_buckets(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each ``node`` and each shingle that can be the rarest it shares with a linked set.
+
+    That shingle is the ``bucket``. With it, the node has ``rest`` shingles that are no rarer.
+    """
+
+    def shingle_sets(part: Texts) -> pa.Array:
+        sets = similarity.shingle_sets(part)
+        return list_array(sets.hashes.view(np.int64), sets.bounds)
+
+    own = apply_to_texts(texts.sparkSession, shingle_sets, "array<long>", "bytes")
+    shingles = texts.withColumn("own", own).select(
+        "node", F.size("own").alias("size"), F.explode("own").alias("bucket")
+    )
+    shared = shingles.groupBy("bucket").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    return (
+        lookup_join(shingles, shared, ["bucket"], "inner")
+        .withColumn("rest", F.row_number().over(commonest_first))
+        .where(similarity.reaches(F.col("rest").cast("long"), F.col("size").cast("long")))
+        .select("bucket", "node", "rest", (F.col("rest") - F.col("size")).alias("centrality"))
+    )
+
+
 def _centres(members: DataFrame, n_centres: int) -> DataFrame:
     """The members whose ``turn`` it is in each bucket."""
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
@@ -99,32 +130,50 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return lookup_join(still_open, sizes, ["group"]).fillna({"others": 0})
 
 
+class _Linker:
+    """The edges judged so far, and the ``components`` of the confirmed ones."""
+
+    def __init__(self, work: Workspace, texts: DataFrame, similarity: Similarity) -> None:
+        self._work, self._texts, self._similarity = work, texts, similarity
+        nothing = texts.limit(0)
+        self._judged = nothing.selectExpr("node AS high", "node AS low", "true AS is_link")
+        self.components = nothing.selectExpr("node", "node AS component")
+
+    def draw_stars(self, members: DataFrame, n_centres: int) -> DataFrame:
+        """Judge ``n_centres`` stars in each bucket, and return the members still to be settled."""
+        member = F.struct("node", "group", "n_shingles", "rest", "bits")
+        turn = F.struct("others", (-F.col("centrality")).alias("remoteness"), "node")
+        ranked = members.withColumns({"member": member, "turn": turn})
+        starred = lookup_join(ranked, self._work.store(_centres(ranked, n_centres)), ["bucket"])
+
+        edges = _star_edges(starred, self._similarity).join(self._judged, ["high", "low"], "anti")
+        new = self._work.store(_judged(edges, self._texts, self._similarity))
+        self._judged = self._judged.union(new)
+        if new.where("is_link").count():
+            links = self._judged.where("is_link").drop("is_link")
+            self.components = connected_components(self._work, links)
+        waiting = starred.where(F.col("turn") > F.col("last_turn"))
+        return _unsettled(waiting.select(members.columns), self.components)
+
+
 def _link(work: Workspace, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the confirmed edges, once every bucket is settled."""
     crowded = work.store(_crowded_buckets(nodes))
     texts = with_texts(crowded.select("node", "doc_id", "digest"), docs)
     texts = work.store(texts.select("node", "bytes").distinct())
-    members = crowded.select(
-        F.explode("buckets").alias("bucket"), "node", "n_shingles", "bits", "centrality"
-    ).withColumns({"group": F.col("node"), "others": F.lit(0)})
-
-    judged = docs.sparkSession.createDataFrame([], "high long, low long, is_link boolean").limit(0)
-    member = F.struct("node", "group", "n_shingles", "bits")
-    turn = F.struct("others", (-F.col("centrality")).alias("remoteness"), "node")
-    n_centres, components = 1, None
-    while components is None or members.count():
-        ranked = members.withColumns({"member": member, "turn": turn})
-        centres = work.store(_centres(ranked, n_centres))
-        edges = _star_edges(lookup_join(ranked, centres, ["bucket"]), similarity)
-        new = work.store(_judged(edges.join(judged, ["high", "low"], "anti"), texts, similarity))
-        judged = judged.union(new)
-        if components is None or new.where("is_link").count():
-            components = connected_components(work, judged.where("is_link").drop("is_link"))
-
-        waiting = lookup_join(ranked, centres, ["bucket"]).where(F.col("turn") > F.col("last_turn"))
-        members = work.store(_unsettled(waiting.select(members.columns), components), members)
-        n_centres = min(n_centres * _CENTRE_GROWTH, _MAX_CENTRES)
-    return components
+    linker = _Linker(work, texts, similarity)
+
+    alone = {"group": F.col("node"), "others": F.lit(0), "rest": F.col("n_shingles")}
+    in_bands = crowded.withColumn("bucket", F.explode("buckets")).withColumns(alone)
+    left_over = work.store(texts.join(linker.draw_stars(in_bands, 1), "node", "left_semi"))
+
+    rare = work.store(_by_rarest_shingles(left_over, similarity))
+    sketches = crowded.select("node", "n_shingles", "bits")
+    members = _unsettled(rare, linker.components).join(sketches, "node")
+    n_centres = chain([_FIRST_CENTRES], repeat(_MAX_CENTRES))
+    while (members := work.store(members)).count():
+        members = linker.draw_stars(members, next(n_centres))
+    return linker.components
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:

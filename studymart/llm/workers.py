@@ -65,7 +65,8 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; null is empty."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    column = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(column.cast("binary"), F.lit(b""))
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
