@@ -8,12 +8,11 @@ pending merges wait in a ``RankQueue``, so a pre-token of millions of bytes take
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heappop, heappush
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +27,17 @@ from studymart.sources import files
 
 # The pre-tokens of the published byte-level vocabularies: contractions, words, numbers, other
 # signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = regex.compile(
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
+# The bytes with which a white-space character can begin in UTF-8.
+_MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
 
 MAX_RANKS = 64**3
+_BITS = [1 << index for index in range(64)]
 _REMEMBERED_PIECES, _REMEMBERED_LENGTH = 1_000_000, 32
+# The larger a slice of texts, the smaller the share of its words that are distinct.
+_SLICE_BYTES = 5 << 20
 
 
 class RankQueue:
@@ -41,17 +47,20 @@ class RankQueue:
     find-first-set steps give the lowest rank.
     """
 
-    def __init__(self) -> None:
-        self._buckets: defaultdict[int, list[int]] = defaultdict(list)
+    def __init__(self, n_ranks: int) -> None:
+        self._buckets: list[list[int]] = [[] for _ in range(n_ranks)]
         self._root = 0
         self._branches = [0] * 64
         self._leaves = [0] * 64**2
 
     def push(self, rank: int, position: int) -> None:
         heappush(self._buckets[rank], position)
-        self._leaves[rank >> 6] |= 1 << (rank & 63)
-        self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self._root |= 1 << (rank >> 12)
+        middle = rank >> 6
+        leaf = self._leaves[middle]
+        self._leaves[middle] = leaf | _BITS[rank & 63]
+        if not leaf:
+            self._branches[middle >> 6] |= _BITS[middle & 63]
+            self._root |= _BITS[middle >> 6]
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take the lowest rank's leftmost position until none is left; pushes may go on."""
@@ -74,23 +83,26 @@ class RankQueue:
 
 
 class _PieceEncoder(dict):
-    """Maps a pre-token to its packed ids, and remembers a bounded number of short ones."""
+    """Maps a run of pre-tokens to its packed ids, and remembers a bounded number of short ones."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self._ranks = ranks
-        self._queue = RankQueue()
-
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode(errors="surrogateescape")
-        ids = [self._ranks[raw]] if raw in self._ranks else self._merge(raw)
-        packed = pack(f"<{len(ids)}i", *ids)
+        self._queue = RankQueue(max(ranks.values()) + 1)
+
+    def __missing__(self, run: bytes) -> bytes:
+        pieces = _SPLIT.findall(run.decode(errors="surrogateescape"), concurrent=False)
+        if len(pieces) > 1:
+            packed = b"".join([self[piece.encode(errors="surrogateescape")] for piece in pieces])
+        else:
+            ids = [self._ranks[run]] if run in self._ranks else self._merge(run)
+            packed = array("i", ids).tobytes()
         if len(self) >= _REMEMBERED_PIECES:
             # Frequent pieces are met early, so it is the newer half that goes.
             for _ in range(_REMEMBERED_PIECES // 2):
                 self.popitem()
-        if len(raw) <= _REMEMBERED_LENGTH:
-            self[piece] = packed
+        if len(run) <= _REMEMBERED_LENGTH:
+            self[run] = packed
         return packed
 
     def _merge(self, piece: bytes) -> list[int]:
@@ -131,7 +143,6 @@ class Tokenizer:
     """A vocabulary: the bytes of each token with its merge rank, which is also its id."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -141,10 +152,10 @@ class Tokenizer:
             raise ValueError(f"ranks must be distinct and lie in 0..{MAX_RANKS - 1}")
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
+    def read(cls, spark: SparkSession, path: str) -> Tokenizer:
         """Read a rank file, whose lines hold a token in Base64 and its rank."""
         entries = (line.split(" ") for line in files.read_text(spark, path).splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     @cached_property
     def _pieces(self) -> _PieceEncoder:
@@ -156,13 +167,21 @@ class Tokenizer:
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
     def encode(self, texts: Texts) -> pa.ListArray:
-        """The ids of each text."""
-        split, ids_of = regex.compile(self.pattern).findall, self._pieces.__getitem__
-        packed = Texts.of(
-            b"".join(map(ids_of, split(text.decode(errors="surrogateescape"), concurrent=False)))
-            for text in texts
-        )
-        return list_array(np.frombuffer(packed.data, "<i4"), packed.bounds // 4)
+        """The ids of each text.
+
+        A space before a visible character always begins a pre-token. The texts are cut there, and
+        each distinct run between two cuts is split and merged only once.
+        """
+        data = np.frombuffer(texts.data + b"  ", np.uint8)
+        is_cut = (data[:-1] == 32) & ~_MAY_BE_SPACE[data[1:]]
+        is_cut[texts.bounds[1:-1] - 1] = False
+        is_cut[texts.bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        runs = binary_array(texts.data, cuts).dictionary_encode()
+        distinct = Texts.of(map(self._pieces.__getitem__, runs.dictionary.to_numpy(False)))
+        ids = list_array(np.frombuffer(distinct.data, np.intc), distinct.bounds // 4)
+        by_run = ids.take(runs.indices)
+        return list_array(by_run.values, by_run.offsets.take(np.searchsorted(cuts, texts.bounds)))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is null or has an unknown id."""
@@ -175,7 +194,7 @@ class Tokenizer:
 def encoded(spark: SparkSession, tokenizer: Tokenizer, text: Column | str = "text") -> Column:
     """The ids of a text, without special tokens; a null or empty text has none."""
     shared = spark.sparkContext.broadcast(tokenizer)
-    return apply_to_texts(spark, lambda texts: shared.value.encode(texts), "array<int>", text)
+    return apply_to_texts(spark, lambda t: shared.value.encode(t), "array<int>", text, _SLICE_BYTES)
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -199,7 +218,8 @@ def encode_and_verify(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return struct_array(token_ids=ids, n_tokens=n_tokens, round_trip=is_equal)
 
     returns = "token_ids array<int>, n_tokens long, round_trip boolean"
-    return with_fields(docs, apply_to_texts(docs.sparkSession, kernel, returns))
+    verified = apply_to_texts(docs.sparkSession, kernel, returns, slice_bytes=_SLICE_BYTES)
+    return with_fields(docs, verified)
 
 
 def decode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
