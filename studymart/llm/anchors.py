@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.llm.packets import dealt, distinct_records, gathered, unpacked
+from studymart.llm.packets import dealt, gathered, unpacked
 from studymart.llm.texts import Texts, hash_spans, mix, ragged, starts_run
 from studymart.llm.workers import prepare_workers, text_slices
 
@@ -53,14 +53,13 @@ def find_anchors(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _condensed(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One sighting per anchor and text, marked if the anchor is known to repeat; and the firsts."""
-    pairs, pair = distinct_records(sightings.view(np.uint8).reshape(-1, _SIGHTING.itemsize)[:, :16])
-    anchors, text_keys = pairs.view(np.uint64).T
-    group = pc.dictionary_encode(anchors).indices.to_numpy()
-    repeats = np.bincount(group) > 1
-    repeats[group[pair[sightings["repeats"]]]] = True
-    condensed = np.rec.fromarrays([anchors, text_keys, repeats[group]], _SIGHTING)
-    return np.asarray(condensed), starts_run(np.maximum.accumulate(group))
+    """The distinct sightings, marked where the anchor repeats; and which is its anchor's first."""
+    sightings = sightings.take(np.argsort(sightings["anchor"] + sightings["text_key"]))
+    sightings = sightings.compress(starts_run(sightings))
+    sightings = sightings.take(np.argsort(sightings["anchor"]))
+    is_first = starts_run(sightings["anchor"])
+    sightings["repeats"] |= ~(is_first & np.append(is_first[1:], True))
+    return sightings, is_first
 
 
 def repeated_anchors(texts: DataFrame, window: int, n_bytes: int) -> DataFrame:

@@ -39,8 +39,8 @@ def distinct_records(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size, width = records.shape
     buffers = [None, pa.py_buffer(np.ascontiguousarray(records).ravel())]
     encoded = pa.Array.from_buffers(pa.binary(width), size, buffers).dictionary_encode()
-    found = np.frombuffer(encoded.dictionary.buffers()[1], np.uint8, len(encoded.dictionary) * width)
-    return found.reshape(-1, width), encoded.indices.to_numpy()
+    found = np.ndarray((len(encoded.dictionary), width), np.uint8, encoded.dictionary.buffers()[1])
+    return found, encoded.indices.to_numpy()
 
 
 def bucket_order(buckets: np.ndarray) -> np.ndarray:
@@ -67,6 +67,16 @@ def unpacked(rows: pa.Table, dtype: np.dtype | type = np.uint8) -> np.ndarray:
     return np.frombuffer(b"".join(rows["packet"].to_pylist()), dtype)
 
 
+def compressed(values: np.ndarray) -> bytes:
+    """The size of an array, then its content under Zstandard."""
+    return values.nbytes.to_bytes(8) + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def decompressed(packet: bytes, dtype: type = np.uint8) -> np.ndarray:
+    """The flat array that ``compressed`` was given."""
+    return np.frombuffer(pa.decompress(packet[8:], int.from_bytes(packet[:8]), "zstd"), dtype)
+
+
 def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     """``parts`` joined into arrays that are closed once they have ``size`` rows."""
     held, n_held = [], 0

@@ -1,9 +1,9 @@
 """A distributed sample sort of records that are derived from blocks of data.
 
 Each block sends its distinct records to the buckets that sampled splitters assign. A bucket sorts
-what it is sent and answers in the order of arrival. The block then derives its records once more to
-match the answers to them, so no addresses travel. However frequent a record is, a block sends it
-once, and a task holds one block or one bucket.
+what it is sent and answers in the order of arrival, so records carry no addresses; the block sends
+itself a compressed note of where each answer belongs. However frequent a record is, a block sends
+it once, and a task holds one block or one bucket.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from studymart.llm.packets import (
     as_keys,
     bucket_order,
     bytes_for,
+    compressed,
+    decompressed,
     distinct_records,
     from_field,
     packed,
@@ -37,10 +39,17 @@ Block = dict[str, Any]
 _SAMPLES_PER_BUCKET, _MAX_BUCKETS = 32, 1 << 18
 
 
-def count_smaller(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of ``keys``, and along it the number of keys that are strictly smaller."""
-    order = np.argsort(keys, kind="stable")
-    return order, np.maximum.accumulate(np.arange(len(keys)) * starts_run(keys[order]))
+def count_smaller(keys: np.ndarray, in_runs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys``, and along it the number of keys that are strictly smaller.
+
+    Keys that aren't ``in_runs`` already are first sorted by eight bytes, which is much faster.
+    """
+    if in_runs:
+        order = np.argsort(keys, kind="stable")
+    else:
+        rough = np.argsort(keys.astype("S8").view(">u8").astype(np.uint64))
+        order = rough.take(np.argsort(keys.take(rough), kind="stable"))
+    return order, np.maximum.accumulate(np.arange(len(keys)) * starts_run(keys.take(order)))
 
 
 class Records(ABC):
@@ -72,30 +81,11 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (block for batch in batches for block in batch.to_pylist())
 
 
-@dataclass(frozen=True)
-class _Request:
-    """A block's distinct records by bucket; ``slots`` has each place's index among them."""
-
-    places: np.ndarray
-    slots: np.ndarray
-    records: np.ndarray
-    buckets: np.ndarray
-
-    @classmethod
-    def of(cls, block: Block, kind: Records, splitters: np.ndarray) -> _Request:
-        places = kind.places(block)
-        records, indexes = distinct_records(kind.at(block, places))
-        buckets = kind.buckets(records, splitters)
-        order = bucket_order(buckets)
-        slots = np.empty_like(order)
-        slots[order] = np.arange(len(order))
-        return cls(places, slots[indexes], records.take(order, axis=0), buckets[order])
-
-    def least(self, per_place: np.ndarray) -> np.ndarray:
-        """The smallest value among the places of each distinct record."""
-        least = np.full(len(self.records), np.iinfo(np.int64).max)
-        np.minimum.at(least, self.slots, per_place)
-        return least
+def _least(slots: np.ndarray, per_place: np.ndarray) -> np.ndarray:
+    """The smallest value among the places of each distinct record, given each place's record."""
+    least = np.full(slots.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, slots, per_place)
+    return least
 
 
 @dataclass(frozen=True)
@@ -130,12 +120,12 @@ class SampleSort:
                 raise OverflowError("the sampled splitters left a bucket without enough ranks")
             return to_field(bucket * room + kind.ranks(records), width)
 
-        def absorb(block: Block, request: _Request, ranks: np.ndarray) -> pa.Table:
+        def absorb(block: Block, slots: np.ndarray, ranks: np.ndarray) -> pa.Table:
             row = {field.name: block[field.name] for field in kept}
-            return pa.Table.from_pylist([row | {into: ranks.take(request.slots, axis=0).tobytes()}])
+            return pa.Table.from_pylist([row | {into: ranks.take(slots, axis=0).tobytes()}])
 
         schema = StructType([*kept, StructField(into, BinaryType())])
-        return self._exchange(lambda _, asked: asked.records, kind.width, answer, absorb, schema)
+        return self._exchange(answer, absorb, schema)
 
     def repeats(
         self,
@@ -147,9 +137,8 @@ class SampleSort:
         """``report`` on each block's places whose record also occurs at a smaller position."""
         kind, width = self.kind, bytes_for(n_positions)
 
-        def send(block: Block, request: _Request) -> np.ndarray:
-            earliest = request.least(positions(block, request.places))
-            return np.hstack([request.records, to_field(earliest, width)])
+        def tag(block: Block, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
+            return to_field(_least(slots, positions(block, places)), width)
 
         def answer(_: int, sent: np.ndarray) -> np.ndarray:
             ranks, position = kind.ranks(sent[:, :-width]), from_field(sent[:, -width:])
@@ -160,12 +149,12 @@ class SampleSort:
             is_repeat[order, 0] = position[order] > earliest[np.cumsum(differs) - 1]
             return is_repeat
 
-        def absorb(block: Block, request: _Request, elsewhere: np.ndarray) -> pa.Table:
-            position = positions(block, request.places)
-            earliest = np.where(elsewhere[:, 0], -1, request.least(position))
-            return report(block, request.places[position > earliest[request.slots]])
+        def absorb(block: Block, slots: np.ndarray, elsewhere: np.ndarray) -> pa.Table:
+            position = positions(block, places := kind.places(block))
+            earliest = np.where(elsewhere[:, 0], -1, _least(slots, position))
+            return report(block, places[position > earliest[slots]])
 
-        return self._exchange(send, kind.width + width, answer, absorb, schema)
+        return self._exchange(answer, absorb, schema, tag, width)
 
     def _splitters(self) -> np.ndarray:
         """Evenly spaced records of a sample, which like them is bounded by ``_MAX_BUCKETS``."""
@@ -187,31 +176,41 @@ class SampleSort:
 
     def _exchange(
         self,
-        send: Callable[[Block, _Request], np.ndarray],
-        sent_width: int,
         answer: Callable[[int, np.ndarray], np.ndarray],
-        absorb: Callable[[Block, _Request, np.ndarray], pa.Table],
+        absorb: Callable[[Block, np.ndarray, np.ndarray], pa.Table],
         schema: StructType | str,
+        tag: Callable[[Block, np.ndarray, np.ndarray], np.ndarray] | None = None,
+        tag_width: int = 0,
     ) -> DataFrame:
-        kind = self.kind
+        """Send distinct records with any ``tag``, ``answer`` by bucket and ``absorb`` by block."""
+        kind, sent_width = self.kind, self.kind.width + tag_width
         splitters = self.blocks.sparkSession.sparkContext.broadcast(self._splitters())
 
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _each(batches):
-                request = _Request.of(block, kind, splitters.value)
-                rows = packed(send(block, request), request.buckets)
-                yield pa.record_batch({"sender": [block["block"]] * len(rows["bucket"]), **rows})
+                records, indexes = distinct_records(kind.at(block, places := kind.places(block)))
+                order = bucket_order(buckets := kind.buckets(records, splitters.value))
+                slots = np.empty(len(order), np.int32)
+                slots[order] = np.arange(len(order))
+                slots, records = slots.take(indexes), records.take(order, axis=0)
+                if tag:
+                    records = np.hstack([records, tag(block, places, slots)])
+                note = {"bucket": [-1 - block["block"]], "packet": [compressed(slots)]}
+                for rows in (note, packed(records, buckets[order])):
+                    senders = [block["block"]] * len(rows["bucket"])
+                    yield pa.record_batch({"sender": senders, **rows})
 
         def sort_bucket(rows: pa.Table) -> pa.Table:
-            answers = answer(rows["bucket"][0].as_py(), unpacked(rows).reshape(-1, sent_width))
+            if (bucket := rows["bucket"][0].as_py()) < 0:
+                return rows
+            answers = answer(bucket, unpacked(rows).reshape(-1, sent_width))
             sizes = pc.binary_length(rows["packet"]).to_numpy() // sent_width * answers.shape[1]
             return rows.set_column(2, "packet", binary_array(answers.tobytes(), bounds_of(sizes)))
 
         def gather(row: pa.Table, replies: pa.Table) -> pa.Table:
-            [block] = row.to_pylist()
-            request = _Request.of(block, kind, splitters.value)
-            answers = unpacked(replies.sort_by("bucket")).reshape(len(request.records), -1)
-            return absorb(block, request, answers)
+            [block], replies = row.to_pylist(), replies.sort_by("bucket")
+            slots = decompressed(replies["packet"][0].as_py(), np.int32)
+            return absorb(block, slots, unpacked(replies[1:]).reshape(slots.max() + 1, -1))
 
         packets = "sender long, bucket long, packet binary"
         requests = self.blocks.mapInArrow(scatter, packets)

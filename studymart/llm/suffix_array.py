@@ -93,6 +93,10 @@ def _as_records(values: np.ndarray) -> np.ndarray:
     return values.view(np.uint8).reshape(-1, values.itemsize)
 
 
+def _side_by_side(fields: list[np.ndarray]) -> np.ndarray:
+    return _as_records(np.asarray(np.rec.fromarrays(fields)))
+
+
 class _Triples(Records):
     """The sampled triples of a string."""
 
@@ -138,15 +142,16 @@ class _CoverTuples(_Prefixes):
             *(ranks.take(places + steps.take(residues)) for steps in np.transpose(_STEPS)),
             _runs(symbols, places + self._ranked, self._string.depth - self._ranked),
         ]
-        return _as_records(np.asarray(np.rec.fromarrays(fields)))
+        return _side_by_side(fields)
 
-    def _keys(self, records: np.ndarray, residue: int, other: int) -> np.ndarray:
-        """The keys by which suffixes of one ``residue`` compare with those of the ``other``."""
-        step, width = _COMMON_STEP[residue][other], self._string.width
+    def _keys(self, records: np.ndarray, residue: int, step: int) -> np.ndarray:
+        """Suffixes of one ``residue`` as ``step`` symbols, the rank from there on, and the tail."""
+        width = self._string.width
         rank = 1 + 2 * width + _STEPS[residue].index(step) * self._rank_width
         tail = 1 + 2 * width + 2 * self._rank_width
-        columns = np.r_[1 : 1 + step * width, rank : rank + self._rank_width, tail : self.width]
-        return as_keys(records.take(columns, axis=1))
+        spans = (1, 1 + step * width), (rank, rank + self._rank_width), (tail, self.width)
+        fields = [records[:, a:b].view(f"V{b - a}")[:, 0] for a, b in spans if a < b]
+        return as_keys(_side_by_side(fields))
 
     def _by_residue(self, records: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for residue in range(3):
@@ -157,23 +162,30 @@ class _CoverTuples(_Prefixes):
         """Sort each residue, then merge each two; a suffix's two merges both count its own."""
         ranks, ordered = np.empty(len(records), np.int64), {}
         for residue, rows, own in self._by_residue(np.ascontiguousarray(records)):
-            order, n_smaller = count_smaller(self._keys(own, residue, residue))
+            order, n_smaller = count_smaller(self._keys(own, residue, _STEPS[residue][0]))
             ranks[rows[order]] = -n_smaller
             ordered[residue] = rows[order], own.take(order, axis=0)
         for one, other in ((1, 2), (0, 1), (0, 2)):
             (rows, own), (other_rows, others) = ordered[one], ordered[other]
-            keys = np.concatenate([self._keys(own, one, other), self._keys(others, other, one)])
-            order, n_smaller = count_smaller(keys)
+            step = _COMMON_STEP[one][other]
+            keys = np.concatenate([self._keys(own, one, step), self._keys(others, other, step)])
+            order, n_smaller = count_smaller(keys, in_runs=True)
             ranks[np.concatenate([rows, other_rows])[order]] += n_smaller
         return ranks
 
     def buckets(self, records: np.ndarray, splitters: np.ndarray) -> np.ndarray:
         buckets = np.empty(len(records), np.int64)
         for residue, rows, own in self._by_residue(records):
-            buckets[rows] = sum(
-                np.searchsorted(self._keys(others, other, residue), self._keys(own, residue, other))
-                for other, _, others in self._by_residue(splitters)
-            )
+            found = np.zeros(len(rows), np.int64)
+            for step in _STEPS[residue]:
+                bounds = [
+                    self._keys(others, other, step)
+                    for other, _, others in self._by_residue(splitters)
+                    if _COMMON_STEP[residue][other] == step
+                ]
+                ordered = np.sort(np.concatenate(bounds))
+                found += np.searchsorted(ordered, self._keys(own, residue, step))
+            buckets[rows] = found
         return buckets
 
 

@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studymart.llm.workers import unused_name, utf8
-from studymart.operators.skew import lookup_join
+from studymart.operators.skew import lookup_join, narrowed_to
 from studymart.session import unless_configured
 from studymart.sources.files import staging_folder
 from studymart.sources.scratch import fresh_location, shared_folder
 
-# Rows may hold megabytes, so the size of a row group is checked from its first row on.
+# Values hardly repeat, and a row may hold megabytes, so sizes are checked from the first row on.
 _PARQUET = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
@@ -91,8 +92,9 @@ def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, name: str) -> D
 def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``bytes`` of the document that each row names by ``doc_id`` and ``digest``.
 
-    With the id in the key, the copies of a frequent text don't meet in one task.
+    Other documents aren't shuffled, and with the id in the key, copies don't meet in one task.
     """
-    texts = docs.select(F.struct("doc_id", digest().alias("digest")).alias("key"), utf8("text"))
+    named = narrowed_to(docs.select("doc_id", "text"), rows, ["doc_id"])
+    texts = named.select(F.struct("doc_id", digest().alias("digest")).alias("key"), utf8("text"))
     keyed = rows.withColumn("key", F.struct("doc_id", "digest"))
     return lookup_join(texts.toDF("key", "bytes"), keyed, ["key"], "inner").drop("key")
