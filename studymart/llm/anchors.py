@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.llm.packets import dealt, gathered, unpacked
-from studymart.llm.texts import Texts, hash_spans, mix, ragged, starts_run
+from studymart.llm.texts import Texts, loads, mix, ragged, starts_run
 from studymart.llm.workers import prepare_workers, text_slices
 
 MIN_WINDOW = 5
@@ -49,7 +49,10 @@ def find_anchors(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.
     owners = np.searchsorted(texts.bounds[:-1], starts, side="right") - 1
     fits = starts + gram <= texts.bounds[owners + 1]
     starts, owners = starts[fits], owners[fits]
-    return starts, hash_spans(texts.data, starts, starts + gram), owners
+    chunks, hashes = loads(texts.data, 8), np.zeros(len(starts), np.uint64)
+    for at in range(0, gram, 8):
+        hashes = mix(hashes + (chunks[starts + at] << 8 * max(at + 8 - gram, 0)))
+    return starts, hashes, owners
 
 
 def _condensed(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +94,10 @@ def repeated_anchors(texts: DataFrame, window: int, n_bytes: int) -> DataFrame:
         found = sightings[sightings["repeats"]]
         return pa.table({name: found[name].astype(np.int64) for name in ("text_key", "anchor")})
 
+    # Where a sighting goes depends on its neighbours, so a repeated task must see the same order.
     return (
-        texts.mapInArrow(scatter, "bucket long, packet binary")
+        texts.sortWithinPartitions("text_key")
+        .mapInArrow(scatter, "bucket long, packet binary")
         .groupBy("bucket")
         .applyInArrow(compare, "text_key long, anchor long")
         .repartition("text_key")

@@ -106,10 +106,10 @@ class _Reader:
             self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in _BLOCKS or self._n_open[tag]:
+        n_before = self._n_open[tag]
+        if n_before or tag in _BLOCKS:
             self.end_line()
-        n_left = self._n_open[tag] - 1
-        while self._n_open[tag] > max(n_left, 0):
+        while n_before and self._n_open[tag] == n_before:
             self._n_open[self._open.pop()[0]] -= 1
 
 

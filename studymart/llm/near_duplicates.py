@@ -24,7 +24,7 @@ from studymart.llm.components import connected_components
 from studymart.llm.minhash import SKETCH, Similarity
 from studymart.llm.tables import Workspace, digest, stored, with_lookup, with_texts
 from studymart.llm.texts import Texts, list_array
-from studymart.llm.workers import apply_to_texts, unused_name
+from studymart.llm.workers import apply_to_texts, shielded, unshielded, unused_name
 from studymart.operators.skew import lookup_join
 
 # Up to this many, Spark picks a bucket's centres in every task before they are shuffled.
@@ -210,7 +210,6 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, unchanged: one with its smallest id."""
-    packed = docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("rest"))
-    kept = _with_verdicts(packed, similarity, "found").where("kept")
+    kept = _with_verdicts(shielded(docs), similarity, "found").where("kept")
     one_each = kept.withColumn("group", F.col("found.group")).dropDuplicates(["group", "doc_id"])
-    return one_each.select("text", "rest.*").select(docs.columns)
+    return unshielded(one_each, docs.columns)

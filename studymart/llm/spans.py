@@ -58,13 +58,17 @@ def without_spans(data: Column, spans: Column) -> Column:
 def whole_characters(data: Column, spans: Column) -> Column:
     """``spans`` of UTF-8 ``data``, each shrunk to the characters that lie wholly inside it."""
 
-    def boundary(offset: Column, direction: int) -> Column:
+    def boundary(whole: Column, offset: Column, direction: int) -> Column:
         continues = [
-            F.substr(data, offset + direction * n + 1, F.lit(1)).between(b"\x80", b"\xbf")
+            F.substr(whole, offset + direction * n + 1, F.lit(1)).between(b"\x80", b"\xbf")
             for n in range(3)
         ]
         steps = F.when(~continues[0], 0).when(~continues[1], 1).when(~continues[2], 2).otherwise(3)
         return offset + direction * steps
 
-    shrunk = F.transform(spans, lambda s: _span(boundary(s["start"], 1), boundary(s["end"], -1)))
-    return F.filter(shrunk, lambda span: span["start"] < span["end"])
+    def shrunk(whole: Column) -> Column:
+        return F.transform(
+            spans, lambda s: _span(boundary(whole, s["start"], 1), boundary(whole, s["end"], -1))
+        )
+
+    return F.filter(let(data, shrunk), lambda span: span["start"] < span["end"])

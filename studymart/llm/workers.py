@@ -6,7 +6,7 @@ import ctypes
 import io
 import platform
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -106,6 +106,17 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def shielded(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all but the text packed out of an operator's way."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+
+
+def unshielded(rows: DataFrame, names: Sequence[str], **changed: Column) -> DataFrame:
+    """The columns ``names`` that ``shielded`` was given, some of them perhaps ``changed``."""
+    changed = {"text": F.col("text")} | changed
+    return rows.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in names))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, replacing any of the same name."""
     name = unused_name(rows, "fields")

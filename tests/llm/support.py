@@ -26,7 +26,7 @@ ODD_ROWS = [
 
 # The names of the operators' working columns, which a caller's table may have as well.
 CLASHING = """_digest bytes digest fields first first_key found found_key group key lines node
-    others page passes position rest size spans verdict""".split()
+    others page passes position rest size spans verdict with.dot""".split()
 
 
 def prose(rng: random.Random, n_words: int, syllables: list[str] = SYLLABLES) -> str:
