@@ -17,26 +17,22 @@ from pyspark.sql import functions as F
 from studymart.llm import bpe, decontamination, near_duplicates, quality, repeats
 from studymart.llm.queries import multilingual_tokenizer, read_table, trusted_documents
 from studymart.llm.tables import Workspace, stored
+from studymart.llm.workers import shielded, unshielded
 from studymart.session import build_session
 
 
-def _shielded(docs: DataFrame) -> DataFrame:
-    """The documents with their other columns packed, out of the way of what an operator adds."""
-    return docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("others"))
-
-
 def _rewritten(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     """Unpack shielded rows under a new text; those that lost all of theirs go."""
     is_emptied = (F.col("text") != "") & (text == "")
-    unpacked = rows.where(~is_emptied.eqNullSafe(True)).select("others.*", text.alias("text"))
-    return unpacked.withColumn("n_chars", F.length("text").cast("long")).select(columns)
+    left = rows.where(~is_emptied.eqNullSafe(True))
+    return unshielded(left, columns, text=text, n_chars=F.length(text).cast("long"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what a classifier, taught by the documents labelled good, rejects; empty texts too."""
     model = quality.fit_quality_model(docs, trusted_documents(spark, folder))
-    accepted = quality.score_quality(_shielded(docs), model).where(F.col("predicted") == 1)
-    return accepted.select("others.*", "text").select(docs.columns)
+    accepted = quality.score_quality(shielded(docs), model).where(F.col("predicted") == 1)
+    return unshielded(accepted, docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,13 +42,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut every passage of 100 bytes or more but for its first occurrence."""
-    return _rewritten(repeats.find_repeats(_shielded(docs)), F.col("kept_text"), docs.columns)
+    return _rewritten(repeats.find_repeats(shielded(docs)), F.col("kept_text"), docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which 5% stems from the benchmark, and cut its passages from the rest."""
     benchmark = read_table(spark, folder, "benchmark")
-    found = decontamination.find_contamination(_shielded(docs), benchmark)
+    found = decontamination.find_contamination(shielded(docs), benchmark)
     return _rewritten(found.where(~F.col("contaminated")), F.col("clean_text"), docs.columns)
 
 
