@@ -30,8 +30,13 @@ from studymart.sources import files
 _SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+
+# What a byte says about its character: ASCII letter or digit, other visible ASCII, visible beyond
+# ASCII, a space, a line feed, or perhaps other white space.
+_ALNUM, _SIGN, _VISIBLE, _SPACE, _LINE_FEED, _UNSURE = range(6)
+_KINDS = {32: _SPACE, 10: _LINE_FEED} | dict.fromkeys(b"\xc2\xe1\xe2\xe3", _UNSURE)
+_KINDS |= {byte: _ALNUM if chr(byte).isalnum() else _SIGN for byte in range(33, 127)}
+_TO_KIND = bytes(_KINDS.get(byte, _VISIBLE if byte > 127 else _UNSURE) for byte in range(256))
 
 MAX_RANKS = 64**3
 _BITS = [1 << index for index in range(64)]
@@ -82,17 +87,32 @@ class RankQueue:
             yield rank, position
 
 
+def _certain_cuts(texts: Texts) -> np.ndarray:
+    """Places where a pre-token begins whatever stands further off, and the end of the last text."""
+    kinds = np.frombuffer((b"\0\0" + texts.data + b"\0\0").translate(_TO_KIND), np.uint8)
+    second_last, last, here, following = kinds[:-3], kinds[1:-2], kinds[2:-1], kinds[3:]
+    is_cut = (here == _SPACE) & (following <= _VISIBLE)
+    is_cut[texts.bounds[1:-1] - 1] = False
+    is_cut |= (last == _ALNUM) & (here == _SIGN) | (last <= _SIGN) & (here == _LINE_FEED)
+    is_cut |= (second_last <= _SIGN) & (last == _LINE_FEED) & (here <= _VISIBLE)
+    is_cut[texts.bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 class _PieceEncoder(dict):
     """Maps a run of pre-tokens to its packed ids, and remembers a bounded number of short ones."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self._ranks = ranks
+        self._byte_pairs = [
+            [ranks.get(bytes([a, b]), MAX_RANKS) for b in range(256)] for a in range(256)
+        ]
         self._queue = RankQueue(max(ranks.values()) + 1)
 
     def __missing__(self, run: bytes) -> bytes:
-        pieces = _SPLIT.findall(run.decode(errors="surrogateescape"), concurrent=False)
-        if len(pieces) > 1:
+        text = run.decode(errors="surrogateescape")
+        if not text.removeprefix(" ").isalpha() and len(pieces := _SPLIT.findall(text)) > 1:
             packed = b"".join([self[piece.encode(errors="surrogateescape")] for piece in pieces])
         else:
             ids = [self._ranks[run]] if run in self._ranks else self._merge(run)
@@ -106,30 +126,39 @@ class _PieceEncoder(dict):
         return packed
 
     def _merge(self, piece: bytes) -> list[int]:
-        """Symbols form a linked list of their starts; ``pending`` has the rank of each pair."""
+        """Symbols form a linked list of their starts; ``pending`` has the rank of each pair.
+
+        The next merge always outranks the pair to its left, so only such pairs are queued.
+        """
         size, rank_of, push = len(piece), self._ranks.get, self._queue.push
-        following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
-        pending = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-        for start, rank in enumerate(pending):
-            if rank is not None:
+        following, preceding = list(range(1, size + 2)), list(range(-1, size))
+        pending, left = [], MAX_RANKS
+        for start in range(size - 1):
+            pending.append(rank := self._byte_pairs[piece[start]][piece[start + 1]])
+            if rank < left:
                 push(rank, start)
+            left = rank
+        pending += MAX_RANKS, MAX_RANKS
 
         for rank, start in self._queue.drain():
             if pending[start] != rank:  # stale: one of its symbols was merged in the meantime
                 continue
             absorbed = following[start]
             end = following[start] = following[absorbed]
-            pending[start] = pending[absorbed] = None
-            if end < size:
-                preceding[end] = start
-                pending[start] = rank = rank_of(piece[start : following[end]])
-                if rank is not None:
-                    push(rank, start)
+            replaced = pending[absorbed]
+            pending[start] = pending[absorbed] = left = MAX_RANKS
             if start:
                 before = preceding[start]
-                pending[before] = rank = rank_of(piece[before:end])
-                if rank is not None:
-                    push(rank, before)
+                pending[before] = left = rank_of(piece[before:end], MAX_RANKS)
+                if left < pending[preceding[before]]:
+                    push(left, before)
+            if end < size:
+                preceding[end] = start
+                pending[start] = own = rank_of(piece[start : following[end]], MAX_RANKS)
+                if own < left:
+                    push(own, start)
+                if replaced <= pending[end] < own:
+                    push(pending[end], end)
 
         ids, start = [], 0
         while start < size:
@@ -167,16 +196,8 @@ class Tokenizer:
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
     def encode(self, texts: Texts) -> pa.ListArray:
-        """The ids of each text.
-
-        A space before a visible character always begins a pre-token. The texts are cut there, and
-        each distinct run between two cuts is split and merged only once.
-        """
-        data = np.frombuffer(texts.data + b"  ", np.uint8)
-        is_cut = (data[:-1] == 32) & ~_MAY_BE_SPACE[data[1:]]
-        is_cut[texts.bounds[1:-1] - 1] = False
-        is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        """The ids of each text. Each distinct run between two cuts is split and merged once."""
+        cuts = _certain_cuts(texts)
         runs = binary_array(texts.data, cuts).dictionary_encode()
         distinct = Texts.of(map(self._pieces.__getitem__, runs.dictionary.to_numpy(False)))
         ids = list_array(np.frombuffer(distinct.data, np.intc), distinct.bounds // 4)
