@@ -66,7 +66,7 @@ def with_positions(
 ) -> DataFrame:
     """Add ``position``: the total ``size`` of the rows before, in an ``order`` without ties.
 
-    Even ranges of the order are summed apart; the driver sees one total per range.
+    Even ranges of the order are summed apart; only one total per range is collected.
     """
     ranged = work.store(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     totals = dict(ranged.groupBy("part").agg(F.sum(size)).collect())

@@ -1,11 +1,13 @@
 import os
 import random
+import struct
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
 
 from studymart.llm import bpe
-from studymart.llm.queries import multilingual_tokenizer
+from studymart.llm.queries import multilingual_tokenizer, token_round_trip
 from studymart.llm.texts import Texts
 from tests.llm.support import ODD_ROWS, checked, documents, with_clashes
 
@@ -66,6 +68,15 @@ def test_documents_make_the_round_trip(spark, tokenizer):
     assert bpe.encode_documents(docs.limit(0), tokenizer).collect() == []
 
 
+def test_the_ready_made_run_reports_digests_of_ids_and_bytes(spark, tokenizer, tmp_path):
+    documents(spark, ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    texts, wanted = [text or "" for _, text in ODD_ROWS], set()
+    for (doc_id, _), text, ids in zip(ODD_ROWS, texts, by_tiktoken(tokenizer.ranks, texts)):
+        contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
+        wanted.add((doc_id, len(ids), *(sha256(content).hexdigest() for content in contents)))
+    assert set(token_round_trip(spark, str(tmp_path)).collect()) == wanted
+
+
 def test_unknown_ids_decode_to_null(tokenizer):
     ids = pa.array([[], None, [-1], [10**6], [None], [tokenizer.ranks[b"a"]]], pa.list_(pa.int32()))
     assert tokenizer.decode(ids).to_pylist() == [b"", None, None, None, None, b"a"]
