@@ -108,10 +108,10 @@ def _validate(requests: DataFrame, body: Body) -> DataFrame:
     addressed = F.col("kind") == endpoint
     members, values = F.col("_members"), F.col(endpoint)
     typed = [json_values.exactly(members[f.name], f.sql_type).alias(f.name) for f in body.fields]
-    keys = [field.name for field in body.fields]
+    found = json_values.object_members(F.col("_sealed"), "body", [f.name for f in body.fields])
     parsed = (
         requests.withColumn("_sealed", F.when(addressed, json_values.parse_sealed(text)))
-        .withColumn("_members", json_values.object_members(F.col("_sealed"), "body", keys))
+        .withColumn("_members", F.when(addressed, found))
         .withColumn(endpoint, F.when(addressed, F.struct(*typed)))
     )
 
