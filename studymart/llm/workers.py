@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import io
 import platform
 import zipfile
@@ -45,6 +46,8 @@ def _keep_freed_memory() -> None:
 
 if TaskContext.get() is not None:
     _keep_freed_memory()
+    # A worker collects garbage after every task; spare it the walk through all imported modules.
+    gc.freeze()
 
 
 def prepare_workers(spark: SparkSession) -> None:
