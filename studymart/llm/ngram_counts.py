@@ -52,10 +52,16 @@ def _summed(tally: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(tally: np.ndarray, buckets: np.ndarray) -> pa.Table:
-    """A compressed packet per bucket. Bytes of like weight lie together; most high ones are 0."""
+    """A compressed packet per bucket.
+
+    The first field ascends and is sent as its steps. Bytes of like weight lie together, and most
+    of the high ones are 0.
+    """
     order = np.argsort(buckets << 32 | tally[0] & 0xFFFFFFFF)
-    width, buckets = bytes_for(int(tally.view(np.uint64).max(initial=0))), buckets[order]
-    planes = np.vstack([row[order].view(np.uint8).reshape(-1, 8).T[:width].copy() for row in tally])
+    tally, buckets = tally.take(order, axis=1), buckets[order]
+    tally[0] -= np.roll(tally[0], 1) * ~starts_run(buckets)
+    width = bytes_for(int(tally.view(np.uint64).max(initial=0)))
+    planes = np.vstack([row.view(np.uint8).reshape(-1, 8).T[:width].copy() for row in tally])
     bounds = np.append(np.flatnonzero(starts_run(buckets)), len(buckets))
     packets = [pa.compress(planes[:, a:b].tobytes(), "zstd", True) for a, b in pairwise(bounds)]
     return pa.table(
@@ -70,15 +76,16 @@ def _packed(tally: np.ndarray, buckets: np.ndarray) -> pa.Table:
 
 def _unpacked(rows: pa.Table, n_fields: int) -> np.ndarray:
     rows = [row for row in rows.to_pylist() if row["size"]]
-    tally, start = np.zeros((n_fields, sum(row["size"] for row in rows), 8), np.uint8), 0
+    tally, start = np.zeros((n_fields, sum(row["size"] for row in rows)), np.int64), 0
     for row in rows:
         size, width = row["size"], row["width"]
         content = pa.decompress(row["packet"], n_fields * width * size, "zstd")
         planes = np.frombuffer(content, np.uint8).reshape(n_fields, width, size)
+        part, start = tally[:, start : start + size], start + size
         for byte in range(width):
-            tally[:, start : start + size, byte] = planes[:, byte]
-        start += size
-    return tally.view(np.int64)[..., 0]
+            part.view(np.uint8)[:, byte::8] = planes[:, byte]
+        np.cumsum(part[0], out=part[0])
+    return tally
 
 
 def _from_texts(texts: DataFrame, count: Callable[[Texts], pa.Table]) -> DataFrame:
