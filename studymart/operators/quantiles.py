@@ -34,13 +34,10 @@ def time_quartiles(
     Also works on a stream.
     """
     if exact:
-        q1, q3 = (
-            F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY time_sec)").cast("long")
-            for share in (0.25, 0.75)
-        )
+        both = F.expr("percentile_disc(array(0.25D, 0.75D)) WITHIN GROUP (ORDER BY time_sec)")
     else:
-        sketched = F.percentile_approx("time_sec", [0.25, 0.75], 500)
-        q1, q3 = sketched[0], sketched[1]
+        both = F.percentile_approx("time_sec", [0.25, 0.75], 500)
+    q1, q3 = both[0].cast("long"), both[1].cast("long")
     return answer_log.groupBy(*keys).agg(F.count("*").alias("n"), q1.alias("q1"), q3.alias("q3"))
 
 

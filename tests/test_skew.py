@@ -84,6 +84,11 @@ def test_the_expected_score_stays_in_the_jvm_and_skips_unused_columns(spark, sam
         assert unwanted not in plan
 
 
+def test_both_quartiles_come_from_one_count_of_the_times(lopsided_log):
+    plan = executed_plan(quantiles.time_quartiles(lopsided_log))
+    assert plan.count("partial_percentile_disc") == 1
+
+
 def test_with_previous_equals_a_plain_lag(spark):
     rng, offsets = random.Random(1), [0, 0, 1e-6, 5, 599]
     rows = [
