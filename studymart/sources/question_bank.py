@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studymart.operators.merge import union_all
 from studymart.operators.questions import parse_questions
 from studymart.schemas import QUESTION_BANK
+from studymart.session import run_together
 from studymart.sources import files
 
 logger = logging.getLogger(__name__)
@@ -54,9 +56,10 @@ def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
 
     Left to detect the line end by itself, Spark's reader also rewrites the breaks inside cells.
     """
-    found = defaultdict(list)
-    for file in map(unquote, spark.read.text(path).inputFiles()):
-        line = files.read_start(spark, file, 2 * len(_HEADER)).partition(b"\n")[0]
+    found, paths = defaultdict(list), [*map(unquote, spark.read.text(path).inputFiles())]
+    starts = run_together(spark, partial(files.read_start, spark, size=2 * len(_HEADER)), paths)
+    for file, start in zip(paths, starts):
+        line = start.partition(b"\n")[0]
         if line.decode("utf-8-sig", "replace").replace('"', "").rstrip("\r") != _HEADER:
             raise ValueError(f"{file} doesn't begin with the header {_HEADER}")
         not_a_glob = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
