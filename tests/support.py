@@ -6,10 +6,12 @@ import json
 import math
 from collections import Counter
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -219,6 +221,30 @@ def row_counts(spark: SparkSession) -> Iterator[Counter]:
         counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
+    """Have Spark forget all shuffle output once during each job, as if every executor were lost.
+
+    Yields the ids of the jobs that this happened to.
+    """
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    tracker, struck, ended = spark.sparkContext.statusTracker(), set(), Event()
+
+    def strike() -> None:
+        while not ended.wait(0.005):
+            if running := set(tracker.getActiveJobsIds()) - struck:
+                outputs.removeOutputsOnExecutor("driver")
+                struck.update(running)
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield struck
+        finally:
+            ended.set()
+            striking.result()
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files under ``folder``."""
     return set(Path(folder).rglob("*.parquet"))
