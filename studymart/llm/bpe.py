@@ -8,6 +8,7 @@ pending merges wait in a ``RankQueue``, so a pre-token of millions of bytes take
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +32,20 @@ _SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+# The letters and digits that Unicode gained after version 16. To tiktoken they are mere signs.
+_NEWER_CHARACTERS = re.compile(
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    "\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 # What a byte says about its character: ASCII letter or digit, other visible ASCII, visible beyond
 # ASCII, a space, a line feed, or perhaps other white space.
 _ALNUM, _SIGN, _VISIBLE, _SPACE, _LINE_FEED, _UNSURE = range(6)
@@ -99,6 +114,14 @@ def _certain_cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _pre_tokens(text: str) -> list[str]:
+    """The matches of the split pattern, with letters and digits as Unicode 16 has them."""
+    if text.isascii() or not _NEWER_CHARACTERS.search(text):
+        return _SPLIT.findall(text)
+    as_signs = _NEWER_CHARACTERS.sub("?", text)
+    return [text[match.start() : match.end()] for match in _SPLIT.finditer(as_signs)]
+
+
 class _PieceEncoder(dict):
     """Maps a run of pre-tokens to its packed ids, and remembers a bounded number of short ones."""
 
@@ -112,7 +135,7 @@ class _PieceEncoder(dict):
 
     def __missing__(self, run: bytes) -> bytes:
         text = run.decode(errors="surrogateescape")
-        if not text.removeprefix(" ").isalpha() and len(pieces := _SPLIT.findall(text)) > 1:
+        if not text.removeprefix(" ").isalpha() and len(pieces := _pre_tokens(text)) > 1:
             packed = b"".join([self[piece.encode(errors="surrogateescape")] for piece in pieces])
         else:
             ids = [self._ranks[run]] if run in self._ranks else self._merge(run)

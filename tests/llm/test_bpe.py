@@ -48,6 +48,16 @@ def test_awkward_spacing_and_very_long_pre_tokens_encode_as_in_tiktoken(tokenize
     assert encode(tokenizer.ranks, texts) == by_tiktoken(tokenizer.ranks, texts)
 
 
+def test_every_character_is_a_letter_digit_or_sign_as_in_tiktoken():
+    # Any byte merges with a following "a", "1" or "!", unless a pre-token ends between them.
+    tokens = [bytes([byte]) + end for end in (b"", b"a", b"1", b"!") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    texts = [f"{c}a{c}1{c}!" for c in characters]
+    pairs = zip(texts, encode(ranks, texts), by_tiktoken(ranks, texts))
+    assert [hex(ord(text[0])) for text, found, wanted in pairs if found != wanted][:9] == []
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_a_merge_may_make_a_pair_of_lower_rank(seed):
     rng = random.Random(seed)
