@@ -5,6 +5,7 @@ Each table has one writer at a time. A write that stops midway can always be rep
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ from studymart.sources import files
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 _SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+_PLAIN_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 @dataclass(frozen=True)
@@ -124,9 +126,25 @@ class Warehouse:
             name = f"{prefix}_{table.layer}.{table.name}"
             if self.spark.catalog.tableExists(name):
                 if table.dated_by:
-                    self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+                    self._sync_dates(table, name)
                 self.spark.catalog.refreshTable(name)
 
+    def _sync_dates(self, table: Table, name: str) -> None:
+        """Add the new date folders. Only a vanished or odd one needs a repair, which visits all."""
+
+        def run(statement: str) -> DataFrame:
+            return self.spark.sql(statement, {"name": name})
+
+        entries = files.children(self.spark, self.path(table))
+        stored = {entry for entry in entries if entry.startswith(f"{table.date_column}=")}
+        known = {folder for (folder,) in run("SHOW PARTITIONS IDENTIFIER(:name)").collect()}
+        new_days = [folder.partition("=")[2] for folder in sorted(stored - known)]
+        if known - stored or not all(map(_PLAIN_DATE.fullmatch, new_days)):
+            run("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
+        elif new_days:
+            added = " ".join(f"PARTITION ({table.date_column} = '{day}')" for day in new_days)
+            run(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {added}")
+
     def _claim(self, table: Table, mode: str) -> None:
         """Note the tables that began here, and refuse to overwrite files of any other origin."""
         marker = f"{self.location}/_tables/{table.layer}.{table.name}"

@@ -1,6 +1,8 @@
 from datetime import UTC, date, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from studymart.jobs.deploy import deploy
 from studymart.jobs.dimensions import extend_dim_date, register_users, seed_topics
@@ -45,6 +47,26 @@ def test_views_follow_the_clock_and_the_mart_and_survive_a_new_deployment(spark,
     assert (counts["answer_log"], counts["fact_answer"], counts["dim_date"]) == (4, 4, 730)
 
 
+def test_the_catalog_gains_new_dates_without_a_repair(spark, warehouse, monkeypatch):
+    catalog.create_layers(warehouse, "dated")
+    monkeypatch.setattr(spark, "sql", Mock(wraps=spark.sql))
+
+    def is_repaired_by(write, rows):
+        spark.sql.reset_mock()
+        write(ANSWER_LOG, rows)
+        shown = spark.table("dated_raw.answer_log").select("answer_id")
+        assert_same_table(shown, warehouse.read(ANSWER_LOG).select("answer_id"))
+        return any(call.args[0].startswith("REPAIR") for call in spark.sql.call_args_list)
+
+    for moment in ("06-28 10:00", "06-28 11:00", "06-29 10:00", "1970-01-01 00:00"):
+        rows = frame(spark, ANSWER_LOG, [answer(answered_at=moment)])
+        assert not is_repaired_by(warehouse.append, rows)
+    far_ahead = rows.withColumn("answered_at", F.expr("timestamp'+10000-06-01'"))
+    assert is_repaired_by(warehouse.append, far_ahead)
+    assert not is_repaired_by(warehouse.append, rows)
+    assert is_repaired_by(warehouse.replace, rows)
+
+
 def test_a_prefix_serves_one_location_only(spark, warehouse, tmp_path):
     catalog.create_layers(warehouse, "taken")
     with pytest.raises(ValueError, match="another location"):
