@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from studymart import rules
 from studymart.operators import facts
-from studymart.operators.merge import changed_answers, merge_fact_answer, unseen
-from studymart.operators.skew import narrowed_to
+from studymart.operators.merge import CORRECTABLE, changed_answers, merge_fact_answer, unseen
+from studymart.operators.skew import KeyFilter, narrowed_to, sift
 from studymart.schemas import (
     ANSWER_LOG,
     ANSWERS,
@@ -64,15 +64,28 @@ def refresh_mart(
 
 
 def upsert_answers(mart: Warehouse, answers: DataFrame) -> None:
-    """Apply ``merge_fact_answer`` to the stored facts, rewriting only the dates that change."""
+    """Apply ``merge_fact_answer`` to the stored facts, rewriting only the dates that change.
+
+    Only ids that may be stored go through the merge; the others are appended. Of the rows that a
+    rewrite keeps, only those on dates that are still growing are shuffled, to join their files.
+    ``answers`` are read again after the rewrite, so they must not be computed from the table.
+    """
     mart.recover(FACT_ANSWER)
     if mart.is_empty(FACT_ANSWER):
         mart.append(FACT_ANSWER, answers)
         return
-    stored = mart.read(FACT_ANSWER)
+    stored, key = mart.read(FACT_ANSWER), [ANSWERS.key]
     with cached(answers):
-        changes = checkpoint(changed_answers(narrowed_to(stored, answers, [ANSWERS.key]), answers))
-    mart.rewrite(FACT_ANSWER, merge_fact_answer(stored.where(on_dates_of(changes)), changes))
+        held = checkpoint(narrowed_to(stored.select(*key, "date_id", *CORRECTABLE), answers, key))
+        is_held = KeyFilter.of(held, key)
+        known, new = sift(answers, is_held)
+        changes = checkpoint(changed_answers(held, known))
+        growing = on_dates_of(new)
+        if not changes.isEmpty():
+            hit, kept = sift(stored.where(on_dates_of(changes)), is_held)
+            gathered = merge_fact_answer(hit, changes).unionByName(kept.where(growing))
+            mart.rewrite(FACT_ANSWER, gathered, settled=kept.where(~growing))
+        mart.append(FACT_ANSWER, new)
 
 
 def merge_fact_shakyo(mart: Warehouse, drills: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from studymart import rules
 from studymart.functions.dates import in_utc, instant, midnight, utc_date
 from studymart.functions.numeric import or_false
 from studymart.operators.quantiles import time_quartiles, tukey_fences
-from studymart.operators.skew import lookup_join, narrowed_to
+from studymart.operators.skew import KeyFilter, lookup_join, narrowed_to, sift
 from studymart.schemas import ANSWERS, DRILLS, FACT_ANSWER, TOPIC, USER, USER_TOPIC, EventKind
 
 
@@ -33,9 +34,14 @@ def dedup_latest(log: DataFrame, kind: EventKind) -> DataFrame:
     return latest.select(*(name for name in kind.log.names if name in log.columns))
 
 
+def as_events(copies: DataFrame, kind: EventKind) -> DataFrame:
+    """``copies`` with the event's UTC date, ``date_id``, in place of their arrival."""
+    return copies.withColumn("date_id", utc_date(kind.time)).drop("ingested_at")
+
+
 def latest_events(log: DataFrame, kind: EventKind) -> DataFrame:
     """``dedup_latest`` with the event's UTC date, ``date_id``, in place of its arrival."""
-    return dedup_latest(log, kind).withColumn("date_id", utc_date(kind.time)).drop("ingested_at")
+    return as_events(dedup_latest(log, kind), kind)
 
 
 def arrived_by(log: DataFrame, as_of: datetime) -> DataFrame:
@@ -72,6 +78,26 @@ def is_outlier(q1: Column, q3: Column, k: float = rules.FENCE_FACTOR) -> Column:
     return or_false(~F.col("time_sec").between(fences["lower_fence"], fences["upper_fence"]))
 
 
+def outlier_filter(
+    answers: DataFrame, quartiles: DataFrame, keys: Sequence[str] = USER_TOPIC
+) -> KeyFilter:
+    """For the ``answers`` outside their group's fences, found from each group's distinct times.
+
+    Groups travel as digests. If two share one, the times of both are tried on the fences of both.
+    """
+    group = F.xxhash64(*keys)
+    times = answers.groupBy(group.alias("group")).agg(F.collect_set("time_sec").alias("times"))
+    # A join on the keys implies this condition, so stating it lets both share the quartiles' work.
+    known = quartiles.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    outlying = (
+        times.join(known.select(group.alias("group"), "q1", "q3"), "group")
+        .select("group", "q1", "q3", F.explode("times").alias("time_sec"))
+        .where(is_outlier(F.col("q1"), F.col("q3")))
+    )
+    digests = outlying.select(F.xxhash64("group", "time_sec"))
+    return KeyFilter.of_digests(digests, F.xxhash64(group, "time_sec"))
+
+
 def flag_outliers(
     answers: DataFrame, quartiles: DataFrame, k: float = rules.FENCE_FACTOR
 ) -> DataFrame:
@@ -90,6 +116,13 @@ def answer_facts(answer_log: DataFrame, quartiles: DataFrame | None = None) -> D
     return flagged.select(*(name for name in FACT_ANSWER.names if name in present))
 
 
+def unflagged_facts(deliveries: DataFrame) -> DataFrame:
+    """The facts of ``deliveries`` that are known to be their ids' only ones, and no outliers."""
+    answers = as_events(deliveries, ANSWERS).withColumn("time_outlier_flag", F.lit(False))
+    present = answers.columns
+    return answers.select(*(name for name in FACT_ANSWER.names if name in present))
+
+
 def shakyo_facts(shakyo_log: DataFrame) -> DataFrame:
     """One fact per drill id."""
     return latest_events(shakyo_log, DRILLS).select(*DRILLS.fact.names)

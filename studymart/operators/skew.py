@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studymart.functions.numeric import or_false
+
 _FILTER_WORD_BITS = 21
 
 
@@ -34,19 +38,70 @@ def lookup_join(
     return left.join(right, [digest, *keys], how).drop(digest)
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of at most two million 64-bit ``words``, which is all that is broadcast.
+
+    It never misses one of its keys, and matches about 1% of other keys when it holds 20 million.
+    """
+
+    words: DataFrame
+    may_match: Column
+
+    @classmethod
+    def of(cls, wanted: DataFrame, keys: Sequence[str]) -> KeyFilter:
+        """For the keys that ``wanted`` has."""
+        digest = F.xxhash64(*keys)
+        return cls.of_digests(wanted.select(digest), digest)
+
+    @classmethod
+    def of_frequent(cls, rows: DataFrame, keys: Sequence[str], more_than: int = 1) -> KeyFilter:
+        """For the keys of ``more_than`` so many rows. Only their digests are shuffled to count."""
+        digest = F.xxhash64(*keys)
+        counts = rows.groupBy(digest.alias("_key")).count()
+        return cls.of_digests(counts.where(F.col("count") > more_than).select("_key"), digest)
+
+    @classmethod
+    def of_digests(cls, digests: DataFrame, digest: Column) -> KeyFilter:
+        """For the rows whose 64-bit ``digest`` is in the only column of ``digests``."""
+
+        def word(key: Column) -> Column:
+            return F.shiftrightunsigned(key, 64 - _FILTER_WORD_BITS)
+
+        def bits(key: Column) -> Column:
+            one = F.lit(1).cast("long")
+            places = (F.shiftright(key, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
+            each = (F.call_function("shiftleft", one, place) for place in places)
+            return reduce(lambda mask, bit: mask.bitwiseOR(bit), each)
+
+        held = F.col("_key")
+        by_word = digests.toDF("_key").groupBy(word(held).alias("_word"))
+        words = by_word.agg(F.bit_or(bits(held)).alias("_bits"))
+        has_bits = F.col("_bits").bitwiseAND(bits(digest)) == bits(digest)
+        return cls(F.broadcast(words), (word(digest) == F.col("_word")) & has_bits)
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys are among those ``wanted``, and a few others, without a shuffle.
 
-    Put before a join, this makes its shuffle follow ``wanted``, however many the rows. The wanted
-    keys become a Bloom filter of at most two million 64-bit words, which is all that is broadcast.
-    It lets about 1% of other keys through at 20 million wanted ones, and never loses a row.
+    Put before a join, this makes its shuffle follow ``wanted``, however many the rows.
+    """
+    among = KeyFilter.of(wanted, keys)
+    return rows.join(among.words, among.may_match, "left_semi")
+
+
+def sift(rows: DataFrame, *tests: KeyFilter | Column) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that match any of the filters or conditions, and the rest, without a shuffle.
+
+    Filters catch a few rows too many, so the first part is for an exact step to settle. The rest
+    is certain not to need that step.
     """
-    digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"shiftrightunsigned({digest}, {64 - _FILTER_WORD_BITS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int({digest} >> {6 * n} & 63))" for n in range(4)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_match, "left_semi")
+    marked, caught = rows.withColumn("_caught", F.lit(False)), F.col("_caught")
+    for test in tests:
+        if isinstance(test, KeyFilter):
+            marked, test = marked.join(test.words, test.may_match, "left"), F.isnotnull("_word")
+        marked = marked.withColumn("_caught", caught | or_false(test)).drop("_word", "_bits")
+    return marked.where(caught).drop("_caught"), marked.where(~caught).drop("_caught")
 
 
 def with_previous(

@@ -57,6 +57,10 @@ def storage_defaults(spark: SparkSession) -> AbstractContextManager[None]:
         {
             # Parquet keeps min/max statistics for this type, so time filters skip row groups.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Ids and pseudonyms are hexadecimal text, which the default codec can't shrink.
+            "spark.sql.parquet.compression.codec": "zstd",
+            # A task may sort all that it reads, and rows are some seven times as large in memory.
+            "spark.sql.files.maxPartitionBytes": "48m",
             # A small load spread over many dates is bound by opening files, not by its bytes.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
             # One listing task per core instead of one per folder.

@@ -76,16 +76,17 @@ class Warehouse:
             write_partitioned(rows, replace(table, batched=False)).mode("overwrite").parquet(folder)
         return self.spark.read.schema(table.schema).parquet(folder)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
+    def rewrite(self, table: Table, rows: DataFrame, settled: DataFrame | None = None) -> None:
         """Store ``rows`` that were computed from the table itself, after a call to ``recover``.
 
         They replace the dates on which they fall, or all of an undated table. An overwrite that
         stops midway would lose rows which exist nowhere else, so a full copy is staged first and
-        kept until the overwrite has ended.
+        kept until the overwrite has ended. ``settled`` rows are stored too, without a shuffle.
         """
         self._claim(table, "overwrite")
         with files.staging_folder(self.spark, self._staging(table)) as folder:
-            _conform(table, rows).write.parquet(f"{folder}/rows")
+            with storage_defaults(rows.sparkSession):
+                write_partitioned(rows, table, settled).parquet(f"{folder}/rows")
             files.touch(self.spark, f"{folder}/{_STAGED}")
             self._apply(table, folder)
 
@@ -159,16 +160,22 @@ class Warehouse:
         return f"{self.location}/staging/{table.layer}/{table.name}"
 
     def _apply(self, table: Table, folder: str) -> None:
-        staged = self.spark.read.schema(table.stored_schema).parquet(f"{folder}/rows")
-        self._write(table, staged, "overwrite", only_their_dates=bool(table.dated_by))
+        with storage_defaults(self.spark):
+            staged = self.spark.read.schema(table.stored_schema).parquet(f"{folder}/rows")
+        self._write(table, staged.limit(0), "overwrite", bool(table.dated_by), settled=staged)
         files.touch(self.spark, f"{folder}/{_APPLIED}")
 
     def _write(
-        self, table: Table, rows: DataFrame, mode: str, only_their_dates: bool = False
+        self,
+        table: Table,
+        rows: DataFrame,
+        mode: str,
+        only_their_dates: bool = False,
+        settled: DataFrame | None = None,
     ) -> None:
         self._claim(table, mode)
         with storage_defaults(rows.sparkSession):
-            writer = write_partitioned(rows, table).mode(mode)
+            writer = write_partitioned(rows, table, settled).mode(mode)
             writer.option("partitionOverwriteMode", "dynamic" if only_their_dates else "static")
             # Under a shared attempt number, a commit also publishes what a killed job left behind.
             writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
@@ -176,20 +183,26 @@ class Warehouse:
         self.sync_catalog(table)
 
 
-def write_partitioned(rows: DataFrame, table: Table) -> DataFrameWriter:
+def write_partitioned(
+    rows: DataFrame, table: Table, settled: DataFrame | None = None
+) -> DataFrameWriter:
     """A writer that gives ``rows`` the table's layout: date folders of sorted files.
 
-    Rebalancing gathers a small date in one file and spreads a large one over many tasks.
+    Rebalancing gathers a small date in one file and spreads a large one over many tasks. Further
+    rows that are ``settled``, read from files of one date each, are written by their readers.
     """
     rows = _conform(table, rows)
+    if table.dated_by:
+        rows = rows.hint("rebalance", table.date_column)
+    if settled is not None:
+        rows = rows.unionByName(_conform(table, settled))
     if not table.dated_by:
         folders = [BATCH] if table.batched else []
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*folders, *table.sorted_by)
         writer = rows.write.options(**_SMALL_PAGES) if table.looked_up else rows.write
         return writer.partitionBy(*folders) if folders else writer
-    spread = rows.hint("rebalance", table.date_column)
-    ordered = spread.sortWithinPartitions(table.date_column, *table.sorted_by)
+    ordered = rows.sortWithinPartitions(table.date_column, *table.sorted_by)
     return ordered.write.partitionBy(table.date_column)
 
 

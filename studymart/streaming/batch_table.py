@@ -22,6 +22,7 @@ from studymart.sources.warehouse import Warehouse
 Combine = Callable[[DataFrame], DataFrame]
 
 _FEW_KEYS = 100
+_FEW_ROWS = 1000
 
 
 def summed(keys: Sequence[str]) -> Combine:
@@ -70,11 +71,13 @@ class BatchTable:
         the table is scanned, but only the matching rows are shuffled.
         """
         key, parts = self.table.sorted_by[0], self.parts(warehouse, before)
-        keys = wanted.select(key).distinct()
-        few = [row[key] for row in keys.take(_FEW_KEYS + 1)]
-        if len(few) > _FEW_KEYS:
-            return lookup_join(narrowed_to(parts, keys, [key]), keys, [key], "left_semi")
-        return parts.where(any_of([F.lit(False), *(F.col(key) == value for value in few)]))
+        keys = wanted.select(key)
+        first = [row[key] for row in keys.take(_FEW_ROWS + 1)]
+        few = dict.fromkeys(first)
+        if len(first) <= _FEW_ROWS and len(few) <= _FEW_KEYS:
+            return parts.where(any_of([F.lit(False), *(F.col(key) == value for value in few)]))
+        near = narrowed_to(parts, keys, [key])
+        return lookup_join(near, narrowed_to(keys, near, [key]).distinct(), [key], "left_semi")
 
     def record(self, warehouse: Warehouse, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's ``rows``, and return them as stored."""

@@ -11,17 +11,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studymart import rules
 from studymart.functions.dates import now
+from studymart.functions.numeric import any_of
 from studymart.jobs.refresh import merge_fact_shakyo, upsert_answers
 from studymart.operators import facts
 from studymart.operators.merge import union_all, unseen
 from studymart.operators.quantiles import time_quartiles
-from studymart.operators.skew import lookup_join, narrowed_to
-from studymart.schemas import ANSWERS, DRILLS, EVENT_KINDS, FACT_ANSWER, USER_TOPIC, EventKind
-from studymart.session import run_together
+from studymart.operators.skew import KeyFilter, lookup_join, narrowed_to, sift
+from studymart.schemas import (
+    ANSWER_LOG,
+    ANSWERS,
+    DRILLS,
+    EVENT_KINDS,
+    FACT_ANSWER,
+    USER_TOPIC,
+    EventKind,
+    Table,
+)
+from studymart.session import run_together, storage_defaults
 from studymart.sources.files import staging_folder
+from studymart.sources.scratch import checkpoint
 from studymart.sources.warehouse import Warehouse
+from studymart.streaming.batch_table import BatchTable
 from studymart.streaming.runner import start
 
+# The timely copies so far, in the columns up to the last one that a resend may correct.
+_COPIES = BatchTable(
+    Table(
+        "refresh_copies",
+        ANSWER_LOG.through("confidence").schema.toNullable(),
+        layer="state",
+        sorted_by=(ANSWERS.key,),
+        looked_up=True,
+    ),
+    lambda rows: facts.dedup_latest(rows, ANSWERS),
+)
+
 
 def stream_refresh(
     answer_log: DataFrame,
@@ -38,11 +62,12 @@ def stream_refresh(
     their stored answers of the last ``days`` by the ``clock``. Older flags stay frozen, as under
     the scheduled refresh.
 
-    Each id's latest copy and each group's counts of times live in Spark's state store, so a batch
-    reads the state of its own keys only.
+    Each group's counts of times live in Spark's state store. Earlier copies are kept in files
+    sorted by id, so only the answers that are resent or outlying are shuffled before their write.
     """
+    timely = answer_log.where(facts.is_timely(ANSWERS, days))
     parts = {
-        "copies": facts.latest_events(answer_log.where(facts.is_timely(ANSWERS, days)), ANSWERS),
+        "arrived": timely.select(ANSWER_LOG.names),
         "quartiles": time_quartiles(answer_log),
         "drills": shakyo_log.where(facts.is_timely(DRILLS, days)),
     }
@@ -50,16 +75,18 @@ def stream_refresh(
     def write(batch: DataFrame, batch_id: int) -> None:
         # A stateful batch must be run once, and only the mart's own session splits hot keys.
         with staging_folder(mart.spark, f"{mart.location}/staging/refresh") as folder:
-            batch.write.parquet(f"{folder}/rows")
+            with storage_defaults(batch.sparkSession):
+                batch.write.parquet(f"{folder}/rows")
             changes = mart.spark.read.schema(batch.schema).parquet(f"{folder}/rows")
-            copies, quartiles, drills = (
+            arrived, quartiles, drills = (
                 changes.where(F.col("part") == name).select(rows.columns)
                 for name, rows in parts.items()
             )
 
             def merge(kind: EventKind) -> None:
                 if kind is ANSWERS:
-                    _merge_answers(copies, quartiles, mart, clock(), days)
+                    earlier = _earlier_copies(arrived, mart, batch_id)
+                    _merge_answers(arrived, earlier, quartiles, mart, clock(), days)
                 else:
                     merge_fact_shakyo(mart, facts.shakyo_facts(drills))
 
@@ -69,17 +96,37 @@ def stream_refresh(
     return start(changed, "refresh", mart, write, every)
 
 
+def _earlier_copies(arrived: DataFrame, mart: Warehouse, batch_id: int) -> DataFrame:
+    """Record a batch's copies, and return the latest ones of the same ids from earlier batches."""
+    _COPIES.tidy(mart, batch_id)
+    _COPIES.record(mart, batch_id, arrived)
+    return checkpoint(_COPIES.combine(_COPIES.matching(mart, arrived, before=batch_id)))
+
+
 def _merge_answers(
-    copies: DataFrame, quartiles: DataFrame, mart: Warehouse, as_of: datetime, days: int
+    arrived: DataFrame,
+    earlier: DataFrame,
+    quartiles: DataFrame,
+    mart: Warehouse,
+    as_of: datetime,
+    days: int,
 ) -> None:
-    """Merge the latest ``copies`` of a batch's ids, under the ``quartiles`` of its groups.
+    """Merge the latest copies of a batch's ids, under the ``quartiles`` of its groups.
 
     A latest copy outside those groups came with an earlier batch, and is stored already.
     """
     mart.recover(FACT_ANSWER)
+    key = [ANSWERS.key]
+    resent = KeyFilter.of_frequent(union_all([arrived, earlier]), key)
+    ungrouped = any_of([F.isnull(name) for name in USER_TOPIC])
+    doubtful, plain = sift(arrived, resent, ungrouped, facts.outlier_filter(arrived, quartiles))
+    copies = facts.latest_events(union_all([doubtful, earlier]), ANSWERS)
+
     recent = facts.lookback(mart.read(FACT_ANSWER), ANSWERS.time, as_of, days)
-    still_open = unseen(copies, narrowed_to(recent, quartiles, USER_TOPIC), ANSWERS.key)
+    recent = narrowed_to(recent, quartiles, USER_TOPIC)
+    still_open = checkpoint(unseen(narrowed_to(arrived, recent, key), recent, ANSWERS.key))
     answers = copies.unionByName(still_open.select(copies.columns))
     touched = lookup_join(answers, quartiles, USER_TOPIC, "inner")
     flag = facts.is_outlier(F.col("q1"), F.col("q3"))
-    upsert_answers(mart, touched.withColumn("time_outlier_flag", flag).select(FACT_ANSWER.names))
+    flagged = touched.withColumn("time_outlier_flag", flag).select(FACT_ANSWER.names)
+    upsert_answers(mart, flagged.unionByName(facts.unflagged_facts(plain)))

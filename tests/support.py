@@ -204,7 +204,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def row_counts(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended: the rows that its jobs ``read`` and ``shuffled``."""
+    """After the block: the rows its jobs ``read`` and ``shuffled``, and ``shuffled_bytes``."""
     context, counts = spark.sparkContext._jsc.sc(), Counter()
     tracker = spark.sparkContext.statusTracker()
 
@@ -219,6 +219,7 @@ def row_counts(spark: SparkSession) -> Iterator[Counter]:
     stages = {stage for job in jobs for stage in job.stageIds}
     for stage in map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)):
         counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        counts.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 @contextmanager
