@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from studymart import rules
 from studymart.functions.dates import in_utc, instant, midnight, utc_date
 from studymart.functions.numeric import or_false
+from studymart.operators.merge import union_all
 from studymart.operators.quantiles import time_quartiles, tukey_fences
 from studymart.operators.skew import KeyFilter, lookup_join, narrowed_to, sift
 from studymart.schemas import ANSWERS, DRILLS, FACT_ANSWER, TOPIC, USER, USER_TOPIC, EventKind
@@ -123,6 +124,21 @@ def unflagged_facts(deliveries: DataFrame) -> DataFrame:
     return answers.select(*(name for name in FACT_ANSWER.names if name in present))
 
 
+def sifted_answer_facts(
+    answer_log: DataFrame, quartiles: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``answer_facts`` in two parts, for jobs that store every column of them.
+
+    The first has the ids that may be resent or outlying, which take two shuffles to settle. The
+    second has all others, still in the tasks that read them.
+    """
+    if quartiles is None:
+        quartiles = time_quartiles(answer_log)
+    resent = KeyFilter.of_frequent(answer_log, [ANSWERS.key])
+    doubtful, plain = sift(answer_log, resent, outlier_filter(answer_log, quartiles))
+    return answer_facts(doubtful, quartiles), unflagged_facts(plain)
+
+
 def shakyo_facts(shakyo_log: DataFrame) -> DataFrame:
     """One fact per drill id."""
     return latest_events(shakyo_log, DRILLS).select(*DRILLS.fact.names)
@@ -143,7 +159,7 @@ def recent_answer_facts(
     taken = lookback(seen, ANSWERS.time, as_of, days)
     if quartiles is None:
         quartiles = time_quartiles(seen if days is None else narrowed_to(seen, taken, USER_TOPIC))
-    return answer_facts(taken, quartiles)
+    return union_all(sifted_answer_facts(taken, quartiles))
 
 
 def learner_answer_facts(answer_log: DataFrame, user: str | None) -> DataFrame:

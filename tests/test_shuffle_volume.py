@@ -1,19 +1,23 @@
 """Jobs over a whole log must not send every answer through shuffle after shuffle."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from studymart.jobs import refresh
-from studymart.operators import facts
+from studymart.operators import facts, skew
 from studymart.operators.skew import KeyFilter, sift
 from studymart.schemas import ANSWER_LOG, FACT_ANSWER, SHAKYO_LOG
 from studymart.sources.dataset import Dataset
 from studymart.streaming.refresh import stream_refresh
 from studymart.streaming.runner import stream_log
+from tests import awkward
 from tests.support import (
     assert_same_table,
     at,
     drill,
+    frame,
     row_counts,
     settings,
     write_rows,
@@ -85,3 +89,18 @@ def test_corrections_to_old_dates_leave_their_other_rows_unshuffled(spark, raw,
         refresh.upsert_answers(warehouse, corrected.where(is_corrected))
     assert_same_table(warehouse.read(FACT_ANSWER), corrected)
     assert log_shuffles(counts, raw.read(ANSWER_LOG)) < 0.2
+
+
+def test_a_first_load_shuffles_most_answers_only_for_their_write(spark, raw, warehouse):
+    with row_counts(spark) as counts:
+        refresh.refresh_mart(raw, warehouse, NOW, days=None)
+    assert_same_table(warehouse.read(FACT_ANSWER), facts.answer_facts(raw.read(ANSWER_LOG)))
+    assert log_shuffles(counts, raw.read(ANSWER_LOG)) < 2
+
+
+@pytest.mark.parametrize("word_bits", [1, 3, 21])
+def test_sifted_facts_are_exact_however_crowded_the_filters(spark, monkeypatch, word_bits):
+    monkeypatch.setattr(skew, "_FILTER_WORD_BITS", word_bits)
+    log = frame(spark, ANSWER_LOG, awkward.answer_log(random.Random(3), 600))
+    worked, plain = facts.sifted_answer_facts(log)
+    assert_same_table(worked.unionByName(plain), facts.answer_facts(log))
