@@ -6,13 +6,14 @@ from collections.abc import Collection
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart import rules
 from studymart.functions.dates import on_dates, utc_date
 from studymart.jobs.refresh import backfill
 from studymart.operators.replay import replay_hourly_refreshes
+from studymart.operators.skew import KeyFilter, sift
 from studymart.schemas import ANSWER_LOG, EVENT_KINDS, FACT_ANSWER, EventKind, Table, versioned
 from studymart.session import run_together
 from studymart.sources.dataset import TableReader
@@ -54,12 +55,13 @@ def restore(backups: Warehouse, target: Warehouse, source: TableReader | None =
 
     def restore_one(kind: EventKind) -> None:
         saved = backups.read(backup_table(kind.log))
-        target.replace(versioned(kind.log), saved)
+        same_day = F.col("backup_date").eqNullSafe(utc_date(kind.time))
+        target.replace(versioned(kind.log), saved.where(~same_day), settled=saved.where(same_day))
         expected = (source.read(kind.log) if source else saved).count()
         restored = target.read(kind.log).count()
         if restored != expected:
             raise RuntimeError(f"{kind.log.name}: restored {restored} rows, expected {expected}")
-        backfill(target, target, only=kind)
+        backfill(target, target, only=kind, compact_log=True)
 
     with target.filling("restore", [kind.log for kind in EVENT_KINDS]):
         run_together(target.spark, restore_one, EVENT_KINDS)
@@ -67,13 +69,26 @@ def restore(backups: Warehouse, target: Warehouse, source: TableReader | None =
 
 
 def trace_to_backups(restored: Warehouse) -> DataFrame:
-    """The answer facts, with ``n_copies`` in the log and the ``backup_date`` of the copy kept."""
-    copies = (
-        restored.read(ANSWER_LOG)
-        .groupBy("answer_id")
-        .agg(F.count("*").alias("n_copies"), utc_date(F.max("ingested_at")).alias("backup_date"))
+    """The answer facts, with ``n_copies`` in the log and the ``backup_date`` of the copy kept.
+
+    ``restore`` built the facts from this log, so an id that it holds once, ingested on the day it
+    was answered, is in that day's backup. Only the other ids need a join.
+    """
+    log, key = restored.read(ANSWER_LOG), ["answer_id"]
+    other_day = ~utc_date("ingested_at").eqNullSafe(F.col("date_id"))
+    unusual, _ = sift(log, KeyFilter.of_frequent(log, key), other_day)
+    sought, others = sift(restored.read(FACT_ANSWER), KeyFilter.of(unusual, key))
+
+    def trace(n_copies: Column, backup_date: Column) -> Column:
+        return F.struct(n_copies.cast("long").alias("n_copies"), backup_date.alias("backup_date"))
+
+    found = trace(F.count("*"), utc_date(F.max("ingested_at")))
+    traced = sought.join(unusual.groupBy(*key).agg(found.alias("trace")), key, "left")
+    return (
+        traced.unionByName(others, allowMissingColumns=True)
+        .withColumn("trace", F.coalesce("trace", trace(F.lit(1), F.col("date_id"))))
+        .select(*others.columns, "trace.*")
     )
-    return restored.read(FACT_ANSWER).join(copies, "answer_id")
 
 
 def restore_hourly_mart(

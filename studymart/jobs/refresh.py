@@ -26,12 +26,23 @@ from studymart.sources.scratch import cached, checkpoint
 from studymart.sources.warehouse import Warehouse, on_dates_of
 
 
-def backfill(raw: TableReader, mart: Warehouse, only: EventKind | None = None) -> None:
-    """Build both fact tables, or ``only`` one, anew from the whole logs."""
+def backfill(
+    raw: TableReader, mart: Warehouse, only: EventKind | None = None, compact_log: bool = False
+) -> None:
+    """Build both fact tables, or ``only`` one, anew from the whole logs.
+
+    A ``compact_log`` is stored in few files per event date, so its answers need no gathering.
+    """
 
     def rebuild(kind: EventKind) -> None:
-        derive = facts.answer_facts if kind is ANSWERS else facts.shakyo_facts
-        mart.replace(kind.fact, derive(raw.read(kind.log)))
+        if kind is not ANSWERS:
+            mart.replace(kind.fact, facts.shakyo_facts(raw.read(kind.log)))
+            return
+        worked, plain = facts.sifted_answer_facts(raw.read(kind.log))
+        if compact_log:
+            mart.replace(kind.fact, worked, settled=plain)
+        else:
+            mart.replace(kind.fact, worked.unionByName(plain))
 
     run_together(mart.spark, rebuild, [only] if only else EVENT_KINDS)
 

@@ -58,10 +58,13 @@ class Warehouse:
         self.recover(table)
         self._write(table, rows, "append")
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be computed from the table, its whole content."""
+    def replace(self, table: Table, rows: DataFrame, settled: DataFrame | None = None) -> None:
+        """Make ``rows``, which must not be computed from the table, its whole content.
+
+        ``settled`` rows are stored too, without a shuffle.
+        """
         self.recover(table)
-        self._write(table, rows, "overwrite")
+        self._write(table, rows, "overwrite", settled=settled)
 
     def replace_dates(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the content of the dates on which they fall; other dates stay."""

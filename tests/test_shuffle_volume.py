@@ -5,11 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from studymart.jobs import refresh
+from studymart.functions.dates import utc_date
+from studymart.jobs import backup, refresh
 from studymart.operators import facts, skew
 from studymart.operators.skew import KeyFilter, sift
 from studymart.schemas import ANSWER_LOG, FACT_ANSWER, SHAKYO_LOG
 from studymart.sources.dataset import Dataset
+from studymart.sources.warehouse import Warehouse
 from studymart.streaming.refresh import stream_refresh
 from studymart.streaming.runner import stream_log
 from tests import awkward
@@ -104,3 +106,16 @@ def test_sifted_facts_are_exact_however_crowded_the_filters(spark, monkeypatch,
     log = frame(spark, ANSWER_LOG, awkward.answer_log(random.Random(3), 600))
     worked, plain = facts.sifted_answer_facts(log)
     assert_same_table(worked.unionByName(plain), facts.answer_facts(log))
+
+
+def test_a_restore_shuffles_only_resent_outlying_and_late_answers(spark, raw, warehouse, tmp_path):
+    backups, log = Warehouse(spark, str(tmp_path / "backups")), raw.read(ANSWER_LOG)
+    backup.export_logs(raw, backups)
+    with row_counts(spark) as counts:
+        backup.restore(backups, warehouse, source=raw)
+        traced = backup.trace_to_backups(warehouse).toArrow()
+    copies = log.groupBy("answer_id").agg(
+        F.count("*").alias("n_copies"), utc_date(F.max("ingested_at")).alias("backup_date")
+    )
+    assert_same_table(traced, facts.answer_facts(log).join(copies, "answer_id"))
+    assert log_shuffles(counts, log) < 1
