@@ -35,6 +35,13 @@ def dedup_latest(log: DataFrame, kind: EventKind) -> DataFrame:
     return latest.select(*(name for name in kind.log.names if name in log.columns))
 
 
+def drop_resends(log: DataFrame, kind: EventKind) -> DataFrame:
+    """``dedup_latest`` that reads the log three times, but shuffles only the ids that repeat."""
+    resent, single = sift(log, KeyFilter.of_frequent(log, [kind.key]))
+    latest = dedup_latest(resent, kind)
+    return latest.unionByName(single.select(latest.columns))
+
+
 def as_events(copies: DataFrame, kind: EventKind) -> DataFrame:
     """``copies`` with the event's UTC date, ``date_id``, in place of their arrival."""
     return copies.withColumn("date_id", utc_date(kind.time)).drop("ingested_at")

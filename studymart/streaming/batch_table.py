@@ -63,12 +63,13 @@ class BatchTable:
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
     def matching(
-        self, warehouse: Warehouse, wanted: DataFrame, before: int | None = None
+        self, warehouse: Warehouse, wanted: DataFrame, before: int | None = None, exact: bool = True
     ) -> DataFrame:
         """The ``parts`` whose first sort column has a value that ``wanted`` has.
 
         A few keys are looked up in the page index. Many would touch most pages anyway, so then
-        the table is scanned, but only the matching rows are shuffled.
+        the table is scanned, but only the matching rows are shuffled. Without ``exact`` none are,
+        and a few other keys may come along, each with all its rows.
         """
         key, parts = self.table.sorted_by[0], self.parts(warehouse, before)
         keys = wanted.select(key)
@@ -77,6 +78,8 @@ class BatchTable:
         if len(first) <= _FEW_ROWS and len(few) <= _FEW_KEYS:
             return parts.where(any_of([F.lit(False), *(F.col(key) == value for value in few)]))
         near = narrowed_to(parts, keys, [key])
+        if not exact:
+            return near
         return lookup_join(near, narrowed_to(keys, near, [key]).distinct(), [key], "left_semi")
 
     def record(self, warehouse: Warehouse, batch_id: int, rows: DataFrame) -> DataFrame:

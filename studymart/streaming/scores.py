@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studymart import rules
 from studymart.functions.dates import DAY_MICROS, epoch_micros, now
-from studymart.operators.facts import copy_order, dedup_latest, is_outlier
+from studymart.operators.facts import copy_order, dedup_latest, drop_resends, is_outlier
 from studymart.operators.quantiles import percent_rank_position, value_at_rank, with_ranks
 from studymart.operators.scores import expected_score, with_topics
+from studymart.operators.skew import KeyFilter, sift
 from studymart.schemas import (
     ANSWER_LOG,
     ANSWERS,
@@ -28,6 +29,7 @@ from studymart.schemas import (
     columns,
 )
 from studymart.sources import files
+from studymart.sources.scratch import checkpoint
 from studymart.sources.warehouse import Warehouse
 from studymart.streaming.batch_table import BatchTable, newest, summed
 from studymart.streaming.runner import start
@@ -114,15 +116,17 @@ def stream_expected_score(
         for table in (_COPIES, _IDS_BY_TIME, _CELLS, _SCORES):
             table.tidy(warehouse, batch_id)
         starts = _move_window(warehouse, batch_id, epoch_micros(clock()) - days * DAY_MICROS)
-        arrived = _COPIES.record(warehouse, batch_id, dedup_latest(batch, ANSWERS))
+        arrived = _COPIES.record(warehouse, batch_id, drop_resends(batch, ANSWERS))
         _IDS_BY_TIME.record(warehouse, batch_id, arrived)
         edges = (F.timestamp_micros(F.lit(edge)) for edge in sorted(starts))
         crossing = _IDS_BY_TIME.parts(warehouse).where(F.col(ANSWERS.time).between(*edges))
         affected = arrived.select(ANSWERS.key).union(crossing.select(ANSWERS.key))
-        earlier = _COPIES.matching(warehouse, affected, before=batch_id)
+        earlier = checkpoint(_COPIES.matching(warehouse, affected, before=batch_id))
         changes = _cell_changes(batch, arrived, earlier, *starts)
         touched = _CELLS.record(warehouse, batch_id, changes).select(USER).distinct()
-        cells = _CELLS.combine(_CELLS.matching(warehouse, touched))
+        # One shuffle serves both the sums and the quartiles. A group has a row per time and batch.
+        parts = _CELLS.matching(warehouse, touched, exact=False).repartition(*USER_TOPIC)
+        cells = _CELLS.combine(parts)
         scores = expected_score(with_topics(_clean_accuracy(cells), dim_topic))
         _SCORES.record(warehouse, batch_id, touched.join(scores, USER, "left"))
 
@@ -142,10 +146,12 @@ def _cell_changes(
 ) -> DataFrame:
     """What a batch adds to ``_CELLS``, given its latest copies and the affected earlier ones."""
     copy = F.struct(*copy_order(batch, ANSWERS))
+    resent, first = sift(arrived, KeyFilter.of(earlier, [ANSWERS.key]))
     swaps = (
-        earlier.unionByName(arrived, allowMissingColumns=True)
+        earlier.unionByName(resent, allowMissingColumns=True)
         .groupBy(ANSWERS.key)
         .agg(F.max(copy).alias("new"), F.max(F.when(F.isnotnull(BATCH), copy)).alias("old"))
+        .unionByName(first.select(ANSWERS.key, copy.alias("new")), allowMissingColumns=True)
         .selectExpr(f"stack(2, 1, new, {new_start}L, -1, old, {old_start}L) AS (sign, copy, start)")
         .select("sign", "start", "copy.*")
         .where(F.unix_micros(ANSWERS.time) >= F.col("start"))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import utc_date
 from studymart.jobs import backup, refresh
-from studymart.operators import facts, skew
+from studymart.operators import facts, scores, skew
 from studymart.operators.skew import KeyFilter, sift
-from studymart.schemas import ANSWER_LOG, FACT_ANSWER, SHAKYO_LOG
+from studymart.schemas import ANSWER_LOG, DIM_TOPIC, FACT_ANSWER, SHAKYO_LOG
 from studymart.sources.dataset import Dataset
 from studymart.sources.warehouse import Warehouse
 from studymart.streaming.refresh import stream_refresh
 from studymart.streaming.runner import stream_log
+from studymart.streaming.scores import live_scores, stream_expected_score
 from tests import awkward
 from tests.support import (
     assert_same_table,
@@ -22,6 +23,7 @@ from tests.support import (
     frame,
     row_counts,
     settings,
+    topic,
     write_rows,
 )
 
@@ -119,3 +121,13 @@ def test_a_restore_shuffles_only_resent_outlying_and_late_answers(spark, raw, wa
     )
     assert_same_table(traced, facts.answer_facts(log).join(copies, "answer_id"))
     assert log_shuffles(counts, log) < 1
+
+
+def test_live_scores_shuffle_counts_rather_than_answers(spark, raw, warehouse):
+    topics, log = frame(spark, DIM_TOPIC, [topic("T01")]), raw.read(ANSWER_LOG.through("time_sec"))
+    stream = stream_log(spark, ANSWER_LOG, f"{raw.folder}/answer_log.parquet")
+    with row_counts(spark) as counts:
+        stream_expected_score(stream, topics, warehouse, clock=lambda: NOW).awaitTermination()
+    wanted = scores.expected_score(scores.topic_performance(facts.answer_facts(log), topics, NOW))
+    assert_same_table(live_scores(warehouse), wanted)
+    assert log_shuffles(counts, log) < 1
