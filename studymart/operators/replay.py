@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from studymart import rules
 from studymart.functions.dates import HOUR_MICROS, epoch_micros, instant, utc_date, whole_periods
-from studymart.operators.facts import copy_order, is_outlier
+from studymart.operators.facts import copy_order, is_outlier, outlier_filter, unflagged_facts
 from studymart.operators.merge import CORRECTABLE, reconcile
 from studymart.operators.quantiles import quartiles_of_subsets, running_quartiles
-from studymart.operators.skew import lookup_join
+from studymart.operators.skew import KeyFilter, lookup_join, sift
 from studymart.schemas import ANSWERS, FACT_ANSWER, USER_TOPIC
 
 
@@ -26,6 +26,7 @@ def replay_hourly_refreshes(
     last whose lookback holds its date. The first refresh that took an id inserted it, and the last
     left its correctable columns, flagged by the quartiles of that hour. So the work is one
     aggregation per id and one running quartile per learner and topic, however many hours passed.
+    An id that was taken in one copy, inside the fences, needs neither a shuffle nor a join.
     """
     first_hour = -(-epoch_micros(start) // HOUR_MICROS)
     last_hour = epoch_micros(end) // HOUR_MICROS
@@ -38,19 +39,7 @@ def replay_hourly_refreshes(
             "taken_until": F.least(expiry_hour, F.lit(last_hour)),
         }
     ).where(F.col("taken_from") <= last_hour)
-
-    order = copy_order(answer_log, ANSWERS)
-    deciding = order[: order.index("confidence") + 1]
     taken = F.col("taken_from") <= F.col("taken_until")
-    answers = (
-        seen.where(taken)
-        .groupBy("answer_id")
-        .agg(
-            F.max(F.struct(-F.col("taken_from"), *order)).alias("inserted"),
-            F.max(F.struct(F.col("taken_until").alias("step"), *deciding)).alias("updated"),
-        )
-        .select("answer_id", "inserted", "updated.*")
-    )
 
     # Spans end only at 23:00 or at the last refresh, so arrivals need no finer grain than that.
     day_end = F.col("taken_from") - F.pmod("taken_from", F.lit(24)) + 23
@@ -60,12 +49,28 @@ def replay_hourly_refreshes(
         asks_at=F.when(taken, F.col("taken_until")),
     )
 
+    copies, keys = seen.where(taken).withColumnRenamed("taken_until", "step"), [*USER_TOPIC, "step"]
+    resent = KeyFilter.of_frequent(copies, [ANSWERS.key])
+    doubtful, plain = sift(copies, resent, outlier_filter(copies, quartiles, keys))
+
+    order = copy_order(answer_log, ANSWERS)
+    deciding = order[: order.index("confidence") + 1]
+    answers = (
+        doubtful.groupBy("answer_id")
+        .agg(
+            F.max(F.struct(-F.col("taken_from"), *order)).alias("inserted"),
+            F.max(F.struct("step", *deciding)).alias("updated"),
+        )
+        .select("answer_id", "inserted", "updated.*")
+    )
+
     kept = {name: F.col(f"inserted.{name}") for name in order if name not in CORRECTABLE}
     return (
-        lookup_join(answers, quartiles, [*USER_TOPIC, "step"])
+        lookup_join(answers, quartiles, keys)
         .withColumns({**kept, "time_outlier_flag": is_outlier(F.col("q1"), F.col("q3"))})
         .withColumn("date_id", utc_date(ANSWERS.time))
         .select(*FACT_ANSWER.names)
+        .unionByName(unflagged_facts(plain))
     )
 
 

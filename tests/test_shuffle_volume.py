@@ -131,3 +131,10 @@ def test_live_scores_shuffle_counts_rather_than_answers(spark, raw, warehouse):
     wanted = scores.expected_score(scores.topic_performance(facts.answer_facts(log), topics, NOW))
     assert_same_table(live_scores(warehouse), wanted)
     assert log_shuffles(counts, log) < 1
+
+
+def test_the_hourly_replay_shuffles_most_answers_only_for_their_write(spark, raw, warehouse):
+    with row_counts(spark) as counts:
+        backup.restore_hourly_mart(raw, warehouse, at("06-01 00:00"), NOW)
+    assert warehouse.read(FACT_ANSWER).count() == facts.answer_facts(raw.read(ANSWER_LOG)).count()
+    assert log_shuffles(counts, raw.read(ANSWER_LOG)) < 2
