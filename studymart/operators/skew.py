@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from studymart.functions.numeric import or_false
 
 _FILTER_WORD_BITS = 21
+_SMALL_GROUP = 1000
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
@@ -109,9 +110,24 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the ``carry`` columns of the group's preceding row, null for its first.
 
-    Rows are ordered by ``time``, then by the unique ``tiebreak``. No group is sorted whole. That
-    order is cut into pieces of about equal size, also through a burst of rows with one time, and
-    each piece links its own rows. Then only a group's first and last row of each piece meet, to
+    Rows are ordered by ``time``, then by the unique ``tiebreak``. Small groups are linked in one
+    shuffle. A large group takes three, so that it is never sorted whole.
+    """
+    if not keys:
+        return _linked_in_pieces(rows, keys, time, tiebreak, carry)
+    large, small = sift(rows, KeyFilter.of_frequent(rows, keys, _SMALL_GROUP))
+    in_order = Window.partitionBy(*keys).orderBy(time, tiebreak)
+    linked = small.withColumn("previous", F.lag(F.struct(*carry)).over(in_order))
+    return linked.unionByName(_linked_in_pieces(large, keys, time, tiebreak, carry))
+
+
+def _linked_in_pieces(
+    rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str, carry: Sequence[str]
+) -> DataFrame:
+    """``with_previous`` for groups of any size.
+
+    The order is cut into pieces of about equal size, also through a burst of rows with one time,
+    and each piece links its own rows. Then only a group's first and last row of each piece meet, to
     link the pieces. Where the cuts fall doesn't affect the result.
     """
     pieces = rows.repartitionByRange(time, tiebreak).withColumn("_piece", F.spark_partition_id())

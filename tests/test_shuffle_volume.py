@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import utc_date
 from studymart.jobs import backup, refresh
-from studymart.operators import facts, scores, skew
+from studymart.operators import facts, repetition, scores, skew
 from studymart.operators.skew import KeyFilter, sift
 from studymart.schemas import ANSWER_LOG, DIM_TOPIC, FACT_ANSWER, SHAKYO_LOG
 from studymart.sources.dataset import Dataset
@@ -138,3 +138,12 @@ def test_the_hourly_replay_shuffles_most_answers_only_for_their_write(spark, raw
         backup.restore_hourly_mart(raw, warehouse, at("06-01 00:00"), NOW)
     assert warehouse.read(FACT_ANSWER).count() == facts.answer_facts(raw.read(ANSWER_LOG)).count()
     assert log_shuffles(counts, raw.read(ANSWER_LOG)) < 2
+
+
+def test_repeats_of_small_groups_are_linked_in_one_shuffle(spark, raw):
+    answers = facts.answer_facts(raw.read(ANSWER_LOG)).localCheckpoint()
+    with row_counts(spark) as counts:
+        found = repetition.repeats(answers).toArrow()
+    n_groups = answers.select(*repetition.USER_QUESTION).distinct().count()
+    assert found.num_rows == answers.count() - n_groups
+    assert log_shuffles(counts, answers) < 1.5
