@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from studymart.functions.identifiers import pseudonym
 from studymart.operators.intake import check_claims
-from studymart.operators.skew import lookup_join
+from studymart.operators.skew import KeyFilter, lookup_join, sift
 from studymart.schemas import FIRST_SALT_VERSION, SALT_VERSION, USER
 
+_BUSY_ROWS = 20_000
+
 
 def hash_mapping(requests: DataFrame, audience: str, old_salt: str, new_salt: str) -> DataFrame:
     """The present pseudonym and the ``new_hash`` of every subject with valid claims.
@@ -28,13 +30,21 @@ def hash_mapping(requests: DataFrame, audience: str, old_salt: str, new_salt: st
 
 
 def rehash(rows: DataFrame, mapping: DataFrame, new_version: int) -> DataFrame:
-    """``rows`` with the mapped pseudonyms replaced, and ``salt_version`` telling which were."""
+    """``rows`` with the mapped pseudonyms replaced, and ``salt_version`` telling which were.
+
+    A busy account's rows would meet in one task of the join. They stay where they are instead, and
+    its entry of the mapping is broadcast: about one entry for every 20,000 rows at the most.
+    """
     if SALT_VERSION not in rows.columns:
         rows = rows.withColumn(SALT_VERSION, F.lit(None).cast("long"))
     moved = F.when(F.col("new_hash").isNotNull(), new_version)
     version = F.coalesce(moved, SALT_VERSION, F.lit(FIRST_SALT_VERSION))
+    is_busy = KeyFilter.of_frequent(rows, [USER], _BUSY_ROWS)
+    busy, others = sift(rows, is_busy)
+    busy_mapping, _ = sift(mapping, is_busy)
     return (
-        lookup_join(rows, mapping, [USER])
+        lookup_join(others, mapping, [USER])
+        .unionByName(busy.join(F.broadcast(busy_mapping), USER, "left"))
         .withColumns({USER: F.coalesce("new_hash", USER), SALT_VERSION: version})
         .select(*rows.columns)
     )

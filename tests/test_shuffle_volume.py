@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import utc_date
 from studymart.jobs import backup, refresh
-from studymart.operators import facts, repetition, scores, skew
+from studymart.operators import facts, repetition, salts, scores, skew
 from studymart.operators.skew import KeyFilter, sift
 from studymart.schemas import ANSWER_LOG, DIM_TOPIC, FACT_ANSWER, SHAKYO_LOG
 from studymart.sources.dataset import Dataset
@@ -147,3 +147,15 @@ def test_repeats_of_small_groups_are_linked_in_one_shuffle(spark, raw):
     n_groups = answers.select(*repetition.USER_QUESTION).distinct().count()
     assert found.num_rows == answers.count() - n_groups
     assert log_shuffles(counts, answers) < 1.5
+
+
+def test_a_busy_accounts_rows_are_rehashed_where_they_are(spark):
+    account = "if(id % 10 > 0, 'busy', string(id % 100)) AS user_id_hash"
+    rows = spark.range(0, 100_000, numPartitions=8).selectExpr("id", account)
+    pairs = [("busy", "new-busy"), ("10", "new-10")]
+    mapping = spark.createDataFrame(pairs, "user_id_hash string, new_hash string")
+    moved = salts.rehash(rows, mapping, 2).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(moved["id"]) == list(range(100_000))
+    rehashed = moved[moved["salt_version"] == 2]["user_id_hash"]
+    assert rehashed.value_counts().to_dict() == {"new-busy": 90_000, "new-10": 1000}
+    assert moved["task"].value_counts().max() < 20_000
