@@ -75,7 +75,10 @@ def percent_rank_position(percent: int) -> Column:
 
 
 def quartiles_of_subsets(deliveries: DataFrame, subsets: Sequence[Column]) -> DataFrame:
-    """Per learner and topic, ``quartiles``: ``q1`` and ``q3`` of each subset, from one count."""
+    """Per learner and topic, ``quartiles``: ``q1`` and ``q3`` of each subset, from one count.
+
+    ``times`` lists the group's distinct times.
+    """
     counts = deliveries.groupBy(*USER_TOPIC, "time_sec").agg(
         F.array(*map(F.count_if, subsets)).alias("n")
     )
@@ -90,7 +93,9 @@ def quartiles_of_subsets(deliveries: DataFrame, subsets: Sequence[Column]) -> Da
         )
         for i in places
     )
-    return counts.groupBy(*USER_TOPIC).agg(F.array(*quartiles).alias("quartiles"))
+    return counts.groupBy(*USER_TOPIC).agg(
+        F.array(*quartiles).alias("quartiles"), F.collect_list("time_sec").alias("times")
+    )
 
 
 def running_quartiles(deliveries: DataFrame, arrives: Column, asks_at: Column) -> DataFrame:

@@ -79,8 +79,10 @@ def reconcile_refreshes(
 ) -> DataFrame:
     """``reconcile`` the mart that refreshes at (time, lookback days) leave with a full rebuild.
 
-    The log is read twice, however many the ``runs``: once for the copies that were inserted, last
-    merged and kept by a rebuild, and once for the quartiles at each of those times.
+    The log is read three times, however many the ``runs``: for the ids that repeat, for the
+    quartiles at each run, and for the copies that were inserted, last merged and kept by a rebuild.
+    Only copies on which the two can disagree are shuffled: those that were resent, that no run
+    took, or whose time some run's quartiles flag otherwise than the final ones.
     """
     arrival, day = F.col("ingested_at"), utc_date(ANSWERS.time)
     seen = [arrival.isNull() | (arrival <= instant(time)) for time, _ in runs]
@@ -91,12 +93,22 @@ def reconcile_refreshes(
     def best(run: Column) -> Column:
         return F.max(F.when(run.isNotNull(), F.struct(run.alias("run"), *order)))
 
-    copies = answer_log.groupBy("answer_id").agg(
+    grouped = answer_log.where(" AND ".join(f"{key} IS NOT NULL" for key in USER_TOPIC))
+    quartiles = quartiles_of_subsets(grouped, [*seen, F.lit(True)])
+    flags = F.transform("quartiles", lambda own: is_outlier(own["q1"], own["q3"]))
+    times = quartiles.select(*USER_TOPIC, "quartiles", F.explode("times").alias("time_sec"))
+    doubtful, _ = sift(
+        answer_log,
+        KeyFilter.of_frequent(answer_log, [ANSWERS.key]),
+        KeyFilter.of(times.where(F.size(F.array_distinct(flags)) > 1), [*USER_TOPIC, "time_sec"]),
+        F.isnull(F.array_max(taking)),
+    )
+
+    copies = doubtful.groupBy("answer_id").agg(
         best(-F.array_min(taking)).alias("inserted"),
         best(F.array_max(taking)).alias("updated"),
         best(F.lit(len(runs))).alias("rebuilt"),
     )
-    quartiles = quartiles_of_subsets(answer_log, [*seen, F.lit(True)])
     for name in ("updated", "rebuilt"):
         copy = F.col(name)
         own = F.col("quartiles")[copy["run"]]

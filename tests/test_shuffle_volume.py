@@ -9,6 +9,7 @@ from studymart.functions.dates import utc_date
 from studymart.jobs import backup, refresh
 from studymart.operators import facts, repetition, salts, scores, skew
 from studymart.operators.skew import KeyFilter, sift
+from studymart.plans import mart
 from studymart.schemas import ANSWER_LOG, DIM_TOPIC, FACT_ANSWER, SHAKYO_LOG
 from studymart.sources.dataset import Dataset
 from studymart.sources.warehouse import Warehouse
@@ -159,3 +160,9 @@ def test_a_busy_accounts_rows_are_rehashed_where_they_are(spark):
     rehashed = moved[moved["salt_version"] == 2]["user_id_hash"]
     assert rehashed.value_counts().to_dict() == {"new-busy": 90_000, "new-10": 1000}
     assert moved["task"].value_counts().max() < 20_000
+
+
+def test_reconciling_shuffles_only_answers_that_can_disagree(spark, raw):
+    with row_counts(spark) as counts:
+        mart.reconcile_mart(spark, raw.folder).collect()
+    assert log_shuffles(counts, raw.read(ANSWER_LOG)) < 1
