@@ -60,7 +60,9 @@ def storage_defaults(spark: SparkSession) -> AbstractContextManager[None]:
             # Ids and pseudonyms are hexadecimal text, which the default codec can't shrink.
             "spark.sql.parquet.compression.codec": "zstd",
             # A task may sort all that it reads, and rows are some seven times as large in memory.
-            "spark.sql.files.maxPartitionBytes": "48m",
+            "spark.sql.files.maxPartitionBytes": "32m",
+            # A row group is read by one task, so it must be smaller than that share.
+            "parquet.block.size": str(16 * 2**20),
             # A small load spread over many dates is bound by opening files, not by its bytes.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
             # One listing task per core instead of one per folder.
