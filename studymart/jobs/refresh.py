@@ -5,10 +5,17 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from studymart import rules
 from studymart.operators import facts
-from studymart.operators.merge import CORRECTABLE, changed_answers, merge_fact_answer, unseen
+from studymart.operators.merge import (
+    CORRECTABLE,
+    changed_answers,
+    merge_fact_answer,
+    union_all,
+    unseen,
+)
 from studymart.operators.skew import KeyFilter, narrowed_to, sift
 from studymart.schemas import (
     ANSWER_LOG,
@@ -74,18 +81,21 @@ def refresh_mart(
     run_together(mart.spark, refresh, [only] if only else EVENT_KINDS)
 
 
-def upsert_answers(mart: Warehouse, answers: DataFrame) -> None:
+def upsert_answers(mart: Warehouse, answers: DataFrame, settled: DataFrame | None = None) -> None:
     """Apply ``merge_fact_answer`` to the stored facts, rewriting only the dates that change.
 
     Only ids that may be stored go through the merge; the others are appended. Of the rows that a
     rewrite keeps, only those on dates that are still growing are shuffled, to join their files.
     ``answers`` are read again after the rewrite, so they must not be computed from the table.
+    ``settled`` answers are merged too, and the new ones among them appended without a shuffle.
     """
     mart.recover(FACT_ANSWER)
     if mart.is_empty(FACT_ANSWER):
-        mart.append(FACT_ANSWER, answers)
+        mart.append(FACT_ANSWER, answers, settled)
         return
     stored, key = mart.read(FACT_ANSWER), [ANSWERS.key]
+    if settled is not None:
+        answers = union_all([answers, settled.withColumn("_settled", F.lit(True))])
     with cached(answers):
         held = checkpoint(narrowed_to(stored.select(*key, "date_id", *CORRECTABLE), answers, key))
         is_held = KeyFilter.of(held, key)
@@ -96,7 +106,8 @@ def upsert_answers(mart: Warehouse, answers: DataFrame) -> None:
             hit, kept = sift(stored.where(on_dates_of(changes)), is_held)
             gathered = merge_fact_answer(hit, changes).unionByName(kept.where(growing))
             mart.rewrite(FACT_ANSWER, gathered, settled=kept.where(~growing))
-        mart.append(FACT_ANSWER, new)
+        stays = F.lit(False) if settled is None else F.isnotnull("_settled")
+        mart.append(FACT_ANSWER, new.where(~stays), settled=new.where(stays))
 
 
 def merge_fact_shakyo(mart: Warehouse, drills: DataFrame) -> None:

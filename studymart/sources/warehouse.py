@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from studymart.functions.dates import utc_date
+from studymart.functions.numeric import or_false
 from studymart.schemas import BATCH, FIRST_SALT_VERSION, Table
 from studymart.session import storage_defaults
 from studymart.sources import files
@@ -23,6 +24,7 @@ from studymart.sources import files
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 _SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+_FILE_ROWS = 10_000
 _PLAIN_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
@@ -53,10 +55,13 @@ class Warehouse:
             stored = self.spark.read.schema(table.stored_schema).parquet(self.path(table))
         return stored.select(*table.stored_schema.names)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` in new files, leaving the stored ones as they are."""
+    def append(self, table: Table, rows: DataFrame, settled: DataFrame | None = None) -> None:
+        """Add ``rows`` in new files, leaving the stored ones as they are.
+
+        ``settled`` rows are added too, without a shuffle.
+        """
         self.recover(table)
-        self._write(table, rows, "append")
+        self._write(table, rows, "append", settled=settled)
 
     def replace(self, table: Table, rows: DataFrame, settled: DataFrame | None = None) -> None:
         """Make ``rows``, which must not be computed from the table, its whole content.
@@ -220,6 +225,17 @@ def on_dates_of(rows: DataFrame, column: str = "date_id") -> Column:
     return is_listed | F.isnull(column) if None in days else is_listed
 
 
+def on_dense_dates(rows: DataFrame, table: Table) -> Column:
+    """A constant filter, never null, for the dates that need no gathering before their write.
+
+    The tasks that read such a date of ``rows`` hold, on average, enough of it for a file each.
+    """
+    date = table.date_column
+    held = rows.select(utc_date(table.dated_by).alias(date), F.spark_partition_id().alias("task"))
+    per_task = held.groupBy(date, "task").count().groupBy(date).agg(F.avg("count").alias("n_rows"))
+    return or_false(on_dates_of(per_task.where(F.col("n_rows") >= _FILE_ROWS), date))
+
+
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` with exactly the stored columns and types.
 

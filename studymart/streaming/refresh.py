@@ -30,7 +30,7 @@ from studymart.schemas import (
 from studymart.session import run_together, storage_defaults
 from studymart.sources.files import staging_folder
 from studymart.sources.scratch import checkpoint
-from studymart.sources.warehouse import Warehouse
+from studymart.sources.warehouse import Warehouse, on_dense_dates
 from studymart.streaming.batch_table import BatchTable
 from studymart.streaming.runner import start
 
@@ -129,4 +129,5 @@ def _merge_answers(
     touched = lookup_join(answers, quartiles, USER_TOPIC, "inner")
     flag = facts.is_outlier(F.col("q1"), F.col("q3"))
     flagged = touched.withColumn("time_outlier_flag", flag).select(FACT_ANSWER.names)
-    upsert_answers(mart, flagged.unionByName(facts.unflagged_facts(plain)))
+    unflagged, dense = facts.unflagged_facts(plain), on_dense_dates(arrived, FACT_ANSWER)
+    upsert_answers(mart, flagged.unionByName(unflagged.where(~dense)), unflagged.where(dense))

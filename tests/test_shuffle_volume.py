@@ -85,6 +85,31 @@ def test_a_streamed_answer_is_shuffled_only_for_its_write(spark, raw, warehouse)
     assert log_shuffles(counts, raw.read(ANSWER_LOG)) < 2
 
 
+def test_a_busy_dates_streamed_answers_are_written_by_their_readers(
+    spark, raw, warehouse, tmp_path
+):
+    on_one_day = F.when(F.col("question_id") != "7", F.lit(at("06-30 10:00")))
+    log = raw.read(ANSWER_LOG).withColumn("answered_at", F.coalesce(on_one_day, "answered_at"))
+    log.coalesce(1).write.parquet(str(tmp_path / "answers"))
+    answers = stream_log(spark, ANSWER_LOG, str(tmp_path / "answers"))
+    drills = stream_log(spark, SHAKYO_LOG, f"{raw.folder}/shakyo_log.parquet")
+    with row_counts(spark) as counts:
+        stream_refresh(answers, drills, warehouse, clock=lambda: NOW).awaitTermination()
+    assert_same_table(warehouse.read(FACT_ANSWER), facts.answer_facts(log))
+    assert log_shuffles(counts, log) < 0.7
+
+
+def test_settled_answers_correct_stored_ones_and_add_the_rest_in_place(spark, raw, warehouse):
+    answers = facts.answer_facts(raw.read(ANSWER_LOG)).localCheckpoint()
+    outdated = answers.where(F.col("answer_id").startswith("00")).withColumn("time_sec", F.lit(1))
+    warehouse.append(FACT_ANSWER, outdated)
+    moves = F.col("question_id") == "7"
+    with row_counts(spark) as counts:
+        refresh.upsert_answers(warehouse, answers.where(moves), settled=answers.where(~moves))
+    assert_same_table(warehouse.read(FACT_ANSWER), answers)
+    assert log_shuffles(counts, raw.read(ANSWER_LOG)) < 0.5
+
+
 def test_corrections_to_old_dates_leave_their_other_rows_unshuffled(spark, raw, warehouse):
     answers = facts.answer_facts(raw.read(ANSWER_LOG)).localCheckpoint()
     warehouse.append(FACT_ANSWER, answers)
