@@ -170,7 +170,7 @@ class Warehouse:
     def _apply(self, table: Table, folder: str) -> None:
         with storage_defaults(self.spark):
             staged = self.spark.read.schema(table.stored_schema).parquet(f"{folder}/rows")
-        self._write(table, staged.limit(0), "overwrite", bool(table.dated_by), settled=staged)
+        self._write(table, staged, "overwrite", only_their_dates=bool(table.dated_by), gather=False)
         files.touch(self.spark, f"{folder}/{_APPLIED}")
 
     def _write(
@@ -180,10 +180,11 @@ class Warehouse:
         mode: str,
         only_their_dates: bool = False,
         settled: DataFrame | None = None,
+        gather: bool = True,
     ) -> None:
         self._claim(table, mode)
         with storage_defaults(rows.sparkSession):
-            writer = write_partitioned(rows, table, settled).mode(mode)
+            writer = write_partitioned(rows, table, settled, gather).mode(mode)
             writer.option("partitionOverwriteMode", "dynamic" if only_their_dates else "static")
             # Under a shared attempt number, a commit also publishes what a killed job left behind.
             writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
@@ -192,15 +193,16 @@ class Warehouse:
 
 
 def write_partitioned(
-    rows: DataFrame, table: Table, settled: DataFrame | None = None
+    rows: DataFrame, table: Table, settled: DataFrame | None = None, gather: bool = True
 ) -> DataFrameWriter:
     """A writer that gives ``rows`` the table's layout: date folders of sorted files.
 
     Rebalancing gathers a small date in one file and spreads a large one over many tasks. Further
     rows that are ``settled``, read from files of one date each, are written by their readers.
+    Without ``gather``, all rows are.
     """
     rows = _conform(table, rows)
-    if table.dated_by:
+    if table.dated_by and gather:
         rows = rows.hint("rebalance", table.date_column)
     if settled is not None:
         rows = rows.unionByName(_conform(table, settled))
